@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 # The packages that have a ``queries`` module, and a ``sql`` module beside it.
-PACKAGES = ("vault", "marts", "history", "quality")
+PACKAGES = ("plans", "ingest", "vault", "marts", "history", "quality")
 
 
 def named_queries() -> dict[str, Query]:

@@ -148,6 +148,11 @@ class Warehouse:
         """The flat snapshot of the source that the vault and the marts are built from."""
         return self.table(STAGING_LAYER, "characters")
 
+    @property
+    def staging_rejects(self) -> Table:
+        """The pages and records that the latest ingestion kept out of staging."""
+        return self.table(QUARANTINE_LAYER, "characters")
+
     def table_names(self, layer: str) -> list[str]:
         """The names of a layer's published tables."""
         markers = folders.find(self.spark, f"{self.table(layer, '*').path}/*/{_MARKER}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.values import utc_time, utc_times
 from strongroom.history.runs import run_times
 from strongroom.operators.relations import row_counts, stack, union_all, unseen
-from strongroom.session import map_concurrently
+from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.warehouse import QUARANTINE_LAYER, VAULT_LAYER, Draft, Table, Warehouse
 from strongroom.vault import audit, quarantine
 from strongroom.vault.model import (
@@ -142,7 +142,7 @@ class Vault:
 
         spark, tables = self.warehouse.spark, self.model.tables
         drafts = dict(zip(self.model.names, map_concurrently(spark, draft_table, tables)))
-        rejects, _ = map_concurrently(spark, lambda step: step(), [draft_rejects, audit_drafts])
+        rejects, _ = run_concurrently(spark, draft_rejects, audit_drafts)
         return PreparedLoad(
             hubs=[drafts[table.name] for table in tables if not table.foreign_keys],
             dependents=[drafts[table.name] for table in tables if table.foreign_keys] + rejects,
