@@ -6,7 +6,7 @@ its true size, so Spark broadcasts it only when it is small enough and shuffles
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.sources.folders import ScratchFolder
@@ -22,10 +22,15 @@ class Materialized:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         observed = rows.observe(observation, F.count("*").alias("_count"), *named)
         observed.write.parquet(self._folder.path)
-        self.rows: DataFrame = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self._schema = rows.schema
+        self.rows = self.read_in(spark)
         self.aggregates: dict[str, Any] = observation.get
         self.count: int = self.aggregates.pop("_count")
 
+    def read_in(self, spark: SparkSession) -> DataFrame:
+        """The rows, for a session of the same application."""
+        return spark.read.schema(self._schema).parquet(self._folder.path)
+
     def discard(self) -> None:
         """Free the storage. ``rows`` cannot be read afterwards."""
         self._folder.discard()
