@@ -3,13 +3,24 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-# The packages that have a ``queries`` module, and a ``sql`` module beside it.
-PACKAGES = ("plans", "ingest", "vault", "marts", "history", "quality")
+# The packages that have a ``queries`` module.
+PACKAGES = (
+    "plans",
+    "ingest",
+    "vault",
+    "marts",
+    "history",
+    "quality",
+    "networks",
+    "estimates",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Query]:
@@ -26,5 +37,7 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL that returns the same rows, if SQL can state the query's result."""
-    package = query.__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)
+    module = query.__module__.removesuffix("queries") + "sql"
+    if not find_spec(module):
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
