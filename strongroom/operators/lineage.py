@@ -4,38 +4,24 @@ Unlike a cache, a written table survives the loss of any executor. It also tells
 its true size, so Spark broadcasts it only when it is small enough and shuffles it otherwise.
 """
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from strongroom.sources.folders import ScratchFolder
+from strongroom.sources.parquet import WrittenRows
 
 
-class Materialized:
+class Materialized(WrittenRows):
     """Rows that were computed once and written, with aggregates taken in the same pass."""
 
-    def __init__(self, rows: DataFrame, **aggregates: Column):
-        spark = rows.sparkSession
-        self._folder = ScratchFolder(spark, "rows")
-        observation = Observation()
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        observed = rows.observe(observation, F.count("*").alias("_count"), *named)
-        observed.write.parquet(self._folder.path)
-        self._schema = rows.schema
-        self.rows = self.read_in(spark)
-        self.aggregates: dict[str, Any] = observation.get
-        self.count: int = self.aggregates.pop("_count")
-
-    def read_in(self, spark: SparkSession) -> DataFrame:
-        """The rows, for a session of the same application."""
-        return spark.read.schema(self._schema).parquet(self._folder.path)
+    def __init__(self, rows: DataFrame, /, **aggregates: Column):
+        self._scratch = ScratchFolder(rows.sparkSession, "rows")
+        super().__init__(rows, self._scratch.path, aggregates)
 
     def discard(self) -> None:
-        """Free the storage. ``rows`` cannot be read afterwards."""
-        self._folder.discard()
+        """Free the storage. The rows cannot be read afterwards."""
+        self._scratch.discard()
 
-    def advance(self, rows: DataFrame, **aggregates: Column) -> "Materialized":
+    def advance(self, rows: DataFrame, /, **aggregates: Column) -> "Materialized":
         """Write the next state of an iteration, then discard this one."""
         following = Materialized(rows, **aggregates)
         self.discard()

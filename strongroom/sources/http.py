@@ -91,7 +91,7 @@ class HttpApi:
                     yield pd.DataFrame(self._walk(url, pages), columns=list(FETCH_COLUMNS))
 
         schema = ", ".join(f"{name} {kind}" for name, kind in FETCH_COLUMNS.items())
-        shares = urls.select("url").distinct().repartition(self.workers, "url")
+        shares = urls.select("url").distinct().repartition(self.workers)
         return shares.mapInPandas(work, schema)
 
     def _walk(self, url: str | None, pages: int) -> list[tuple]:

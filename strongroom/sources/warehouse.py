@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strongroom.sources import folders
+from strongroom.sources.parquet import WrittenRows
 
 STAGING_LAYER = "stg"
 VAULT_LAYER = "dv"
@@ -43,16 +44,12 @@ class _Write(NamedTuple):
     folder: str
 
 
-@dataclass(frozen=True)
-class Draft:
+class Draft(WrittenRows):
     """Rows that are written and can be checked, but are not part of their table yet."""
 
-    rows: DataFrame
-    folder: str
-
     def publish(self) -> None:
         """Make all the rows visible at once."""
-        folders.touch(self.rows.sparkSession, f"{self.folder}/{_MARKER}")
+        folders.touch(self._spark, f"{self.folder}/{_MARKER}")
 
 
 @dataclass(frozen=True)
@@ -77,7 +74,7 @@ class Table:
             current = [write.folder] if write.mode == "replace" else [*current, write.folder]
         return current
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         current = self.folders()
         if not current:
@@ -89,13 +86,12 @@ class Table:
         matches = [write.folder for write in self._published() if write.label == label]
         return self.spark.read.parquet(*matches) if matches else None
 
-    def draft(self, rows: DataFrame, mode: Mode, label: str = "") -> Draft:
-        """Write rows without publishing them."""
+    def draft(self, rows: DataFrame, mode: Mode, label: str = "", **aggregates: Column) -> Draft:
+        """Write rows without publishing them, and take any aggregates of them on the way."""
         if label and not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a label takes letters, digits, '-' and '_', not {label!r}")
         folder = f"{self.path}/{self.revision() + 1:08d}.{mode}.{label}.{uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        return Draft(self.spark.read.schema(rows.schema).parquet(folder), folder)
+        return Draft(rows, folder, aggregates)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A write with a ``label`` happens once, however often it is repeated."""

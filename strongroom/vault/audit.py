@@ -1,4 +1,8 @@
-"""The rules that a database would enforce, checked for all tables of a load in one job."""
+"""The rules that a database would enforce, checked for all tables in one aggregation.
+
+Every row claims its own key in its own table, and points to keys in hubs. Grouped by table and
+key, a key with several holders breaks a primary key and one with none breaks a foreign key.
+"""
 
 from collections.abc import Mapping
 
@@ -6,11 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.values import any_of
-from strongroom.operators.constraints import duplicate_keys, orphan_keys
-from strongroom.operators.relations import stack, union_all
-from strongroom.vault.model import VaultModel, VaultTable
+from strongroom.operators.relations import union_all
+from strongroom.vault.model import LOAD_TIMESTAMP, VaultModel, VaultTable
+
+NOT_NULL = "not_null"
+LENGTH = "length"
+UNIQUE_KEY = "unique_key"
+FOREIGN_KEY = "foreign_key"
 
-RULES = ("unique_key", "not_null", "length", "foreign_key")
+_HOLDS = "holds"
+_POINTS = "points"
+_CLAIM = ("table_no", "hash_key", "version", "claim")
 
 
 class IntegrityError(ValueError):
@@ -23,74 +33,54 @@ class IntegrityError(ValueError):
 
 
 def violations(
-    model: VaultModel, new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+    model: VaultModel, rows: Mapping[str, DataFrame], trusted: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """``table_name``, ``hash_key`` and ``rule`` of what adding ``new`` to ``stored`` would break.
+    """``table_name``, ``hash_key`` and first broken ``rule`` of every key that is not in order.
 
-    The new rows must have been compared with the stored ones on their novelty key. A pointer to
-    a hub outside the model is not checked, since that hub is loaded on its own schedule.
+    ``rows`` has the rows to check, by table. ``trusted`` has stored rows that they may point to
+    or clash with. A broken foreign key is listed under the hub that lacks the key. Pointers to a
+    hub outside the model are not checked, since that hub is loaded on its own schedule.
     """
-    found = [_malformed(model, new), _duplicated(model, new, stored), *_orphaned(model, new, stored)]
-    return union_all(rows.select("table_name", "hash_key", "rule") for rows in found)
+    claims = [_claims(model, model.table(name), checked) for name, checked in rows.items()]
+    for name, stored in trusted.items():
+        claims.append(stored.select(*_own_key(model, model.table(name)), F.lit(_HOLDS)).toDF(*_CLAIM))
+    claim = F.col("claim")
+    holders = F.count_if(claim != _POINTS)
+    rule = (
+        F.when(F.bool_or(claim == NOT_NULL), NOT_NULL)
+        .when(F.bool_or(claim == LENGTH), LENGTH)
+        .when(holders > 1, UNIQUE_KEY)
+        .when(holders == 0, FOREIGN_KEY)
+    )
+    return (
+        union_all(claims)
+        .groupBy("table_no", "hash_key", "version")
+        .agg(rule.alias("rule"))
+        .where(F.isnotnull("rule"))
+        .select(F.get(F.lit(model.names), "table_no").alias("table_name"), "hash_key", "rule")
+    )
 
 
 def enforce(
-    model: VaultModel, new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+    model: VaultModel, rows: Mapping[str, DataFrame], trusted: Mapping[str, DataFrame]
 ) -> None:
     """Raise ``IntegrityError``, with a count per table and rule, if there is any violation."""
-    counts = violations(model, new, stored).groupBy("table_name", "rule").count().collect()
+    counts = violations(model, rows, trusted).groupBy("table_name", "rule").count().collect()
     if counts:
         raise IntegrityError({(table, rule): count for table, rule, count in counts})
 
 
-def _malformed(model: VaultModel, new: Mapping[str, DataFrame]) -> DataFrame:
-    def broken_rule(table: VaultTable) -> Column:
-        has_null = any_of(map(F.isnull, table.required_columns))
-        too_long = any_of(limit.exceeded() for limit in table.stored_limits)
-        return F.when(has_null, "not_null").when(too_long, "length").alias("rule")
-
-    judged = {
-        table.name: new[table.name].select(_hash_key(table.hash_column), broken_rule(table))
-        for table in model.tables
-    }
-    return stack(judged).where(F.isnotnull("rule"))
-
-
-def _duplicated(
-    model: VaultModel, new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
-) -> DataFrame:
-    keyed = {}
-    for table in model.tables:
-        key = list(table.primary_key)
-        rows = new[table.name].select(*key)
-        if table.name in stored and table.primary_key != table.novelty_key:
-            rows = rows.unionByName(stored[table.name].select(*key).join(rows, key, "left_semi"))
-        keyed[table.name] = rows.withColumnRenamed(table.hash_column, "hash_key")
-    keys = stack(keyed)
-    return duplicate_keys(keys, keys.columns).withColumn("rule", F.lit("unique_key"))
-
-
-def _orphaned(
-    model: VaultModel, new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
-) -> list[DataFrame]:
-    pointers, hubs = [], {}
-    for table in model.tables:
-        for key in table.foreign_keys:
-            if key.hub.name in model.names:
-                hubs[key.hub.name] = key.hub
-                labels = F.lit(table.name).alias("table_name"), F.lit(key.hub.name).alias("hub")
-                pointers.append(new[table.name].select(*labels, _hash_key(key.hash_column)))
-    if not pointers:
-        return []
-    targets = union_all(
-        rows[name].select(F.lit(name).alias("hub"), _hash_key(hub.hash_column))
-        for name, hub in hubs.items()
-        for rows in (new, stored)
-        if name in rows
-    )
-    orphans = orphan_keys(union_all(pointers), targets, ["hub", "hash_key"], keep=["table_name"])
-    return [orphans.withColumn("rule", F.lit("foreign_key"))]
+def _own_key(model: VaultModel, table: VaultTable) -> list[Column]:
+    version = F.col(LOAD_TIMESTAMP) if LOAD_TIMESTAMP in table.primary_key else F.lit(None)
+    return [F.lit(model.names.index(table.name)), F.col(table.hash_column), version]
 
 
-def _hash_key(column: str) -> Column:
-    return F.col(column).alias("hash_key")
+def _claims(model: VaultModel, table: VaultTable, rows: DataFrame) -> DataFrame:
+    has_null = any_of(map(F.isnull, table.required_columns))
+    too_long = any_of(limit.exceeded() for limit in table.stored_limits)
+    cells = [*_own_key(model, table), F.when(has_null, NOT_NULL).when(too_long, LENGTH).otherwise(_HOLDS)]
+    for key in table.foreign_keys:
+        if key.hub.name in model.names:
+            hub_no = F.lit(model.names.index(key.hub.name))
+            cells += [hub_no, F.col(key.hash_column), F.lit(None), F.lit(_POINTS)]
+    return rows.select(F.stack(F.lit(len(cells) // len(_CLAIM)), *cells).alias(*_CLAIM))

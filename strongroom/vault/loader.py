@@ -5,7 +5,7 @@ publishes them, hubs first. Wherever it stops, readers see no orphans and no par
 running it again adds exactly what is missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from math import ceil
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time, utc_times
 from strongroom.history.runs import run_times
+from strongroom.operators.lineage import materialize
 from strongroom.operators.relations import row_counts, stack, union_all, unseen
 from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.warehouse import QUARANTINE_LAYER, VAULT_LAYER, Draft, Table, Warehouse
@@ -28,6 +29,8 @@ from strongroom.vault.model import (
     VaultTable,
 )
 
+_REJECTS = "vault_rows"
+
 
 def as_run(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Make rows one run by stamping them with its start; now by default."""
@@ -66,7 +69,7 @@ class Vault:
     @property
     def quarantine(self) -> Table:
         """The rows that loads have left out."""
-        return self.warehouse.table(QUARANTINE_LAYER, "vault_rows")
+        return self.warehouse.table(QUARANTINE_LAYER, _REJECTS)
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
@@ -97,56 +100,31 @@ class Vault:
     def load_runs(self, sources: Sources, batches: int | None = None) -> list[datetime]:
         """Load a history, oldest run first, and return the runs.
 
-        Each run is a load of its own, unless they are grouped into at most ``batches`` loads.
-        Fewer loads read the stored keys less often; more lose less work when a job fails.
+        The sources are reduced once to what each run was the first to offer. Each run is then a
+        load of its own against the stored vault, unless runs are grouped into at most ``batches``
+        loads. Fewer loads read the stored keys less often; more lose less when a job fails.
         """
-        runs = run_times(union_all(rows.select("load_ts") for rows in sources.values()))
-        if not runs:
-            self.load(sources)
-            return runs
+        spark = self.warehouse.spark
+        times = union_all(rows.select("load_ts") for rows in sources.values())
+        runs, offer = run_concurrently(spark, lambda: run_times(times), lambda: self._offer(sources))
         size = ceil(len(runs) / batches) if batches else 1
+        if len(runs) <= size:
+            self._prepare(offer).publish()
+            return runs
+        offer = dict(zip(offer, map_concurrently(spark, materialize, offer.values())))
         for start in range(0, len(runs), size):
             group = runs[start : start + size]
-            in_batch = F.col("load_ts").between(utc_time(group[0]), utc_time(group[-1]))
-            self.load({name: rows.where(in_batch) for name, rows in sources.items()})
+            in_group = F.col(LOAD_TIMESTAMP).between(utc_time(group[0]), utc_time(group[-1]))
+            self._prepare({name: rows.where(in_group) for name, rows in offer.items()}).publish()
         return runs
 
     def prepare(self, sources: Sources, strict: bool = False, reset: bool = False) -> PreparedLoad:
         """Write and audit a load. With ``reset``, it ignores and will replace what is stored."""
-        mode = "replace" if reset else "append"
-        outranked: dict[str, DataFrame] = {}
+        return self._prepare(self._offer(sources, strict), reset)
 
-        def draft_table(table: VaultTable) -> Draft:
-            rows, losers = (
-                Screened(table.unscreened_rows(sources)) if strict else table.screened_rows(sources)
-            )
-            if losers is not None:
-                outranked[table.name] = losers
-            if not reset:
-                rows = unseen(rows, self.table(table.name), table.novelty_key)
-            labelled = rows.withColumn(RECORD_SOURCE, F.lit(self.model.record_source))
-            return self.table(table.name).draft(labelled.select(*table.columns), mode)
-
-        def draft_rejects() -> list[Draft]:
-            rows = None if strict else quarantine.rejects(self.model, sources, outranked)
-            if rows is None:
-                return []
-            unlisted = unseen(rows, self.quarantine, [quarantine.REJECT_KEY])
-            return [self.quarantine.draft(unlisted, "append")]
-
-        def audit_drafts() -> None:
-            new = {name: draft.rows for name, draft in drafts.items()}
-            kept = [] if reset else [name for name in new if self.table(name).exists()]
-            stored = {name: self.table(name).read(new[name].schema) for name in kept}
-            audit.enforce(self.model, new, stored)
-
-        spark, tables = self.warehouse.spark, self.model.tables
-        drafts = dict(zip(self.model.names, map_concurrently(spark, draft_table, tables)))
-        rejects, _ = run_concurrently(spark, draft_rejects, audit_drafts)
-        return PreparedLoad(
-            hubs=[drafts[table.name] for table in tables if not table.foreign_keys],
-            dependents=[drafts[table.name] for table in tables if table.foreign_keys] + rejects,
-        )
+    def violations(self) -> DataFrame:
+        """Audit everything that is stored, as ``audit.violations`` does. Empty if all is well."""
+        return audit.violations(self.model, self.read_all(), trusted={})
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every stored table."""
@@ -187,6 +165,65 @@ class Vault:
             .drop("listed")
         )
 
+    def _offer(self, sources: Sources, strict: bool = False) -> dict[str, DataFrame]:
+        """The batch's rows for each table and for the quarantine, whether stored yet or not."""
+
+        def screen(table: VaultTable) -> Screened:
+            if strict:
+                return Screened(table.unscreened_rows(sources))
+            return table.screened_rows(sources)
+
+        offer, outranked = {}, {}
+        tables, label = self.model.tables, F.lit(self.model.record_source)
+        for table, screened in zip(tables, map_concurrently(self.warehouse.spark, screen, tables)):
+            offer[table.name] = screened.rows.withColumn(RECORD_SOURCE, label).select(*table.columns)
+            if screened.outranked is not None:
+                outranked[table.name] = screened.outranked
+        if not strict and (rejects := quarantine.rejects(self.model, sources, outranked)):
+            offer[_REJECTS] = rejects
+        return offer
+
+    def _prepare(self, offer: Mapping[str, DataFrame], reset: bool = False) -> PreparedLoad:
+        def draft(name: str) -> Draft | None:
+            if name == _REJECTS:
+                return _draft_unseen(offer[name], self.quarantine, [quarantine.REJECT_KEY])
+            if reset:
+                return self.table(name).draft(offer[name], "replace")
+            return _draft_unseen(offer[name], self.table(name), self.model.table(name).novelty_key)
+
+        written = zip(offer, map_concurrently(self.warehouse.spark, draft, offer))
+        drafts = {name: draft for name, draft in written if draft}
+        filled = {name: drafts[name] for name in drafts if name != _REJECTS and drafts[name].count}
+        if filled:
+            rows = {name: draft.rows for name, draft in filled.items()}
+            audit.enforce(self.model, rows, {} if reset else self._stored_near(filled))
+        hubs = [table.name for table in self.model.tables if not table.foreign_keys]
+        return PreparedLoad(
+            hubs=[draft for name, draft in drafts.items() if name in hubs],
+            dependents=[draft for name, draft in drafts.items() if name not in hubs],
+        )
+
+    def _stored_near(self, drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
+        """The stored hubs that drafts point to, and the stored versions of the drafts' runs."""
+        stored = {}
+        for name, draft in drafts.items():
+            table = self.model.table(name)
+            if table.primary_key != table.novelty_key and self.table(name).exists():
+                recent = F.col(LOAD_TIMESTAMP) >= F.lit(draft.aggregates["earliest"])
+                stored[name] = self.table(name).read(draft.rows.schema).where(recent)
+            for _, hub in table.foreign_keys:
+                if hub.name in self.model.names and hub.name not in stored:
+                    if self.table(hub.name).exists():
+                        stored[hub.name] = self.table(hub.name).read(f"{hub.hash_column} string")
+        return stored
+
+
+def _draft_unseen(rows: DataFrame, table: Table, key: Sequence[str]) -> Draft | None:
+    """Draft the rows that a table lacks. None if there are none, unless that creates the table."""
+    earliest = F.min(LOAD_TIMESTAMP).cast("string")
+    draft = table.draft(unseen(rows, table, key), "append", earliest=earliest)
+    return draft if draft.count or not table.exists() else None
+
 
 def scratch_vault(model: VaultModel, sources: Sources) -> Vault:
     """A new vault on scratch storage, loaded with all runs of the sources in one pass."""
