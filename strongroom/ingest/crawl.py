@@ -55,5 +55,6 @@ class Crawl:
         return trace_crawls(self.starts, self.landed())
 
     def forget_failures(self) -> None:
-        """Drop failed fetches and invalid pages from the landing table, to have them tried again."""
-        self.landing.replace(self.landed().where(is_valid()))
+        """Drop failed fetches and invalid pages from the landing table, to try them again."""
+        if self.landing.exists() and not self.landed().where(~is_valid()).isEmpty():
+            self.landing.replace(self.landed().where(is_valid()))

@@ -27,6 +27,7 @@ VAULT_LAYER = "dv"
 MART_LAYER = "pres"
 LANDING_LAYER = "landing"
 QUARANTINE_LAYER = "quarantine"
+LAYERS = (LANDING_LAYER, STAGING_LAYER, VAULT_LAYER, MART_LAYER, QUARANTINE_LAYER)
 
 Mode = Literal["append", "replace"]
 
