@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.lineage import Materialized, materialize
+from strongroom.operators.ranking import top_per_key
 from strongroom.operators.relations import lookup, union_all
 
 # Votes are whole numbers, so their sums do not depend on the order in which they are added.
@@ -39,35 +40,61 @@ def propagate_labels(
 ) -> DataFrame:
     """Each ``member`` with the ``label`` of its community.
 
-    Every group starts with a label of its own. Members then adopt the commonest label of their
-    groups and groups that of their members, in turn, until ``settled_share`` of the groups keep
-    theirs (Raghavan, Albert and Kumara, 2007; taking turns prevents oscillation). A crowd says
-    little about who belongs together, so a group's vote shrinks with the digits of its size.
-    Members of a single group would only echo it, so they have no vote.
+    This is label propagation (Raghavan, Albert and Kumara, 2007). Every group starts with a label
+    of its own, and keeps adopting the one that most of its members report from their other
+    groups, until ``settled_share`` of the groups keep theirs. Members then take the commonest
+    label of their groups. A crowd says little about who belongs together, so a group's vote
+    shrinks with the digits of its size.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     vote = F.floor(_FULL_VOTE / F.greatest(F.floor(F.log10("size")), F.lit(1)))
     groups = Materialized(sizes.select("group", F.col("group").alias("label"), vote.alias("vote")))
     in_several = memberships.groupBy("member").count().where(F.col("count") > 1)
-    voters = materialize(lookup(memberships, in_several, ["member"], "left_semi"))
+    bridges = materialize(lookup(memberships, in_several, ["member"], "left_semi"))
 
-    for _ in range(max_iterations):
-        members = _elect(voters.join(groups.rows, "group"), "member").withColumn("vote", F.lit(1))
-        elected = _elect(lookup(voters, members, ["member"]), "group").toDF("group", "elected")
+    for iteration in range(max_iterations):
+        elected = _elect(_reports(bridges.join(groups.rows, "group")), "group")
         label = F.coalesce("elected", "label")
-        groups = groups.advance(
-            groups.rows.join(elected, "group", "left").select(
-                "group", label.alias("label"), "vote", (label == F.col("label")).alias("kept")
-            ),
-            kept=F.count_if("kept"),
+        if iteration % 2 == 0:
+            # Two groups could swap labels for ever, so every other time they only move one way.
+            label = F.greatest(_lot(label), _lot(F.col("label")))["label"]
+        relabelled = groups.rows.join(elected.toDF("group", "elected"), "group", "left").select(
+            "group", label.alias("label"), "vote", (label == F.col("label")).alias("kept")
         )
+        groups = groups.advance(relabelled, kept=F.count_if("kept"))
         if groups.aggregates["kept"] >= settled_share * groups.count:
             break
     return _elect(memberships.join(groups.rows, "group"), "member")
 
 
+def _reports(labelled: DataFrame) -> DataFrame:
+    """What each member tells each of its groups: its best label, without that group's own vote.
+
+    Hearing its own echo would lock a group into its label. Leaving one vote out can only bring
+    the second best label forward, so two labels per member are enough.
+    """
+    leading = top_per_key(_tally(labelled, "member"), ["member"], [F.desc("standing")], 2)
+    best_two = leading.groupBy("member").agg(F.collect_list("standing").alias("best_two"))
+
+    def without_own_vote(standing: Column) -> Column:
+        own = F.when(standing.lot.label == F.col("label"), F.col("vote")).otherwise(0)
+        return standing.withField("votes", standing.votes - own)
+
+    best = F.array_max(F.transform("best_two", without_own_vote))
+    return lookup(labelled, best_two, ["member"]).select(
+        "group", best.lot.label.alias("label"), F.lit(1).alias("vote")
+    )
+
+
 def _elect(ballots: DataFrame, key: str) -> DataFrame:
-    """The label with the most votes per key. A hash breaks ties, the same way for every key."""
-    tally = ballots.groupBy(key, "label").agg(F.sum("vote").alias("votes"))
-    winner = F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"]
-    return tally.groupBy(key).agg(winner.alias("label"))
+    return _tally(ballots, key).groupBy(key).agg(F.max("standing").lot.label.alias("label"))
+
+
+def _tally(ballots: DataFrame, key: str) -> DataFrame:
+    standing = F.struct(F.sum("vote").alias("votes"), _lot(F.col("label")).alias("lot"))
+    return ballots.groupBy(key, "label").agg(standing.alias("standing"))
+
+
+def _lot(label: Column) -> Column:
+    """A label in an arbitrary but fixed order, which breaks ties the same way everywhere."""
+    return F.struct(F.xxhash64(label).alias("hash"), label.alias("label"))
