@@ -7,6 +7,7 @@ import pytest
 
 from strongroom.session import build_session
 from strongroom.sources.warehouse import Warehouse
+from tests.odd_data import write_odd_data
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,14 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A small data folder full of nulls, repeats, over-long values and broken pages."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_data(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
