@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_times
-from strongroom.operators.ranking import first_per_key
+from strongroom.operators.ranking import first_per_key, top_per_key
 from strongroom.operators.relations import union_all
 from strongroom.vault.catalog import (
     CHARACTER,
@@ -48,7 +48,8 @@ def first_characters(tables: StoredTables, count: int = 10) -> DataFrame:
     """The first ``count`` rows of ``character_history``, in column order with nulls last.
 
     Each character with a version has at least one row, so only the ``count`` smallest such ids
-    can appear. They are found first, and their keys filter the scans of all other tables.
+    can appear. They are found first, and their keys filter the scans of all other tables. Only
+    the ``count`` smallest names of a role can appear either, however many links an id has.
     """
     described = tables[CHARACTER.name].join(tables[CHARACTER_DETAILS.name], _KEY, "left_semi")
     keys = [row[_KEY] for row in described.orderBy(CHARACTER.key_column).take(count)]
@@ -56,7 +57,10 @@ def first_characters(tables: StoredTables, count: int = 10) -> DataFrame:
         name: rows.where(F.col(_KEY).isin(keys)) if _KEY in rows.columns else rows
         for name, rows in tables.items()
     }
-    rows = character_history(narrowed)
+    roles = {
+        role: top_per_key(_linked_names(narrowed, role), [_KEY], [role], count) for role in _ROLES
+    }
+    rows = _assemble(narrowed, narrowed[CHARACTER_DETAILS.name], roles)
     return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
 
 
