@@ -8,27 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_whole(text: Column | str) -> Column:
-    """The variant of a text that is exactly one well-formed JSON value, else null.
+def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the variant of a ``text`` that is exactly one JSON value, else null.
 
     Spark's parser stops after the first value and ignores what follows. Inside a list that ends
     with the text's own checksum, anything that follows breaks the list or displaces the checksum.
-    """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == checksum
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name`` with the variant of column ``text``, parsing each text only once.
 
     This also lets the session's parser accept an object that repeats a key, which is legal JSON.
     The last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The optimizer copies a projected expression into every filter on it, but not a generated one.
-    return rows.withColumn(name, F.explode(F.array(parse_whole(text))))
+    checksum = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    is_whole = F.try_variant_get(name, "$[1]", "string") == checksum
+    whole = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, evaluated_once(wrapped)).withColumn(name, evaluated_once(whole))
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value as a generated column, which the optimizer does not copy into each of its uses."""
+    return F.explode(F.array(value))
 
 
 def is_object(value: Column | str) -> Column:
