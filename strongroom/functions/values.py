@@ -54,13 +54,17 @@ def iso_month(text: Column | str) -> Column:
 
 def utc_time(moment: datetime | None = None) -> Column:
     """A constant UTC timestamp without a zone; now by default. A naive ``moment`` is UTC."""
-    moment = moment or datetime.now(timezone.utc)
-    if moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    # Spark would shift a datetime literal by the machine's time zone, but it leaves text alone.
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(_utc_text(moment or datetime.now(timezone.utc))).cast("timestamp_ntz")
 
 
 def utc_times(moments: Iterable[datetime]) -> Column:
     """A constant array of UTC timestamps without a zone."""
-    return F.array(*map(utc_time, moments)).cast("array<timestamp_ntz>")
+    texts = F.array_remove(F.split(F.lit(",".join(map(_utc_text, moments))), ","), "")
+    return texts.cast("array<timestamp_ntz>")
+
+
+def _utc_text(moment: datetime) -> str:
+    """Spark would shift a datetime literal by the machine's time zone, but leaves text alone."""
+    if moment.tzinfo:
+        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    return moment.isoformat()

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strongroom.operators.lineage import materialize
+from strongroom.functions.values import utc_times
 from strongroom.operators.ranking import first_per_key
 
 LATE_AFTER = timedelta(hours=24)
@@ -47,14 +47,14 @@ def latest_states(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_run_order(states: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the run's ``run_no`` and the ``next_load_ts``, which is null for the last run."""
-    in_order = Window.orderBy("load_ts")
+    runs = utc_times(run_times(snapshots))
     calendar = (
-        snapshots.select("load_ts")
-        .distinct()
-        .withColumn("run_no", F.row_number().over(in_order))
-        .withColumn("next_load_ts", F.lead("load_ts").over(in_order))
+        states.sparkSession.range(1)
+        .select(F.posexplode(runs).alias("run_no", "load_ts"))
+        .withColumn("next_load_ts", F.get(runs, F.col("run_no") + 1))
     )
-    return states.join(materialize(calendar), "load_ts")
+    # The calendar has at most MAX_RUNS rows.
+    return states.join(F.broadcast(calendar), "load_ts")
 
 
 def character_timeline() -> WindowSpec:

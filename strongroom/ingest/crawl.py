@@ -34,7 +34,8 @@ class Crawl:
         ``also`` names further URLs that are known to be needed, such as ``numbered_urls``.
         """
         landed = self.landed()
-        wanted = [self.starts.select("start_url"), landed.select("next_url").dropna()]
+        cursors = landed.where(F.isnotnull("next_url")).select("next_url")
+        wanted = [self.starts.select("start_url"), cursors]
         if also is not None:
             wanted.append(also.select("url"))
         done = landed.select("url")

@@ -30,7 +30,7 @@ def with_verdicts(fetches: DataFrame) -> DataFrame:
 
 def reachable(urls: DataFrame, pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Each ``url``, as ``start_url``, with every ``url`` on its chain and its ``position``."""
-    steps = pages.select(F.col("url").alias("node"), F.col("next_url").alias("successor")).dropna()
+    steps = pages.where(F.isnotnull("next_url")).select("url", "next_url").toDF("node", "successor")
     return follow_chains(urls.select(F.col("url").alias("start")), steps, max_pages).select(
         F.col("start").alias("start_url"),
         (F.col("distance") + 1).alias("position"),

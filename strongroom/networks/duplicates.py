@@ -53,7 +53,7 @@ def same_locations(snapshots: DataFrame) -> DataFrame:
         snapshots.select(F.inline(F.array(*roles))).where(F.col("node") != UNKNOWN).distinct()
     )
     # Tying each key to the first key of its URL connects as much as tying all of them in pairs.
-    addressed = mentions.dropna()
+    addressed = mentions.where(F.isnotnull("url"))
     firsts = addressed.groupBy("url").agg(F.min("node").alias("target"))
     edges = lookup(addressed, firsts, ["url"]).withColumnRenamed("node", "source")
     groups = connected_components(mentions.select("node").distinct(), edges)

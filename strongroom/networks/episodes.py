@@ -78,4 +78,4 @@ def story_arcs(staging: DataFrame) -> DataFrame:
 
 
 def _everybody(staging: DataFrame) -> DataFrame:
-    return staging.select(F.col("id").alias("member")).dropna().distinct()
+    return staging.where(F.isnotnull("id")).select(F.col("id").alias("member")).distinct()

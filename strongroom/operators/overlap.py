@@ -4,12 +4,14 @@ Pairing up each group would be quadratic in its size. Three steps avoid that and
 
 1. *Twins* are members of exactly the same groups. Ties go to small ids, so only the first few
    twins can be anybody's partner, and the rest have the same partners as the last of those.
-2. A member's *crowds* are its few largest groups. It is listed under every subset of them, and
-   each subset keeps only its first few members. A partner who shares nothing but crowds is among
-   the first of the subset that the two have in common, or else all of those would beat it.
+2. A member's *crowds* are its largest groups. It is listed under every subset of them, and each
+   subset keeps only its first few members. A partner who shares nothing but crowds is among the
+   first of the subset that the two have in common, or else all of those would beat it.
 3. Any other partner shares a group that is not a crowd to one of the two, and only such
-   memberships are paired with their group. The largest groups are crowds to all their members,
-   so they are never paired at all.
+   memberships are paired with their group.
+
+Any choice of crowds gives the same result. One more crowd doubles a member's subsets, so a group
+becomes a crowd when that is cheaper than meeting its members. A huge group is then never paired.
 """
 
 from pyspark.sql import DataFrame
@@ -20,19 +22,18 @@ from strongroom.operators.ranking import top_per_key
 from strongroom.operators.relations import lookup, union_all
 
 
-def top_partners(memberships: DataFrame, count: int = 3, crowds: int = 5) -> DataFrame:
+def top_partners(memberships: DataFrame, count: int = 3, crowds: int = 20) -> DataFrame:
     """``member``, ``position``, ``partner`` and ``shared`` groups of each one's best partners.
 
     ``memberships`` is a stored table of distinct (``member``, ``group``) rows. Ties go to the
-    smaller partner. ``crowds`` never changes the result: raising it trades pairs for up to
-    2 ** crowds listings per member.
+    smaller partner. No member gets more than ``crowds`` crowds; its further groups are paired.
     """
     # A member may meet itself among the first few, so one more than ``count`` is kept.
     few = count + 1
     signed = _signatures(memberships)
     first_twins = materialize(top_per_key(signed, ["signature"], ["member"], few, "twin_no"))
-    kept = materialize(memberships.join(first_twins, "member", "left_semi"))
-    own_crowds = materialize(_largest_groups(kept, crowds))
+    kept = _number_groups(memberships.join(first_twins, "member", "left_semi"))
+    own_crowds = materialize(_choose_crowds(kept, crowds, few))
 
     scored = (
         union_all([_through_crowds(own_crowds, few), _through_other_groups(kept, own_crowds)])
@@ -57,18 +58,28 @@ def _signatures(memberships: DataFrame) -> DataFrame:
     return materialize(memberships.groupBy("member").agg(F.struct(*halves).alias("signature")))
 
 
-def _largest_groups(memberships: DataFrame, crowds: int) -> DataFrame:
+def _number_groups(memberships: DataFrame) -> DataFrame:
+    """Add each group's ``size``, and replace its name with a number, which is cheap to copy."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    sized = lookup(memberships, sizes, ["group"])
-    largest = top_per_key(sized, ["member"], [F.desc("size"), "group"], crowds)
-    return largest.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("crowds"))
+    # Such numbers differ from one computation to the next, so they are written before any use.
+    numbers = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    numbered = memberships.join(numbers, "group")
+    return materialize(numbered.select("member", F.col("number").alias("group"), "size"))
+
+
+def _choose_crowds(memberships: DataFrame, most: int, few: int) -> DataFrame:
+    largest = top_per_key(memberships, ["member"], [F.desc("size"), "group"], most)
+    crowd = F.when(F.col("size") > few * F.pow(2, "position"), F.col("group"))
+    return largest.groupBy("member").agg(F.sort_array(F.collect_list(crowd)).alias("crowds"))
 
 
 def _through_crowds(own_crowds: DataFrame, few: int) -> DataFrame:
     masks = F.sequence(F.lit(1), F.pow(2, F.size("crowds")).cast("int") - 1)
     subset = F.filter("crowds", lambda _, index: F.getbit("mask", index) == 1)
-    listings = own_crowds.withColumn("mask", F.explode(masks)).select(
-        "member", subset.alias("subset")
+    listings = (
+        own_crowds.where(F.size("crowds") > 0)
+        .withColumn("mask", F.explode(masks))
+        .select("member", subset.alias("subset"))
     )
     firsts = top_per_key(listings, ["subset"], ["member"], few).select(
         "subset", F.col("member").alias("partner")

@@ -1,6 +1,7 @@
 """Picking, ranking and numbering rows without sorting a table or a hot group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,15 +54,10 @@ def with_row_index(rows: DataFrame, order: Order, name: str) -> DataFrame:
     ranged = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
-    offset = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
-    one_per_partition = sizes.select("_range", offset.alias("_offset"))
-    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        ranged.join(F.broadcast(one_per_partition), "_range")
-        .withColumn(name, F.col("_offset") + inside - 1)
-        .select(*rows.columns, name)
-    )
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order)).cast("long")
+    return ranged.withColumn(name, F.get(F.lit(list(offsets)), "_range") + inside - 1).drop("_range")
 
 
 def with_previous(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import hash_key
-from strongroom.functions.values import any_of
+from strongroom.functions.values import all_of, any_of
 from strongroom.vault.hubs import Hub
 from strongroom.vault.model import (
     LOAD_TIMESTAMP,
@@ -67,7 +67,7 @@ class Link(VaultTable):
             for key, end in zip(self.foreign_keys, self.ends)
         }
         named = [identity.alias(name) for name, identity in keys.items()]
-        return sources[self.source].select("load_ts", *named).dropna(subset=list(keys))
+        return sources[self.source].select("load_ts", *named).where(all_of(map(F.isnotnull, keys)))
 
     def screened_rows(self, sources: Sources) -> Screened:
         too_long = any_of(limit.exceeded() for _, limit in self.source_limits)

@@ -60,7 +60,7 @@ def test_pagerank_spreads_the_score_of_dead_ends(spark):
     assert dict(found.collect()) == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("crowds", [1, 3])
+@pytest.mark.parametrize("crowds", [1, 20])
 def test_top_partners_are_exact_with_crowds_and_twins(spark, crowds):
     random = Random(3)
     popularity = [1 / rank for rank in range(1, 26)]
