@@ -41,7 +41,7 @@ class MaintainedDistribution:
             changes = _changes(stored, counts.where(F.col("load_ts") == utc_time(run)), run)
             label = f"run-{run:%Y%m%dT%H%M%S%f}"
             self.log.append(changes, label)
-            self.mart.replace(_apply(stored, self.log.read_labelled(label)), label)
+            self.mart.replace(_apply(stored, self.log.read_labelled(label, changes.schema)), label)
 
 
 def _changes(before: DataFrame, after: DataFrame, run: datetime) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and an interrupted
 append can leave half of its files. So every write goes to a folder of its own, and an empty
-marker file publishes it::
+marker file publishes it and gives it its place in the table's history::
 
-    <root>/dv/hub_species/00000001.replace.<label>.<id>/_PUBLISHED
-    <root>/dv/hub_species/00000002.append.<label>.<id>/_PUBLISHED
+    <root>/dv/hub_species/replace.<label>.<id>/_PUBLISHED.1
+    <root>/dv/hub_species/append.<label>.<id>/_PUBLISHED.2
 
 A table is its newest published replacement plus the appends after it. A failed job changes
 nothing that readers see, a running reader keeps its files, and nothing is ever deleted.
@@ -31,7 +31,7 @@ LAYERS = (LANDING_LAYER, STAGING_LAYER, VAULT_LAYER, MART_LAYER, QUARANTINE_LAYE
 
 Mode = Literal["append", "replace"]
 
-_MARKER = "_PUBLISHED"
+_MARKER = "_PUBLISHED."
 
 
 class MissingTableError(LookupError):
@@ -49,8 +49,9 @@ class Draft(WrittenRows):
     """Rows that are written and can be checked, but are not part of their table yet."""
 
     def publish(self) -> None:
-        """Make all the rows visible at once."""
-        folders.touch(self._spark, f"{self.folder}/{_MARKER}")
+        """Make all the rows visible at once, as the table's newest write."""
+        table = Table(self._spark, self.folder.rpartition("/")[0])
+        folders.touch(self._spark, f"{self.folder}/{_MARKER}{table.revision() + 1}")
 
 
 @dataclass(frozen=True)
@@ -77,22 +78,17 @@ class Table:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        current = self.folders()
-        if not current:
-            raise MissingTableError(f"no table has been published at {self.path}")
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*current)
+        return self._scan(self.folders(), schema)
 
-    def read_labelled(self, label: str) -> DataFrame | None:
-        """The rows of the write that was published under ``label``, if there is one."""
-        matches = [write.folder for write in self._published() if write.label == label]
-        return self.spark.read.parquet(*matches) if matches else None
+    def read_labelled(self, label: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of the write that was published under ``label``."""
+        return self._scan([w.folder for w in self._published() if w.label == label], schema)
 
     def draft(self, rows: DataFrame, mode: Mode, label: str = "", **aggregates: Column) -> Draft:
         """Write rows without publishing them, and take any aggregates of them on the way."""
         if label and not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a label takes letters, digits, '-' and '_', not {label!r}")
-        folder = f"{self.path}/{self.revision() + 1:08d}.{mode}.{label}.{uuid4().hex[:12]}"
-        return Draft(rows, folder, aggregates)
+        return Draft(rows, f"{self.path}/{mode}.{label}.{uuid4().hex[:12]}", aggregates)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A write with a ``label`` happens once, however often it is repeated."""
@@ -111,15 +107,20 @@ class Table:
         """Replaced writes and unpublished drafts, for a retention job to expire."""
         return sorted(set(folders.find(self.spark, f"{self.path}/*")) - set(self.folders()))
 
+    def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        if not paths:
+            raise MissingTableError(f"nothing has been published at {self.path}")
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
     def _write_once(self, rows: DataFrame, mode: Mode, label: str) -> None:
         if not label or all(write.label != label for write in self._published()):
             self.draft(rows, mode, label).publish()
 
     def _published(self) -> list[_Write]:
         writes = []
-        for marker in folders.find(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, mode, label, _ = folder.rsplit("/", 1)[1].split(".")
+        for marker in folders.find(self.spark, f"{self.path}/*/{_MARKER}*"):
+            folder, _, number = marker.rpartition(f"/{_MARKER}")
+            mode, label, _ = folder.rpartition("/")[2].split(".")
             writes.append(_Write(int(number), mode, label, folder))
         return sorted(writes)
 
@@ -152,7 +153,7 @@ class Warehouse:
 
     def table_names(self, layer: str) -> list[str]:
         """The names of a layer's published tables."""
-        markers = folders.find(self.spark, f"{self.table(layer, '*').path}/*/{_MARKER}")
+        markers = folders.find(self.spark, f"{self.table(layer, '*').path}/*/{_MARKER}*")
         return sorted({marker.split("/")[-3] for marker in markers})
 
     def register(self, *layers: str) -> None:

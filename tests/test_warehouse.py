@@ -47,6 +47,15 @@ def test_drafts_and_failed_writes_are_invisible(spark, warehouse):
     assert ids(table.read()) == [0, 1]
 
 
+def test_writes_count_in_the_order_in_which_they_are_published(spark, warehouse):
+    table = warehouse.table("stg", "numbers")
+    drafted_first = table.draft(spark.range(1), "replace")
+    table.replace(spark.range(2))
+    table.replace(spark.range(3))
+    drafted_first.publish()
+    assert ids(table.read()) == [0]
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_itself(spark, warehouse):
     table = warehouse.table("stg", "numbers")
     table.replace(spark.range(2))
