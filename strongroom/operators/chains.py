@@ -1,6 +1,7 @@
 """Walking linked lists of any length in a logarithmic number of joins."""
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from strongroom.operators.lineage import Materialized
 from strongroom.operators.relations import union_all
 from strongroom.session import run_concurrently
 
+# A node, and where one, two and three jumps from it lead.
+_STOPS = ["node", "stop_1", "stop_2", "stop_3"]
+
 
 def follow_chains(starts: DataFrame, steps: DataFrame, max_length: int | None = None) -> DataFrame:
     """Each ``start`` with every ``node`` on its chain, and that node's ``distance`` from 0.
@@ -16,46 +20,53 @@ def follow_chains(starts: DataFrame, steps: DataFrame, max_length: int | None =
     ``steps`` gives a ``node`` at most one ``successor``. A chain ends at a node without one, just
     before it would repeat a node, or after ``max_length`` nodes.
 
-    This is pointer doubling. If the first n nodes of every chain are known, and every node's n-th
-    successor, one join gives the first 2n nodes and another the 2n-th successors. A chain of a
-    million nodes takes twenty passes, and is spread over all tasks in each of them.
+    This is pointer jumping. From the first n nodes of every chain and every node's n-th successor,
+    a pass finds the first 4n nodes and the 4n-th successors. A chain of a million nodes takes ten
+    passes, and is spread over all tasks in each of them.
     """
     walked = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("distance"))
-    jumps = steps.select("node", "successor")
-    stored_jumps = None
+    jumps = Materialized(steps.select("node", "successor"))
     ended = []
     span = 1
     while True:
         known, longer_jumps = run_concurrently(
             starts.sparkSession,
-            partial(Materialized, _extend(walked, jumps, span), farthest=F.max("distance")),
-            partial(Materialized, _double(jumps)),
+            partial(Materialized, _extend(walked, jumps.rows, span), farthest=F.max("distance")),
+            partial(Materialized, _lengthen(jumps.rows)),
         )
-        if stored_jumps:
-            stored_jumps.discard()
-        span *= 2
+        jumps.discard()
+        jumps, span = longer_jumps, span * len(_STOPS)
         if known.aggregates["farthest"] != span - 1 or (max_length and span >= max_length):
-            longer_jumps.discard()
-            chains = union_all([*ended, known.rows]).drop("open")
-            return chains.where(F.col("distance") < max_length) if max_length else chains
-        # A node without an n-th successor has no 2n-th one, so later passes can leave it be.
+            break
+        # A node from which a jump ran off the end has no longer jump, so later passes skip it.
         ended.append(known.rows.where(~F.col("open")))
         walked = known.rows.where("open")
-        stored_jumps, jumps = longer_jumps, longer_jumps.rows
+    jumps.discard()
+    chains = union_all([*ended, known.rows]).drop("open")
+    return chains.where(F.col("distance") < max_length) if max_length else chains
 
 
 def _extend(walked: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
-    here = F.struct("node", "distance")
-    ahead = F.struct(F.col("successor").alias("node"), (F.col("distance") + span).alias("distance"))
+    stops = _with_stops(walked, jumps, "left").select(
+        "start",
+        "distance",
+        F.isnotnull(_STOPS[-1]).alias("open"),
+        F.posexplode(F.array(*_STOPS)).alias("jumps", "node"),
+    )
+    distance = F.min(F.col("distance") + F.col("jumps") * span)
     return (
-        walked.join(jumps, "node", "left")
-        .select("start", F.isnotnull("successor").alias("open"), F.inline(F.array(here, ahead)))
-        .where(F.isnotnull("node"))
+        stops.where(F.isnotnull("node"))
         .groupBy("start", "node")
-        .agg(F.min("distance").alias("distance"), F.bool_or("open").alias("open"))
+        .agg(distance.alias("distance"), F.bool_or("open").alias("open"))
     )
 
 
-def _double(jumps: DataFrame) -> DataFrame:
-    first_half = jumps.toDF("node", "halfway")
-    return first_half.join(jumps.toDF("halfway", "successor"), "halfway").drop("halfway")
+def _lengthen(jumps: DataFrame) -> DataFrame:
+    onward = _with_stops(jumps.toDF("origin", "node"), jumps, "inner")
+    return onward.select("origin", _STOPS[-1]).toDF("node", "successor")
+
+
+def _with_stops(rows: DataFrame, jumps: DataFrame, how: str) -> DataFrame:
+    for here, there in pairwise(_STOPS):
+        rows = rows.join(jumps.toDF(here, there), here, how)
+    return rows

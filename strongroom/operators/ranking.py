@@ -68,8 +68,9 @@ def with_previous(
     A key's rows are ordered by ``block``, then by ``order``. Each block is sorted on its own,
     and only its first and last row go on to meet those of the key's other blocks.
     """
-    inside = Window.partitionBy(key, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
+    # As one column, key and block force a shuffle even if the rows are partitioned by key already.
+    inside = Window.partitionBy("_block").orderBy(*order)
+    marked = rows.withColumn("_block", F.struct(key, block)).withColumns(
         {
             name: F.lag(value).over(inside),
             "_opens": F.lag(F.lit(False), 1, True).over(inside),

@@ -28,9 +28,9 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``rows``, in which one key may be very frequent, with the few ``other`` rows per key.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. A side that was just aggregated on the key does not, because Spark reuses its
-    partitioning. Matching null-safely changes the join key, so both sides are shuffled afresh and
-    the hot key can be split. Null keys match each other.
+    shuffle and the next step does not rely on the join's partitioning. An aggregation on the same
+    key, before or after, spoils that. Matching null-safely changes the join key, so no
+    partitioning is reused on either side and the hot key can be split. Null keys match each other.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]

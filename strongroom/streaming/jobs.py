@@ -66,6 +66,7 @@ class PagesToStaging(StreamJob):
         flattened = flatten_pages(pages)
         self.rejects.append(flattened.rejects, label)
         self.staging.append(flattened.rows, label)
+        flattened.discard()
 
 
 class VaultKeys(StreamJob):
@@ -134,8 +135,9 @@ class LiveSurvival(StreamJob):
         return self.mart.read()
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        self.log.append(self._advances(rows), label)
-        advances = self.log.read_labelled(label)
+        found = self._advances(rows)
+        self.log.append(found, label)
+        advances = self.log.read_labelled(label, found.schema)
 
         gained = species_survival(advances.select("new.*"))
         lost = species_survival(advances.where(F.isnotnull("old")).select("old.*"))
@@ -176,7 +178,8 @@ class LocationMoves(StreamJob):
         arrived = sightings(rows)
         self.sightings.append(unseen(arrived, self.sightings, ["record_seq"]), label)
         touched = rows.select(F.col("id").alias("character_id")).distinct()
-        found = moves(self.sightings.read(arrived.schema).join(touched, "character_id", "left_semi"))
+        known = self.sightings.read(arrived.schema)
+        found = moves(known.join(touched, "character_id", "left_semi"))
         if self.moves.table.exists():
             keys = list(self.moves.keys)
             before = self.moves.read(only=touched).select(*keys, F.col("from_key").alias("was"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.operators.lineage import Materialized
 from strongroom.operators.ranking import first_per_key
+from strongroom.operators.relations import lookup
 from strongroom.sources.warehouse import Table
 
 MAX_FOLDERS = 32
@@ -60,7 +61,7 @@ class KeyedTable:
         """The current rows; with ``only``, just those of its keys, which spares the rest a sort."""
         rows = self.table.read()
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            rows = lookup(rows, only.distinct(), only.columns, "left_semi")
         return self._current(rows).drop(_REVISION, _DELETED)
 
     def _current(self, rows: DataFrame) -> DataFrame:

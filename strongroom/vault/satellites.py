@@ -181,7 +181,7 @@ class Satellite(VaultTable):
         )
         if not disputed.count:
             return Screened(mentions)
-        winners, outranked = self._contest(mentions.join(disputed.rows, self._slot, "left_semi"))
+        winners, outranked = self._contest(lookup(mentions, disputed.rows, self._slot, "left_semi"))
         undisputed = mentions.join(disputed.rows, self._slot, "left_anti")
         return Screened(undisputed.unionByName(winners), outranked)
 

@@ -9,7 +9,7 @@ from strongroom.history.changes import change_feed
 from strongroom.marts import definitions
 from strongroom.operators.lineage import materialize
 from strongroom.operators.overlap import top_partners
-from strongroom.operators.ranking import top_per_key, with_count_rank
+from strongroom.operators.ranking import top_per_key, with_count_rank, with_previous
 from strongroom.operators.relations import with_share
 from strongroom.sources.inputs import read_snapshots, read_staging
 from strongroom.vault import catalog, reading
@@ -49,6 +49,12 @@ def test_a_hot_key_is_cut_to_its_top_rows_before_the_shuffle(hot_rows):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_hot_key_is_sorted_in_blocks_even_if_it_arrives_in_one_partition(hot_rows):
+    by_key = hot_rows.repartition("key")
+    plan = executed_plan(with_previous(by_key, "key", F.shiftright("id", 10), ["id"], "id", "was"))
+    assert "Exchange hashpartitioning(_block" in plan
+
+
 def test_a_global_rank_sorts_only_a_histogram(hot_rows):
     plan = executed_plan(with_count_rank(hot_rows, "key", "rank"))
     assert re.findall(r"Exchange SinglePartition.*\n.*?(\w+)\(keys", plan) == ["HashAggregate"]
