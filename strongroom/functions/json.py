@@ -7,6 +7,16 @@ Ingestion must tell these apart, and a variant can.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The first character of a JSON value tells its kind. Anything else starts a number.
+_KIND_BY_OPENING = {
+    "{": "object",
+    "[": "list",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the variant of a ``text`` that is exactly one JSON value, else null.
@@ -38,3 +48,9 @@ def is_object(value: Column | str) -> Column:
 def has_key(value: Column | str, path: str) -> Column:
     """True if the variant has the key at a dotted ``path``, even if the key holds null."""
     return F.try_variant_get(value, f"$.{path}", "variant").isNotNull()
+
+
+def kind_of(value: Column | str) -> Column:
+    """A variant's JSON kind: 'object', 'list', 'string', 'boolean', 'null' or 'number'."""
+    kinds = F.map_from_arrays(F.lit(list(_KIND_BY_OPENING)), F.lit(list(_KIND_BY_OPENING.values())))
+    return F.coalesce(F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1)), F.lit("number"))

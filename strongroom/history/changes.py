@@ -68,6 +68,28 @@ def dimension_versions(
     )
 
 
+def presence(snapshots: DataFrame) -> DataFrame:
+    """When each character was in the source, which an insert-only hub cannot tell.
+
+    ``returns`` counts how often it came back after missing a run. ``gone_since`` is the first run
+    of its current absence, and null if it is in the latest run.
+    """
+    seen = snapshots.where(F.isnotnull("id")).select(F.col("id").alias("character_id"), "load_ts")
+    returned = F.lag("next_load_ts").over(character_timeline()) != F.col("load_ts")
+    return (
+        with_run_order(seen.distinct(), snapshots)
+        .withColumn("returned", returned)
+        .groupBy("character_id")
+        .agg(
+            F.min("load_ts").alias("first_load_ts"),
+            F.max("load_ts").alias("last_load_ts"),
+            F.count("*").alias("runs_seen"),
+            F.count_if("returned").alias("returns"),
+            F.max_by("next_load_ts", "load_ts").alias("gone_since"),
+        )
+    )
+
+
 def status_transition_rates(snapshots: DataFrame) -> DataFrame:
     """Per species, how often each status is followed by each other at the next sighting.
 

@@ -23,6 +23,11 @@ def character_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame
     return dimension.read()
 
 
+def character_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each character was first and last in the source, and whether it has left."""
+    return changes.presence(read_snapshots(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the status of each species changes from one sighting to the next."""
     return changes.status_transition_rates(read_snapshots(spark, data_dir))

@@ -34,6 +34,15 @@ CHARACTER_DIMENSION_HISTORY = f"""
               IS DISTINCT FROM lag([{_TRACKED}]) OVER (PARTITION BY id ORDER BY load_ts))
     WINDOW timeline AS (PARTITION BY id ORDER BY load_ts)"""
 
+CHARACTER_PRESENCE = f"""
+    WITH {STATES}, {RUNS}
+    SELECT s.id AS character_id, min(s.load_ts) AS first_load_ts, max(s.load_ts) AS last_load_ts,
+           count(*) AS runs_seen, count(*) - count(earlier.id) - 1 AS "returns",
+           last(r.next_ts ORDER BY s.load_ts) AS gone_since
+    FROM states s JOIN runs r ON r.load_ts = s.load_ts
+    LEFT JOIN states earlier ON earlier.id = s.id AND earlier.load_ts = r.previous_ts
+    GROUP BY s.id"""
+
 STATUS_TRANSITIONS = f"""
     WITH {STATES},
     steps AS (

@@ -47,17 +47,14 @@ def is_valid() -> Column:
 
 
 def unpack(envelopes: DataFrame) -> DataFrame:
-    """One row per element of ``results``, with its ``position`` from 1.
+    """One row per JSON ``element`` of ``results``, with its ``position`` from 1."""
+    elements = envelopes.select("*", F.posexplode("results").alias("position", "element"))
+    return elements.withColumn("position", F.col("position") + 1).drop("results")
 
-    ``element`` is the JSON as it came, and ``record`` is its declared fields. A field of the
-    wrong shape is null there, and affects no other field.
-    """
-    return (
-        envelopes.select("*", F.posexplode("results").alias("position", "element"))
-        .withColumn("position", F.col("position") + 1)
-        .withColumn("record", F.try_variant_get("element", "$", RECORD.simpleString()))
-        .drop("results")
-    )
+
+def as_record(element: str) -> Column:
+    """An element's declared fields. A field of the wrong shape is null, and affects no other."""
+    return F.try_variant_get(element, "$", RECORD.simpleString())
 
 
 def missing_pages(landed: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def find_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, still nested records of the valid landed pages."""
     landed = pages.each_landing_once(read_input(spark, data_dir, "landed_pages"))
-    return pages.unpack(pages.open_envelopes(landed)).select("landing_id", "position", "record.*")
+    elements = pages.unpack(pages.open_envelopes(landed))
+    typed = elements.withColumn("record", pages.as_record("element"))
+    return typed.select("landing_id", "position", "record.*")
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.required_field_report(read_input(spark, data_dir, "record_lines"))
 
 
+def record_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, the new fields and misshapen values that flattening would silently drop."""
+    return records.shape_drift(read_input(spark, data_dir, "record_lines"))
+
+
 def flatten_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records as staging rows. Those with a null episode go to a scratch quarantine."""
     flattened = flatten_records(read_input(spark, data_dir, "raw_characters"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from strongroom.functions.json import with_parsed
+from strongroom.functions.json import kind_of, with_parsed
+from strongroom.functions.values import differs
 from strongroom.schemas import RECORD
 
 # Keys beyond this many are data, such as ids, and belong in rows rather than in columns.
@@ -11,6 +13,7 @@ MAX_COLUMNS = 2000
 
 _KEY_METADATA = "json_key"
 _PLAIN_TYPES = ("STRING", "BIGINT", "DOUBLE", "BOOLEAN", "DECIMAL")
+_JSON_KINDS = {LongType: "number", StringType: "string", StructType: "object", ArrayType: "list"}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -36,6 +39,24 @@ def required_field_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def shape_drift(lines: DataFrame) -> DataFrame:
+    """Per ``batch_id``, ``field`` and JSON kind ``found``, the values that staging cannot take.
+
+    ``expected`` is the kind that the field is declared with, and null if it is not declared.
+    """
+    declared = {field.name: _JSON_KINDS[type(field.dataType)] for field in RECORD}
+    expected = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))
+    return (
+        parse_lines(lines)
+        .select("batch_id", F.explode("fields").alias("field", "value"))
+        .where(~F.is_variant_null("value"))
+        .withColumns({"expected": F.try_element_at(expected, "field"), "found": kind_of("value")})
+        .where(differs("expected", "found"))
+        .groupBy("batch_id", "field", "expected", "found")
+        .agg(F.count("*").alias("record_cnt"))
+    )
+
+
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not records."""
     return parse_lines(lines).where(F.isnull("fields")).drop("fields")

@@ -30,10 +30,13 @@ def _field(name: str) -> str:
     return f"item ->> '$.{name}' AS {name}"
 
 
+RECORD_FIELDS = ", ".join(map(_field, RECORD.names))
+
+
 def records_of(envelopes: str, page_key: str) -> str:
     """The nested records of the valid pages, after the page's key and the record's position."""
     return f"""
-        SELECT {page_key}, "position", {", ".join(map(_field, RECORD.names))}
+        SELECT {page_key}, "position", {RECORD_FIELDS}
         FROM (SELECT {page_key}, unnest(json_extract(page, '$.results[*]')) AS item,
                      unnest(range(1, record_count + 1))::INTEGER AS "position"
               FROM {envelopes} WHERE verdict = 'ok')"""
@@ -51,7 +54,7 @@ def staging_of(records: str, leading: str = "") -> str:
 
 _LANDED = envelopes_of("(SELECT DISTINCT * FROM landed_pages)")
 
-_LINES = """
+LINES = """
     lines AS (
         SELECT batch_id, if(json_type(value) = 'OBJECT', value, NULL) AS record
         FROM (SELECT batch_id, try_cast(line AS JSON) AS value FROM record_lines))"""
@@ -103,7 +106,7 @@ FIND_MISSING_PAGES = f"""
 UNPACK_PAGES = records_of(_LANDED, "landing_id")
 
 CHECK_REQUIRED_FIELDS = f"""
-    WITH {_LINES}
+    WITH {LINES}
     SELECT batch_id, record_cnt, bad_line_cnt,
            coalesce(array_to_string(lacking, ','), '') AS missing_fields, lacking = [] AS accepted
     FROM (SELECT *, [name FOR name IN {RECORD.names} IF NOT list_contains(found, name)] AS lacking
@@ -112,4 +115,17 @@ CHECK_REQUIRED_FIELDS = f"""
                        flatten(list(coalesce(json_keys(record), []))) AS found
                 FROM lines GROUP BY batch_id))"""
 
+RECORD_SHAPE_DRIFT = f"""
+    WITH {LINES}
+    SELECT batch_id, key AS field,
+           CASE WHEN key = 'id' THEN 'number' WHEN key = 'episode' THEN 'list'
+                WHEN key IN ('origin', 'location') THEN 'object'
+                WHEN key IN {tuple(RECORD.names)} THEN 'string' END AS expected,
+           CASE type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
+                     WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                     ELSE 'number' END AS found,
+           count(*) AS record_cnt
+    FROM lines, json_each(record)
+    WHERE type <> 'NULL' AND expected IS DISTINCT FROM found GROUP BY ALL"""
+
 FLATTEN_CHARACTERS = staging_of("SELECT * FROM raw_characters")

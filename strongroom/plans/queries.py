@@ -34,6 +34,13 @@ def ingest_page_files_to_staging(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.staging.read(STAGING)
 
 
+def ingest_extracts_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the record lines of the extracts that have all fields, and return staging."""
+    warehouse = Warehouse.scratch(spark)
+    ingestion.ingest_extracts(warehouse, read_input(spark, data_dir, "record_lines"))
+    return warehouse.staging.read(STAGING)
+
+
 def load_staging_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten parsed records into an embedded database, and read them back. Local mode only."""
     raw = read_input(spark, data_dir, "raw_characters")

@@ -1,6 +1,15 @@
 """What each end-to-end query returns, stated independently as DuckDB SQL for the tests."""
 
-from strongroom.ingest.sql import CRAWLS, FLATTEN_CHARACTERS, UNPACK_PAGES, records_of, staging_of
+from strongroom.ingest.sql import (
+    CHECK_REQUIRED_FIELDS,
+    CRAWLS,
+    FLATTEN_CHARACTERS,
+    LINES,
+    RECORD_FIELDS,
+    UNPACK_PAGES,
+    records_of,
+    staging_of,
+)
 from strongroom.marts import sql as marts
 from strongroom.vault.sql import TABLES, single_run, vault_of
 
@@ -34,6 +43,14 @@ INGEST_API_TO_STAGING = (
 
 INGEST_PAGE_FILES_TO_STAGING = staging_of(UNPACK_PAGES)
 
+_ACCEPTED_RECORDS = f"""
+    WITH {LINES}
+    SELECT {RECORD_FIELDS}
+    FROM (SELECT record AS item FROM lines JOIN ({CHECK_REQUIRED_FIELDS}) USING (batch_id)
+          WHERE accepted AND record IS NOT NULL)"""
+
+INGEST_EXTRACTS_TO_STAGING = staging_of(_ACCEPTED_RECORDS)
+
 LOAD_STAGING_TO_DATABASE = FLATTEN_CHARACTERS
 
 REBUILD_VAULT = f"""

@@ -6,6 +6,7 @@ from strongroom.vault.sql import (
     DETAIL_LIMITS,
     DETAILS_FIT,
     LINKS,
+    TRIMMED_LIMITS,
     location_mentions,
     single_run,
     vault_of,
@@ -13,15 +14,7 @@ from strongroom.vault.sql import (
 
 _STAGED_PLACES = location_mentions(single_run("stg_characters"))
 _PAST_PLACES = location_mentions("character_snapshots")
-
-# The sizes of the vault columns that are fed with trimmed staging values.
-_TRIMMED_LIMITS = {
-    "species": 255,
-    "origin_name": 255,
-    "origin_url": 500,
-    "location_name": 255,
-    "location_url": 500,
-}
+_TRIMMED_SIZES = {column: size for column, (size, _) in TRIMMED_LIMITS.items()}
 
 CHECK_UNIQUE_KEYS = f"""
     SELECT 'satellite_' || entity || '_details' AS table_name,
@@ -65,7 +58,7 @@ CHECK_LENGTHS = " UNION ".join(
     f"""SELECT record_seq, '{column}' AS column_name, {size} AS max_length,
                length({trim}({column}, ' '))::INTEGER AS actual_length
         FROM character_snapshots WHERE actual_length > {size}"""
-    for trim, limits in (("rtrim", DETAIL_LIMITS), ("trim", _TRIMMED_LIMITS))
+    for trim, limits in (("rtrim", DETAIL_LIMITS), ("trim", _TRIMMED_SIZES))
     for column, size in limits.items()
 )
 

@@ -39,6 +39,12 @@ def rejects(
     return union_all(parts).distinct().select(hashdiff(*_COLUMNS).alias(REJECT_KEY), *_COLUMNS)
 
 
+def summary(quarantined: DataFrame) -> DataFrame:
+    """The number of refused ``records`` per load, table and reason."""
+    causes = quarantined.groupBy(LOAD_TIMESTAMP, "table_name", "reason")
+    return causes.agg(F.count("*").alias("records"))
+
+
 def _overlong(source: DataFrame, limits: Mapping[LengthLimit, list[str]]) -> DataFrame:
     """One scan of a source serves all the tables that it feeds."""
     exceeded = {limit: limit.exceeded() for limit in limits}

@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.history.runs import is_late, run_times
 from strongroom.sources.inputs import read_input, read_snapshots, read_staging
 from strongroom.sources.warehouse import VAULT_LAYER, Warehouse
-from strongroom.vault import catalog, reading
+from strongroom.vault import catalog, quarantine, reading
 from strongroom.vault.backfill import backfill
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault, as_run, scratch_vault
 from strongroom.vault.model import HASHDIFF, LOAD_TIMESTAMP, VaultTable
 
+# The parts of the vault that reconstruction and the point-in-time table read.
 _READABLE = CHARACTER_VAULT.only(
     *(name for name in CHARACTER_VAULT.names if name != catalog.LOCATION_DETAILS.name)
 )
+_TIMED = CHARACTER_VAULT.only(
+    catalog.CHARACTER.name,
+    catalog.CHARACTER_DETAILS.name,
+    catalog.LOCATION_DETAILS.name,
+    catalog.CURRENT_LOCATION_LINK.name,
+)
 
 
 def load_hub_character(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +85,18 @@ def current_characters_from_vault(spark: SparkSession, data_dir: str) -> DataFra
 
 def point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return which vault rows were newest for each character after each run."""
-    snapshots = read_snapshots(spark, data_dir)
-    model = CHARACTER_VAULT.only(
-        catalog.CHARACTER.name,
-        catalog.CHARACTER_DETAILS.name,
-        catalog.LOCATION_DETAILS.name,
-        catalog.CURRENT_LOCATION_LINK.name,
-    )
-    vault = scratch_vault(model, character_sources(snapshots))
-    table = vault.warehouse.table(VAULT_LAYER, "pit_character")
-    table.replace(reading.point_in_time(vault.read_all(), run_times(snapshots)))
-    return table.read()
+    return _with_point_in_time(read_snapshots(spark, data_dir))[1]
+
+
+def characters_as_of_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each character and its location as the vault knew them after each run."""
+    return reading.characters_as_of(*_with_point_in_time(read_snapshots(spark, data_dir)))
+
+
+def vault_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each table refused in each run, and why."""
+    vault = scratch_vault(CHARACTER_VAULT, character_sources(read_snapshots(spark, data_dir)))
+    return quarantine.summary(vault.quarantine.read())
 
 
 def backfill_late_satellite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +131,10 @@ def _load_table(spark: SparkSession, data_dir: str, table: VaultTable) -> DataFr
     vault = Vault(Warehouse.scratch(spark), CHARACTER_VAULT.only(table.name))
     vault.load_runs(character_sources(read_snapshots(spark, data_dir)), batches=2)
     return vault.read(table.name)
+
+
+def _with_point_in_time(snapshots: DataFrame) -> tuple[reading.StoredTables, DataFrame]:
+    vault = scratch_vault(_TIMED, character_sources(snapshots))
+    tables, stored = vault.read_all(), vault.warehouse.table(VAULT_LAYER, "pit_character")
+    stored.replace(reading.point_in_time(tables, run_times(snapshots)))
+    return tables, stored.read()

@@ -110,6 +110,19 @@ def point_in_time(tables: StoredTables, moments: Sequence[datetime]) -> DataFram
     )
 
 
+def characters_as_of(tables: StoredTables, pointers: DataFrame) -> DataFrame:
+    """The rows of a ``point_in_time`` table made readable: what the vault knew at each moment."""
+    ids = tables[CHARACTER.name].select(_KEY, F.col(CHARACTER.key_column).alias("character_id"))
+    rows = pointers.join(ids, _KEY)
+    for satellite, pointer in (
+        (CHARACTER_DETAILS, "details_load_timestamp"),
+        (LOCATION_DETAILS, "location_load_timestamp"),
+    ):
+        versions = tables[satellite.name].withColumnRenamed(LOAD_TIMESTAMP, pointer)
+        rows = rows.join(versions, [satellite.hash_column, pointer], "left")
+    return rows.select("as_of", "character_id", *_DETAILS, "location_name", "location_url")
+
+
 def _in_force(versions: DataFrame, key: str, moments: Sequence[datetime]) -> DataFrame:
     """Repeat each version for the moments, named ``as_of``, at which it was its key's newest."""
     until = F.lead(LOAD_TIMESTAMP).over(Window.partitionBy(key).orderBy(LOAD_TIMESTAMP))

@@ -1,6 +1,6 @@
 """What each vault query returns, stated independently as DuckDB SQL for the tests."""
 
-from strongroom.functions.sql import DETAILS_TEXT, barred, clean, key, pieces
+from strongroom.functions.sql import DETAIL_COLUMNS, DETAILS_TEXT, barred, clean, key, pieces
 
 # Each link: the column with the far key, and the hub that it names.
 LINKS = {
@@ -179,6 +179,53 @@ POINT_IN_TIME_TABLE = f"""
                   AS location_load_timestamp
     FROM known k"""
 
+CHARACTERS_AS_OF_EACH_RUN = f"""
+    WITH {vault_of()}
+    SELECT as_of, character_business_key AS character_id, character_name, status, gender,
+           location_name, location_url
+    FROM ({POINT_IN_TIME_TABLE}) p JOIN hub_character h USING (character_hash_key)
+    ASOF LEFT JOIN satellite_character_details c
+      ON c.character_hash_key = p.character_hash_key AND as_of >= c.load_timestamp
+    ASOF LEFT JOIN satellite_location_details l
+      ON l.location_hash_key = p.location_hash_key AND as_of >= l.load_timestamp"""
+
+# The staging columns that are trimmed for the vault: their size there, and the tables they feed.
+TRIMMED_LIMITS = {
+    "species": (255, ["hub_species", "link_character_species"]),
+    "origin_name": (255, ["hub_location", "satellite_location_details", "link_character_origin"]),
+    "origin_url": (500, ["satellite_location_details"]),
+    "location_name": (
+        255,
+        ["hub_location", "satellite_location_details", "link_character_current_location"],
+    ),
+    "location_url": (500, ["satellite_location_details"]),
+}
+
+_DETAIL_FEEDS = {c: (size, ["satellite_character_details"]) for c, size in DETAIL_LIMITS.items()}
+
+_TOO_LONG = " UNION ALL ".join(
+    f"""SELECT load_ts, unnest({tables}), '{column}_too_long' FROM fetched
+        WHERE length({trim}({column}, ' ')) > {size}"""
+    for trim, limits in (("rtrim", _DETAIL_FEEDS), ("trim", TRIMMED_LIMITS))
+    for column, (size, tables) in limits.items()
+)
+
+VAULT_QUARANTINE_REPORT = f"""
+    WITH fetched AS MATERIALIZED (SELECT DISTINCT * FROM character_snapshots),
+    refused(load_timestamp, table_name, reason) AS (
+        {_TOO_LONG}
+        UNION ALL
+        SELECT load_ts, 'satellite_character_details', 'competing_version'
+        FROM (SELECT *, [{", ".join(DETAIL_COLUMNS)}] AS parts FROM fetched
+              WHERE id IS NOT NULL AND {DETAILS_FIT})
+        QUALIFY parts IS DISTINCT FROM arg_max(parts, record_seq) OVER (PARTITION BY id, load_ts)
+        UNION ALL
+        SELECT load_ts, 'satellite_location_details', 'competing_version'
+        FROM (SELECT DISTINCT * FROM {location_mentions("fetched")}
+              WHERE length(spelling) <= 255 AND coalesce(length(address), 0) <= 500)
+        QUALIFY spelling > min(spelling) OVER (PARTITION BY load_ts, lower(spelling)))
+    SELECT *, count(*) AS records FROM refused GROUP BY ALL"""
+
 _PUNCTUAL = "(SELECT * FROM character_snapshots WHERE arrived_at <= load_ts + INTERVAL 24 HOUR)"
 
 BACKFILL_LATE_SATELLITE_ROWS = f"""
