@@ -59,4 +59,5 @@ def screen_versions(seen: BloomFilter, staging: DataFrame) -> DataFrame:
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("id")).select(F.col("id").alias("character_id"), staged_hashdiff())
+    identified = rows.where(F.isnotnull("id"))
+    return identified.select(F.col("id").alias("character_id"), staged_hashdiff())

@@ -64,7 +64,9 @@ def crawl_outcomes(visits: DataFrame) -> DataFrame:
     cause = F.when(is_valid(), F.concat(F.lit("returns to "), "next_url")).otherwise(
         F.coalesce("error", "verdict")
     )
-    if_last = F.struct(outcome.alias("outcome"), F.col("url").alias("last_url"), cause.alias("cause"))
+    if_last = F.struct(
+        outcome.alias("outcome"), F.col("url").alias("last_url"), cause.alias("cause")
+    )
     return (
         visits.groupBy("crawl_id")
         .agg(

@@ -31,7 +31,11 @@ def open_envelopes(pages: DataFrame) -> DataFrame:
         .when(~has_key("_page", "info.next"), "no_next")
         .otherwise(OK)
     )
-    contents = {"next_url": cursor, "record_count": F.size("_results"), "results": F.col("_results")}
+    contents = {
+        "next_url": cursor,
+        "record_count": F.size("_results"),
+        "results": F.col("_results"),
+    }
     return (
         with_parsed(pages, "body", "_page")
         .withColumn("_results", results)

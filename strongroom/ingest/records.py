@@ -97,7 +97,7 @@ def field_fill_counts(table: DataFrame) -> DataFrame:
     numbered = table.toDF(*(f"field_{index}" for index in range(len(table.columns))))
     filled = F.array(*map(F.count, numbered.columns)).cast("array<bigint>")
     return (
-        numbered.agg(F.count("*").alias("records"), filled.alias("filled"))
-        .select("records", F.explode(F.map_from_arrays(keys, "filled")).alias("field", "filled_cnt"))
+        numbered.agg(F.count("*").alias("records"), F.map_from_arrays(keys, filled).alias("filled"))
+        .select("records", F.explode("filled").alias("field", "filled_cnt"))
         .select("field", "filled_cnt", (F.col("records") - F.col("filled_cnt")).alias("null_cnt"))
     )

@@ -23,7 +23,7 @@ def _field(name: str) -> str:
     if name == "id":
         return "(item ->> '$.id')::BIGINT AS id"
     if name == "episode":
-        return "if(json_type(item, '$.episode') = 'ARRAY', item ->> '$.episode[*]', NULL) AS episode"
+        return f"if(json_type(item, '$.{name}') = 'ARRAY', item ->> '$.{name}[*]', NULL) AS {name}"
     if name in ("origin", "location"):
         place = f"{{'name': (item ->> '$.{name}.name'), 'url': (item ->> '$.{name}.url')}}"
         return f"if(json_type(item, '$.{name}') = 'OBJECT', {place}, NULL) AS {name}"

@@ -59,7 +59,7 @@ def top_locations(population: DataFrame) -> DataFrame:
 def species_survival(staging: DataFrame) -> DataFrame:
     """Alive, dead and unknown characters per species. Other statuses count only in the total."""
     return staging.groupBy("species").agg(
-        *[F.count_if(F.col("status") == value).alias(name) for name, value in STATUS_COUNTS.items()],
+        *[F.count_if(F.col("status") == text).alias(name) for name, text in STATUS_COUNTS.items()],
         F.count("*").alias("total_cnt"),
     )
 

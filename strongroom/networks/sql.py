@@ -4,7 +4,8 @@ from strongroom.functions.sql import LATEST, key, pieces
 from strongroom.vault.sql import location_mentions
 
 _MOVES = f"""
-    trips AS (SELECT id, {key("origin_name")} AS a, {key("location_name")} AS b FROM stg_characters),
+    trips AS (
+        SELECT id, {key("origin_name")} AS a, {key("location_name")} AS b FROM stg_characters),
     moves AS (SELECT * FROM trips WHERE a <> b AND 'unknown' NOT IN (a, b))"""
 
 _APPEARANCES = f"""
@@ -59,7 +60,8 @@ LOCATION_PAGERANK = f"""
 EPISODE_CAST_SUMMARY = f"""
     WITH {_APPEARANCES}
     SELECT episode_url, count(*) AS cast_size,
-           count(*) FILTER (id IN (SELECT id FROM stg_characters WHERE status = 'Dead')) AS dead_cnt,
+           count(*) FILTER (id IN (SELECT id FROM stg_characters WHERE status = 'Dead'))
+               AS dead_cnt,
            count(*) FILTER (episodes = 1) AS only_here_cnt,
            (rank() OVER (ORDER BY count(*) DESC))::INTEGER AS cast_rank
     FROM (SELECT *, count(*) OVER (PARTITION BY id) AS episodes FROM appearances)
@@ -84,7 +86,8 @@ COSTAR_DISTANCE_TO_LEADS = f"""
         JOIN appearances b ON b.episode_url = a.episode_url
         WHERE b.id NOT IN (SELECT id FROM recurring.reached) GROUP BY b.id)
     SELECT id AS character_id, distance, lead_id
-    FROM (SELECT DISTINCT id FROM stg_characters WHERE id IS NOT NULL) LEFT JOIN reached USING (id)"""
+    FROM (SELECT DISTINCT id FROM stg_characters WHERE id IS NOT NULL)
+    LEFT JOIN reached USING (id)"""
 
 CHARACTER_SAME_AS_LINK = f"""
     WITH {LATEST}

@@ -16,7 +16,7 @@ _FULL_VOTE = 1_000_000
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each ``member`` that can reach a seed, with its ``distance`` and the smallest nearest ``seed``.
+    """Each ``member`` that can reach a seed, its smallest nearest ``seed`` and the ``distance``.
 
     This is a breadth-first search from all seeds at once. A level can only touch the level before
     it and the one after, so no growing table of visited members is needed.

@@ -18,7 +18,7 @@ def refine_clusters(
     max_iterations: int = 20,
     tolerance: float = 1e-3,
 ) -> DataFrame:
-    """Improve the ``cluster`` column with Lloyd's algorithm, until no centre moves by ``tolerance``.
+    """Improve the ``cluster`` column with Lloyd's algorithm, until the centres barely move.
 
     No step raises the sum of squared distances, so the result is at least as tight as the given
     assignment. Equal points end in the same cluster. Only the centres leave the executors.

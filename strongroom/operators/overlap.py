@@ -92,10 +92,9 @@ def _through_crowds(own_crowds: DataFrame, few: int) -> DataFrame:
 
 
 def _through_other_groups(memberships: DataFrame, own_crowds: DataFrame) -> DataFrame:
+    is_crowd = F.array_contains("crowds", F.col("group")).alias("is_crowd")
     marked = materialize(
-        memberships.join(own_crowds, "member").select(
-            "group", "member", "crowds", F.array_contains("crowds", F.col("group")).alias("is_crowd")
-        )
+        memberships.join(own_crowds, "member").select("group", "member", "crowds", is_crowd)
     )
     others = marked.toDF("group", "partner", "their_crowds", "is_their_crowd")
     # A pair meets once per group: from the smaller member, if the group is a crowd to neither.

@@ -57,7 +57,8 @@ def with_row_index(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order)).cast("long")
-    return ranged.withColumn(name, F.get(F.lit(list(offsets)), "_range") + inside - 1).drop("_range")
+    offset = F.get(F.lit(list(offsets)), "_range")
+    return ranged.withColumn(name, offset + inside - 1).drop("_range")
 
 
 def with_previous(

@@ -63,15 +63,17 @@ def frequent_items(rows: DataFrame, one_in: int) -> DataFrame:
     """
     # A sketch that tracks n items errs by at most 2.7 / n of all rows.
     tracked = 16 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    leading = F.call_function("approx_top_k_estimate", combined, F.lit(2 * one_in))
     sketches = (
         rows.select(
             F.to_json(F.struct("*")).alias("item"),
             F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"),
         )
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
-    leading = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})")
     # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
     merged = sketches.groupBy(F.lit(True)).agg(leading.alias("leading"), F.sum("n").alias("n"))
     return (

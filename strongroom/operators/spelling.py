@@ -34,7 +34,8 @@ def one_edit_apart(rows: DataFrame, text: str) -> DataFrame:
         .distinct()
     )
     for side in "ab":
-        pairs = pairs.join(identified.toDF(*(f"{c}_{side}" for c in identified.columns)), f"_id_{side}")
+        suffixed = identified.toDF(*(f"{column}_{side}" for column in identified.columns))
+        pairs = pairs.join(suffixed, f"_id_{side}")
     smaller, greater = F.col(f"{text}_a"), F.col(f"{text}_b")
     return pairs.where((smaller < greater) & (F.levenshtein(smaller, greater, 1) == 1)).select(
         *(f"{column}_{side}" for column in rows.columns for side in "ab")

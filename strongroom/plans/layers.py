@@ -16,7 +16,10 @@ from strongroom.vault.loader import Vault, as_run
 
 
 def refresh_vault(
-    warehouse: Warehouse, load_time: datetime | None = None, reset: bool = False, strict: bool = False
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+    reset: bool = False,
+    strict: bool = False,
 ) -> Vault:
     """Load staging into the character vault as one run. With ``reset``, history is discarded."""
     vault = Vault(warehouse, CHARACTER_VAULT)

@@ -17,6 +17,7 @@ from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault, as_run
 from strongroom.vault.model import LOAD_TIMESTAMP
+from strongroom.vault.offer import Offer
 
 
 def ingest_api_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +117,10 @@ def resume_vault_load_after_stop(spark: SparkSession, data_dir: str) -> DataFram
         return Vault(Warehouse(spark, root), CHARACTER_VAULT)
 
     start().load(character_sources(snapshots.where(~in_last_run)))
-    start().prepare(last_run).publish_hubs()
-    restarted = start()
-    restarted.load(last_run)
-    restarted.load(last_run)
+    start().prepare(Offer.of(CHARACTER_VAULT, last_run)).publish_hubs()
+    restarted, offer = start(), Offer.of(CHARACTER_VAULT, last_run)
+    for _ in range(2):
+        restarted.prepare(offer).publish()
     return restarted.keys(LOAD_TIMESTAMP)
 
 

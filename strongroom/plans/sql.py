@@ -33,7 +33,8 @@ _VAULT_KEYS = " UNION ALL ".join(
 
 _TABLE_NAMES = f"(SELECT unnest({list(TABLES)}) AS table_name)"
 
-_COMPLETED_VISITS = "(SELECT * FROM visits JOIN outcomes USING (crawl_id) WHERE outcome = 'complete')"
+_COMPLETED_VISITS = """(
+    SELECT * FROM visits JOIN outcomes USING (crawl_id) WHERE outcome = 'complete')"""
 
 _LAST_RUN = "(SELECT * FROM character_snapshots QUALIFY load_ts = max(load_ts) OVER ())"
 

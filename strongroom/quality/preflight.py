@@ -46,10 +46,10 @@ def missing_parents(model: VaultModel, hub_sources: Sources, child_sources: Sour
     for table in model.tables:
         if isinstance(table, Hub):
             known = table.identities(hub_sources).select(table.identity_column).distinct()
-            hubs[table.name] = known.select(_as_missing_key(table.identity_column))
+            hubs[table.name] = known.select(_key_text(table.identity_column))
         else:
             pointers = [
-                F.struct(F.lit(key.hub.name).alias("hub_table"), _as_missing_key(key.identity_column))
+                F.struct(F.lit(key.hub.name).alias("hub_table"), _key_text(key.identity_column))
                 for key in table.foreign_keys
             ]
             rows = table.identities(child_sources).drop("load_ts").distinct()
@@ -93,13 +93,13 @@ def _broken_rows(table: VaultTable, sources: Sources) -> DataFrame:
     if isinstance(table, Satellite):
         too_long = any_of(limit.exceeded() for limit in table.stored_limits)
         per_key = table.proposals(sources).groupBy("load_ts", table.hub.identity_column)
-        judged = per_key.agg(((F.count("*") > 1) | F.bool_or(too_long)).alias("broken"))
-        return judged.select("load_ts", "broken")
+        broken = (F.count("*") > 1) | F.bool_or(too_long)
+        return per_key.agg(broken.alias("broken")).select("load_ts", "broken")
     if isinstance(table, Hub):
         too_long = any_of(limit.exceeded() for limit in table.stored_limits)
         return table.spellings(sources).select("load_ts", too_long.alias("broken"))
     return table.identities(sources).select("load_ts", F.lit(False).alias("broken"))
 
 
-def _as_missing_key(column: str) -> Column:
+def _key_text(column: str) -> Column:
     return F.col(column).cast("string").alias("missing_key")

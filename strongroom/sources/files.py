@@ -10,7 +10,7 @@ from strongroom.schemas import LANDED_PAGE
 PageFormat = Literal["json", "parquet", "raw"]
 
 
-def read_page_files(spark: SparkSession, folder: str, file_format: PageFormat = "json") -> DataFrame:
+def read_page_files(spark: SparkSession, folder: str, file_format: PageFormat) -> DataFrame:
     """A folder of saved pages, as ``landing_id``, ``url``, ``fetched_at`` and ``body``.
 
     'json' (one object per line) and 'parquet' files hold those columns for many pages. A 'raw'

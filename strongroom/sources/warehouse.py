@@ -48,10 +48,14 @@ class _Write(NamedTuple):
 class Draft(WrittenRows):
     """Rows that are written and can be checked, but are not part of their table yet."""
 
+    _is_published = False
+
     def publish(self) -> None:
-        """Make all the rows visible at once, as the table's newest write."""
-        table = Table(self._spark, self.folder.rpartition("/")[0])
-        folders.touch(self._spark, f"{self.folder}/{_MARKER}{table.revision() + 1}")
+        """Make all the rows visible at once, as the table's newest write. Only once counts."""
+        if not self._is_published:
+            table = Table(self._spark, self.folder.rpartition("/")[0])
+            folders.touch(self._spark, f"{self.folder}/{_MARKER}{table.revision() + 1}")
+            self._is_published = True
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job, to give a new job its history or rehearse a restart."""
+"""Feeding a stored table to a streaming job, to give it its history or rehearse a restart."""
 
 from itertools import islice
 

@@ -43,7 +43,8 @@ def violations(
     """
     claims = [_claims(model, model.table(name), checked) for name, checked in rows.items()]
     for name, stored in trusted.items():
-        claims.append(stored.select(*_own_key(model, model.table(name)), F.lit(_HOLDS)).toDF(*_CLAIM))
+        held = stored.select(*_own_key(model, model.table(name)), F.lit(_HOLDS))
+        claims.append(held.toDF(*_CLAIM))
     claim = F.col("claim")
     holders = F.count_if(claim != _POINTS)
     rule = (
@@ -78,7 +79,8 @@ def _own_key(model: VaultModel, table: VaultTable) -> list[Column]:
 def _claims(model: VaultModel, table: VaultTable, rows: DataFrame) -> DataFrame:
     has_null = any_of(map(F.isnull, table.required_columns))
     too_long = any_of(limit.exceeded() for limit in table.stored_limits)
-    cells = [*_own_key(model, table), F.when(has_null, NOT_NULL).when(too_long, LENGTH).otherwise(_HOLDS)]
+    own_claim = F.when(has_null, NOT_NULL).when(too_long, LENGTH).otherwise(_HOLDS)
+    cells = [*_own_key(model, table), own_claim]
     for key in table.foreign_keys:
         if key.hub.name in model.names:
             hub_no = F.lit(model.names.index(key.hub.name))

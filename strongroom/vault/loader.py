@@ -15,21 +15,12 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time, utc_times
 from strongroom.history.runs import run_times
-from strongroom.operators.lineage import materialize
 from strongroom.operators.relations import row_counts, stack, union_all, unseen
 from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.warehouse import QUARANTINE_LAYER, VAULT_LAYER, Draft, Table, Warehouse
 from strongroom.vault import audit, quarantine
-from strongroom.vault.model import (
-    LOAD_TIMESTAMP,
-    RECORD_SOURCE,
-    Screened,
-    Sources,
-    VaultModel,
-    VaultTable,
-)
-
-_REJECTS = "vault_rows"
+from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel
+from strongroom.vault.offer import Offer
 
 
 def as_run(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -69,7 +60,7 @@ class Vault:
     @property
     def quarantine(self) -> Table:
         """The rows that loads have left out."""
-        return self.warehouse.table(QUARANTINE_LAYER, _REJECTS)
+        return self.warehouse.table(QUARANTINE_LAYER, quarantine.TABLE)
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
@@ -86,11 +77,11 @@ class Vault:
         A batch of several runs gives the same vault as loading them one by one. Rows that would
         break a rule are quarantined; if ``strict``, they raise ``IntegrityError`` instead.
         """
-        self.prepare(sources, strict).publish()
+        self.prepare(Offer.of(self.model, sources, strict)).publish()
 
     def rebuild(self, sources: Sources, strict: bool = False) -> None:
-        """Replace the vault with one batch. If that fails, the earlier vault stays."""
-        prepared = self.prepare(sources, strict, reset=True)
+        """Replace the vault with one batch. If that cannot be loaded, the earlier vault stays."""
+        prepared = self.prepare(Offer.of(self.model, sources, strict), reset=True)
         # The old satellites and links go first, or they would point into the new hubs.
         for table in self.model.tables:
             if table.foreign_keys and self.table(table.name).exists():
@@ -104,23 +95,42 @@ class Vault:
         load of its own against the stored vault, unless runs are grouped into at most ``batches``
         loads. Fewer loads read the stored keys less often; more lose less when a job fails.
         """
-        spark = self.warehouse.spark
-        times = union_all(rows.select("load_ts") for rows in sources.values())
-        runs, offer = run_concurrently(spark, lambda: run_times(times), lambda: self._offer(sources))
-        size = ceil(len(runs) / batches) if batches else 1
-        if len(runs) <= size:
-            self._prepare(offer).publish()
+        runs, offer = run_concurrently(
+            self.warehouse.spark,
+            lambda: run_times(union_all(rows.select("load_ts") for rows in sources.values())),
+            lambda: Offer.of(self.model, sources).materialized(),
+        )
+        if not runs:
+            self.prepare(offer).publish()
             return runs
-        offer = dict(zip(offer, map_concurrently(spark, materialize, offer.values())))
+        size = ceil(len(runs) / batches) if batches else 1
         for start in range(0, len(runs), size):
             group = runs[start : start + size]
-            in_group = F.col(LOAD_TIMESTAMP).between(utc_time(group[0]), utc_time(group[-1]))
-            self._prepare({name: rows.where(in_group) for name, rows in offer.items()}).publish()
+            self.prepare(offer.between(group[0], group[-1])).publish()
         return runs
 
-    def prepare(self, sources: Sources, strict: bool = False, reset: bool = False) -> PreparedLoad:
+    def prepare(self, offer: Offer, reset: bool = False) -> PreparedLoad:
         """Write and audit a load. With ``reset``, it ignores and will replace what is stored."""
-        return self._prepare(self._offer(sources, strict), reset)
+
+        def write(name: str) -> Draft | None:
+            rows = offer.rows[name]
+            if name == quarantine.TABLE:
+                return _draft_unseen(rows, self.quarantine, [quarantine.REJECT_KEY])
+            if reset:
+                return self.table(name).draft(rows, "replace")
+            return _draft_unseen(rows, self.table(name), self.model.table(name).novelty_key)
+
+        written = zip(offer.rows, map_concurrently(self.warehouse.spark, write, offer.rows))
+        drafts = {name: draft for name, draft in written if draft}
+        new = {name: drafts[name] for name in self.model.names if name in drafts}
+        if new:
+            rows = {name: draft.rows for name, draft in new.items()}
+            audit.enforce(self.model, rows, trusted={} if reset else self._stored_near(new))
+        hubs = [table.name for table in self.model.tables if not table.foreign_keys]
+        return PreparedLoad(
+            hubs=[draft for name, draft in drafts.items() if name in hubs],
+            dependents=[draft for name, draft in drafts.items() if name not in hubs],
+        )
 
     def violations(self) -> DataFrame:
         """Audit everything that is stored, as ``audit.violations`` does. Empty if all is well."""
@@ -165,56 +175,17 @@ class Vault:
             .drop("listed")
         )
 
-    def _offer(self, sources: Sources, strict: bool = False) -> dict[str, DataFrame]:
-        """The batch's rows for each table and for the quarantine, whether stored yet or not."""
-
-        def screen(table: VaultTable) -> Screened:
-            if strict:
-                return Screened(table.unscreened_rows(sources))
-            return table.screened_rows(sources)
-
-        offer, outranked = {}, {}
-        tables, label = self.model.tables, F.lit(self.model.record_source)
-        for table, screened in zip(tables, map_concurrently(self.warehouse.spark, screen, tables)):
-            offer[table.name] = screened.rows.withColumn(RECORD_SOURCE, label).select(*table.columns)
-            if screened.outranked is not None:
-                outranked[table.name] = screened.outranked
-        if not strict and (rejects := quarantine.rejects(self.model, sources, outranked)):
-            offer[_REJECTS] = rejects
-        return offer
-
-    def _prepare(self, offer: Mapping[str, DataFrame], reset: bool = False) -> PreparedLoad:
-        def draft(name: str) -> Draft | None:
-            if name == _REJECTS:
-                return _draft_unseen(offer[name], self.quarantine, [quarantine.REJECT_KEY])
-            if reset:
-                return self.table(name).draft(offer[name], "replace")
-            return _draft_unseen(offer[name], self.table(name), self.model.table(name).novelty_key)
-
-        written = zip(offer, map_concurrently(self.warehouse.spark, draft, offer))
-        drafts = {name: draft for name, draft in written if draft}
-        filled = {name: drafts[name] for name in drafts if name != _REJECTS and drafts[name].count}
-        if filled:
-            rows = {name: draft.rows for name, draft in filled.items()}
-            audit.enforce(self.model, rows, {} if reset else self._stored_near(filled))
-        hubs = [table.name for table in self.model.tables if not table.foreign_keys]
-        return PreparedLoad(
-            hubs=[draft for name, draft in drafts.items() if name in hubs],
-            dependents=[draft for name, draft in drafts.items() if name not in hubs],
-        )
-
     def _stored_near(self, drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
         """The stored hubs that drafts point to, and the stored versions of the drafts' runs."""
+        targets = {key.hub.name for name in drafts for key in self.model.table(name).foreign_keys}
         stored = {}
-        for name, draft in drafts.items():
-            table = self.model.table(name)
-            if table.primary_key != table.novelty_key and self.table(name).exists():
-                recent = F.col(LOAD_TIMESTAMP) >= F.lit(draft.aggregates["earliest"])
-                stored[name] = self.table(name).read(draft.rows.schema).where(recent)
-            for _, hub in table.foreign_keys:
-                if hub.name in self.model.names and hub.name not in stored:
-                    if self.table(hub.name).exists():
-                        stored[hub.name] = self.table(hub.name).read(f"{hub.hash_column} string")
+        for table in self.model.tables:
+            storage, draft = self.table(table.name), drafts.get(table.name)
+            if table.name in targets and storage.exists():
+                stored[table.name] = storage.read(f"{table.hash_column} string")
+            elif draft and LOAD_TIMESTAMP in table.primary_key and storage.exists():
+                recent = F.col(LOAD_TIMESTAMP) >= draft.aggregates["earliest"]
+                stored[table.name] = storage.read(draft.rows.schema).where(recent)
         return stored
 
 

@@ -16,6 +16,7 @@ from strongroom.operators.constraints import LengthLimit
 from strongroom.operators.relations import union_all
 from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel
 
+TABLE = "vault_rows"
 REJECT_KEY = "reject_key"
 
 _COLUMNS = ("table_name", LOAD_TIMESTAMP, "reason", "record")

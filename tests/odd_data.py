@@ -74,7 +74,8 @@ class OddData(Random):
 
     def snapshots(self):
         usual = {id: self.character(id) for id in IDS}
-        changes = [(), (), ("gender", "type"), ("status",), ("location_name",), schemas.STAGING.names]
+        everything = schemas.STAGING.names
+        changes = [(), (), ("gender", "type"), ("status",), ("location_name",), everything]
         rows = []
         for day, size in enumerate([50, 40, 2, 60, 45], 1):
             for id in self.choices(IDS, k=size):

@@ -75,9 +75,11 @@ def test_all_workers_together_keep_to_the_request_rate(spark):
         requests_per_second=40,
         transport=lambda url, headers, timeout: (200, repr(time.time())),
     )
-    moments = sorted(float(row.body) for row in api.fetch(numbered_urls(spark, "p{page}", 48)).collect())
+    fetched = api.fetch(numbered_urls(spark, "p{page}", 48)).collect()
+    moments = sorted(float(row.body) for row in fetched)
     assert len(moments) == 48
-    assert all(later - earlier >= 0.5 for earlier, later in zip(moments, moments[20 + api.workers :]))
+    per_half_second = 20 + api.workers
+    assert all(later - first >= 0.5 for first, later in zip(moments, moments[per_half_second:]))
 
 
 def test_a_restarted_crawl_fetches_no_landed_page_again(spark, warehouse, log):

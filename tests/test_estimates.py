@@ -38,9 +38,10 @@ def test_distinct_visitors_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    sql = f"SELECT {key('species')}, list(len({pieces('episode')})) FROM stg_characters GROUP BY ALL"
+    sql = f"SELECT {key('species')}, list(len({pieces('episode')})) FROM stg_characters GROUP BY 1"
     truth = dict(exactly(data_dir, sql))
-    for species, size, *quantiles in queries.approx_episode_count_quantiles(spark, data_dir).collect():
+    estimated = queries.approx_episode_count_quantiles(spark, data_dir)
+    for species, size, *quantiles in estimated.collect():
         values = np.array(truth.pop(species))
         assert size == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -147,7 +148,8 @@ def test_held_out_labels_have_no_influence(spark, odd_dir):
     assert after == pytest.approx(before)
 
     altered = history.withColumn("species", F.when(held_out, "Moss").otherwise(F.col("species")))
-    assert_same_rows(*(models.species_suggestions(r).drop("is_holdout") for r in (history, altered)))
+    before, after = map(models.species_suggestions, (history, altered))
+    assert_same_rows(after.drop("is_holdout"), before.drop("is_holdout"))
 
 
 def test_without_training_characters_the_models_admit_ignorance(spark):
@@ -160,7 +162,7 @@ def test_segments_are_tighter_than_bands_of_the_dead_share(spark, data_dir):
     def cost(groups):
         return sum(((points - points.mean(axis=0)) ** 2).sum() for points in groups if len(points))
 
-    rows = queries.cluster_locations(spark, data_dir).orderBy("dead_share", "location_key").collect()
+    rows = queries.cluster_locations(spark, data_dir).sort("dead_share", "location_key").collect()
     shares = f"""
         SELECT {key("location_name")} AS place, count(*) FILTER (status = 'Alive') / count(*),
                count(*) FILTER (status = 'Dead') / count(*),

@@ -72,7 +72,8 @@ def test_top_partners_are_exact_with_crowds_and_twins(spark, crowds):
     expected = []
     for member, own in groups.items():
         ranked = sorted((-len(own & groups[other]), other) for other in groups if other != member)
-        expected += [(member, n, other, -gap) for n, (gap, other) in enumerate(ranked[:3], 1) if gap]
+        best = [(other, -negated) for negated, other in ranked[:3] if negated]
+        expected += [(member, position, *pair) for position, pair in enumerate(best, 1)]
 
     rows = [(member, f"g{group}") for member, own in groups.items() for group in own]
     assert_same_rows(top_partners(frame(spark, rows, MEMBERSHIPS), crowds=crowds), expected)
@@ -116,7 +117,8 @@ def test_previous_values_cross_blocks_like_lag(spark):
     values = [(random.randrange(3), n, random.choice("ab")) for n in random.sample(range(400), 150)]
     rows = frame(spark, values, "key int, n int, value string")
     expected = rows.withColumn("was", F.lag("value").over(Window.partitionBy("key").orderBy("n")))
-    assert_same_rows(with_previous(rows, "key", F.shiftright("n", 4), ["n"], "value", "was"), expected)
+    found = with_previous(rows, "key", F.shiftright("n", 4), ["n"], "value", "was")
+    assert_same_rows(found, expected)
 
 
 def test_row_indexes_run_on_across_ranges(spark):

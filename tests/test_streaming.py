@@ -69,13 +69,15 @@ def run_out_of_order(job, batches, tmp_path, monkeypatch):
 
 
 def test_a_late_row_takes_over_a_move(warehouse, out_of_order, tmp_path, monkeypatch):
-    early, final = run_out_of_order(jobs.LocationMoves(warehouse), out_of_order, tmp_path, monkeypatch)
+    job = jobs.LocationMoves(warehouse)
+    early, final = run_out_of_order(job, out_of_order, tmp_path, monkeypatch)
     assert_same_rows(early, [(4, 1, DAY[3], "terra", "spire")])
     assert_same_rows(final, [(2, 1, DAY[2], "terra", "spire")])
 
 
 def test_survival_follows_newer_rows_only(warehouse, out_of_order, tmp_path, monkeypatch):
-    early, final = run_out_of_order(jobs.LiveSurvival(warehouse), out_of_order, tmp_path, monkeypatch)
+    job = jobs.LiveSurvival(warehouse)
+    early, final = run_out_of_order(job, out_of_order, tmp_path, monkeypatch)
     assert_same_rows(early, [("Human", 0, 1, 0, 1), ("Moss", 1, 0, 0, 1)])
     assert_same_rows(final, [("Human", 0, 1, 0, 1), (None, 0, 1, 0, 1)])
 
@@ -104,7 +106,8 @@ def test_streamed_hubs_and_links_have_the_keys_of_a_batch_load(spark, odd_dir):
     keys = batch.keys("load_timestamp").where(~F.col("table_name").startswith("satellite"))
     first_seen = {(table, key): time for table, key, time in keys.collect()}
     assert_same_rows([row[:2] for row in streamed], first_seen)
-    assert all(time in DAY.values() and time >= first_seen[name, key] for name, key, time in streamed)
+    for table, key, time in streamed:
+        assert time in DAY.values() and time >= first_seen[table, key]
 
 
 def test_a_keyed_table_is_the_same_after_it_compacts_itself(spark, warehouse, monkeypatch):

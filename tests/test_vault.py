@@ -99,7 +99,8 @@ def test_a_strict_load_rejects_what_a_database_would(spark, warehouse):
 
 def test_a_lenient_load_quarantines_each_reject_once(spark, warehouse):
     padded = "Ok" + " " * 300
-    rows = [character(1), ADA_DIES, ADA_DIES, character(2, type="t" * 256), character(3, type=padded)]
+    rows = [character(1), ADA_DIES, ADA_DIES]
+    rows += [character(2, type="t" * 256), character(3, type=padded)]
     vault = Vault(warehouse, CHARACTER_VAULT.only(DETAILS))
     for _ in range(2):
         vault.load(character_sources(snapshots(spark, rows)))
@@ -147,8 +148,9 @@ def test_no_orphan_is_visible_at_any_step_of_a_load(spark, warehouse, monkeypatc
 
 
 def test_a_link_can_use_one_hub_in_two_roles(spark):
-    ends = End(catalog.LOCATION, "origin_name", "from"), End(catalog.LOCATION, "location_name", "to")
-    model = VaultModel("atlas", (catalog.LOCATION, Link("route", "characters", ends)))
+    hub = catalog.LOCATION
+    ends = End(hub, "origin_name", "from"), End(hub, "location_name", "to")
+    model = VaultModel("atlas", (hub, Link("route", "characters", ends)))
     routes = scratch_vault(model, run(spark, CAST)).read("link_route")
     assert routes.columns[:3] == ["route_hash_key", "from_hash_key", "to_hash_key"]
     assert routes.count() == 5

@@ -37,10 +37,11 @@ def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, warehou
 
 def test_drafts_and_failed_writes_are_invisible(spark, warehouse):
     table = warehouse.table("stg", "numbers")
-    draft = table.draft(spark.range(2), "replace")
+    draft = table.draft(spark.range(2), "append")
     with pytest.raises(MissingTableError):
         table.read()
     draft.publish()
+    draft.publish()
     for write in (table.replace, table.append):
         with pytest.raises(SPARK_ERRORS, match="disk on fire"):
             write(failing_halfway(spark))
