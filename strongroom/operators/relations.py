@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from strongroom.sources.warehouse import Table
 
+# A million hash keys take about 100 MB as a broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null there."""
@@ -44,9 +47,23 @@ def with_share(rows: DataFrame, measure: str, within: Sequence[str], name: str)
     return shared.drop("_total")
 
 
-def unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the stored table lacks. Only its key columns are read."""
+def is_small_against(max_rows: int | None, table: Table) -> bool:
+    """Whether a batch is known to be small enough to broadcast, while the table is not."""
+    return max_rows is not None and max_rows <= MAX_BROADCAST_KEYS < table.row_count()
+
+
+def unseen(
+    rows: DataFrame, table: Table, keys: Sequence[str], max_rows: int | None = None
+) -> DataFrame:
+    """The rows whose keys the stored table lacks. Only its key columns are read.
+
+    An anti-join cannot broadcast its left side, so even a tiny batch would shuffle a large table.
+    If ``max_rows`` shows that the batch is small, its keys filter the table during the scan.
+    """
     if not table.exists():
         return rows
-    stored = table.read(rows.select(*keys).schema)
+    wanted = rows.select(*keys)
+    stored = table.read(wanted.schema)
+    if is_small_against(max_rows, table):
+        stored = stored.join(F.broadcast(wanted), list(keys), "left_semi")
     return rows.join(stored, list(keys), "left_anti").select(*rows.columns)

@@ -4,8 +4,8 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, and
 append can leave half of its files. So every write goes to a folder of its own, and an empty
 marker file publishes it and gives it its place in the table's history::
 
-    <root>/dv/hub_species/replace.<label>.<id>/_PUBLISHED.1
-    <root>/dv/hub_species/append.<label>.<id>/_PUBLISHED.2
+    <root>/dv/hub_species/replace.<label>.<id>/_PUBLISHED.1.<rows>
+    <root>/dv/hub_species/append.<label>.<id>/_PUBLISHED.2.<rows>
 
 A table is its newest published replacement plus the appends after it. A failed job changes
 nothing that readers see, a running reader keeps its files, and nothing is ever deleted.
@@ -43,6 +43,7 @@ class _Write(NamedTuple):
     mode: str
     label: str
     folder: str
+    rows: int
 
 
 class Draft(WrittenRows):
@@ -51,10 +52,10 @@ class Draft(WrittenRows):
     _is_published = False
 
     def publish(self) -> None:
-        """Make all the rows visible at once, as the table's newest write. Only once counts."""
+        """Make all the rows visible at once, as the table's newest write, if they are not yet."""
         if not self._is_published:
-            table = Table(self._spark, self.folder.rpartition("/")[0])
-            folders.touch(self._spark, f"{self.folder}/{_MARKER}{table.revision() + 1}")
+            number = Table(self._spark, self.folder.rpartition("/")[0]).revision() + 1
+            folders.touch(self._spark, f"{self.folder}/{_MARKER}{number}.{self.count}")
             self._is_published = True
 
 
@@ -75,10 +76,11 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the table now."""
-        current: list[str] = []
-        for write in self._published():
-            current = [write.folder] if write.mode == "replace" else [*current, write.folder]
-        return current
+        return [write.folder for write in self._current()]
+
+    def row_count(self) -> int:
+        """The number of rows, without reading any."""
+        return sum(write.rows for write in self._current())
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -120,12 +122,18 @@ class Table:
         if not label or all(write.label != label for write in self._published()):
             self.draft(rows, mode, label).publish()
 
+    def _current(self) -> list[_Write]:
+        writes = self._published()
+        replaced = max((write.number for write in writes if write.mode == "replace"), default=0)
+        return [write for write in writes if write.number >= replaced]
+
     def _published(self) -> list[_Write]:
         writes = []
         for marker in folders.find(self.spark, f"{self.path}/*/{_MARKER}*"):
-            folder, _, number = marker.rpartition(f"/{_MARKER}")
+            folder, _, suffix = marker.rpartition(f"/{_MARKER}")
+            number, rows = map(int, suffix.split("."))
             mode, label, _ = folder.rpartition("/")[2].split(".")
-            writes.append(_Write(int(number), mode, label, folder))
+            writes.append(_Write(number, mode, label, folder, rows))
         return sorted(writes)
 
 

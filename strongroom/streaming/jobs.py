@@ -28,10 +28,11 @@ from strongroom.sources.warehouse import (
     VAULT_LAYER,
     Warehouse,
 )
-from strongroom.streaming.sinks import KeyedTable, for_each_batch
+from strongroom.streaming.sinks import Batch, KeyedTable, for_each_batch
 from strongroom.vault.catalog import CHARACTER, CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault
 from strongroom.vault.model import HASHDIFF, LOAD_TIMESTAMP
+from strongroom.vault.offer import Offer
 from strongroom.vault.satellites import Satellite
 
 TOO_MANY_REQUESTS = 429
@@ -62,10 +63,10 @@ class PagesToStaging(StreamJob):
     def result(self) -> DataFrame:
         return self.staging.read()
 
-    def _write(self, pages: DataFrame, label: str) -> None:
-        flattened = flatten_pages(pages)
-        self.rejects.append(flattened.rejects, label)
-        self.staging.append(flattened.rows, label)
+    def _write(self, batch: Batch) -> None:
+        flattened = flatten_pages(batch.rows)
+        self.rejects.append(flattened.rejects, batch.label)
+        self.staging.append(flattened.rows, batch.label)
         flattened.discard()
 
 
@@ -78,14 +79,20 @@ class VaultKeys(StreamJob):
     def __init__(self, warehouse: Warehouse):
         names = [table.name for table in CHARACTER_VAULT.tables if not isinstance(table, Satellite)]
         self.vault = Vault(warehouse, CHARACTER_VAULT.only(*names))
+        self.columns = key_columns(self.vault.model, "characters")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        keys = stream.select("record_seq", "load_ts", *key_columns(self.vault.model, "characters"))
-        return for_each_batch(keys, lambda rows, _: self.vault.load(character_sources(rows)))
+        return for_each_batch(stream.select("record_seq", "load_ts", *self.columns), self._write)
 
     def result(self) -> DataFrame:
         return self.vault.keys(LOAD_TIMESTAMP)
 
+    def _write(self, batch: Batch) -> None:
+        # At most, a key gives a row or a reject each for its hub and its link.
+        max_rows = 2 * len(self.columns) * batch.count
+        offer = Offer.of(self.vault.model, character_sources(batch.rows)).bounded(max_rows)
+        self.vault.prepare(offer).publish()
+
 
 class CharacterVersions(StreamJob):
     """Tracks the first run, last run and number of runs in which each version was seen."""
@@ -108,7 +115,7 @@ class CharacterVersions(StreamJob):
                 F.size("runs").cast("long").alias("runs_seen"),
             )
         )
-        return for_each_batch(seen, self.versions.upsert).outputMode("update")
+        return self.versions.following(seen)
 
     def result(self) -> DataFrame:
         return self.versions.read()
@@ -134,8 +141,8 @@ class LiveSurvival(StreamJob):
     def result(self) -> DataFrame:
         return self.mart.read()
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        found = self._advances(rows)
+    def _write(self, batch: Batch) -> None:
+        found, label = self._advances(batch.rows), batch.label
         self.log.append(found, label)
         advances = self.log.read_labelled(label, found.schema)
 
@@ -174,10 +181,10 @@ class LocationMoves(StreamJob):
     def result(self) -> DataFrame:
         return self.moves.read()
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        arrived = sightings(rows)
-        self.sightings.append(unseen(arrived, self.sightings, ["record_seq"]), label)
-        touched = rows.select(F.col("id").alias("character_id")).distinct()
+    def _write(self, batch: Batch) -> None:
+        arrived, label = sightings(batch.rows), batch.label
+        self.sightings.append(unseen(arrived, self.sightings, ["record_seq"], batch.count), label)
+        touched = batch.rows.select(F.col("id").alias("character_id")).distinct()
         known = self.sightings.read(arrived.schema)
         found = moves(known.join(touched, "character_id", "left_semi"))
         if self.moves.table.exists():
@@ -202,7 +209,7 @@ class FetchHealth(StreamJob):
             F.avg("elapsed_ms").alias("mean_elapsed_ms"),
             F.max("elapsed_ms").alias("max_elapsed_ms"),
         )
-        return for_each_batch(hourly, self.hours.upsert).outputMode("update")
+        return self.hours.following(hourly)
 
     def result(self) -> DataFrame:
         return self.hours.read()

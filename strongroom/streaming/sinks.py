@@ -18,8 +18,17 @@ _REVISION = "_revision"
 _DELETED = "_deleted"
 
 
-def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call ``write`` with each micro-batch and a label for its writes.
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch's rows, their number, and the label for its writes."""
+
+    rows: DataFrame
+    count: int
+    label: str
+
+
+def for_each_batch(stream: DataFrame, write: Callable[[Batch], None]) -> DataStreamWriter:
+    """Call ``write`` with each micro-batch.
 
     A batch that is replayed after a failure has the same label, so tables that took it skip it.
     The label includes the query's id, because a new checkpoint counts its batches from 0 again.
@@ -30,7 +39,7 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -
         # Stateful operators must run exactly once per batch, however often ``write`` reads it.
         rows = Materialized(batch)
         # The stream's own session may have adaptive execution, and so skew handling, turned off.
-        write(rows.read_in(stream.sparkSession), f"{query_id}-{number}")
+        write(Batch(rows.read_in(stream.sparkSession), rows.count, f"{query_id}-{number}"))
         rows.discard()
 
     return stream.writeStream.foreachBatch(handle)
@@ -57,6 +66,11 @@ class KeyedTable:
         if len(self.table.folders()) > MAX_FOLDERS:
             self.table.replace(self._current(self.table.read()))
 
+    def following(self, aggregated: DataFrame) -> DataStreamWriter:
+        """A writer that keeps the table equal to a streaming aggregation on its keys."""
+        writer = for_each_batch(aggregated, lambda batch: self.upsert(batch.rows, batch.label))
+        return writer.outputMode("update")
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those of its keys, which spares the rest a sort."""
         rows = self.table.read()

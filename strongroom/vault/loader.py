@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time, utc_times
 from strongroom.history.runs import run_times
-from strongroom.operators.relations import row_counts, stack, union_all, unseen
+from strongroom.operators.relations import is_small_against, row_counts, stack, union_all, unseen
 from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.warehouse import QUARANTINE_LAYER, VAULT_LAYER, Draft, Table, Warehouse
 from strongroom.vault import audit, quarantine
@@ -113,12 +113,11 @@ class Vault:
         """Write and audit a load. With ``reset``, it ignores and will replace what is stored."""
 
         def write(name: str) -> Draft | None:
-            rows = offer.rows[name]
             if name == quarantine.TABLE:
-                return _draft_unseen(rows, self.quarantine, [quarantine.REJECT_KEY])
+                return _draft_unseen(offer, name, self.quarantine, [quarantine.REJECT_KEY])
             if reset:
-                return self.table(name).draft(rows, "replace")
-            return _draft_unseen(rows, self.table(name), self.model.table(name).novelty_key)
+                return self.table(name).draft(offer.rows[name], "replace")
+            return _draft_unseen(offer, name, self.table(name), self.model.table(name).novelty_key)
 
         written = zip(offer.rows, map_concurrently(self.warehouse.spark, write, offer.rows))
         drafts = {name: draft for name, draft in written if draft}
@@ -176,23 +175,37 @@ class Vault:
         )
 
     def _stored_near(self, drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
-        """The stored hubs that drafts point to, and the stored versions of the drafts' runs."""
-        targets = {key.hub.name for name in drafts for key in self.model.table(name).foreign_keys}
+        """The stored hub keys that drafts may point to, and the stored versions of their runs."""
         stored = {}
         for table in self.model.tables:
             storage, draft = self.table(table.name), drafts.get(table.name)
-            if table.name in targets and storage.exists():
-                stored[table.name] = storage.read(f"{table.hash_column} string")
+            pointers = [
+                (drafts[name], key.hash_column)
+                for name in drafts
+                for key in self.model.table(name).foreign_keys
+                if key.hub.name == table.name
+            ]
+            if pointers and storage.exists():
+                stored[table.name] = _hub_keys(storage, table.hash_column, pointers)
             elif draft and LOAD_TIMESTAMP in table.primary_key and storage.exists():
                 recent = F.col(LOAD_TIMESTAMP) >= draft.aggregates["earliest"]
                 stored[table.name] = storage.read(draft.rows.schema).where(recent)
         return stored
 
 
-def _draft_unseen(rows: DataFrame, table: Table, key: Sequence[str]) -> Draft | None:
+def _hub_keys(hub: Table, column: str, pointers: Sequence[tuple[Draft, str]]) -> DataFrame:
+    """A stored hub's keys; for a small load into a large hub, only those that are pointed to."""
+    keys = hub.read(f"{column} string")
+    if not is_small_against(sum(draft.count for draft, _ in pointers), hub):
+        return keys
+    wanted = union_all(draft.rows.select(pointer).toDF(column) for draft, pointer in pointers)
+    return keys.join(F.broadcast(wanted), column, "left_semi")
+
+
+def _draft_unseen(offer: Offer, name: str, table: Table, key: Sequence[str]) -> Draft | None:
     """Draft the rows that a table lacks. None if there are none, unless that creates the table."""
-    earliest = F.min(LOAD_TIMESTAMP).cast("string")
-    draft = table.draft(unseen(rows, table, key), "append", earliest=earliest)
+    rows = unseen(offer.rows[name], table, key, offer.max_rows.get(name))
+    draft = table.draft(rows, "append", earliest=F.min(LOAD_TIMESTAMP).cast("string"))
     return draft if draft.count or not table.exists() else None
 
 

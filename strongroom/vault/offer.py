@@ -1,14 +1,14 @@
 """What a batch of sources has for each table of a model, whether it is stored yet or not."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time
-from strongroom.operators.lineage import materialize
+from strongroom.operators.lineage import Materialized
 from strongroom.session import map_concurrently
 from strongroom.vault import quarantine
 from strongroom.vault.model import (
@@ -23,10 +23,14 @@ from strongroom.vault.model import (
 
 @dataclass(frozen=True)
 class Offer:
-    """Rows in their stored form, by table name. The rejects are under ``quarantine.TABLE``."""
+    """Rows in their stored form, by table name. The rejects are under ``quarantine.TABLE``.
+
+    ``max_rows`` has a bound on the rows of those tables for which one is known.
+    """
 
     spark: SparkSession
     rows: Mapping[str, DataFrame]
+    max_rows: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, model: VaultModel, sources: Sources, strict: bool = False) -> "Offer":
@@ -49,10 +53,18 @@ class Offer:
 
     def materialized(self) -> "Offer":
         """The same offer, computed once."""
-        stored = map_concurrently(self.spark, materialize, self.rows.values())
-        return Offer(self.spark, dict(zip(self.rows, stored)))
+        stored = map_concurrently(self.spark, Materialized, self.rows.values())
+        return Offer(
+            self.spark,
+            rows={name: written.rows for name, written in zip(self.rows, stored)},
+            max_rows={name: written.count for name, written in zip(self.rows, stored)},
+        )
+
+    def bounded(self, max_rows: int) -> "Offer":
+        """The same offer, from a caller who knows that no table has more rows in it than this."""
+        return replace(self, max_rows=dict.fromkeys(self.rows, max_rows))
 
     def between(self, first_run: datetime, last_run: datetime) -> "Offer":
         """What these runs, and those between them, were the first to offer."""
         in_runs = F.col(LOAD_TIMESTAMP).between(utc_time(first_run), utc_time(last_run))
-        return Offer(self.spark, {name: rows.where(in_runs) for name, rows in self.rows.items()})
+        return replace(self, rows={name: rows.where(in_runs) for name, rows in self.rows.items()})

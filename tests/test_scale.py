@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from strongroom.history.changes import change_feed
 from strongroom.marts import definitions
+from strongroom.operators import relations
 from strongroom.operators.lineage import materialize
 from strongroom.operators.overlap import top_partners
 from strongroom.operators.ranking import top_per_key, with_count_rank, with_previous
-from strongroom.operators.relations import with_share
 from strongroom.sources.inputs import read_snapshots, read_staging
 from strongroom.vault import catalog, reading
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import as_run, scratch_vault
-from tests.comparing import executed_plan, settings
-from tests.samples import character, staging
+from tests.comparing import assert_same_rows, executed_plan, settings
+from tests.samples import character, snapshots, staging
 
 # Makes Spark treat kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -41,7 +41,7 @@ def scanned_columns(plan):
 
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark, hot_rows):
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(with_share(hot_rows, "id", ["key"], "share"))
+        assert "skew=true" in executed_plan(relations.with_share(hot_rows, "id", ["key"], "share"))
 
 
 def test_a_hot_key_is_cut_to_its_top_rows_before_the_shuffle(hot_rows):
@@ -79,6 +79,28 @@ def test_the_change_feed_compares_runs_without_joining_them(spark, odd_dir):
     assert len(scanned_columns(plan)) == 1 and "SortMergeJoin" not in plan
 
 
+def test_a_small_batch_filters_a_large_table_instead_of_shuffling_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(relations, "MAX_BROADCAST_KEYS", 50)
+    table = warehouse.table("dv", "numbers")
+    table.append(spark.range(100))
+    with settings(spark, AS_IF_LARGE):
+        for max_rows, is_broadcast in ((4, True), (51, False), (None, False)):
+            new = relations.unseen(spark.range(98, 102), table, ["id"], max_rows)
+            assert ("BroadcastHashJoin" in executed_plan(new)) == is_broadcast
+            assert_same_rows(new, [(100,), (101,)])
+
+
+def test_a_small_load_into_a_large_vault_adds_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(relations, "MAX_BROADCAST_KEYS", 20)
+    many = [character(number, species=f"kind {number}") for number in range(30)]
+    history = snapshots(spark, many, [character(1, species="kind 2"), many[3], character(99)])
+    model = CHARACTER_VAULT.only("hub_character", "hub_species", "link_character_species")
+    vault = scratch_vault(model, character_sources(history.where("record_seq < 30")))
+    vault.load_runs(character_sources(history.where("record_seq >= 30")))
+    at_once = scratch_vault(model, character_sources(history))
+    assert_same_rows(vault.keys("load_timestamp"), at_once.keys("load_timestamp"))
+
+
 def test_many_huge_groups_are_never_paired_up(spark):
     """Pairing the eight groups of 30,000 would take seven billion rows."""
     member = F.col("id")
