@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -13,7 +13,6 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One placeholder such as 'unknown' can hold a large part of a table. Split such a join
     # partition even when that costs the next step a shuffle.
@@ -34,12 +33,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAppName("strongroom")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start a session without a web UI. Recommended settings fill in only what is left unset."""
+    conf = SparkConf().setAppName("strongroom").set("spark.ui.enabled", "false")
+    conf.setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    given = SparkContext.getOrCreate(conf).getConf()
+    unset = {name: text for name, text in RECOMMENDED_SETTINGS.items() if not given.contains(name)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
 
 
 def map_concurrently(
