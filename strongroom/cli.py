@@ -9,19 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom import schemas
 from strongroom.ingest.cursors import numbered_urls
+from strongroom.ingest.flatten import MissingFieldsError
 from strongroom.operators.relations import row_counts
 from strongroom.plans import ingestion, layers
 from strongroom.registry import named_queries
 from strongroom.session import build_session
 from strongroom.sources.database import Database
-from strongroom.sources.files import PageFormat
-from strongroom.sources.http import DEFAULT_HEADERS, HttpApi
-from strongroom.sources.warehouse import LAYERS, Warehouse
+from strongroom.sources.files import PageFormat, read_line_files
+from strongroom.sources.http import DEFAULT_HEADERS, HttpApi, host_of
+from strongroom.sources.warehouse import LAYERS, MissingTableError, Warehouse
 from strongroom.streaming import jobs
 from strongroom.vault import audit
 from strongroom.vault.catalog import CHARACTER_VAULT
 from strongroom.vault.loader import Vault
 
+# Failures that are about the data, and need a message rather than a stack trace.
+REFUSALS = (
+    audit.IntegrityError,
+    ingestion.IncompleteExtractError,
+    MissingFieldsError,
+    MissingTableError,
+)
+
 # Each streaming job, and the shape of the files that it reads.
 STREAMS = {
     "pages": (jobs.PagesToStaging, schemas.LANDED_PAGE),
@@ -37,6 +46,7 @@ def ingest_api(spark: SparkSession, args: Namespace) -> DataFrame:
     """Crawl a paged API into staging."""
     api = HttpApi(
         headers={**DEFAULT_HEADERS, **dict(args.header)},
+        hosts=set(map(host_of, args.start_url)),
         workers=args.workers,
         requests_per_second=args.requests_per_second,
     )
@@ -50,8 +60,15 @@ def ingest_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace staging with the records in a folder of saved pages."""
     warehouse = Warehouse(spark, args.warehouse)
     ingestion.ingest_page_files(warehouse, args.folder, args.format, args.strict)
-    tables = {"staging": warehouse.staging, "quarantine": warehouse.staging_rejects}
-    return row_counts({name: table.read() for name, table in tables.items()})
+    return _staged_and_rejected(warehouse)
+
+
+def ingest_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace staging with the records in a folder of JSON-lines files, each one extract."""
+    warehouse = Warehouse(spark, args.warehouse)
+    lines = read_line_files(spark, args.folder).withColumnRenamed("file", "batch_id")
+    ingestion.ingest_extracts(warehouse, lines, args.strict)
+    return _staged_and_rejected(warehouse)
 
 
 def ingest_records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,6 +138,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data_dir)
 
 
+def _staged_and_rejected(warehouse: Warehouse) -> DataFrame:
+    tables = {"staging": warehouse.staging, "quarantine": warehouse.staging_rejects}
+    return row_counts({name: table.read() for name, table in tables.items()})
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -163,6 +185,7 @@ def build_parser() -> ArgumentParser:
     crawl.add_argument("--requests-per-second", type=float, default=HttpApi.requests_per_second)
 
     command(ingest_pages, "warehouse", "folder", "--format", "--strict")
+    command(ingest_extracts, "warehouse", "folder", "--strict")
     command(ingest_records, "warehouse", "folder").add_argument("--table", default="records")
     load = command(load_vault, "warehouse", "--load-time", "--strict")
     load.add_argument("--reset", action="store_true", help="discard the vault's history")
@@ -191,7 +214,10 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or write its result."""
     args = build_parser().parse_args(argv)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except REFUSALS as refusal:
+        raise SystemExit(f"{type(refusal).__name__}: {refusal}") from refusal
     if result is None:
         return
     if args.output:

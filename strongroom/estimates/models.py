@@ -46,7 +46,9 @@ def death_probabilities(snapshots: DataFrame) -> DataFrame:
     traits = {name: F.array(name_key(name)) for name in ("species", *_TRAITS)}
     traits["episode"] = split_list("episode")
     characters = Materialized(
-        _examples(latest_states(snapshots, "status", *traits), label, traits), rate=F.avg("label")
+        _examples(latest_states(snapshots, "status", *traits), label, traits),
+        rate=F.avg("label"),
+        trained=F.count("label"),
     )
     rate = characters.aggregates["rate"]
     if rate in (None, 0, 1):
@@ -54,7 +56,8 @@ def death_probabilities(snapshots: DataFrame) -> DataFrame:
 
     scored = materialize(_log_odds_by_trait(characters.rows, list(traits), rate))
     training = scored.where(F.isnotnull("label"))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(
+    penalty = 1 / characters.aggregates["trained"]
+    model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(
         training.select("label", array_to_vector(F.array(*traits)).alias("features"))
     )
     margin = sum(F.col(name) * float(weight) for name, weight in zip(traits, model.coefficients))

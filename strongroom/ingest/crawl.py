@@ -34,14 +34,12 @@ class Crawl:
         ``also`` names further URLs that are known to be needed, such as ``numbered_urls``.
         """
         landed = self.landed()
-        cursors = landed.where(F.isnotnull("next_url")).select("next_url")
-        wanted = [self.starts.select("start_url"), cursors]
+        named = [self.starts.select("start_url"), landed.select("next_url")]
         if also is not None:
-            wanted.append(also.select("url"))
+            named.append(also.select("url"))
+        wanted = union_all(urls.toDF("url") for urls in named).where(F.isnotnull("url")).distinct()
         done = landed.select("url")
-        frontier = Materialized(
-            union_all(urls.toDF("url") for urls in wanted).distinct().join(done, "url", "left_anti")
-        )
+        frontier = Materialized(wanted.join(done, "url", "left_anti"))
         if frontier.count:
             fetched = self.api.fetch_onward(frontier.rows, done, max_pages)
             once_each = first_per_key(fetched, ["url"], [F.desc("succeeded")])

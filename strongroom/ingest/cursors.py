@@ -46,8 +46,8 @@ def trace_crawls(starts: DataFrame, pages: DataFrame) -> DataFrame:
     """
     outline = pages.select("url", "verdict", "next_url", "record_count", "error")
     chains = reachable(starts.select(F.col("start_url").alias("url")), outline)
-    visits = chains.join(outline, "url", "left").fillna(FETCH_FAILED, ["verdict"])
-    return starts.join(visits, "start_url")
+    visits = starts.join(chains.join(outline, "url", "left"), "start_url", "left")
+    return visits.fillna({"verdict": FETCH_FAILED, "position": 1})
 
 
 def crawl_outcomes(visits: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ def read_page_files(spark: SparkSession, folder: str, file_format: PageFormat) -
     """A folder of saved pages, as ``landing_id``, ``url``, ``fetched_at`` and ``body``.
 
     'json' (one object per line) and 'parquet' files hold those columns for many pages. A 'raw'
-    file is one page's body, and its path stands in for the URL. A damaged line fails the read,
-    because nobody could tell which page was lost with it.
+    file is one page's body, and its path stands in for the URL; Spark skips files of zero bytes.
+    A damaged line fails the read, because nobody could tell which page was lost with it.
     """
     if file_format != "raw":
         return spark.read.load(folder, file_format, LANDED_PAGE, mode="FAILFAST")

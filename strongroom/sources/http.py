@@ -3,7 +3,7 @@
 import json
 import sys
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException, IncompleteRead
 from urllib import request
@@ -32,13 +32,18 @@ _CHUNK_BYTES = 1 << 16
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str | None]:
     """One GET request. The timeout also ends a body that keeps trickling in.
 
-    URLs come from page bodies, so schemes such as ``file`` are refused.
+    URLs come from page bodies, so schemes such as ``file`` are refused. A redirect may lead to
+    any host, so headers that could be credentials do not follow it.
     """
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"not an HTTP address: {url}")
+    asked = request.Request(url)
+    for name, value in headers.items():
+        add = asked.add_header if name in DEFAULT_HEADERS else asked.add_unredirected_header
+        add(name, value)
     deadline = time.monotonic() + timeout
     try:
-        with request.urlopen(request.Request(url, headers=dict(headers)), timeout=timeout) as reply:
+        with request.urlopen(asked, timeout=timeout) as reply:
             body = bytearray()
             while chunk := reply.read1(_CHUNK_BYTES):
                 if time.monotonic() > deadline:
@@ -60,10 +65,13 @@ class HttpApi:
     bounds the total rate without any coordination. A worker follows a feed for ``pages_per_leg``
     pages, and then the crawl lands them and shares out what is left. Where two feeds merge, it
     may ask for pages that the other has landed; one page per leg rules that out.
+
+    With ``hosts``, a cursor that points anywhere else is a failed fetch and is never requested.
     """
 
     policy: FetchPolicy = FetchPolicy()
     headers: Mapping[str, str] = field(default_factory=DEFAULT_HEADERS.copy)
+    hosts: Collection[str] | None = None
     workers: int = 8
     requests_per_second: float = 8
     pages_per_leg: int = 100
@@ -102,6 +110,8 @@ class HttpApi:
         return list(fetched.values())
 
     def _fetch_page(self, url: str) -> tuple:
+        if self.hosts is not None and host_of(url) not in self.hosts:
+            return url, 0, False, None, "foreign host", None
         fair_share = self.workers / self.requests_per_second
         for attempt in range(1, self.policy.attempts + 1):
             try:
@@ -115,6 +125,14 @@ class HttpApi:
         return url, attempt, False, status, error, None
 
 
+def host_of(url: str) -> str | None:
+    """A URL's host name; None if it has none or is malformed."""
+    try:
+        return urlsplit(url).hostname
+    except ValueError:
+        return None
+
+
 def _next_cursor(body: str | None) -> str | None:
     """Where to read ahead. Spark validates the page later, so any doubt just ends the leg."""
     try:
