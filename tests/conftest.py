@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

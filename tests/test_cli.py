@@ -1,10 +1,13 @@
 """The command line, from page files to an SQL answer."""
 
+import json
+
 import pytest
 
 from strongroom.cli import main
+from strongroom.sources.database import Database
 from tests.comparing import assert_same_rows
-from tests.samples import landed, page, record
+from tests.samples import landed, page, record, staging
 
 
 def test_two_daily_runs_build_history_that_sql_can_read(spark, warehouse, tmp_path, capsys):
@@ -27,6 +30,29 @@ def test_two_daily_runs_build_history_that_sql_can_read(spark, warehouse, tmp_pa
     assert_same_rows(spark.read.parquet(answer), [(2, 1)])
 
 
+def test_a_refused_extract_ends_with_a_message(warehouse, tmp_path):
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    (folder / "whole.jsonl").write_text(json.dumps(record(1)))
+    (folder / "partial.jsonl").write_text(json.dumps({"id": 2}))
+    with pytest.raises(SystemExit, match="extract_lacks:name,status"):
+        main(["ingest-extracts", warehouse.root, str(folder), "--strict"])
+    main(["ingest-extracts", warehouse.root, str(folder)])
+    assert_same_rows(warehouse.staging.read().select("id"), [(1,)])
+
+
+def test_a_table_can_be_exported_to_a_database(spark, warehouse):
+    warehouse.staging.replace(staging(spark))
+    database = Database.embedded(spark)
+    main(["export", warehouse.root, "stg", "characters", database.url])
+    assert_same_rows(database.read_table("stg", "characters", "id"), staging(spark))
+
+
+def test_recommended_settings_give_way_to_the_callers(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert spark.conf.get("spark.sql.codegen.cache.maxEntries") == "2000"
+
+
 def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path, capsys):
     inbox = str(tmp_path / "inbox")
     landed(spark, page(None, record(1))).write.parquet(inbox)

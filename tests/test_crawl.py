@@ -122,12 +122,20 @@ def test_a_failed_strict_extract_keeps_staging_and_resumes_at_the_failure(spark,
     assert (events(log)["p1"], events(log)["p2"]) == (1, 6)
 
 
+def test_a_cursor_to_another_host_is_not_requested(spark, warehouse, log):
+    first, foreign = "https://api.example/1", "https://other.example/2"
+    api = fake_api({first: [page(foreign)], foreign: [page(None)]}, log, hosts={"api.example"})
+    visits = Crawl(api, starts(spark, first, None), landing_table(warehouse, "nightly")).finish()
+    causes = dict(crawl_outcomes(visits).select("crawl_id", "cause").collect())
+    assert causes == {0: "foreign host", 1: "fetch_failed"} and foreign not in events(log)
+
+
 def answer_with(monkeypatch, wire_bytes):
     """Make ``urlopen`` parse these bytes as its response, and return the list of its calls."""
     calls = []
 
     def urlopen(asked, timeout):
-        calls.append((asked.full_url, asked.headers, timeout))
+        calls.append((asked.full_url, asked.headers, asked.unredirected_hdrs, timeout))
         reply = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(wire_bytes)))
         reply.begin()
         if reply.status >= 400:
@@ -138,10 +146,11 @@ def answer_with(monkeypatch, wire_bytes):
     return calls
 
 
-def test_a_request_carries_its_headers_and_timeout(monkeypatch):
+def test_a_request_carries_its_timeout_and_keeps_credentials_from_redirects(monkeypatch):
     calls = answer_with(monkeypatch, "HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\n🛸".encode())
-    assert http_get("https://api.example/p1", {"Token": "made-up"}, 7) == (200, "🛸")
-    assert calls == [("https://api.example/p1", {"Token": "made-up"}, 7)]
+    public, secret = {"Accept": "text/plain"}, {"Token": "made-up"}
+    assert http_get("https://api.example/p1", public | secret, 7) == (200, "🛸")
+    assert calls == [("https://api.example/p1", public, secret, 7)]
 
 
 def test_an_error_status_is_an_answer_without_a_body(monkeypatch):
