@@ -15,14 +15,19 @@ LIST_SEPARATOR = ","
 _ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])(:[0-5][0-9]){2}\.[0-9]{3}Z\z"
 
 
+def quoted(identifier: str) -> str:
+    """A name as Spark SQL reads it, whatever characters it has."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def differs(left: Column | str, right: Column | str) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.values import any_of
+from strongroom.functions.values import any_of, quoted
 
 
 @dataclass(frozen=True)
@@ -23,13 +23,17 @@ class LengthLimit:
 
     def length(self) -> Column:
         """The length that counts, in code points."""
-        return F.length(F.trim(self.column) if self.trimmed else F.rtrim(self.column))
+        return F.expr(self._length)
 
     def exceeded(self) -> Column:
         """True if the value is too long, and false for null."""
         # The size in bytes is known without reading the text, and settles nearly every row.
-        may_exceed = F.octet_length(self.column) > self.max_length
-        return F.isnotnull(self.column) & may_exceed & (self.length() > self.max_length)
+        may_exceed = f"ifnull(octet_length({quoted(self.column)}), 0) > {self.max_length}"
+        return F.expr(f"{may_exceed} AND {self._length} > {self.max_length}")
+
+    @property
+    def _length(self) -> str:
+        return f"length({'trim' if self.trimmed else 'rtrim'}({quoted(self.column)}))"
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

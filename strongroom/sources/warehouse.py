@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strongroom.functions.values import quoted
 from strongroom.sources import folders
 from strongroom.sources.parquet import WrittenRows
 
@@ -174,15 +175,11 @@ class Warehouse:
         Each table becomes a catalog view over its current folders, so call this after a load.
         """
         for layer in layers:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(layer)}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
             for name in self.table_names(layer):
                 scans = " UNION ALL ".join(
-                    f"SELECT * FROM parquet.{_quoted(folder)}"
+                    f"SELECT * FROM parquet.{quoted(folder)}"
                     for folder in self.table(layer, name).folders()
                 )
-                view = f"{_quoted(layer)}.{_quoted(name)}"
+                view = f"{quoted(layer)}.{quoted(name)}"
                 self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {scans}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

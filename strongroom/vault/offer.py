@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time
 from strongroom.operators.lineage import Materialized
-from strongroom.session import map_concurrently
+from strongroom.session import map_concurrently, run_concurrently
 from strongroom.vault import quarantine
 from strongroom.vault.model import (
     LOAD_TIMESTAMP,
@@ -35,21 +35,26 @@ class Offer:
     @classmethod
     def of(cls, model: VaultModel, sources: Sources, strict: bool = False) -> "Offer":
         """Derive the rows. Those that break a rule become rejects, or stay in if ``strict``."""
+        spark = next(iter(sources.values())).sparkSession
 
-        def screen(table: VaultTable) -> Screened:
+        def derive(table: VaultTable) -> tuple[DataFrame, list[DataFrame]]:
             rows, outranked = (
                 Screened(table.unscreened_rows(sources)) if strict else table.screened_rows(sources)
             )
             labelled = rows.withColumn(RECORD_SOURCE, F.lit(model.record_source))
-            return Screened(labelled.select(*table.columns), outranked)
+            lost = [quarantine.competing_versions(table.name, outranked)] if outranked else []
+            return labelled.select(*table.columns), lost
 
-        spark = next(iter(sources.values())).sparkSession
-        screened = dict(zip(model.names, map_concurrently(spark, screen, model.tables)))
-        rows = {name: result.rows for name, result in screened.items()}
-        losers = {name: result.outranked for name, result in screened.items() if result.outranked}
-        if not strict and (rejects := quarantine.rejects(model, sources, losers)):
-            rows[quarantine.TABLE] = rejects
-        return cls(spark, rows)
+        derived, rejects = run_concurrently(
+            spark,
+            lambda: map_concurrently(spark, derive, model.tables),
+            lambda: [] if strict else quarantine.overlong_rows(model, sources),
+        )
+        offered = {name: rows for name, (rows, _) in zip(model.names, derived)}
+        rejects += [versions for _, lost in derived for versions in lost]
+        if rejects:
+            offered[quarantine.TABLE] = quarantine.keyed(rejects)
+        return cls(spark, offered)
 
     def materialized(self) -> "Offer":
         """The same offer, computed once."""

@@ -5,7 +5,7 @@ values as a JSON ``record``, and a ``reject_key`` that keeps a repeated load fro
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +22,23 @@ REJECT_KEY = "reject_key"
 _COLUMNS = ("table_name", LOAD_TIMESTAMP, "reason", "record")
 
 
-def rejects(
-    model: VaultModel, sources: Sources, outranked: Mapping[str, DataFrame]
-) -> DataFrame | None:
-    """A batch's over-long rows and outranked versions; None if the model can have neither."""
+def overlong_rows(model: VaultModel, sources: Sources) -> list[DataFrame]:
+    """For each source with length limits, its rows that exceed one."""
     limited: dict[str, dict[LengthLimit, list[str]]] = defaultdict(lambda: defaultdict(list))
     for table in model.tables:
         for source, limit in table.source_limits:
             limited[source][limit].append(table.name)
+    return [_overlong(sources[source], limits) for source, limits in limited.items()]
 
-    parts = [_overlong(sources[source], limits) for source, limits in limited.items()]
-    for name, rows in outranked.items():
-        labels = F.lit(name).alias("table_name"), F.lit("competing_version").alias("reason")
-        parts.append(_as_records(rows, *labels))
-    if not parts:
-        return None
+
+def competing_versions(table_name: str, outranked: DataFrame) -> DataFrame:
+    """A satellite's versions that lost to another of the same key and run."""
+    labels = F.lit(table_name).alias("table_name"), F.lit("competing_version").alias("reason")
+    return _as_records(outranked, *labels)
+
+
+def keyed(parts: Sequence[DataFrame]) -> DataFrame:
+    """The distinct rejects of both kinds, as they are stored."""
     return union_all(parts).distinct().select(hashdiff(*_COLUMNS).alias(REJECT_KEY), *_COLUMNS)
 
 
