@@ -17,6 +17,7 @@ from strongroom.session import build_session
 from strongroom.sources.database import Database
 from strongroom.sources.files import PageFormat, read_line_files
 from strongroom.sources.http import DEFAULT_HEADERS, HttpApi, host_of
+from strongroom.sources.views import register_views
 from strongroom.sources.warehouse import LAYERS, MissingTableError, Warehouse
 from strongroom.streaming import jobs
 from strongroom.vault import audit
@@ -113,7 +114,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables, named like dv.hub_species."""
-    Warehouse(spark, args.warehouse).register(*LAYERS)
+    register_views(Warehouse(spark, args.warehouse), *LAYERS)
     return spark.sql(args.statement)
 
 

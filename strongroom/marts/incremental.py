@@ -21,7 +21,7 @@ class MaintainedDistribution:
         self.log = warehouse.table(MART_LAYER, "character_distribution_changes")
 
     def apply_runs(self, snapshots: DataFrame) -> None:
-        """Apply each run, oldest first. A run that was applied before is skipped.
+        """Apply each run that is newer than the last one applied, oldest first.
 
         One scan counts all runs, and each is then applied from its counts alone. Its changes
         are logged before the mart moves, so a job that stops between the two can be repeated.
@@ -36,10 +36,13 @@ class MaintainedDistribution:
             self.mart.replace(no_groups)
         if not self.log.exists():
             self.log.replace(_changes(no_groups, no_groups, datetime.min))
+        applied = self.mart.last_label()
         for run in run_times(counts):
+            label = f"run-{run:%Y%m%dT%H%M%S%f}"
+            if label <= applied:
+                continue
             stored = self.mart.read(no_groups.schema)
             changes = _changes(stored, counts.where(F.col("load_ts") == utc_time(run)), run)
-            label = f"run-{run:%Y%m%dT%H%M%S%f}"
             self.log.append(changes, label)
             self.mart.replace(_apply(stored, self.log.read_labelled(label, changes.schema)), label)
 

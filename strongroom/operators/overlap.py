@@ -11,7 +11,8 @@ Pairing up each group would be quadratic in its size. Three steps avoid that and
    memberships are paired with their group.
 
 Any choice of crowds gives the same result. One more crowd doubles a member's subsets, so a group
-becomes a crowd when that is cheaper than meeting its members. A huge group is then never paired.
+becomes a crowd when that is cheaper than meeting its members. A group of n is paired only for
+members who are in about log2(n) larger ones too, so pairs stay few unless many such members differ.
 """
 
 from pyspark.sql import DataFrame

@@ -19,7 +19,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strongroom.functions.values import quoted
 from strongroom.sources import folders
 from strongroom.sources.parquet import WrittenRows
 
@@ -75,6 +74,10 @@ class Table:
         """The number of the newest published write; 0 if there is none."""
         return max((write.number for write in self._published()), default=0)
 
+    def last_label(self) -> str:
+        """The label of the newest write that had one; '' if none did."""
+        return next((write.label for write in reversed(self._published()) if write.label), "")
+
     def folders(self) -> list[str]:
         """The folders that make up the table now."""
         return [write.folder for write in self._current()]
@@ -111,8 +114,13 @@ class Table:
             self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
-        """Replaced writes and unpublished drafts, for a retention job to expire."""
-        return sorted(set(folders.find(self.spark, f"{self.path}/*")) - set(self.folders()))
+        """Replaced writes and unpublished drafts, to be expired while no job uses the table.
+
+        The newest labelled write is never listed: a restarted job must still find that it is done.
+        """
+        labelled = [write.folder for write in self._published() if write.label]
+        needed = {*self.folders(), *labelled[-1:]}
+        return [path for path in folders.find(self.spark, f"{self.path}/*") if path not in needed]
 
     def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         if not paths:
@@ -168,18 +176,3 @@ class Warehouse:
         """The names of a layer's published tables."""
         markers = folders.find(self.spark, f"{self.table(layer, '*').path}/*/{_MARKER}*")
         return sorted({marker.split("/")[-3] for marker in markers})
-
-    def register(self, *layers: str) -> None:
-        """Expose layers to Spark SQL, as in ``SELECT * FROM dv.hub_species``.
-
-        Each table becomes a catalog view over its current folders, so call this after a load.
-        """
-        for layer in layers:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
-            for name in self.table_names(layer):
-                scans = " UNION ALL ".join(
-                    f"SELECT * FROM parquet.{quoted(folder)}"
-                    for folder in self.table(layer, name).folders()
-                )
-                view = f"{quoted(layer)}.{quoted(name)}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {scans}")

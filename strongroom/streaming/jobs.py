@@ -21,6 +21,7 @@ from strongroom.operators.relations import union_all, unseen
 from strongroom.quality.fingerprints import staged_hashdiff
 from strongroom.quality.preflight import key_columns
 from strongroom.sources.api import FetchPolicy
+from strongroom.sources.keyed import KeyedTable
 from strongroom.sources.warehouse import (
     MART_LAYER,
     QUARANTINE_LAYER,
@@ -28,7 +29,7 @@ from strongroom.sources.warehouse import (
     VAULT_LAYER,
     Warehouse,
 )
-from strongroom.streaming.sinks import Batch, KeyedTable, for_each_batch
+from strongroom.streaming.sinks import Batch, for_each_batch, upserting
 from strongroom.vault.catalog import CHARACTER, CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault
 from strongroom.vault.model import HASHDIFF, LOAD_TIMESTAMP
@@ -115,7 +116,7 @@ class CharacterVersions(StreamJob):
                 F.size("runs").cast("long").alias("runs_seen"),
             )
         )
-        return self.versions.following(seen)
+        return upserting(seen, self.versions)
 
     def result(self) -> DataFrame:
         return self.versions.read()
@@ -154,7 +155,7 @@ class LiveSurvival(StreamJob):
             terms.append(self.mart.read(gained.schema))
         totals = union_all(terms).groupBy("species").agg(*[F.sum(n).alias(n) for n in counts])
         self.mart.replace(totals.where(F.col("total_cnt") > 0), label)
-        self.latest.upsert(advances.select("character_id", F.col("new").alias("old")), label)
+        self.latest.upsert(advances.select("character_id", F.col("new").alias("state")), label)
 
     def _advances(self, rows: DataFrame) -> DataFrame:
         state = F.struct("load_ts", "record_seq", "species", "status")
@@ -162,7 +163,7 @@ class LiveSurvival(StreamJob):
         if not self.latest.table.exists():
             return newest.withColumn("old", F.lit(None).cast(newest.schema["new"].dataType))
         stored = self.latest.read(only=rows.select(F.col("id").alias("character_id")))
-        paired = newest.join(stored, "character_id", "left")
+        paired = newest.join(stored.withColumnRenamed("state", "old"), "character_id", "left")
         return paired.where(F.isnull("old") | (F.col("new") > F.col("old")))
 
 
@@ -209,7 +210,7 @@ class FetchHealth(StreamJob):
             F.avg("elapsed_ms").alias("mean_elapsed_ms"),
             F.max("elapsed_ms").alias("max_elapsed_ms"),
         )
-        return self.hours.following(hourly)
+        return upserting(hourly, self.hours)
 
     def result(self) -> DataFrame:
         return self.hours.read()

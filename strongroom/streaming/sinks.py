@@ -3,19 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.operators.lineage import Materialized
-from strongroom.operators.ranking import first_per_key
-from strongroom.operators.relations import lookup
-from strongroom.sources.warehouse import Table
-
-MAX_FOLDERS = 32
-
-_REVISION = "_revision"
-_DELETED = "_deleted"
+from strongroom.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -45,38 +37,7 @@ def for_each_batch(stream: DataFrame, write: Callable[[Batch], None]) -> DataStr
     return stream.writeStream.foreachBatch(handle)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key.
-
-    An update appends only the changed rows, so its cost follows the batch and not the table.
-    Readers take the newest row of each key, and the table is rewritten once in a while.
-    """
-
-    table: Table
-    keys: tuple[str, ...]
-
-    def upsert(self, changes: DataFrame, label: str, deleted: Column | None = None) -> None:
-        """Store one changed row per key, and remove the keys whose row is ``deleted``."""
-        marks = {
-            _REVISION: F.lit(self.table.revision() + 1),
-            _DELETED: F.lit(False) if deleted is None else deleted,
-        }
-        self.table.append(changes.withColumns(marks), label)
-        if len(self.table.folders()) > MAX_FOLDERS:
-            self.table.replace(self._current(self.table.read()))
-
-    def following(self, aggregated: DataFrame) -> DataStreamWriter:
-        """A writer that keeps the table equal to a streaming aggregation on its keys."""
-        writer = for_each_batch(aggregated, lambda batch: self.upsert(batch.rows, batch.label))
-        return writer.outputMode("update")
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those of its keys, which spares the rest a sort."""
-        rows = self.table.read()
-        if only is not None:
-            rows = lookup(rows, only.distinct(), only.columns, "left_semi")
-        return self._current(rows).drop(_REVISION, _DELETED)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc(_REVISION)]).where(~F.col(_DELETED))
+def upserting(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A writer that keeps a table equal to a streaming aggregation on the table's keys."""
+    writer = for_each_batch(aggregated, lambda batch: table.upsert(batch.rows, batch.label))
+    return writer.outputMode("update")

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 
 from strongroom.sources.inputs import read_snapshots
 from strongroom.sources.warehouse import Draft
-from strongroom.streaming import jobs, queries, sinks
-from strongroom.streaming.sinks import KeyedTable
+from strongroom.streaming import jobs, queries
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import scratch_vault
 from tests.comparing import assert_same_rows
-from tests.samples import DAY, character, frame, landed, page, record, snapshots
+from tests.samples import DAY, character, landed, page, record, snapshots
 
 
 class Feed:
@@ -108,13 +107,3 @@ def test_streamed_hubs_and_links_have_the_keys_of_a_batch_load(spark, odd_dir):
     assert_same_rows([row[:2] for row in streamed], first_seen)
     for table, key, time in streamed:
         assert time in DAY.values() and time >= first_seen[table, key]
-
-
-def test_a_keyed_table_is_the_same_after_it_compacts_itself(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
-    keyed = KeyedTable(warehouse.table("pres", "pets"), ("name",))
-    batches = [[("cat", 1), ("dog", 1), (None, 1)], [("cat", 2)], [("dog", None)], [(None, 4)]]
-    for number, rows in enumerate(batches):
-        keyed.upsert(frame(spark, rows, "name string, age int"), f"b{number}", F.isnull("age"))
-    assert_same_rows(keyed.read(), [("cat", 2), (None, 4)])
-    assert len(keyed.table.folders()) == 2

@@ -8,8 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from strongroom.operators.lineage import Materialized
+from strongroom.sources import keyed
 from strongroom.sources.database import Database
 from strongroom.sources.folders import CHECKPOINT_SETTING, ScratchFolder
+from strongroom.sources.views import register_views
 from strongroom.sources.warehouse import MissingTableError, Warehouse
 from tests.comparing import assert_same_rows, settings
 from tests.samples import frame
@@ -72,7 +74,8 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, warehouse):
     table.compact()
     table.append(spark.range(1, 2), "batch-2")
     assert ids(table.read()) == [0, 1]
-    assert (len(table.folders()), len(table.unused_folders())) == (1, 2)
+    assert len(table.folders()) == 1
+    assert ["batch-1" in folder for folder in table.unused_folders()] == [True]
     with pytest.raises(ValueError, match="label"):
         table.append(spark.range(1), "../elsewhere")
 
@@ -81,10 +84,22 @@ def test_registered_layers_can_be_read_with_sql(spark, warehouse):
     table = warehouse.table("dv", "numbers")
     for start in (1, 2):
         table.append(spark.range(start, start + 1))
-        warehouse.register("dv")
+        register_views(warehouse, "dv")
     assert ids(spark.sql("SELECT * FROM dv.numbers")) == [1, 2]
 
 
+def test_a_keyed_table_shows_its_current_rows_across_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_FOLDERS", 2)
+    pets = keyed.KeyedTable(warehouse.table("pres", "pets"), ("name",))
+    batches = [[("cat", 1), ("dog", 1), (None, 1)], [("cat", 2)], [("dog", None)], [(None, 4)]]
+    for number, rows in enumerate(batches):
+        pets.upsert(frame(spark, rows, "name string, age int"), f"b{number}", F.isnull("age"))
+    register_views(warehouse, "pres")
+    for rows in (pets.read(), spark.table("pres.pets")):
+        assert_same_rows(rows, [("cat", 2), (None, 4)])
+    assert len(pets.table.folders()) == 2
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "neighbour").touch()
     changed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
