@@ -28,16 +28,15 @@ class Crawl:
         """Every fetch so far, with its verdict."""
         return self.landing.read(self._no_pages.schema) if self.landing.exists() else self._no_pages
 
-    def advance(self, max_pages: int | None = None, also: DataFrame | None = None) -> bool:
+    def advance(self, max_pages: int | None = None, urls: DataFrame | None = None) -> bool:
         """Land one leg of at most ``max_pages`` per feed. False if there was nothing to fetch.
 
-        ``also`` names further URLs that are known to be needed, such as ``numbered_urls``.
+        With ``urls``, such as ``numbered_urls``, the leg starts from those and not from cursors.
         """
         landed = self.landed()
-        named = [self.starts.select("start_url"), landed.select("next_url")]
-        if also is not None:
-            named.append(also.select("url"))
-        wanted = union_all(urls.toDF("url") for urls in named).where(F.isnotnull("url")).distinct()
+        cursors = [self.starts.select("start_url"), landed.select("next_url")]
+        named = cursors if urls is None else [urls.select("url")]
+        wanted = union_all(part.toDF("url") for part in named).where(F.isnotnull("url")).distinct()
         done = landed.select("url")
         frontier = Materialized(wanted.join(done, "url", "left_anti"))
         if frontier.count:

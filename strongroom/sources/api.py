@@ -44,8 +44,8 @@ class PagedApi(Protocol):
     def fetch_onward(
         self, frontier: DataFrame, landed: DataFrame, max_pages: int | None = None
     ) -> DataFrame:
-        """Fetch each ``url`` of the frontier, and as many of the pages after it as is convenient.
+        """Fetch one leg: at least one ``url`` of the frontier, and any of the pages after them.
 
         At most ``max_pages`` pages are fetched from each. ``landed`` has the URLs that need no
-        fetch. The result has ``FETCH_COLUMNS``, and at least one row for every frontier URL.
+        fetch. The result has ``FETCH_COLUMNS``; what it leaves out is offered again next time.
         """

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException, IncompleteRead
+from math import inf
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -62,9 +63,10 @@ class HttpApi:
     """A live API, read by ``workers`` tasks that each make one request at a time.
 
     After every request a worker rests for at least ``workers / requests_per_second``, which
-    bounds the total rate without any coordination. A worker follows a feed for ``pages_per_leg``
-    pages, and then the crawl lands them and shares out what is left. Where two feeds merge, it
-    may ask for pages that the other has landed; one page per leg rules that out.
+    bounds the total rate without any coordination. A worker follows its feeds for
+    ``pages_per_leg`` pages, and then the crawl lands them and shares out what is left, so a stop
+    loses one leg at most. Where two feeds merge, a worker may ask for pages that the other feed
+    has landed; turning off ``read_ahead`` rules that out, at the cost of a leg per page of a feed.
 
     With ``hosts``, a cursor that points anywhere else is a failed fetch and is never requested.
     """
@@ -74,7 +76,8 @@ class HttpApi:
     hosts: Collection[str] | None = None
     workers: int = 8
     requests_per_second: float = 8
-    pages_per_leg: int = 100
+    pages_per_leg: int = 500
+    read_ahead: bool = True
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
@@ -84,25 +87,28 @@ class HttpApi:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Fetch each distinct ``url``. Store the result, because every action fetches anew."""
-        return self._fetch_feeds(urls, 1)
+        return self._fetch_feeds(urls, per_feed=1, per_worker=inf)
 
     def fetch_onward(
         self, frontier: DataFrame, landed: DataFrame, max_pages: int | None = None
     ) -> DataFrame:
-        """Fetch one leg of the feed that starts at each ``url``."""
-        return self._fetch_feeds(frontier, min(self.pages_per_leg, max_pages or self.pages_per_leg))
+        """Fetch one leg of the feeds that start at the frontier."""
+        per_feed = (max_pages or inf) if self.read_ahead else 1
+        return self._fetch_feeds(frontier, per_feed, self.pages_per_leg)
 
-    def _fetch_feeds(self, urls: DataFrame, pages: int) -> DataFrame:
+    def _fetch_feeds(self, urls: DataFrame, per_feed: float, per_worker: float) -> DataFrame:
         def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for url in batch["url"]:
-                    yield pd.DataFrame(self._walk(url, pages), columns=list(FETCH_COLUMNS))
+            allowance = per_worker
+            for url in (url for batch in batches for url in batch["url"]):
+                if fetched := self._walk(url, min(per_feed, allowance)):
+                    allowance -= len(fetched)
+                    yield pd.DataFrame(fetched, columns=list(FETCH_COLUMNS))
 
         schema = ", ".join(f"{name} {kind}" for name, kind in FETCH_COLUMNS.items())
         shares = urls.select("url").distinct().repartition(self.workers)
         return shares.mapInPandas(work, schema)
 
-    def _walk(self, url: str | None, pages: int) -> list[tuple]:
+    def _walk(self, url: str | None, pages: float) -> list[tuple]:
         fetched: dict[str, tuple] = {}
         while url is not None and url not in fetched and len(fetched) < pages:
             fetched[url] = self._fetch_page(url)

@@ -57,8 +57,9 @@ class Offer:
         return cls(spark, offered)
 
     def materialized(self) -> "Offer":
-        """The same offer, computed once."""
-        stored = map_concurrently(self.spark, Materialized, self.rows.values())
+        """The same offer, computed once and sorted so that reading a run can skip the others."""
+        by_run = [rows.sortWithinPartitions(LOAD_TIMESTAMP) for rows in self.rows.values()]
+        stored = map_concurrently(self.spark, Materialized, by_run)
         return Offer(
             self.spark,
             rows={name: written.rows for name, written in zip(self.rows, stored)},

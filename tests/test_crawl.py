@@ -94,7 +94,7 @@ def test_a_restarted_crawl_fetches_no_landed_page_again(spark, warehouse, log):
     seeds = starts(spark, "a1", "loop1", "joins_a", "broken", "gone")
     landing = landing_table(warehouse, "nightly")
     Crawl(fake_api(site, log, workers=2), seeds, landing).advance(max_pages=1)
-    visits = Crawl(fake_api(site, log, workers=2, pages_per_leg=1), seeds, landing).finish()
+    visits = Crawl(fake_api(site, log, workers=2, read_ahead=False), seeds, landing).finish()
 
     assert_same_rows(
         crawl_outcomes(visits),
@@ -109,6 +109,17 @@ def test_a_restarted_crawl_fetches_no_landed_page_again(spark, warehouse, log):
     assert all(events(log)[url] == 1 for url in site)
 
 
+def test_a_leg_is_bounded_and_the_next_takes_up_the_rest(spark, warehouse, log):
+    site = {"a1": [page("a2")], "a2": [page(None)], "b1": [page("b2")], "b2": [page(None)]}
+    api = fake_api(site, log, workers=1, pages_per_leg=3)
+    landing = landing_table(warehouse, "nightly")
+    crawl = Crawl(api, starts(spark, "a1", "b1"), landing)
+    progress = []
+    while crawl.advance():
+        progress.append(landing.row_count())
+    assert progress == [3, 4] and all(events(log)[url] == 1 for url in site)
+
+
 def test_a_failed_strict_extract_keeps_staging_and_resumes_at_the_failure(spark, warehouse, log):
     site = {"p1": [page("p2", record(1))], "p2": [503] * 5 + [page(None, record(2))]}
     job = warehouse, fake_api(site, log, workers=2), starts(spark, "p1"), "nightly"

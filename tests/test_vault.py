@@ -77,6 +77,13 @@ def test_a_change_adds_rows_and_a_return_adds_none(spark, warehouse):
     assert (current.status, current.current_location) == ("Dead", "Spire")
 
 
+def test_on_acceptable_rows_a_strict_rebuild_equals_a_lenient_load(spark, warehouse, loaded):
+    vault = Vault(warehouse, CHARACTER_VAULT)
+    vault.rebuild(run(spark, CAST), strict=True)
+    for name in CHARACTER_VAULT.names:
+        assert_same_rows(vault.read(name), loaded.read(name))
+
+
 def test_a_strict_load_rejects_what_a_database_would(spark, warehouse):
     rows = [
         *CAST,
