@@ -1,6 +1,6 @@
 """Build and query a warehouse of staging, Data Vault and mart tables."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args
@@ -207,7 +207,10 @@ def build_parser() -> ArgumentParser:
     command(compact, "warehouse", "layer")
 
     named = command(query)
-    named.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in named_queries().items()}
+    named.formatter_class = RawDescriptionHelpFormatter
+    named.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    named.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")
     named.add_argument("data_dir", help="a folder of Parquet tables")
     return parser
 

@@ -1,16 +1,23 @@
 """Cutting a table into consecutive periods of time."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time
 
 
-def period_number(rows: DataFrame, time: str, periods: int) -> Column:
-    """An expression that puts each row into one of ``periods`` periods, numbered from 0.
+def periods_of(rows: DataFrame, time: str, count: int) -> list[Column]:
+    """``count`` conditions, oldest period first, of which each row meets exactly one.
 
-    The periods hold about equally many rows. Rows without a time fall into the first.
+    The periods hold about equally many rows, and rows without a time fall into the first. Each
+    condition is a plain range, so a scan can skip the files that lie outside it.
     """
-    shares = [period / periods for period in range(1, periods + 1)]
-    ends = rows.agg(F.percentile_approx(time, shares, 1000)).first()[0] or []
-    return sum((F.when(F.col(time) > utc_time(end), 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    if count == 1:
+        return [F.lit(True)]
+    shares = [period / count for period in range(1, count)]
+    quantiles = rows.agg(F.percentile_approx(time, shares, 1000)).first()[0] or [None] * len(shares)
+    cuts, moment = [utc_time(quantile) for quantile in quantiles], F.col(time)
+    between = [(moment > start) & (moment <= end) for start, end in pairwise(cuts)]
+    return [F.isnull(moment) | (moment <= cuts[0]), *between, moment > cuts[-1]]

@@ -9,12 +9,12 @@ from strongroom.operators.relations import union_all
 from strongroom.vault.catalog import CHARACTER, CHARACTER_DETAILS
 from strongroom.vault.model import HASHDIFF, LOAD_TIMESTAMP
 
-_FINGERPRINTED = [attribute.columns[0] for attribute in CHARACTER_DETAILS.attributes]
+FINGERPRINTED_COLUMNS = [attribute.columns[0] for attribute in CHARACTER_DETAILS.attributes]
 
 
 def staged_hashdiff() -> Column:
     """The fingerprint that the character satellite would give a staging row."""
-    return hashdiff(*_FINGERPRINTED).alias(HASHDIFF)
+    return hashdiff(*FINGERPRINTED_COLUMNS).alias(HASHDIFF)
 
 
 def blind_spots(snapshots: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def blind_spots(snapshots: DataFrame) -> DataFrame:
     text moved across a bar. Two states with the same joined text differ exactly where their
     values differ in size, so only sizes are shuffled, and no texts.
     """
-    sizes = F.array(*map(F.octet_length, _FINGERPRINTED)).alias("sizes")
+    sizes = F.array(*map(F.octet_length, FINGERPRINTED_COLUMNS)).alias("sizes")
     states = run_states(snapshots, staged_hashdiff(), sizes)
     before = F.lag(F.struct("load_ts", HASHDIFF, "sizes")).over(character_timeline())
     same_text = F.col(HASHDIFF) == F.col(f"before.{HASHDIFF}")

@@ -5,6 +5,7 @@ adds a checkpoint location and a trigger. ``result`` reads what the job has stor
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from strongroom.ingest.flatten import flatten_pages
 from strongroom.ingest.pages import each_landing_once
 from strongroom.marts.definitions import species_survival
 from strongroom.operators.relations import union_all, unseen
-from strongroom.quality.fingerprints import staged_hashdiff
+from strongroom.quality.fingerprints import FINGERPRINTED_COLUMNS, staged_hashdiff
 from strongroom.quality.preflight import key_columns
 from strongroom.sources.api import FetchPolicy
 from strongroom.sources.keyed import KeyedTable
@@ -40,7 +41,9 @@ TOO_MANY_REQUESTS = 429
 
 
 class StreamJob(ABC):
-    """A job that feeds tables of a warehouse from a stream."""
+    """A job that feeds tables of a warehouse from a stream with these ``columns``."""
+
+    columns: Sequence[str]
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -54,12 +57,14 @@ class StreamJob(ABC):
 class PagesToStaging(StreamJob):
     """Flattens landed pages into an append-only staging table, each ``landing_id`` once."""
 
+    columns = ("landing_id", "body")
+
     def __init__(self, warehouse: Warehouse):
         self.staging = warehouse.table(STAGING_LAYER, "landed_characters")
         self.rejects = warehouse.table(QUARANTINE_LAYER, "landed_characters")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(each_landing_once(stream.select("landing_id", "body")), self._write)
+        return for_each_batch(each_landing_once(stream.select(*self.columns)), self._write)
 
     def result(self) -> DataFrame:
         return self.staging.read()
@@ -77,19 +82,20 @@ class VaultKeys(StreamJob):
     Satellites need whole runs to choose a version, so they are left to the batch load.
     """
 
+    columns = ("record_seq", "load_ts", *key_columns(CHARACTER_VAULT, "characters"))
+
     def __init__(self, warehouse: Warehouse):
         names = [table.name for table in CHARACTER_VAULT.tables if not isinstance(table, Satellite)]
         self.vault = Vault(warehouse, CHARACTER_VAULT.only(*names))
-        self.columns = key_columns(self.vault.model, "characters")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stream.select("record_seq", "load_ts", *self.columns), self._write)
+        return for_each_batch(stream.select(*self.columns), self._write)
 
     def result(self) -> DataFrame:
         return self.vault.keys(LOAD_TIMESTAMP)
 
     def _write(self, batch: Batch) -> None:
-        # At most, a key gives a row or a reject each for its hub and its link.
+        # At most, a value gives one row or reject for its hub and one for its link.
         max_rows = 2 * len(self.columns) * batch.count
         offer = Offer.of(self.vault.model, character_sources(batch.rows)).bounded(max_rows)
         self.vault.prepare(offer).publish()
@@ -98,6 +104,8 @@ class VaultKeys(StreamJob):
 class CharacterVersions(StreamJob):
     """Tracks the first run, last run and number of runs in which each version was seen."""
 
+    columns = ("id", "load_ts", *FINGERPRINTED_COLUMNS)
+
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table(VAULT_LAYER, "character_version_tracking")
         self.versions = KeyedTable(table, (CHARACTER.hash_column, HASHDIFF))
@@ -130,14 +138,15 @@ class LiveSurvival(StreamJob):
     interrupts.
     """
 
+    columns = ("id", "load_ts", "record_seq", "species", "status")
+
     def __init__(self, warehouse: Warehouse):
         self.log = warehouse.table(STAGING_LAYER, "status_changes")
         self.latest = KeyedTable(warehouse.table(STAGING_LAYER, "latest_status"), ("character_id",))
         self.mart = warehouse.table(MART_LAYER, "live_species_survival")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        narrow = stream.select("id", "load_ts", "record_seq", "species", "status")
-        return for_each_batch(narrow, self._write)
+        return for_each_batch(stream.select(*self.columns), self._write)
 
     def result(self) -> DataFrame:
         return self.mart.read()
@@ -170,14 +179,15 @@ class LiveSurvival(StreamJob):
 class LocationMoves(StreamJob):
     """Detects moves between locations. A late row corrects the moves that were found before it."""
 
+    columns = ("id", "load_ts", "record_seq", "location_name")
+
     def __init__(self, warehouse: Warehouse):
         self.sightings = warehouse.table(STAGING_LAYER, "sightings")
         table = warehouse.table(MART_LAYER, "location_moves")
         self.moves = KeyedTable(table, ("record_seq", "character_id"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        narrow = stream.select("id", "load_ts", "record_seq", "location_name")
-        return for_each_batch(narrow, self._write)
+        return for_each_batch(stream.select(*self.columns), self._write)
 
     def result(self) -> DataFrame:
         return self.moves.read()
@@ -198,6 +208,8 @@ class LocationMoves(StreamJob):
 class FetchHealth(StreamJob):
     """Counts an API's requests, failures and throttling, and its latency, per clock hour."""
 
+    columns = ("requested_at", "http_status", "elapsed_ms")
+
     def __init__(self, warehouse: Warehouse, policy: FetchPolicy = FetchPolicy()):
         self.hours = KeyedTable(warehouse.table(MART_LAYER, "fetch_health"), ("window_start",))
         self.policy = policy

@@ -3,8 +3,9 @@
 from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strongroom.operators.slicing import period_number
+from strongroom.operators.slicing import periods_of
 from strongroom.sources import folders
 from strongroom.streaming.jobs import StreamJob
 
@@ -18,15 +19,18 @@ def replay(job: StreamJob, rows: DataFrame, time: str, sittings: tuple[int, ...]
     spark = rows.sparkSession
     scratch = folders.ScratchFolder(spark, "replay")
     waiting, inbox = f"{scratch.path}/waiting", f"{scratch.path}/inbox"
-    periods = rows.withColumn("period", period_number(rows, time, sum(sittings)))
-    periods.write.partitionBy("period").parquet(waiting)
+    conditions = enumerate(periods_of(rows, time, sum(sittings)))
+    number = F.coalesce(*[F.when(in_period, period) for period, in_period in conditions])
+    needed = rows.select(*job.columns)
+    rows.select(*job.columns, number.alias("period")).write.partitionBy("period").parquet(waiting)
+    # Even an empty history makes one batch, so that the job creates its tables.
     if not folders.find(spark, f"{waiting}/period=*"):
-        rows.write.parquet(f"{waiting}/period=0")
+        needed.write.parquet(f"{waiting}/period=0")
     folders.make_folder(spark, inbox)
 
     deliveries = iter(range(sum(sittings)))
     for batches in sittings:
-        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        stream = spark.readStream.schema(needed.schema).parquet(inbox, recursiveFileLookup=True)
         query = job.writer(stream).option("checkpointLocation", f"{scratch.path}/progress").start()
         try:
             for period in islice(deliveries, batches):

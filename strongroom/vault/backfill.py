@@ -11,17 +11,19 @@ from strongroom.functions.keys import hash_key
 from strongroom.functions.values import differs
 from strongroom.operators.lineage import materialize
 from strongroom.operators.relations import union_all
+from strongroom.session import run_concurrently
 from strongroom.vault.loader import Vault
-from strongroom.vault.model import LOAD_TIMESTAMP, RECORD_SOURCE
+from strongroom.vault.model import LOAD_TIMESTAMP
+from strongroom.vault.offer import Offer
 from strongroom.vault.satellites import Satellite
 
 
 def backfill(vault: Vault, satellite: Satellite, history: DataFrame, late: DataFrame) -> DataFrame:
     """Make the stored satellite what it would be had the ``late`` rows come on time.
 
-    ``history`` is all source rows, the late ones included. Keys that are new are added to the
-    hub first. Returns the versions that were 'added', 'removed' or 'redated', with their old and
-    new load times.
+    ``history`` is all source rows, the late ones included. New keys go to the hub first, and new
+    rejects to the quarantine. Returns the versions that were 'added', 'removed' or 'redated', with
+    their old and new load times.
     """
     hub, key = satellite.hub, satellite.hash_column
     if hub.name in vault.model.names:
@@ -37,11 +39,11 @@ def backfill(vault: Vault, satellite: Satellite, history: DataFrame, late: DataF
         history.join(affected, hub.identity(column) == F.col(hub.identity_column), "left_semi")
         for column in satellite.key_columns
     )
-    repaired = materialize(
-        satellite.screened_rows({satellite.source: materialize(their_rows)})
-        .rows.join(affected, key, "left_semi")
-        .withColumn(RECORD_SOURCE, F.lit(vault.model.record_source))
-        .select(*satellite.columns)
+    offer = Offer.of(vault.model.only(satellite.name), {satellite.source: materialize(their_rows)})
+    repaired, _ = run_concurrently(
+        vault.warehouse.spark,
+        lambda: materialize(offer.rows[satellite.name].join(affected, key, "left_semi")),
+        lambda: vault.prepare(offer.only_rejects()).publish(),
     )
     stored = vault.table(satellite.name).read(repaired.schema)
     vault.table(satellite.name).replace(

@@ -70,6 +70,11 @@ class Offer:
         """The same offer, from a caller who knows that no table has more rows in it than this."""
         return replace(self, max_rows=dict.fromkeys(self.rows, max_rows))
 
+    def only_rejects(self) -> "Offer":
+        """The offer without any rows for the vault's tables."""
+        rejects = {name: rows for name, rows in self.rows.items() if name == quarantine.TABLE}
+        return replace(self, rows=rejects)
+
     def between(self, first_run: datetime, last_run: datetime) -> "Offer":
         """What these runs, and those between them, were the first to offer."""
         in_runs = F.col(LOAD_TIMESTAMP).between(utc_time(first_run), utc_time(last_run))

@@ -13,9 +13,10 @@ from strongroom.operators.chains import follow_chains
 from strongroom.operators.graphs import connected_components, pagerank
 from strongroom.operators.overlap import top_partners
 from strongroom.operators.ranking import with_previous, with_row_index
+from strongroom.operators.slicing import periods_of
 from strongroom.operators.spelling import one_edit_apart
 from tests.comparing import assert_same_rows, settings
-from tests.samples import frame
+from tests.samples import DAY, frame
 
 MEMBERSHIPS = "member long, group string"
 SEVERAL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -125,3 +126,12 @@ def test_row_indexes_run_on_across_ranges(spark):
     rows = spark.range(500).select((F.col("id") * 7 % 500).alias("value"))
     with settings(spark, SEVERAL_PARTITIONS):
         assert_same_rows(with_row_index(rows, ["value"], "index"), [(n, n) for n in range(500)])
+
+
+@pytest.mark.parametrize("count", [1, 4])
+def test_periods_take_every_row_once_and_in_order(spark, count):
+    times = [None, DAY[1], *[DAY[2]] * 6, DAY[3]]
+    rows = frame(spark, zip(times), "time timestamp_ntz")
+    periods = periods_of(rows, "time", count)
+    assert len(periods) == count
+    assert [row.time for period in periods for row in rows.where(period).collect()] == times

@@ -189,4 +189,5 @@ def test_a_backfill_stores_what_punctual_rows_would_have(spark, satellite, actio
     assert_same_rows(corrections.select("action"), zip(actions))
     punctual = scratch_vault(model, character_sources(history))
     assert_same_rows(vault.read(satellite.name), punctual.read(satellite.name))
+    assert_same_rows(vault.quarantine.read(), punctual.quarantine.read())
     assert vault.violations().isEmpty()
