@@ -9,8 +9,8 @@ from strongroom.history.runs import run_states, with_run_order
 from strongroom.operators.lineage import materialize
 from strongroom.operators.ranking import with_count_rank, with_previous
 
-# Sightings are sorted in blocks of 2 ** 20 consecutive record numbers.
-_BLOCK_BITS = 20
+# Sightings are sorted in blocks of 2 ** 14 consecutive record numbers.
+_BLOCK_BITS = 14
 
 
 def stays(snapshots: DataFrame) -> DataFrame:

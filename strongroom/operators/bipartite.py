@@ -13,6 +13,10 @@ from strongroom.operators.relations import lookup, union_all
 
 # Votes are whole numbers, so their sums do not depend on the order in which they are added.
 _FULL_VOTE = 1_000_000
+# A group of up to this many members has a full vote, and a larger one proportionally less.
+_CROWD_SIZE = 50
+# A group changes its label only for one that has the full votes of this share of its members.
+_MIN_SUPPORT = 0.05
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -43,28 +47,30 @@ def propagate_labels(
     This is label propagation (Raghavan, Albert and Kumara, 2007). Every group starts with a label
     of its own, and keeps adopting the one that most of its members report from their other
     groups, until ``settled_share`` of the groups keep theirs. Members then take the commonest
-    label of their groups. A crowd says little about who belongs together, so a group's vote
-    shrinks with the digits of its size.
+    label of their groups. A crowd says little about who belongs together, so its vote is small and
+    it cannot merge the communities that it spans.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    vote = F.floor(_FULL_VOTE / F.greatest(F.floor(F.log10("size")), F.lit(1)))
-    groups = Materialized(sizes.select("group", F.col("group").alias("label"), vote.alias("vote")))
+    vote = F.ceil(_FULL_VOTE * _CROWD_SIZE / F.greatest("size", F.lit(_CROWD_SIZE)))
+    groups = Materialized(sizes.withColumns({"label": F.col("group"), "vote": vote}))
     in_several = memberships.groupBy("member").count().where(F.col("count") > 1)
     bridges = materialize(lookup(memberships, in_several, ["member"], "left_semi"))
 
     for iteration in range(max_iterations):
         elected = _elect(_reports(bridges.join(groups.rows, "group")), "group")
-        label = F.coalesce("elected", "label")
+        is_supported = F.col("support") >= _MIN_SUPPORT * _FULL_VOTE * F.col("size")
+        label = F.when(is_supported, F.col("elected")).otherwise(F.col("label"))
         if iteration % 2 == 0:
             # Two groups could swap labels for ever, so every other time they only move one way.
             label = F.greatest(_lot(label), _lot(F.col("label")))["label"]
-        relabelled = groups.rows.join(elected.toDF("group", "elected"), "group", "left").select(
-            "group", label.alias("label"), "vote", (label == F.col("label")).alias("kept")
+        relabelled = groups.rows.join(elected, "group", "left").select(
+            "group", "size", "vote", label.alias("label"), (label == F.col("label")).alias("kept")
         )
         groups = groups.advance(relabelled, kept=F.count_if("kept"))
         if groups.aggregates["kept"] >= settled_share * groups.count:
             break
-    return _elect(memberships.join(groups.rows, "group"), "member")
+    members = _elect(memberships.join(groups.rows, "group"), "member")
+    return members.select("member", F.col("elected").alias("label"))
 
 
 def _reports(labelled: DataFrame) -> DataFrame:
@@ -81,13 +87,17 @@ def _reports(labelled: DataFrame) -> DataFrame:
         return standing.withField("votes", standing.votes - own)
 
     best = F.array_max(F.transform("best_two", without_own_vote))
-    return lookup(labelled, best_two, ["member"]).select(
-        "group", best.lot.label.alias("label"), F.lit(1).alias("vote")
+    return (
+        lookup(labelled, best_two, ["member"])
+        .withColumn("best", best)
+        .select("group", "best.lot.label", F.least("best.votes", F.lit(_FULL_VOTE)).alias("vote"))
     )
 
 
 def _elect(ballots: DataFrame, key: str) -> DataFrame:
-    return _tally(ballots, key).groupBy(key).agg(F.max("standing").lot.label.alias("label"))
+    winner = F.max("standing")
+    outcome = winner.lot.label.alias("elected"), winner.votes.alias("support")
+    return _tally(ballots, key).groupBy(key).agg(*outcome)
 
 
 def _tally(ballots: DataFrame, key: str) -> DataFrame:

@@ -100,6 +100,12 @@ def test_planted_communities_are_found_despite_a_group_of_everybody(spark):
     ]
 
 
+def test_a_crowd_does_not_merge_groups_that_share_nothing_else(spark):
+    rows = [(member, group) for member in range(3000) for group in ("finale", f"g{member // 10}")]
+    labels = propagate_labels(frame(spark, rows, MEMBERSHIPS))
+    assert_same_rows(labels, [(member, f"g{member // 10}") for member in range(3000)])
+
+
 def test_one_edit_is_one_code_point_at_any_place(spark):
     def is_one_edit(a, b):
         short, long = sorted((a, b), key=len)
