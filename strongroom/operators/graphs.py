@@ -1,10 +1,15 @@
 """Algorithms on graphs given as edge tables. Every iteration is written to shared storage."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.lineage import Materialized, materialize
-from strongroom.operators.relations import lookup, union_all, with_share
+from strongroom.operators.relations import lookup, union_all
+
+LINKS_PER_TASK = 500_000
+LINKS_PER_SLICE = 100_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -63,20 +68,57 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Whatever is not passed along edges is shared equally. So an iteration stores only what each
     node ``received``, and the total of that, taken during the write, gives the equal share.
     """
-    links = materialize(with_share(edges, "weight", ["source"], "share").drop("weight"))
+    links = Materialized(_sliced_links(materialize(edges)))
     nodes = Materialized(
-        links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+        links.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     )
     nothing = nodes.rows.withColumn("received", F.lit(0.0))
-    received, stored, passed = nothing, None, 0.0
-    for _ in range(iterations if nodes.count else 0):
-        score = F.zeroifnull("received") + (1 - passed) / nodes.count
-        inflow = (
-            links.join(received.toDF("source", "received"), "source", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(score * F.col("share"))).alias("received"))
-        )
-        stored = (stored.advance if stored else Materialized)(inflow, passed=F.sum("received"))
-        received, passed = stored.rows, stored.aggregates["passed"]
-    score = F.sum("received") + (1 - passed) / max(nodes.count, 1)
-    return union_all([nothing, received]).groupBy("node").agg(score.alias("score"))
+    if not nodes.count:
+        return nothing.toDF("node", "score")
+
+    # The links are partitioned once, so only scores travel. A lost partition is read again.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(links.count / LINKS_PER_TASK), cores)
+    placed = links.rows.repartition(tasks, "source", "slice")
+    placed = placed.sortWithinPartitions("source", "slice").persist()
+    state = Materialized(nothing.withColumn("slices", F.lit(1)).limit(0))
+    passed = 0.0
+    try:
+        for _ in range(iterations):
+            inflow = _pass_scores(placed, state.rows, (1 - passed) / nodes.count, damping)
+            state = state.advance(inflow, passed=F.sum("received"))
+            passed = state.aggregates["passed"]
+    finally:
+        placed.unpersist()
+    score = F.sum("received") + (1 - passed) / nodes.count
+    return union_all([nothing, state.rows]).groupBy("node").agg(score.alias("score"))
+
+
+def _sliced_links(edges: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its source and ``slice`` of it, and its target's ``slices``.
+
+    A source with very many edges is cut into slices, so that no task has to hold all of them.
+    """
+    slices = F.ceil(F.count("*") / LINKS_PER_SLICE).cast("int").alias("slices")
+    sources = edges.groupBy("source").agg(F.sum("weight").alias("total"), slices)
+    links = lookup(edges, sources, ["source"]).select(
+        "source",
+        F.pmod(F.hash("target"), "slices").alias("slice"),
+        "target",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    targets = sources.select(F.col("source").alias("target"), "slices")
+    return lookup(links, targets, ["target"], "left")
+
+
+def _pass_scores(
+    links: DataFrame, state: DataFrame, equal_share: float, damping: float
+) -> DataFrame:
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    senders = state.select(F.col("node").alias("source"), each_slice, "received")
+    score = F.zeroifnull("received") + equal_share
+    return (
+        links.join(senders, ["source", "slice"], "left")
+        .groupBy(F.col("target").alias("node"), "slices")
+        .agg((damping * F.sum(score * F.col("share"))).alias("received"))
+    )

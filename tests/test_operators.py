@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strongroom.operators import graphs
 from strongroom.operators.bipartite import nearest_seeds, propagate_labels
 from strongroom.operators.chains import follow_chains
 from strongroom.operators.graphs import connected_components, pagerank
@@ -51,7 +52,9 @@ def test_components_span_long_paths_and_stars(spark):
     assert_same_rows(found, [*expected, (600, 600, 1), (601, 601, 1)])
 
 
-def test_pagerank_spreads_the_score_of_dead_ends(spark):
+@pytest.mark.parametrize("links_per_slice", [1, graphs.LINKS_PER_SLICE])
+def test_pagerank_spreads_the_score_of_dead_ends(spark, monkeypatch, links_per_slice):
+    monkeypatch.setattr(graphs, "LINKS_PER_SLICE", links_per_slice)
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2)]
     scores = dict.fromkeys("abc", 1 / 3)
     for _ in range(3):
