@@ -18,7 +18,7 @@ from strongroom.history.runs import latest_states
 from strongroom.ingest.flatten import flatten_pages
 from strongroom.ingest.pages import each_landing_once
 from strongroom.marts.definitions import species_survival
-from strongroom.operators.relations import union_all, unseen
+from strongroom.operators.relations import lookup, union_all, unseen
 from strongroom.quality.fingerprints import FINGERPRINTED_COLUMNS, staged_hashdiff
 from strongroom.quality.preflight import key_columns
 from strongroom.sources.api import FetchPolicy
@@ -197,7 +197,7 @@ class LocationMoves(StreamJob):
         self.sightings.append(unseen(arrived, self.sightings, ["record_seq"], batch.count), label)
         touched = batch.rows.select(F.col("id").alias("character_id")).distinct()
         known = self.sightings.read(arrived.schema)
-        found = moves(known.join(touched, "character_id", "left_semi"))
+        found = moves(lookup(known, touched, ["character_id"], "left_semi"))
         if self.moves.table.exists():
             keys = list(self.moves.keys)
             before = self.moves.read(only=touched).select(*keys, F.col("from_key").alias("was"))
