@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
+def create(spark: SparkSession, file: str, content: bytes = b"") -> None:
+    """Create a small file. It is an error if the file exists."""
     file_system, path = _locate(spark, file)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def as_uri(spark: SparkSession, location: str) -> str:
+    """A path with its file system spelt out, so that it means the same outside Spark."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

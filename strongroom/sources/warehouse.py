@@ -55,7 +55,7 @@ class Draft(WrittenRows):
         """Make all the rows visible at once, as the table's newest write, if they are not yet."""
         if not self._is_published:
             number = Table(self._spark, self.folder.rpartition("/")[0]).revision() + 1
-            folders.touch(self._spark, f"{self.folder}/{_MARKER}{number}.{self.count}")
+            folders.create(self._spark, f"{self.folder}/{_MARKER}{number}.{self.count}")
             self._is_published = True
 
 
