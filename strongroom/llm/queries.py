@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm import language, packing, secret_scan, simhash, token_files, warc
+from strongroom.llm import language, packing, secret_scan, simhash, token_files, toxicity, warc
+from strongroom.llm.decontamination import benchmark_matches
 from strongroom.llm.tokenizing import tokenizer_file
 from strongroom.sources.folders import ScratchFolder
 from strongroom.sources.inputs import read_input
@@ -28,6 +29,25 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the labels of a data folder teach, without those that are held out."""
+    labels = read_input(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity_model(read_input(spark, data_dir, "documents"), labels)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, and which one most faithfully."""
+    documents, benchmark = (read_input(spark, data_dir, t) for t in ("documents", "benchmark"))
+    closest = F.array_min("matches")
+    return benchmark_matches(documents, benchmark).select(
+        "document.doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_items"),
+        closest["item_id"].alias("closest_item"),
+        closest["edits"].alias("edits"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as best fit finds."""
     return packing_plan(read_input(spark, data_dir, "documents"))
@@ -68,6 +88,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score all documents."""
+    score = toxicity_model(spark, data_dir).score("text").alias("score")
+    documents = read_input(spark, data_dir, "documents")
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets of each document, with a digest of the base rules' spans."""
 
