@@ -3,6 +3,8 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 from strongroom.sources import folders
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -19,13 +22,17 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself loaded from an archive came with ``--py-files`` and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if context in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if context not in _supplied and package.is_dir():
+            path = f"{folders.ScratchFolder(spark, 'source').path}/{uuid4().hex}.zip"
+            folders.create(spark, path, _zipped(package))
+            context.addPyFile(folders.as_uri(spark, path))
+            _supplied.add(context)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{folders.ScratchFolder(spark, 'source').path}/{package.name}.zip"
-    folders.create(spark, path, content.getvalue())
-    context.addPyFile(folders.as_uri(spark, path))
-    _supplied.add(context)
+    return content.getvalue()
