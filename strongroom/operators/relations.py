@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.sources.parquet import WrittenRows
 from strongroom.sources.warehouse import Table
 
 # A million hash keys take about 100 MB as a broadcast.
@@ -47,6 +48,11 @@ def with_share(rows: DataFrame, measure: str, within: Sequence[str], name: str)
     return shared.drop("_total")
 
 
+def broadcast_if_small(keys: WrittenRows) -> DataFrame:
+    """Narrow rows for one side of a join: broadcast if their count allows it, else shuffled."""
+    return F.broadcast(keys.rows) if keys.count <= MAX_BROADCAST_KEYS else keys.rows
+
+
 def is_small_against(max_rows: int | None, table: Table) -> bool:
     """Whether a batch is known to be small enough to broadcast, while the table is not."""
     return max_rows is not None and max_rows <= MAX_BROADCAST_KEYS < table.row_count()

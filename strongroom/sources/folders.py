@@ -24,6 +24,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, path = _locate(spark, folder)

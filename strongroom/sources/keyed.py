@@ -26,7 +26,7 @@ class KeyedTable:
     table: Table
     keys: tuple[str, ...]
 
-    def upsert(self, changes: DataFrame, label: str, deleted: Column | None = None) -> None:
+    def upsert(self, changes: DataFrame, label: str = "", deleted: Column | None = None) -> None:
         """Store one changed row per key, and remove the keys whose row is ``deleted``."""
         revision = F.lit(self.table.revision() + 1).alias(REVISION, metadata={"keys": self.keys})
         is_deleted = F.lit(False) if deleted is None else deleted

@@ -1,25 +1,43 @@
 """Exposing a warehouse to Spark SQL, as in ``SELECT * FROM dv.hub_species``."""
 
+from dataclasses import replace
+
 from strongroom.functions.values import quoted
 from strongroom.sources.keyed import DELETED, REVISION
 from strongroom.sources.warehouse import Table, Warehouse
 
 
-def register_views(warehouse: Warehouse, *layers: str) -> None:
-    """Create a catalog schema for each layer, and a view for each of its tables.
+def serve(warehouse: Warehouse, *layers: str) -> Warehouse:
+    """Give each table of the layers a SQL name, and return the warehouse that keeps them current.
 
-    A view shows the table as it is now, so register again after a load.
+    Layers become catalog schemas and tables become views. Whatever is published through the
+    returned warehouse redefines its view, so readers of that catalog never refresh anything.
     """
-    spark = warehouse.spark
+
+    def redefine(table: Table) -> None:
+        warehouse.on_publish(table)
+        if table.layer in layers:
+            name = f"{quoted(table.layer)}.{quoted(table.name)}"
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(table)}")
+
     for layer in layers:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(layer)}")
         for name in warehouse.table_names(layer):
-            rows = _current_rows(warehouse.table(layer, name))
-            spark.sql(f"CREATE OR REPLACE VIEW {quoted(layer)}.{quoted(name)} AS {rows}")
+            redefine(warehouse.table(layer, name))
+    return replace(warehouse, on_publish=redefine)
 
 
 def _current_rows(table: Table) -> str:
-    stored = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(path)}" for path in table.folders())
+    stored = ""
+    for withdraws, paths in table.parts():
+        names = ",".join(path.rpartition("/")[2] for path in paths)
+        part = f"parquet.{quoted(paths[0].rpartition('/')[0] + '/{' + names + '}')}"
+        if withdraws:
+            keys = map(quoted, table.spark.read.parquet(*paths).columns)
+            same = " AND ".join(f"kept.{key} = gone.{key}" for key in keys)
+            stored = f"SELECT * FROM ({stored}) kept ANTI JOIN {part} gone ON {same}"
+        else:
+            stored += f"{' UNION ALL ' if stored else ''}SELECT * FROM {part}"
     schema = table.read().schema
     if REVISION not in schema.names:
         return stored

@@ -7,12 +7,14 @@ marker file publishes it and gives it its place in the table's history::
     <root>/dv/hub_species/replace.<label>.<id>/_PUBLISHED.1.<rows>
     <root>/dv/hub_species/append.<label>.<id>/_PUBLISHED.2.<rows>
 
-A table is its newest published replacement plus the appends after it. A failed job changes
-nothing that readers see, a running reader keeps its files, and nothing is ever deleted.
-Each table must have one writer at a time.
+A table is its newest published replacement plus the appends after it, less the rows whose keys a
+later write withdraws. A failed job changes nothing that readers see, a running reader keeps its
+files, and nothing is ever deleted. Each table must have one writer at a time.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
@@ -29,9 +31,10 @@ LANDING_LAYER = "landing"
 QUARANTINE_LAYER = "quarantine"
 LAYERS = (LANDING_LAYER, STAGING_LAYER, VAULT_LAYER, MART_LAYER, QUARANTINE_LAYER)
 
-Mode = Literal["append", "replace"]
+Mode = Literal["append", "replace", "withdraw"]
 
 _MARKER = "_PUBLISHED."
+_COMMITS = "_commits"
 
 
 class MissingTableError(LookupError):
@@ -49,22 +52,40 @@ class _Write(NamedTuple):
 class Draft(WrittenRows):
     """Rows that are written and can be checked, but are not part of their table yet."""
 
-    _is_published = False
+    def __init__(self, table: "Table", name: str, rows: DataFrame, aggregates: dict[str, Column]):
+        super().__init__(rows, f"{table.path}/{name}", aggregates)
+        self.table, self._is_marked = table, False
 
     def publish(self) -> None:
         """Make all the rows visible at once, as the table's newest write, if they are not yet."""
-        if not self._is_published:
-            number = Table(self._spark, self.folder.rpartition("/")[0]).revision() + 1
-            folders.create(self._spark, f"{self.folder}/{_MARKER}{number}.{self.count}")
-            self._is_published = True
+        self.mark(self.table.revision() + 1)
+        self.table.warehouse.on_publish(self.table)
+
+    def mark(self, number: int, commit: str = "") -> None:
+        """Write the marker. One that names a ``commit`` counts only once that commit exists."""
+        if not self._is_marked:
+            marker = f"{_MARKER}{number}.{self.count}.{commit}".rstrip(".")
+            folders.create(self._spark, f"{self.folder}/{marker}")
+            self._is_marked = True
 
 
 @dataclass(frozen=True)
 class Table:
     """One stored table. The object holds no state, so any process can pick up after another."""
 
-    spark: SparkSession
-    path: str
+    warehouse: "Warehouse"
+    layer: str
+    name: str
+
+    @property
+    def spark(self) -> SparkSession:
+        """The warehouse's session."""
+        return self.warehouse.spark
+
+    @property
+    def path(self) -> str:
+        """The folder of all the table's writes."""
+        return f"{self.warehouse.root.rstrip('/')}/{self.layer}/{self.name}"
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -82,13 +103,26 @@ class Table:
         """The folders that make up the table now."""
         return [write.folder for write in self._current()]
 
+    def parts(self) -> list[tuple[bool, list[str]]]:
+        """Those folders in stretches, oldest first, each with whether it withdraws rows."""
+        stretches = groupby(self._current(), lambda write: write.mode == "withdraw")
+        return [(withdraws, [write.folder for write in writes]) for withdraws, writes in stretches]
+
     def row_count(self) -> int:
         """The number of rows, without reading any."""
-        return sum(write.rows for write in self._current())
+        return sum(-w.rows if w.mode == "withdraw" else w.rows for w in self._current())
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._scan(self.folders(), schema)
+        (_, oldest), *later = self.parts() or [(False, [])]
+        if not later:
+            return self._scan(oldest, schema)
+        rows = self._scan(oldest, None)
+        columns = self._scan(oldest, schema).columns if schema else rows.columns
+        for withdraws, paths in later:
+            part = self._scan(paths, None if withdraws else rows.schema)
+            rows = rows.join(part, part.columns, "left_anti") if withdraws else rows.union(part)
+        return rows.select(*columns)
 
     def read_labelled(self, label: str, schema: StructType | None = None) -> DataFrame:
         """The rows of the write that was published under ``label``."""
@@ -98,7 +132,14 @@ class Table:
         """Write rows without publishing them, and take any aggregates of them on the way."""
         if label and not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a label takes letters, digits, '-' and '_', not {label!r}")
-        return Draft(rows, f"{self.path}/{mode}.{label}.{uuid4().hex[:12]}", aggregates)
+        return Draft(self, f"{mode}.{label}.{uuid4().hex[:12]}", rows, aggregates)
+
+    def draft_correction(self, wrong_keys: DataFrame, right_rows: DataFrame) -> tuple[Draft, Draft]:
+        """Drafts that swap some rows for others when published together, and touch nothing else.
+
+        ``wrong_keys`` has the table's key columns, and each of its rows names one stored row.
+        """
+        return self.draft(wrong_keys, "withdraw"), self.draft(right_rows, "append")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A write with a ``label`` happens once, however often it is repeated."""
@@ -140,18 +181,20 @@ class Table:
         writes = []
         for marker in folders.find(self.spark, f"{self.path}/*/{_MARKER}*"):
             folder, _, suffix = marker.rpartition(f"/{_MARKER}")
-            number, rows = map(int, suffix.split("."))
+            number, rows, *commit = suffix.split(".")
             mode, label, _ = folder.rpartition("/")[2].split(".")
-            writes.append(_Write(number, mode, label, folder, rows))
+            if all(map(self.warehouse.has_commit, commit)):
+                writes.append(_Write(int(number), mode, label, folder, int(rows)))
         return sorted(writes)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of layers, each a folder of tables."""
+    """A folder of layers, each a folder of tables. ``on_publish`` hears of each changed table."""
 
     spark: SparkSession
     root: str
+    on_publish: Callable[[Table], None] = lambda table: None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -160,7 +203,21 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """A table by layer and name. Its first write creates the layer if that is absent."""
-        return Table(self.spark, f"{self.root.rstrip('/')}/{layer}/{name}")
+        return Table(self, layer, name)
+
+    def publish_together(self, drafts: Sequence[Draft]) -> None:
+        """Make several drafts visible through one file, so that a stop leaves all or none."""
+        commit, numbers = uuid4().hex, {draft.table: draft.table.revision() for draft in drafts}
+        for draft in drafts:
+            numbers[draft.table] += 1
+            draft.mark(numbers[draft.table], commit)
+        folders.create(self.spark, f"{self.root}/{_COMMITS}/{commit}")
+        for draft in drafts:
+            self.on_publish(draft.table)
+
+    def has_commit(self, commit: str) -> bool:
+        """Whether drafts that were to be published together have been."""
+        return folders.exists(self.spark, f"{self.root}/{_COMMITS}/{commit}")
 
     @property
     def staging(self) -> Table:
@@ -174,5 +231,6 @@ class Warehouse:
 
     def table_names(self, layer: str) -> list[str]:
         """The names of a layer's published tables."""
-        markers = folders.find(self.spark, f"{self.table(layer, '*').path}/*/{_MARKER}*")
-        return sorted({marker.split("/")[-3] for marker in markers})
+        paths = folders.find(self.spark, self.table(layer, "*").path)
+        names = [path.rpartition("/")[2] for path in paths]
+        return [name for name in names if self.table(layer, name).exists()]

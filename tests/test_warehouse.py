@@ -11,7 +11,7 @@ from strongroom.operators.lineage import Materialized
 from strongroom.sources import keyed
 from strongroom.sources.database import Database
 from strongroom.sources.folders import CHECKPOINT_SETTING, ScratchFolder
-from strongroom.sources.views import register_views
+from strongroom.sources.views import serve
 from strongroom.sources.warehouse import MissingTableError, Warehouse
 from tests.comparing import assert_same_rows, settings
 from tests.samples import frame
@@ -80,12 +80,29 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, warehouse):
         table.append(spark.range(1), "../elsewhere")
 
 
-def test_registered_layers_can_be_read_with_sql(spark, warehouse):
-    table = warehouse.table("dv", "numbers")
-    for start in (1, 2):
-        table.append(spark.range(start, start + 1))
-        register_views(warehouse, "dv")
-    assert ids(spark.sql("SELECT * FROM dv.numbers")) == [1, 2]
+def test_sql_names_follow_every_write_without_being_registered_again(spark, warehouse):
+    warehouse.table("dv", "numbers").append(spark.range(1, 2))
+    table = serve(warehouse, "dv").table("dv", "numbers")
+    assert ids(spark.table("dv.numbers")) == [1]
+    table.append(spark.range(2, 4))
+    assert ids(spark.table("dv.numbers")) == [1, 2, 3]
+    table.warehouse.publish_together(table.draft_correction(spark.range(1, 3), spark.range(2, 3)))
+    assert ids(spark.table("dv.numbers")) == [2, 3]
+    table.replace(spark.range(7, 8).withColumn("wider", F.lit("x")))
+    assert_same_rows(spark.sql("SELECT * FROM dv.numbers"), [(7, "x")])
+
+
+def test_a_correction_swaps_only_its_own_rows(spark, warehouse):
+    table, pets = warehouse.table("dv", "pets"), "age int, name string"
+    table.append(frame(spark, [(1, "cat"), (1, "dog"), (1, "eel")], pets))
+    wrong = frame(spark, [("cat",), ("dog",)], "name string")
+    warehouse.publish_together(table.draft_correction(wrong, frame(spark, [(2, "cat")], pets)))
+    table.append(frame(spark, [(3, "dog")], pets))
+    for _ in range(2):
+        assert_same_rows(table.read(), [(1, "eel"), (2, "cat"), (3, "dog")])
+        assert_same_rows(table.read("age int"), [(1,), (2,), (3,)])
+        assert table.row_count() == 3
+        table.compact()
 
 
 def test_a_keyed_table_shows_its_current_rows_across_compaction(spark, warehouse, monkeypatch):
@@ -94,7 +111,7 @@ def test_a_keyed_table_shows_its_current_rows_across_compaction(spark, warehouse
     batches = [[("cat", 1), ("dog", 1), (None, 1)], [("cat", 2)], [("dog", None)], [(None, 4)]]
     for number, rows in enumerate(batches):
         pets.upsert(frame(spark, rows, "name string, age int"), f"b{number}", F.isnull("age"))
-    register_views(warehouse, "pres")
+    serve(warehouse, "pres")
     for rows in (pets.read(), spark.table("pres.pets")):
         assert_same_rows(rows, [("cat", 2), (None, 4)])
     assert len(pets.table.folders()) == 2
