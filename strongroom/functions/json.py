@@ -6,15 +6,32 @@ Ingestion must tell these apart, and a variant can.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-# The first character of a JSON value tells its kind. Anything else starts a number.
-_KIND_BY_OPENING = {
-    "{": "object",
-    "[": "list",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+from strongroom.functions.values import quoted
+from strongroom.session import REPEATED_JSON_KEYS
+
+# Strict JSON, without the limits that the variant parser puts on strings, numbers and nesting.
+_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+_BEYOND_PARSER = (
+    "well-formed JSON of %s bytes exceeds what Spark can parse: a string of 20 million characters, "
+    "128 MB in all, a number of 1,000 digits or 1,000 levels; or it repeats a key while "
+    f"{REPEATED_JSON_KEYS} is off. It begins: %s"
+)
+
+# JSON kinds by the start of the type that Spark gives a value. Anything else is a number.
+_KINDS = {
+    "OBJE": "object",
+    "ARRA": "list",
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "BIGI": "integer",
 }
 
 
@@ -24,14 +41,15 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. Inside a list that ends
     with the text's own checksum, anything that follows breaks the list or displaces the checksum.
 
-    This also lets the session's parser accept an object that repeats a key, which is legal JSON.
-    The last value counts.
+    Null always means a broken text. One that is well-formed but beyond the parser fails the job.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
     is_whole = F.try_variant_get(name, "$[1]", "string") == checksum
-    whole = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    refusal = F.format_string(_BEYOND_PARSER, F.octet_length(text), F.substring(text, 1, 80))
+    whole = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")).when(
+        F.isnull(name), F.when(_is_well_formed(text, checksum), F.raise_error(refusal))
+    )
     return rows.withColumn(name, evaluated_once(wrapped)).withColumn(name, evaluated_once(whole))
 
 
@@ -51,6 +69,36 @@ def has_key(value: Column | str, path: str) -> Column:
 
 
 def kind_of(value: Column | str) -> Column:
-    """A variant's JSON kind: 'object', 'list', 'string', 'boolean', 'null' or 'number'."""
-    kinds = F.map_from_arrays(F.lit(list(_KIND_BY_OPENING)), F.lit(list(_KIND_BY_OPENING.values())))
-    return F.coalesce(F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+    """A variant's JSON kind, as in ``_KINDS``. An 'integer' is a whole number of up to 64 bits."""
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    known = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 4))
+    return F.coalesce(known, F.lit("number"))
+
+
+def typed(value: str, declared: DataType, path: str = "$") -> Column:
+    """A part of a variant column as a type made of structs, arrays, strings and longs.
+
+    Whatever has another JSON kind is null. A cast would turn ``true`` into 1 and 7.9 into 7.
+    """
+    return F.expr(_typed_sql(quoted(value), path, declared))
+
+
+def _typed_sql(value: str, path: str, declared: DataType) -> str:
+    def part(kind: str) -> str:
+        return f"try_variant_get({value}, '{path}', '{kind}')"
+
+    if isinstance(declared, ArrayType):
+        item = _typed_sql("item", "$", declared.elementType)
+        return f"transform({part('array<variant>')}, item -> {item})"
+    if isinstance(declared, StructType):
+        values = {f.name: _typed_sql(value, f"{path}.{f.name}", f.dataType) for f in declared}
+        fields = [f"'{name}', {sql}" for name, sql in values.items()]
+        return f"if({part('struct<>')} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    kind = declared.simpleString().upper()
+    return f"if(schema_of_variant({part('variant')}) = '{kind}', {part(kind)}, NULL)"
+
+
+def _is_well_formed(text: str, checksum: Column) -> Column:
+    """A second parser skips over the text, and reaches the checksum only if nothing is broken."""
+    framed = F.concat(F.lit('{"skipped":['), text, F.lit(',0],"checksum":"'), checksum, F.lit('"}'))
+    return F.from_json(framed, "checksum string", _UNLIMITED)["checksum"] == checksum

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.json import has_key, is_object, with_parsed
+from strongroom.functions.json import has_key, is_object, typed, with_parsed
 from strongroom.schemas import RECORD
 
 OK = "ok"
@@ -58,7 +58,7 @@ def unpack(envelopes: DataFrame) -> DataFrame:
 
 def as_record(element: str) -> Column:
     """An element's declared fields. A field of the wrong shape is null, and affects no other."""
-    return F.try_variant_get(element, "$", RECORD.simpleString())
+    return typed(element, RECORD)
 
 
 def missing_pages(landed: DataFrame) -> DataFrame:

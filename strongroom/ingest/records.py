@@ -6,14 +6,10 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from strongroom.functions.json import kind_of, with_parsed
 from strongroom.functions.values import differs
-from strongroom.schemas import RECORD
+from strongroom.schemas import PLACE, RECORD
 
-# Keys beyond this many are data, such as ids, and belong in rows rather than in columns.
-MAX_COLUMNS = 2000
-
-_KEY_METADATA = "json_key"
 _PLAIN_TYPES = ("STRING", "BIGINT", "DOUBLE", "BOOLEAN", "DECIMAL")
-_JSON_KINDS = {LongType: "number", StringType: "string", StructType: "object", ArrayType: "list"}
+_JSON_KINDS = {LongType: "integer", StringType: "string", StructType: "object", ArrayType: "list"}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -43,12 +39,21 @@ def shape_drift(lines: DataFrame) -> DataFrame:
     """Per ``batch_id``, ``field`` and JSON kind ``found``, the values that staging cannot take.
 
     ``expected`` is the kind that the field is declared with, and null if it is not declared.
+    The fields of a place are named like 'origin.url'.
     """
-    declared = {field.name: _JSON_KINDS[type(field.dataType)] for field in RECORD}
+    places = [field.name for field in RECORD if field.dataType == PLACE]
+    fields = {f"{place}.{part.name}": part for place in places for part in PLACE}
+    fields |= {field.name: field for field in RECORD}
+    declared = {name: _JSON_KINDS[type(field.dataType)] for name, field in fields.items()}
+    parts = F.try_variant_get("value", "$", "map<string, variant>")
+    inner = F.transform_keys(parts, lambda part, _: F.concat_ws(".", "field", part))
+    own = F.create_map("field", "value")
+    with_parts = F.coalesce(F.when(F.col("field").isin(places), F.map_concat(own, inner)), own)
     expected = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))
     return (
         parse_lines(lines)
         .select("batch_id", F.explode("fields").alias("field", "value"))
+        .select("batch_id", F.explode(with_parts).alias("field", "value"))
         .where(~F.is_variant_null("value"))
         .withColumns({"expected": F.try_element_at(expected, "field"), "found": kind_of("value")})
         .where(differs("expected", "found"))
@@ -70,34 +75,21 @@ def records_table(lines: DataFrame) -> DataFrame:
     differ only in case the later get a trailing underscore.
     """
     records = parse_lines(lines).where(F.isnotnull("fields"))
-    kinds = (
-        records.select(F.explode("fields"))
-        .groupBy("key")
-        .agg(F.schema_of_variant_agg("value"))
-        .orderBy("key")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(kinds) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
-
+    # A row per column: the driver must know a table's schema.
+    kinds = records.select(F.explode("fields")).groupBy("key").agg(F.schema_of_variant_agg("value"))
     columns = {}
-    for key, kind in kinds:
+    for key, kind in sorted(kinds.collect()):
         value = F.when(~F.is_variant_null(F.col("fields")[key]), F.col("fields")[key])
         name = key
         while not name or name.lower() in columns:
             name += "_"
         typed = value.cast(kind) if kind.startswith(_PLAIN_TYPES) else value
-        columns[name.lower()] = typed.alias(name, metadata={_KEY_METADATA: key})
+        columns[name.lower()] = typed.alias(name, metadata={"json_key": key})
     return records.select(*columns.values())
 
 
-def field_fill_counts(table: DataFrame) -> DataFrame:
-    """For each key of a ``records_table``, how many records fill it and how many do not."""
-    keys = F.lit([field.metadata[_KEY_METADATA] for field in table.schema]).cast("array<string>")
-    numbered = table.toDF(*(f"field_{index}" for index in range(len(table.columns))))
-    filled = F.array(*map(F.count, numbered.columns)).cast("array<bigint>")
-    return (
-        numbered.agg(F.count("*").alias("records"), F.map_from_arrays(keys, filled).alias("filled"))
-        .select("records", F.explode("filled").alias("field", "filled_cnt"))
-        .select("field", "filled_cnt", (F.col("records") - F.col("filled_cnt")).alias("null_cnt"))
-    )
+def field_fill_counts(lines: DataFrame, records: int) -> DataFrame:
+    """For each key in the lines, how many of their ``records`` fill it and how many do not."""
+    filled = F.count_if(~F.is_variant_null("value"))
+    keys = parse_lines(lines).select(F.explode("fields").alias("field", "value")).groupBy("field")
+    return keys.agg(filled.alias("filled_cnt"), (records - filled).alias("null_cnt"))

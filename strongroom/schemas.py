@@ -58,6 +58,9 @@ SNAPSHOT = StructType(
     _struct(record_seq=_LONG, load_ts=_TIME, arrived_at=_TIME).fields + STAGING.fields
 )
 
+# Runs of a source that is vetted upstream, and never delivers late.
+VETTED_SNAPSHOT = StructType([field for field in SNAPSHOT if field.name != "arrived_at"])
+
 LANDED_PAGE = _struct(landing_id=_LONG, url=_TEXT, fetched_at=_TIME, body=_TEXT)
 
 API_RESPONSE = _struct(
@@ -66,6 +69,8 @@ API_RESPONSE = _struct(
 
 CRAWL_START = _struct(crawl_id=_LONG, start_url=_TEXT)
 
+NUMBERED_FEED = _struct(feed_id=_LONG, url_template=_TEXT)
+
 RECORD_LINE = _struct(line_id=_LONG, batch_id=_LONG, line=_TEXT)
 
 # The two definite values of the status field.

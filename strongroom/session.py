@@ -12,8 +12,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# An object that repeats a key is legal JSON. With this setting, the last value counts.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_JSON_KEYS: "true",
     # One placeholder such as 'unknown' can hold a large part of a table. Split such a join
     # partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",

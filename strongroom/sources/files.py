@@ -2,7 +2,8 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.schemas import LANDED_PAGE
@@ -14,18 +15,25 @@ def read_page_files(spark: SparkSession, folder: str, file_format: PageFormat) -
     """A folder of saved pages, as ``landing_id``, ``url``, ``fetched_at`` and ``body``.
 
     'json' (one object per line) and 'parquet' files hold those columns for many pages. A 'raw'
-    file is one page's body, and its path stands in for the URL; Spark skips files of zero bytes.
+    file is one page's body, and its path stands in for the URL. One of zero bytes has no body.
     A damaged line fails the read, because nobody could tell which page was lost with it.
     """
     if file_format != "raw":
         return spark.read.load(folder, file_format, LANDED_PAGE, mode="FAILFAST")
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("landing_id"),
-        F.col("_metadata.file_path").alias("url"),
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    url = _without_empty_host("_metadata.file_path")
+    pages = files.select(
+        url,
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    # Spark lists files of zero bytes, but gives no row for them. This scan opens no file.
+    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(url)
+    paths = pyarrow.table({"path": pyarrow.array(files.inputFiles(), pyarrow.string())})
+    listed = spark.createDataFrame(paths).select(_without_empty_host("path"))
+    pages = pages.unionByName(listed.join(filled, "url", "left_anti"), allowMissingColumns=True)
+    return pages.select(F.xxhash64("url").alias("landing_id"), "*")
 
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +41,7 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
     )
+
+
+def _without_empty_host(path: str) -> Column:
+    return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("url")

@@ -1,19 +1,25 @@
 """The Parquet tables of a data folder, which the named queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strongroom import schemas
+from strongroom.session import REPEATED_JSON_KEYS
 
 _DECLARED = {
     "stg_characters": schemas.STAGING,
     "character_snapshots": schemas.SNAPSHOT,
-    "raw_characters": schemas.RECORD,
     "landed_pages": schemas.LANDED_PAGE,
     "api_responses": schemas.API_RESPONSE,
     "crawl_starts": schemas.CRAWL_START,
     "record_lines": schemas.RECORD_LINE,
+    "vetted_snapshots": schemas.VETTED_SNAPSHOT,
+    "numbered_feeds": schemas.NUMBERED_FEED,
+    "numbered_responses": schemas.API_RESPONSE,
 }
 
+_WITH_JSON = ("landed_pages", "api_responses", "numbered_responses", "record_lines")
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
@@ -21,11 +27,25 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table, with its declared schema if it has one."""
+    """Read a table, with its declared schema if it has one.
+
+    A named query is a whole job, and may be given any session. So for a table of JSON texts, this
+    turns on ``REPEATED_JSON_KEYS`` if the session has not decided on it.
+    """
+    if table in _WITH_JSON and spark.conf.get(REPEATED_JSON_KEYS, None) is None:
+        spark.conf.set(REPEATED_JSON_KEYS, "true")
     reader = spark.read.schema(_DECLARED[table]) if table in _DECLARED else spark.read
     return reader.parquet(input_path(data_dir, table))
 
 
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed records, without the declared fields that their files lack."""
+    path = input_path(data_dir, "raw_characters")
+    present = spark.read.parquet(path, mergeSchema=True).columns
+    fields = [field for field in schemas.RECORD if field.name in present]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current flat snapshot of the source."""
     return read_input(spark, data_dir, "stg_characters")

@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from strongroom import schemas
+from strongroom.ingest import queries
 from strongroom.ingest.flatten import MissingFieldsError, flatten_pages, flatten_records
 from strongroom.ingest.pages import open_envelopes
+from strongroom.ingest.records import shape_drift
 from strongroom.plans import ingestion, layers
 from strongroom.plans.ingestion import IncompleteExtractError
 from tests.comparing import assert_same_rows
@@ -53,6 +56,54 @@ def test_typed_records_need_all_their_columns(spark):
         flatten_records(frame(spark, [record(1)], schemas.RECORD).drop("origin"))
 
 
+def test_the_query_fails_on_a_file_without_a_column(spark, tmp_path):
+    records = frame(spark, [record(1)], schemas.RECORD).drop("species", "origin")
+    records.write.parquet(str(tmp_path / "raw_characters.parquet"))
+    with pytest.raises(MissingFieldsError, match="fields: species, origin$"):
+        queries.flatten_characters(spark, str(tmp_path))
+
+
+def test_a_value_of_the_wrong_kind_is_null_and_is_reported(spark):
+    records = [record(bad_id) for bad_id in (True, 7.9, "7", 2**63)]
+    records.append(record(2**63 - 1, status={"a": 1}, origin={"name": 5, "url": "loc/1"}))
+    expected = [character(None)] * 4 + [character(2**63 - 1, status=None, origin_name=None)]
+    flattened = flatten_pages(landed(spark, page(None, *records)).select("body"))
+    assert_same_rows(flattened.rows.drop("position"), staging(spark, expected))
+
+    lines = frame(spark, [(1, 1, json.dumps(each)) for each in records], schemas.RECORD_LINE)
+    assert_same_rows(
+        shape_drift(lines).drop("batch_id"),
+        [
+            ("id", "integer", "boolean", 1),
+            ("id", "integer", "number", 2),
+            ("id", "integer", "string", 1),
+            ("status", "string", "object", 1),
+            ("origin.name", "string", "integer", 1),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("depth", "length"), [(1, 21_000_000), (1500, 1)])
+def test_a_valid_page_beyond_the_parser_fails_with_its_true_cause(spark, depth, length):
+    def verdict(ending):
+        opening = F.lit('{"info": {"next": null}, "results": ' + "[" * depth + '"')
+        body = F.concat(opening, F.repeat(F.col("id").cast("string"), length), F.lit(ending))
+        return open_envelopes(spark.range(1).select(body.alias("body"))).select("verdict").first()
+
+    assert verdict('"') == ("not_json",)
+    with pytest.raises(PySparkException, match="well-formed JSON of .* exceeds"):
+        verdict('"' + "]" * depth + "}")
+
+
+def test_a_page_file_of_zero_bytes_is_quarantined(warehouse, tmp_path):
+    folder = saved(tmp_path / "odd pages é%", page(None, record(1)), "")
+    with pytest.raises(IncompleteExtractError, match="page-1.json.*no_body"):
+        ingestion.ingest_page_files(warehouse, folder, "raw", strict=True)
+    ingestion.ingest_page_files(warehouse, folder, "raw")
+    assert_same_rows(warehouse.staging_rejects.read().select("reason"), [("no_body",)])
+    assert warehouse.staging.row_count() == 1
+
+
 def test_raw_page_files_replace_staging_and_keep_their_rejects(spark, warehouse, tmp_path):
     warehouse.staging.replace(spark.range(3))
     holed = record(3, episode=["ep/1", None])
@@ -107,3 +158,10 @@ def test_record_files_give_a_column_for_every_key(warehouse, tmp_path):
     assert_same_rows(stored, [("one", 1, "1"), (None, None, '"1"')])
     set_aside = warehouse.table("quarantine", "records").read().select("line")
     assert_same_rows(set_aside, [(line,) for line in lines[2:]])
+
+
+def test_record_files_may_have_thousands_of_keys(warehouse, tmp_path):
+    lines = "\n".join(json.dumps({f"key{number}": number}) for number in range(2001))
+    report = ingestion.ingest_record_files(warehouse, saved(tmp_path / "lines", lines))
+    assert_same_rows(report, [(f"key{number}", 1, 2000) for number in range(2001)])
+    assert len(warehouse.table("stg", "records").read().columns) == 2001
