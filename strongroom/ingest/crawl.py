@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.ingest.cursors import trace_crawls, with_verdicts
+from strongroom.ingest.cursors import crawl_outcomes, with_verdicts
 from strongroom.ingest.pages import is_valid
 from strongroom.operators.lineage import Materialized
-from strongroom.operators.ranking import first_per_key
 from strongroom.operators.relations import union_all
 from strongroom.sources.api import FETCH_COLUMNS, PagedApi
 from strongroom.sources.warehouse import Table
@@ -40,17 +39,20 @@ class Crawl:
         done = landed.select("url")
         frontier = Materialized(wanted.join(done, "url", "left_anti"))
         if frontier.count:
-            fetched = self.api.fetch_onward(frontier.rows, done, max_pages)
-            once_each = first_per_key(fetched, ["url"], [F.desc("succeeded")])
-            self.landing.append(with_verdicts(once_each.join(done, "url", "left_anti")))
+            fetched = with_verdicts(self.api.fetch_onward(frontier.rows, done, max_pages))
+            self.landing.append(fetched.select(*landed.columns))
         frontier.discard()
         return frontier.count > 0
 
-    def finish(self) -> DataFrame:
-        """Fetch all that is left, and return each crawl's visits as ``trace_crawls`` does."""
+    def fetch_rest(self) -> None:
+        """Land legs until nothing is left to fetch."""
         while self.advance():
             pass
-        return trace_crawls(self.starts, self.landed())
+
+    def finish(self) -> DataFrame:
+        """Fetch all that is left, and report on each crawl as ``crawl_outcomes`` does."""
+        self.fetch_rest()
+        return crawl_outcomes(self.starts, self.landed())
 
     def forget_failures(self) -> None:
         """Drop failed fetches and invalid pages from the landing table, to try them again."""

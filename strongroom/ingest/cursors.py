@@ -1,41 +1,33 @@
 """Crawls as chains of ``next`` cursors over pages that have been fetched."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.ingest.pages import is_valid, open_envelopes
-from strongroom.operators.chains import follow_chains
+from strongroom.operators.chains import chain_totals, follow_chains
+from strongroom.operators.relations import union_all
 
 COMPLETE = "complete"
 FETCH_FAILED = "fetch_failed"
 
-
-def numbered_urls(spark: SparkSession, template: str, pages: int) -> DataFrame:
-    """The ``url`` of pages 1 to ``pages``, from a template with ``{page}`` in it.
-
-    A cursor chain is serial. An API that numbers its pages can be fetched in parallel from these.
-    """
-    url = F.replace(F.lit(template), F.lit("{page}"), F.col("id").cast("string"))
-    return spark.range(1, pages + 1).select(url.alias("url"))
+_OUTLINE = ("url", "verdict", "next_url", "record_count", "error")
 
 
 def with_verdicts(fetches: DataFrame) -> DataFrame:
     """Add the envelope's ``verdict``, ``next_url`` and ``record_count`` to each fetch.
 
-    A fetch that did not succeed has no envelope, and the verdict 'fetch_failed'.
+    A fetch that did not succeed has no envelope, and the verdict 'fetch_failed'. Fetches that
+    have their verdicts already are not parsed again.
     """
+    if "verdict" in fetches.columns:
+        return fetches
     verdict = F.when(F.col("succeeded"), F.col("verdict")).otherwise(FETCH_FAILED)
     return open_envelopes(fetches).withColumn("verdict", verdict).drop("results")
 
 
-def reachable(urls: DataFrame, pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """Each ``url``, as ``start_url``, with every ``url`` on its chain and its ``position``."""
-    steps = pages.where(F.isnotnull("next_url")).select("url", "next_url").toDF("node", "successor")
-    return follow_chains(urls.select(F.col("url").alias("start")), steps, max_pages).select(
-        F.col("start").alias("start_url"),
-        (F.col("distance") + 1).alias("position"),
-        F.col("node").alias("url"),
-    )
+def cursor_steps(pages: DataFrame) -> DataFrame:
+    """Each page that names a next one, as a ``node`` and its ``successor``."""
+    return pages.where(F.isnotnull("next_url")).select("url", "next_url").toDF("node", "successor")
 
 
 def trace_crawls(starts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -44,17 +36,45 @@ def trace_crawls(starts: DataFrame, pages: DataFrame) -> DataFrame:
     ``pages`` has one row per URL from ``with_verdicts``. Crawls that start at the same URL are
     walked once.
     """
-    outline = pages.select("url", "verdict", "next_url", "record_count", "error")
-    chains = reachable(starts.select(F.col("start_url").alias("url")), outline)
-    visits = starts.join(chains.join(outline, "url", "left"), "start_url", "left")
+    urls = starts.select(F.col("start_url").alias("start"))
+    chains = follow_chains(urls, cursor_steps(pages)).select(
+        F.col("start").alias("start_url"),
+        (F.col("distance") + 1).alias("position"),
+        F.col("node").alias("url"),
+    )
+    visits = starts.join(chains.join(pages.select(*_OUTLINE), "url", "left"), "start_url", "left")
     return visits.fillna({"verdict": FETCH_FAILED, "position": 1})
 
 
-def crawl_outcomes(visits: DataFrame) -> DataFrame:
+def crawl_outcomes(starts: DataFrame, pages: DataFrame) -> DataFrame:
     """How each crawl ended, its valid ``pages`` and ``records``, and where and why it stopped.
 
-    The ``outcome`` is 'complete', 'fetch_failed', 'bad_page' or 'cycle'.
+    The ``outcome`` is 'complete', 'fetch_failed', 'bad_page' or 'cycle'. The work follows the
+    number of pages, however many crawls share them.
     """
+    unfetched = pages.select(F.col("next_url").alias("url")).dropna().subtract(pages.select("url"))
+    steps = union_all([pages.select(*_OUTLINE), unfetched]).select(
+        F.col("url").alias("node"),
+        F.col("next_url").alias("successor"),
+        F.isnotnull("record_count").cast("long").alias("pages"),
+        F.zeroifnull("record_count").cast("long").alias("records"),
+    )
+    totals = chain_totals(steps, ["pages", "records"]).toDF("start_url", "url", "pages", "records")
+    ends = starts.join(totals, "start_url", "left").join(pages.select(*_OUTLINE), "url", "left")
+    return _judged(ends.fillna({"verdict": FETCH_FAILED, "pages": 0, "records": 0}))
+
+
+def outcomes_of_visits(visits: DataFrame) -> DataFrame:
+    """Like ``crawl_outcomes``, for a job that needs the result of ``trace_crawls`` anyway."""
+    ends = visits.groupBy("crawl_id").agg(
+        F.max_by(F.struct(*_OUTLINE), "position").alias("end"),
+        F.count("record_count").alias("pages"),
+        F.zeroifnull(F.sum("record_count")).alias("records"),
+    )
+    return _judged(ends.select("*", "end.*"))
+
+
+def _judged(ends: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("verdict") == FETCH_FAILED, FETCH_FAILED)
         .when(~is_valid(), "bad_page")
@@ -64,15 +84,11 @@ def crawl_outcomes(visits: DataFrame) -> DataFrame:
     cause = F.when(is_valid(), F.concat(F.lit("returns to "), "next_url")).otherwise(
         F.coalesce("error", "verdict")
     )
-    if_last = F.struct(
-        outcome.alias("outcome"), F.col("url").alias("last_url"), cause.alias("cause")
-    )
-    return (
-        visits.groupBy("crawl_id")
-        .agg(
-            F.max_by(if_last, "position").alias("end"),
-            F.count("record_count").alias("pages"),
-            F.zeroifnull(F.sum("record_count")).alias("records"),
-        )
-        .select("crawl_id", "end.outcome", "pages", "records", "end.last_url", "end.cause")
+    return ends.select(
+        "crawl_id",
+        outcome.alias("outcome"),
+        "pages",
+        "records",
+        F.col("url").alias("last_url"),
+        cause.alias("cause"),
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.ingest import pages, records
-from strongroom.ingest.cursors import trace_crawls
+from strongroom.ingest.cursors import trace_crawls, with_verdicts
 from strongroom.ingest.flatten import flatten_records
+from strongroom.ingest.numbered import fetch_feeds
 from strongroom.ingest.recorded import RecordedApi
-from strongroom.sources.inputs import read_input
+from strongroom.operators.lineage import materialize
+from strongroom.sources.inputs import read_input, read_records
 from strongroom.sources.warehouse import Warehouse
 
 
@@ -21,10 +23,17 @@ def fetch_pages_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_page_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid pages of each crawl, in reading order."""
     api = RecordedApi(read_input(spark, data_dir, "api_responses"))
-    visits = trace_crawls(read_input(spark, data_dir, "crawl_starts"), api.outline)
+    outline = materialize(with_verdicts(api.fetch_all()).drop("body"))
+    visits = trace_crawls(read_input(spark, data_dir, "crawl_starts"), outline)
     return visits.where(pages.is_valid()).select("crawl_id", "position", "url", "record_count")
 
 
+def fetch_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages of the feeds that number them, fetched side by side."""
+    api = RecordedApi(read_input(spark, data_dir, "numbered_responses"))
+    return fetch_feeds(api, read_input(spark, data_dir, "numbered_feeds"))
+
+
 def validate_page_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed page. Copies are dropped afterwards, so no body is shuffled."""
     envelopes = pages.open_envelopes(read_input(spark, data_dir, "landed_pages"))
@@ -56,6 +65,6 @@ def record_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records as staging rows. Those with a null episode go to a scratch quarantine."""
-    flattened = flatten_records(read_input(spark, data_dir, "raw_characters"))
+    flattened = flatten_records(read_records(spark, data_dir))
     Warehouse.scratch(spark).staging_rejects.replace(flattened.rejects)
     return flattened.rows

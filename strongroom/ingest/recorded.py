@@ -1,12 +1,12 @@
 """Fetching from a log of an API's responses, to repeat an extract without asking the API again."""
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.ingest.cursors import reachable, with_verdicts
+from strongroom.ingest.cursors import FETCH_FAILED, cursor_steps, with_verdicts
+from strongroom.operators.chains import nodes_reached
 from strongroom.operators.lineage import materialize
 from strongroom.operators.ranking import first_per_key, top_per_key
 from strongroom.sources.api import FETCH_COLUMNS, FetchPolicy
@@ -23,7 +23,7 @@ class RecordedApi:
         """Fetch every logged URL: the first success within the allowed attempts, or else the last.
 
         Besides ``FETCH_COLUMNS``, a row has the ``response_id`` that it ended on, and the
-        ``wait_seconds`` that a live fetch would have rested.
+        ``wait_seconds`` that a live fetch would have rested. Only that response's body is moved.
         """
         policy, succeeded, attempts = self.policy, F.col("succeeded"), F.col("attempts")
         error = (
@@ -31,32 +31,43 @@ class RecordedApi:
             .when(F.col("elapsed_ms") > policy.timeout * 1000, "timed out")
             .otherwise(F.concat(F.lit("HTTP "), "http_status"))
         )
-        answers = self.responses.withColumn("succeeded", policy.is_success()).withColumns(
-            {"body": F.when(succeeded, F.col("body")), "error": F.when(~succeeded, error)}
-        )
+        answers = self.responses.drop("body").withColumn("succeeded", policy.is_success())
         allowed = top_per_key(answers, ["url"], ["response_id"], policy.attempts, "attempts")
         deciding = [F.when(succeeded, attempts).asc_nulls_last(), attempts.desc()]
         last_wait = F.when(succeeded, policy.pause).otherwise(policy.retry_wait)
         waits = (attempts - 1) * policy.retry_wait + last_wait
-        return first_per_key(allowed, ["url"], deciding).select(
+        bodies = self.responses.where(policy.is_success()).select("response_id", "body")
+        decided = first_per_key(allowed, ["url"], deciding).join(bodies, "response_id", "left")
+        return decided.withColumn("error", F.when(~succeeded, error)).select(
             *FETCH_COLUMNS, "response_id", waits.alias("wait_seconds")
         )
 
-    @cached_property
-    def outline(self) -> DataFrame:
-        """What fetching each logged URL leads to, without the bodies."""
-        return materialize(with_verdicts(self.fetch_all()).drop("body"))
+    def fetch(self, urls: DataFrame) -> DataFrame:
+        """Fetch each distinct ``url``. One without a logged response fails."""
+        wanted = urls.select("url").distinct()
+        asked = replace(self, responses=self.responses.join(wanted, "url", "left_semi"))
+        return _answering(wanted, asked.fetch_all()).select(*FETCH_COLUMNS)
 
     def fetch_onward(
         self, frontier: DataFrame, landed: DataFrame, max_pages: int | None = None
     ) -> DataFrame:
-        """Fetch each feed from its frontier ``url`` up to its end, or to a page that is landed."""
-        unlanded = self.outline.join(landed, "url", "left_anti")
-        wanted = reachable(frontier, unlanded, max_pages).select("url").distinct()
-        return (
-            wanted.join(landed, "url", "left_anti")
-            .join(self.fetch_all(), "url", "left")
-            .withColumn("error", F.nvl2("attempts", "error", F.lit("no recorded response")))
-            .fillna({"attempts": 0, "succeeded": False})
-            .select(*FETCH_COLUMNS)
-        )
+        """Fetch each feed from its frontier ``url`` up to its end, or to a page that is landed.
+
+        A log needs no pacing. So all its pages that are not landed are opened at once, and the
+        cursors are then followed in a logarithmic number of passes.
+        """
+        if max_pages == 1:
+            return self.fetch(frontier)
+        unlanded = replace(self, responses=self.responses.join(landed, "url", "left_anti"))
+        pages = materialize(with_verdicts(unlanded.fetch_all()))
+        reached = nodes_reached(frontier.toDF("start"), cursor_steps(pages), max_pages).toDF("url")
+        answered = _answering(reached.join(landed, "url", "left_anti"), pages)
+        return answered.fillna({"verdict": FETCH_FAILED})
+
+
+def _answering(urls: DataFrame, fetches: DataFrame) -> DataFrame:
+    return (
+        urls.join(fetches, "url", "left")
+        .withColumn("error", F.nvl2("attempts", "error", F.lit("no recorded response")))
+        .fillna({"attempts": 0, "succeeded": False})
+    )

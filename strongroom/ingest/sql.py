@@ -116,16 +116,48 @@ CHECK_REQUIRED_FIELDS = f"""
                 FROM lines GROUP BY batch_id))"""
 
 RECORD_SHAPE_DRIFT = f"""
-    WITH {LINES}
+    WITH {LINES},
+    outer_fields AS (SELECT batch_id, key, type, value FROM lines, json_each(record)),
+    fields AS (
+        FROM outer_fields
+        UNION ALL SELECT batch_id, place.key || '.' || part.key, part.type, part.value
+        FROM (FROM outer_fields WHERE key IN ('origin', 'location') AND type = 'OBJECT') place,
+             json_each(place.value) part)
     SELECT batch_id, key AS field,
-           CASE WHEN key = 'id' THEN 'number' WHEN key = 'episode' THEN 'list'
+           CASE WHEN key = 'id' THEN 'integer' WHEN key = 'episode' THEN 'list'
                 WHEN key IN ('origin', 'location') THEN 'object'
-                WHEN key IN {tuple(RECORD.names)} THEN 'string' END AS expected,
+                WHEN key IN {tuple(RECORD.names)} THEN 'string'
+                WHEN key SIMILAR TO '(origin|location)[.](name|url)' THEN 'string' END AS expected,
            CASE type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
                      WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-                     ELSE 'number' END AS found,
+                     WHEN 'DOUBLE' THEN 'number'
+                     ELSE if(try_cast(value AS BIGINT) IS NULL, 'number', 'integer') END AS found,
            count(*) AS record_cnt
-    FROM lines, json_each(record)
-    WHERE type <> 'NULL' AND expected IS DISTINCT FROM found GROUP BY ALL"""
+    FROM fields WHERE type <> 'NULL' AND expected IS DISTINCT FROM found GROUP BY ALL"""
+
+FETCH_NUMBERED_PAGES = f"""
+    WITH api_responses AS (FROM numbered_responses),
+    fetched AS (
+        SELECT url, body,
+               if(json_type(envelope, '$.results') = 'ARRAY',
+                  json_array_length(envelope, '$.results')::INTEGER, NULL) AS records,
+               if(json_type(envelope, '$.info.pages') IN ('BIGINT', 'UBIGINT') AND records >= 0,
+                  try_cast(envelope ->> '$.info.pages' AS INTEGER), NULL) AS pages
+        FROM (SELECT *, try_cast(body AS JSON) AS envelope FROM ({FETCH_PAGES_WITH_RETRIES}))
+        WHERE succeeded),
+    wanted AS (
+        SELECT feed_id, url_template,
+               unnest(generate_series(1, greatest(pages, 1)))::INTEGER AS page
+        FROM numbered_feeds LEFT JOIN fetched ON url = replace(url_template, '{{page}}', '1')),
+    judged AS (
+        SELECT *, CASE WHEN fetched.url IS NULL THEN 'fetch_failed'
+                       WHEN if(page = 1, pages, records) >= 0 THEN 'ok'
+                       ELSE 'bad_page' END AS outcome
+        FROM (SELECT *, replace(url_template, '{{page}}', page::VARCHAR) AS url FROM wanted)
+        LEFT JOIN fetched USING (url))
+    SELECT feed_id, page, url, outcome, if(outcome = 'ok', body, NULL) AS body,
+           if(outcome = 'ok', records, NULL) AS record_count,
+           bool_and(outcome = 'ok') OVER (PARTITION BY feed_id) AS feed_complete
+    FROM judged"""
 
 FLATTEN_CHARACTERS = staging_of("SELECT * FROM raw_characters")

@@ -1,5 +1,6 @@
 """Walking linked lists of any length in a logarithmic number of joins."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.lineage import Materialized
-from strongroom.operators.relations import union_all
+from strongroom.operators.relations import lookup, union_all
 from strongroom.session import run_concurrently
 
 # A node, and where one, two and three jumps from it lead.
@@ -24,7 +25,62 @@ def follow_chains(starts: DataFrame, steps: DataFrame, max_length: int | None =
     a pass finds the first 4n nodes and the 4n-th successors. A chain of a million nodes takes ten
     passes, and is spread over all tasks in each of them.
     """
-    walked = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("distance"))
+    return _walk(starts.select("start", F.col("start").alias("node")), steps, max_length)
+
+
+def nodes_reached(starts: DataFrame, steps: DataFrame, max_length: int | None = None) -> DataFrame:
+    """Every ``node`` on the chain of any ``start``. Chains that merge are walked as one."""
+    together = starts.select(F.lit(0).alias("start"), F.col("start").alias("node"))
+    return _walk(together, steps, max_length).select("node").distinct()
+
+
+def chain_totals(steps: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each ``node`` with the ``last`` one of its chain, and the ``measures`` summed over the chain.
+
+    Every ``successor`` must have a row of its own. Chains end as in ``follow_chains``, but each
+    pass keeps one row per node, however many chains share it.
+    """
+    own = steps.withColumn("last", F.col("node"))
+    ended, circling = _jump_to_ends(own, measures)
+    if circling is None:
+        return ended
+    # Jumps that are longer than any chain land on exactly the nodes of the cycles. Each of these
+    # becomes an end that stands for its whole cycle.
+    landings = circling.select(F.col("successor").alias("node")).distinct()
+    on_cycle = own.join(circling.select("node", "least").join(landings, "node"), "node")
+    laps = on_cycle.groupBy("least").agg(*(F.sum(name).alias(name) for name in measures))
+    entered = on_cycle.select(F.col("successor").alias("node"), "last", "least")
+    ends = lookup(entered, laps, ["least"])
+    tails = own.join(circling, "node", "left_semi").join(landings, "node", "left_anti")
+    return ended.unionByName(_jump_to_ends(union_all([tails, ends]), measures)[0])
+
+
+def _jump_to_ends(steps: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The totals of the nodes whose chains end, and any others with the ``least`` node ahead."""
+    columns = ["node", "successor", "last", "least", *measures]
+    unfinished = {"unfinished": F.count("successor")}
+    state = Materialized(steps.withColumn("least", F.col("node")).select(*columns), **unfinished)
+    has_ended, span, before = F.isnull("successor"), 1, None
+    # If a pass ends no chain, those that are left all circle, and none is longer than their number.
+    while (left := state.aggregates["unfinished"]) and (left != before or span <= left):
+        onward = state.rows.select(F.col("node").alias("successor"), F.struct("*").alias("far"))
+        rows = state.rows.where(~has_ended)
+        for _ in _STOPS[1:]:
+            rows = rows.join(onward, "successor", "left").selectExpr(
+                "node",
+                "far.successor",
+                "coalesce(far.last, last) AS last",
+                "least(far.least, least) AS least",
+                *(f"{name} + zeroifnull(far.{name}) AS {name}" for name in measures),
+            )
+        state = state.advance(rows.union(state.rows.where(has_ended)), **unfinished)
+        span, before = span * len(_STOPS), left
+    circling = state.rows.where(~has_ended) if left else None
+    return state.rows.where(has_ended).select("node", "last", *measures), circling
+
+
+def _walk(starts: DataFrame, steps: DataFrame, max_length: int | None) -> DataFrame:
+    walked = starts.withColumn("distance", F.lit(0))
     jumps = Materialized(steps.select("node", "successor"))
     ended = []
     span = 1

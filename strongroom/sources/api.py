@@ -41,11 +41,15 @@ class FetchPolicy:
 class PagedApi(Protocol):
     """A source of pages that each name the next."""
 
+    def fetch(self, urls: DataFrame) -> DataFrame:
+        """Fetch each distinct ``url`` and nothing else. The result has ``FETCH_COLUMNS``."""
+
     def fetch_onward(
         self, frontier: DataFrame, landed: DataFrame, max_pages: int | None = None
     ) -> DataFrame:
         """Fetch one leg: at least one ``url`` of the frontier, and any of the pages after them.
 
         At most ``max_pages`` pages are fetched from each. ``landed`` has the URLs that need no
-        fetch. The result has ``FETCH_COLUMNS``; what it leaves out is offered again next time.
+        fetch. The result has ``FETCH_COLUMNS`` and one row per URL, none of them landed. What it
+        leaves out is offered again next time.
         """

@@ -1,27 +1,25 @@
 """Fetching from a live HTTP API on many executors, at a bounded total rate."""
 
 import json
-import sys
 import time
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException, IncompleteRead
 from math import inf
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strongroom.sources import api
+from strongroom.operators.ranking import first_per_key
+from strongroom.shipping import ship_package
 from strongroom.sources.api import FETCH_COLUMNS, FIRST_ERROR_STATUS, FetchPolicy
 
-# This is the only Python that executors run. It travels with the task, so they need no install.
-cloudpickle.register_pickle_by_value(api)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Takes a URL, headers and a timeout; returns a status and a body, or raises OSError.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 
@@ -58,6 +56,23 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
         return refusal.code, None
 
 
+class UrlFilter:
+    """A set of URLs as one bit per hash, in at most 16 MB. It may hold others too, by chance."""
+
+    _MAX_WORDS = 1 << 21
+
+    def __init__(self, urls: DataFrame):
+        self._words = np.zeros(min(1024 + 16 * urls.count(), self._MAX_WORDS), np.int64)
+        bits = urls.select((F.crc32("url") % (64 * len(self._words))).alias("bit"))
+        words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(1L << int(bit % 64))"))
+        positions, values = words.toArrow().columns
+        self._words[positions] = values
+
+    def __contains__(self, url: str) -> bool:
+        word, bit = divmod(crc32(url.encode(errors="replace")) % (64 * len(self._words)), 64)
+        return bool(self._words[word] >> bit & 1)
+
+
 @dataclass(frozen=True)
 class HttpApi:
     """A live API, read by ``workers`` tasks that each make one request at a time.
@@ -65,8 +80,8 @@ class HttpApi:
     After every request a worker rests for at least ``workers / requests_per_second``, which
     bounds the total rate without any coordination. A worker follows its feeds for
     ``pages_per_leg`` pages, and then the crawl lands them and shares out what is left, so a stop
-    loses one leg at most. Where two feeds merge, a worker may ask for pages that the other feed
-    has landed; turning off ``read_ahead`` rules that out, at the cost of a leg per page of a feed.
+    loses one leg at most. It stops short of any page that is landed or is another feed's start.
+    Only where feeds merge at a new page within one leg can two workers both ask for it.
 
     With ``hosts``, a cursor that points anywhere else is a failed fetch and is never requested.
     """
@@ -77,7 +92,6 @@ class HttpApi:
     workers: int = 8
     requests_per_second: float = 8
     pages_per_leg: int = 500
-    read_ahead: bool = True
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
@@ -87,33 +101,41 @@ class HttpApi:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Fetch each distinct ``url``. Store the result, because every action fetches anew."""
-        return self._fetch_feeds(urls, per_feed=1, per_worker=inf)
+        return self._fetch_feeds(urls, per_feed=1, per_worker=inf, taken=())
 
     def fetch_onward(
         self, frontier: DataFrame, landed: DataFrame, max_pages: int | None = None
     ) -> DataFrame:
         """Fetch one leg of the feeds that start at the frontier."""
-        per_feed = (max_pages or inf) if self.read_ahead else 1
-        return self._fetch_feeds(frontier, per_feed, self.pages_per_leg)
+        taken = UrlFilter(frontier.union(landed))
+        fetched = self._fetch_feeds(frontier, max_pages or inf, self.pages_per_leg, taken)
+        return first_per_key(fetched, ["url"], [F.desc("succeeded")])
 
-    def _fetch_feeds(self, urls: DataFrame, per_feed: float, per_worker: float) -> DataFrame:
+    def _fetch_feeds(
+        self, urls: DataFrame, per_feed: float, per_worker: float, taken: Container[str]
+    ) -> DataFrame:
         def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            allowance = per_worker
+            allowance, followed = per_worker, set()
             for url in (url for batch in batches for url in batch["url"]):
-                if fetched := self._walk(url, min(per_feed, allowance)):
+                if fetched := self._walk(url, min(per_feed, allowance), taken, followed):
                     allowance -= len(fetched)
                     yield pd.DataFrame(fetched, columns=list(FETCH_COLUMNS))
 
+        ship_package(urls.sparkSession)
         schema = ", ".join(f"{name} {kind}" for name, kind in FETCH_COLUMNS.items())
         shares = urls.select("url").distinct().repartition(self.workers)
         return shares.mapInPandas(work, schema)
 
-    def _walk(self, url: str | None, pages: float) -> list[tuple]:
-        fetched: dict[str, tuple] = {}
-        while url is not None and url not in fetched and len(fetched) < pages:
-            fetched[url] = self._fetch_page(url)
-            url = _next_cursor(fetched[url][-1])
-        return list(fetched.values())
+    def _walk(self, url: str, pages: float, taken: Container[str], followed: set) -> list[tuple]:
+        """A page that only seems taken ends the walk too, and is in the next leg's frontier."""
+        fetched = [self._fetch_page(url)] if pages > 0 else []
+        while 0 < len(fetched) < pages:
+            url = _next_cursor(fetched[-1][-1])
+            if url is None or url in taken or url in followed:
+                break
+            followed.add(url)
+            fetched.append(self._fetch_page(url))
+        return fetched
 
     def _fetch_page(self, url: str) -> tuple:
         if self.hosts is not None and host_of(url) not in self.hosts:

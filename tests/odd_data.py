@@ -41,6 +41,8 @@ BROKEN_PAGES = [
     '{"info": "next", "results": []}',
     '{"info": {"next": "x"}, "Results": []}',
 ]
+TEMPLATES = [f"f{feed % 32}/{{page}}" for feed in range(35)]
+TEMPLATES += ["f{page}/{page}", "f2/1", "%s{}{page}"]
 
 
 class OddData(Random):
@@ -127,9 +129,23 @@ class OddData(Random):
             for id, n in enumerate(asked)
         ]
 
+    def numbered_responses(self):
+        counts = [3, 3, 3, 5, 0, 1, -1, "3", 2.5, 2**31, None, True]
+        asked = [f"f{feed}/{page}" for feed in range(30) for page in range(1, 5)] * 2
+        results = [(20, 200)] * 3 + [(30001, 200), (5, 500)]
+
+        def body():
+            page = {"info": {"pages": self.choice(counts)}, "results": [{}] * self.randrange(3)}
+            return self.choice(BROKEN_PAGES) if self.random() < 0.15 else json.dumps(page)
+
+        return [
+            (id, url, self.moment(), *self.choice(results), body()) for id, url in enumerate(asked)
+        ]
+
     def record_lines(self):
         lines = [json.dumps(self.json_record()) for _ in range(30)]
         lines += [None, "", "7", "[{}]", "{}", '{"id": 1', '{"id": 1} {"id": 2}', "{'id': 1}"]
+        lines += ['{"origin": {"size": "big"}, "rating": 7.9, "big": 9223372036854775808}']
         return [(id, self.randrange(20), line) for id, line in enumerate(lines)]
 
     def moment(self):
@@ -152,6 +168,8 @@ def write_odd_data(folder, seed=1):
         "api_responses": arrow_table(odd.api_responses(), schemas.API_RESPONSE),
         "crawl_starts": arrow_table([(id, f"p{id % 55}") for id in range(60)], schemas.CRAWL_START),
         "record_lines": arrow_table(odd.record_lines(), schemas.RECORD_LINE),
+        "numbered_feeds": arrow_table(enumerate(TEMPLATES), schemas.NUMBERED_FEED),
+        "numbered_responses": arrow_table(odd.numbered_responses(), schemas.API_RESPONSE),
         "customer": pyarrow.table(
             {
                 "c_custkey": [1, 2],

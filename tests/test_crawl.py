@@ -1,6 +1,7 @@
 """Crawling a paged API. The sites and the token are made up, and no socket is ever opened."""
 
 import io
+import json
 import time
 from collections import Counter
 from http.client import HTTPResponse, IncompleteRead
@@ -12,12 +13,13 @@ import pytest
 
 from strongroom import schemas
 from strongroom.ingest.crawl import Crawl
-from strongroom.ingest.cursors import crawl_outcomes, numbered_urls
+from strongroom.ingest.numbered import fetch_feeds, numbered_urls
+from strongroom.ingest.recorded import RecordedApi
 from strongroom.plans.ingestion import IncompleteExtractError, ingest_api, landing_table
 from strongroom.sources.api import FetchPolicy
 from strongroom.sources.http import HttpApi, http_get
 from tests.comparing import assert_same_rows
-from tests.samples import character, frame, page, record, staging
+from tests.samples import DAY, character, frame, page, record, staging
 
 
 @pytest.fixture
@@ -94,10 +96,10 @@ def test_a_restarted_crawl_fetches_no_landed_page_again(spark, warehouse, log):
     seeds = starts(spark, "a1", "loop1", "joins_a", "broken", "gone")
     landing = landing_table(warehouse, "nightly")
     Crawl(fake_api(site, log, workers=2), seeds, landing).advance(max_pages=1)
-    visits = Crawl(fake_api(site, log, workers=2, read_ahead=False), seeds, landing).finish()
+    outcomes = Crawl(fake_api(site, log, workers=2), seeds, landing).finish()
 
     assert_same_rows(
-        crawl_outcomes(visits),
+        outcomes,
         [
             (0, "complete", 2, 3, "a2", None),
             (1, "cycle", 2, 1, "loop2", "returns to loop1"),
@@ -109,6 +111,45 @@ def test_a_restarted_crawl_fetches_no_landed_page_again(spark, warehouse, log):
     assert all(events(log)[url] == 1 for url in site)
 
 
+def test_starts_inside_a_feed_ask_for_each_page_once(spark, warehouse, log):
+    site = {f"p{n}": [page(f"p{n + 1}" if n < 99 else None)] for n in range(100)}
+    seeds = starts(spark, *(f"p{n}" for n in range(0, 100, 10)))
+    landing = landing_table(warehouse, "nightly")
+    Crawl(fake_api(site, log), seeds, landing).advance(max_pages=1)
+    outcomes = Crawl(fake_api(site, log), seeds, landing).finish()
+    assert_same_rows(outcomes.select("crawl_id", "pages"), [(n, 100 - 10 * n) for n in range(10)])
+    assert all(events(log)[url] == 1 for url in site)
+
+
+def test_a_restarted_replay_drops_landed_pages_before_it_fetches(spark, warehouse, monkeypatch):
+    answers = [(n, f"p{n}", DAY[1], 5, 200, page(f"p{n + 1}")) for n in range(4)]
+    api, fetch_all = RecordedApi(frame(spark, answers, schemas.API_RESPONSE)), RecordedApi.fetch_all
+    fetched = []
+
+    def noting_urls(self):
+        fetched.append(sorted(row.url for row in self.responses.collect()))
+        return fetch_all(self)
+
+    monkeypatch.setattr(RecordedApi, "fetch_all", noting_urls)
+    crawl = Crawl(api, starts(spark, "p0", "p2"), landing_table(warehouse, "nightly"))
+    crawl.advance(max_pages=1)
+    assert_same_rows(crawl.finish().select("pages", "last_url"), [(4, "p4"), (2, "p4")])
+    assert fetched == [["p0", "p2"], ["p1", "p3"]]
+
+
+def test_numbered_feeds_ask_once_for_each_page_up_to_the_count(spark, log):
+    body = json.dumps({"info": {"pages": 3}, "results": [record(1)]})
+    site = {"a1": [body], "a2": ["<html>"], "a3": [503, body], "a4": [body]}
+    feeds = frame(spark, [(1, "a{page}"), (2, "a{page}"), (3, "a3")], schemas.NUMBERED_FEED)
+    pages = fetch_feeds(fake_api(site, log, workers=2), feeds).where("feed_id > 1")
+    assert_same_rows(
+        pages.select("url", "outcome", "record_count", "feed_complete"),
+        [("a1", "ok", 1, False), ("a2", "bad_page", None, False), ("a3", "ok", 1, False)]
+        + [("a3", "ok", 1, True)] * 3,
+    )
+    assert [events(log)[url] for url in site] == [1, 1, 2, 0]
+
+
 def test_a_leg_is_bounded_and_the_next_takes_up_the_rest(spark, warehouse, log):
     site = {"a1": [page("a2")], "a2": [page(None)], "b1": [page("b2")], "b2": [page(None)]}
     api = fake_api(site, log, workers=1, pages_per_leg=3)
@@ -136,8 +177,8 @@ def test_a_failed_strict_extract_keeps_staging_and_resumes_at_the_failure(spark,
 def test_a_cursor_to_another_host_is_not_requested(spark, warehouse, log):
     first, foreign = "https://api.example/1", "https://other.example/2"
     api = fake_api({first: [page(foreign)], foreign: [page(None)]}, log, hosts={"api.example"})
-    visits = Crawl(api, starts(spark, first, None), landing_table(warehouse, "nightly")).finish()
-    causes = dict(crawl_outcomes(visits).select("crawl_id", "cause").collect())
+    outcomes = Crawl(api, starts(spark, first, None), landing_table(warehouse, "nightly")).finish()
+    causes = dict(outcomes.select("crawl_id", "cause").collect())
     assert causes == {0: "foreign host", 1: "fetch_failed"} and foreign not in events(log)
 
 
