@@ -8,8 +8,8 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom import schemas
-from strongroom.ingest.cursors import numbered_urls
 from strongroom.ingest.flatten import MissingFieldsError
+from strongroom.ingest.numbered import numbered_urls
 from strongroom.operators.relations import row_counts
 from strongroom.plans import ingestion, layers
 from strongroom.registry import named_queries
@@ -17,12 +17,13 @@ from strongroom.session import build_session
 from strongroom.sources.database import Database
 from strongroom.sources.files import PageFormat, read_line_files
 from strongroom.sources.http import DEFAULT_HEADERS, HttpApi, host_of
-from strongroom.sources.views import register_views
+from strongroom.sources.views import serve
 from strongroom.sources.warehouse import LAYERS, MissingTableError, Warehouse
 from strongroom.streaming import jobs
 from strongroom.vault import audit
-from strongroom.vault.catalog import CHARACTER_VAULT
+from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault
+from strongroom.vault.retraction import retract_run
 
 # Failures that are about the data, and need a message rather than a stack trace.
 REFUSALS = (
@@ -83,10 +84,16 @@ def load_vault(spark: SparkSession, args: Namespace) -> DataFrame:
     return layers.refresh_vault(warehouse, args.load_time, args.reset, args.strict).row_counts()
 
 
+def retract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take one run back out of the vault, given a folder with the snapshots of the loaded runs."""
+    history = character_sources(spark.read.parquet(args.folder))
+    return retract_run(Vault(Warehouse(spark, args.warehouse), CHARACTER_VAULT), history, args.time)
+
+
 def audit_vault(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check every rule on the stored vault, and fail if one is broken."""
     vault = Vault(Warehouse(spark, args.warehouse), CHARACTER_VAULT)
-    audit.enforce(vault.model, vault.read_all(), trusted={})
+    audit.enforce(vault.model, vault.read_all())
     return vault.row_counts()
 
 
@@ -114,7 +121,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables, named like dv.hub_species."""
-    register_views(Warehouse(spark, args.warehouse), *LAYERS)
+    serve(Warehouse(spark, args.warehouse), *LAYERS)
     return spark.sql(args.statement)
 
 
@@ -190,6 +197,8 @@ def build_parser() -> ArgumentParser:
     command(ingest_records, "warehouse", "folder").add_argument("--table", default="records")
     load = command(load_vault, "warehouse", "--load-time", "--strict")
     load.add_argument("--reset", action="store_true", help="discard the vault's history")
+    retraction = command(retract, "warehouse", "folder")
+    retraction.add_argument("time", type=datetime.fromisoformat, help="the run's load time, in UTC")
     command(audit_vault, "warehouse")
     command(build_marts, "warehouse")
     command(build_all, "warehouse", "folder", "--format", "--load-time")

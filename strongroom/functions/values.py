@@ -62,12 +62,6 @@ def utc_time(moment: datetime | None = None) -> Column:
     return F.lit(_utc_text(moment or datetime.now(timezone.utc))).cast("timestamp_ntz")
 
 
-def utc_times(moments: Iterable[datetime]) -> Column:
-    """A constant array of UTC timestamps without a zone."""
-    texts = F.array_remove(F.split(F.lit(",".join(map(_utc_text, moments))), ","), "")
-    return texts.cast("array<timestamp_ntz>")
-
-
 def _utc_text(moment: datetime) -> str:
     """Spark would shift a datetime literal by the machine's time zone, but leaves text alone."""
     if moment.tzinfo:

@@ -5,31 +5,32 @@ run, a window over its history holds no more rows than there are runs, however o
 repeated it.
 """
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strongroom.functions.values import utc_times
-from strongroom.operators.ranking import first_per_key
+from strongroom.operators.lineage import Materialized
+from strongroom.operators.ranking import first_per_key, with_row_index
+from strongroom.operators.relations import broadcast_if_small
 
 LATE_AFTER = timedelta(hours=24)
 
-# More than a decade of hourly runs. Beyond that, load_ts is not a run time but a row time.
-MAX_RUNS = 100_000
-
 
 def is_late() -> Column:
     """True for a snapshot row that arrived more than a day after its run started."""
     return F.col("arrived_at") > F.col("load_ts") + F.lit(LATE_AFTER)
 
 
-def run_times(snapshots: DataFrame) -> list[datetime]:
-    """The start of every run, oldest first."""
-    runs = snapshots.select("load_ts").distinct().orderBy("load_ts").take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"over {MAX_RUNS} runs; the rows of one run must share their load_ts")
-    return [run.load_ts for run in runs]
+def runs_of(snapshots: DataFrame) -> DataFrame:
+    """The ``load_ts`` of every run."""
+    return snapshots.select("load_ts").distinct()
+
+
+def run_times(snapshots: DataFrame) -> Iterator[datetime]:
+    """The start of every run, oldest first, for a job that handles one run at a time."""
+    return (run.load_ts for run in runs_of(snapshots).orderBy("load_ts").toLocalIterator())
 
 
 def run_states(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
@@ -47,14 +48,10 @@ def latest_states(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_run_order(states: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the run's ``run_no`` and the ``next_load_ts``, which is null for the last run."""
-    runs = utc_times(run_times(snapshots))
-    calendar = (
-        states.sparkSession.range(1)
-        .select(F.posexplode(runs).alias("run_no", "load_ts"))
-        .withColumn("next_load_ts", F.get(runs, F.col("run_no") + 1))
-    )
-    # The calendar has at most MAX_RUNS rows.
-    return states.join(F.broadcast(calendar), "load_ts")
+    runs = with_row_index(runs_of(snapshots), ["load_ts"], "run_no")
+    following = runs.selectExpr("run_no - 1 AS run_no", "load_ts AS next_load_ts")
+    calendar = Materialized(runs.join(following, "run_no", "left"))
+    return states.join(broadcast_if_small(calendar), "load_ts")
 
 
 def character_timeline() -> WindowSpec:

@@ -1,7 +1,10 @@
 """Jobs that build the vault and the marts from the stored staging table."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from itertools import batched
 
+import pyarrow
 from pyspark.sql import DataFrame
 
 from strongroom.marts.store import Marts
@@ -11,9 +14,22 @@ from strongroom.schemas import STAGING
 from strongroom.session import run_concurrently
 from strongroom.sources.files import PageFormat
 from strongroom.sources.warehouse import MART_LAYER, STAGING_LAYER, VAULT_LAYER, Warehouse
+from strongroom.vault import audit
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault, as_run
 
+# What a refused run is reported as. The first rule that it breaks counts.
+_REFUSALS = {
+    audit.LENGTH: "too_long",
+    audit.UNIQUE_KEY: "duplicate_key",
+    audit.UNIQUE_BUSINESS_KEY: "duplicate_key",
+    audit.NOT_NULL: "null_value",
+    audit.FOREIGN_KEY: "orphan",
+}
+
+_ATTEMPT = pyarrow.schema({"load_ts": pyarrow.timestamp("us"), "outcome": pyarrow.string()})
+_ATTEMPTS_PER_WRITE = 100
+
 
 def refresh_vault(
     warehouse: Warehouse,
@@ -28,6 +44,22 @@ def refresh_vault(
     return vault
 
 
+def load_runs_strictly(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Load each run whole or not at all, and log its ``outcome`` with its rows in each table."""
+    vault, log = Vault(warehouse, CHARACTER_VAULT), warehouse.table(VAULT_LAYER, "load_attempts")
+
+    def entries(attempts: Iterable[tuple[datetime, set[str]]]) -> DataFrame:
+        rows = [{"load_ts": load_ts, "outcome": _outcome(broken)} for load_ts, broken in attempts]
+        table = pyarrow.Table.from_pylist(rows, _ATTEMPT)
+        return warehouse.spark.createDataFrame(table, "load_ts timestamp_ntz, outcome string")
+
+    log.replace(entries([]))
+    for attempts in batched(vault.attempt_runs(character_sources(snapshots)), _ATTEMPTS_PER_WRITE):
+        log.append(entries(attempts))
+    report = vault.load_log(log.read()).join(log.read(), "load_ts")
+    return report.select("load_ts", "table_name", "outcome", "rows_added", "row_count")
+
+
 def refresh_marts(warehouse: Warehouse) -> Marts:
     """Rebuild all marts from staging."""
     marts = Marts(warehouse)
@@ -58,3 +90,7 @@ def build_warehouse(
         MART_LAYER: marts,
     }
     return stack({layer: row_counts(tables) for layer, tables in layers.items()}, "layer")
+
+
+def _outcome(broken_rules: set[str]) -> str:
+    return next((name for rule, name in _REFUSALS.items() if rule in broken_rules), "loaded")

@@ -1,24 +1,46 @@
 """Named queries that run a whole job on a data folder, in a scratch warehouse."""
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.values import utc_time
+from strongroom.history.runs import runs_of
 from strongroom.ingest.crawl import Crawl
-from strongroom.ingest.cursors import crawl_outcomes
 from strongroom.ingest.recorded import RecordedApi
 from strongroom.marts.definitions import with_int_counts
+from strongroom.marts.store import MARTS
+from strongroom.operators.lineage import materialize
 from strongroom.operators.relations import stack
 from strongroom.plans import ingestion, layers
 from strongroom.schemas import STAGING
 from strongroom.sources.database import Database
-from strongroom.sources.inputs import input_path, read_input, read_snapshots, read_staging
-from strongroom.sources.warehouse import Warehouse
+from strongroom.sources.inputs import (
+    input_path,
+    read_input,
+    read_records,
+    read_snapshots,
+    read_staging,
+)
+from strongroom.sources.views import serve
+from strongroom.sources.warehouse import MART_LAYER, STAGING_LAYER, VAULT_LAYER, Warehouse
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault, as_run
 from strongroom.vault.model import LOAD_TIMESTAMP
 from strongroom.vault.offer import Offer
 
+_SQL_NAMES = {STAGING_LAYER: ["characters"], VAULT_LAYER: CHARACTER_VAULT.names, MART_LAYER: MARTS}
+
+_COUNT_BY_NAME = " UNION ALL ".join(
+    f"SELECT '{layer}.{name}' AS table_name, count(*) AS row_count FROM {layer}.{name}"
+    for layer, names in _SQL_NAMES.items()
+    for name in names
+)
+
+# A catalog has one set of these names, so only one warehouse at a time can be served under them.
+_serving = Lock()
+
 
 def ingest_api_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the recorded API into staging, and return staging."""
@@ -44,7 +66,7 @@ def ingest_extracts_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten parsed records into an embedded database, and read them back. Local mode only."""
-    raw = read_input(spark, data_dir, "raw_characters")
+    raw = read_records(spark, data_dir)
     return ingestion.ingest_to_database(Warehouse.scratch(spark), raw, Database.embedded(spark))
 
 
@@ -58,8 +80,36 @@ def rebuild_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_vault_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshots into the vault one run at a time, and report what each run added."""
     vault = Vault(Warehouse.scratch(spark), CHARACTER_VAULT)
-    runs = vault.load_runs(character_sources(read_snapshots(spark, data_dir)))
-    return vault.load_log(runs)
+    snapshots = read_snapshots(spark, data_dir)
+    vault.load_runs(character_sources(snapshots))
+    return vault.load_log(runs_of(snapshots))
+
+
+def strict_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each vetted run all or nothing, and report its outcome and what it added."""
+    snapshots = read_input(spark, data_dir, "vetted_snapshots")
+    return layers.load_runs_strictly(Warehouse.scratch(spark), snapshots)
+
+
+def query_warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all tables by their SQL names after a first load, after appends and after a rebuild."""
+    snapshots = read_snapshots(spark, data_dir)
+    first, last = map(utc_time, snapshots.agg(F.min("load_ts"), F.max("load_ts")).first())
+    oldest, newest = (snapshots.where(F.col("load_ts") == run) for run in (first, last))
+    current = as_run(read_staging(spark, data_dir))
+    phases = {
+        "first": (oldest, Vault.load, oldest),
+        "appended": (newest, Vault.load, snapshots.where(F.col("load_ts") > first)),
+        "rebuilt": (current, Vault.rebuild, current),
+    }
+    with _serving:
+        warehouse, counts = serve(Warehouse.scratch(spark), *_SQL_NAMES), {}
+        for phase, (staged, load, runs) in phases.items():
+            warehouse.staging.replace(staged.select(*STAGING.names))
+            load(Vault(warehouse, CHARACTER_VAULT), character_sources(runs))
+            layers.refresh_marts(warehouse)
+            counts[phase] = materialize(spark.sql(_COUNT_BY_NAME))
+    return stack(counts, "phase")
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +150,7 @@ def resume_crawl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     start().advance(max_pages=1)
-    return crawl_outcomes(start().finish()).select("crawl_id", "outcome", "pages", "records")
+    return start().finish().select("crawl_id", "outcome", "pages", "records")
 
 
 def resume_vault_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

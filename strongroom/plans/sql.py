@@ -78,6 +78,25 @@ RUN_WAREHOUSE = f"""
     UNION ALL SELECT 'dv', table_name, row_count FROM ({REBUILD_VAULT})
     UNION ALL SELECT 'pres', mart_name, row_count FROM ({BUILD_MARTS})"""
 
+_FIRST_RUN = "(SELECT * FROM character_snapshots QUALIFY load_ts = min(load_ts) OVER ())"
+
+# What staging holds in each phase, and what the vault has been loaded from.
+_PHASES = {
+    "first": (_FIRST_RUN, _FIRST_RUN),
+    "appended": (_LAST_RUN, "character_snapshots"),
+    "rebuilt": ("main.stg_characters", single_run("stg_characters")),
+}
+
+QUERY_WAREHOUSE_BY_NAME = " UNION ALL ".join(
+    f"""SELECT '{phase}' AS phase, * FROM (
+        WITH stg_characters AS MATERIALIZED (FROM {staged}), {vault_of(loaded)}
+        SELECT 'stg.characters' AS table_name, count(*) AS row_count FROM stg_characters
+        UNION ALL SELECT 'pres.' || mart_name, row_count FROM ({BUILD_MARTS})
+        UNION ALL SELECT 'dv.' || table_name, count(hash_key)
+        FROM {_TABLE_NAMES} LEFT JOIN ({_VAULT_KEYS}) USING (table_name) GROUP BY ALL)"""
+    for phase, (staged, loaded) in _PHASES.items()
+)
+
 REPLACE_STAGING_REFRESH_MARTS = f"""
     SELECT 'stale' AS phase, * FROM ({marts.survival_of(_LAST_RUN)})
     UNION ALL SELECT 'fresh', * FROM ({marts.MART_SPECIES_SURVIVAL})"""

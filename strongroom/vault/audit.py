@@ -1,26 +1,45 @@
 """The rules that a database would enforce, checked for all tables in one aggregation.
 
-Every row claims its own key in its own table, and points to keys in hubs. Grouped by table and
-key, a key with several holders breaks a primary key and one with none breaks a foreign key.
+Every row holds keys in its own table, and points to keys in hubs. Grouped by table and key, a key
+with several holders is not unique and one with none breaks a foreign key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.values import any_of
-from strongroom.operators.relations import union_all
+from strongroom.functions.values import any_of, quoted
+from strongroom.operators.relations import lookup, stack, union_all
 from strongroom.vault.model import LOAD_TIMESTAMP, VaultModel, VaultTable
 
 NOT_NULL = "not_null"
 LENGTH = "length"
 UNIQUE_KEY = "unique_key"
+UNIQUE_BUSINESS_KEY = "unique_business_key"
 FOREIGN_KEY = "foreign_key"
 
 _HOLDS = "holds"
 _POINTS = "points"
-_CLAIM = ("table_no", "hash_key", "version", "claim")
+_STORED = "stored"
+_CLAIM = ("table_name", "is_business_key", "key", "version", "claim")
+
+_RULE = f"""
+    CASE WHEN bool_and(claim = '{_STORED}') THEN NULL
+         WHEN bool_or(claim = '{NOT_NULL}') THEN '{NOT_NULL}'
+         WHEN bool_or(claim = '{LENGTH}') THEN '{LENGTH}'
+         WHEN count_if(claim <> '{_POINTS}') > 1
+             THEN if(is_business_key, '{UNIQUE_BUSINESS_KEY}', '{UNIQUE_KEY}')
+         WHEN count_if(claim <> '{_POINTS}') = 0 THEN '{FOREIGN_KEY}' END AS rule"""
+
+
+class StoredKeys(NamedTuple):
+    """Stored rows whose key in one ``column`` new rows may point to or clash with."""
+
+    table: VaultTable
+    column: str
+    rows: DataFrame
 
 
 class IntegrityError(ValueError):
@@ -33,37 +52,23 @@ class IntegrityError(ValueError):
 
 
 def violations(
-    model: VaultModel, rows: Mapping[str, DataFrame], trusted: Mapping[str, DataFrame]
+    model: VaultModel, rows: Mapping[str, DataFrame], trusted: Sequence[StoredKeys] = ()
 ) -> DataFrame:
-    """``table_name``, ``hash_key`` and first broken ``rule`` of every key that is not in order.
+    """``table_name``, ``key`` and first broken ``rule`` of every key that is not in order.
 
-    ``rows`` has the rows to check, by table. ``trusted`` has stored rows that they may point to
-    or clash with. A broken foreign key is listed under the hub that lacks the key. Pointers to a
-    hub outside the model are not checked, since that hub is loaded on its own schedule.
+    ``rows`` has the rows to check, by table. A broken foreign key is listed under the hub that
+    lacks the key. Only pointers to a hub that is neither in the model nor stored go unchecked.
     """
-    claims = [_claims(model, model.table(name), checked) for name, checked in rows.items()]
-    for name, stored in trusted.items():
-        held = stored.select(*_own_key(model, model.table(name)), F.lit(_HOLDS))
-        claims.append(held.toDF(*_CLAIM))
-    claim = F.col("claim")
-    holders = F.count_if(claim != _POINTS)
-    rule = (
-        F.when(F.bool_or(claim == NOT_NULL), NOT_NULL)
-        .when(F.bool_or(claim == LENGTH), LENGTH)
-        .when(holders > 1, UNIQUE_KEY)
-        .when(holders == 0, FOREIGN_KEY)
-    )
-    return (
-        union_all(claims)
-        .groupBy("table_no", "hash_key", "version")
-        .agg(rule.alias("rule"))
-        .where(F.isnotnull("rule"))
-        .select(F.get(F.lit(model.names), "table_no").alias("table_name"), "hash_key", "rule")
-    )
+    hubs = {*model.names, *(stored.table.name for stored in trusted)}
+    claims = [_claims(model.table(name), checked, hubs) for name, checked in rows.items()]
+    for table, column, stored in trusted:
+        claims.append(stored.selectExpr(*_key(table, column), f"'{_STORED}'").toDF(*_CLAIM))
+    judged = union_all(claims).groupBy(*_CLAIM[:-1]).agg(F.expr(_RULE))
+    return judged.where("rule IS NOT NULL").select("table_name", "key", "rule")
 
 
 def enforce(
-    model: VaultModel, rows: Mapping[str, DataFrame], trusted: Mapping[str, DataFrame]
+    model: VaultModel, rows: Mapping[str, DataFrame], trusted: Sequence[StoredKeys] = ()
 ) -> None:
     """Raise ``IntegrityError``, with a count per table and rule, if there is any violation."""
     counts = violations(model, rows, trusted).groupBy("table_name", "rule").count().collect()
@@ -71,18 +76,43 @@ def enforce(
         raise IntegrityError({(table, rule): count for table, rule, count in counts})
 
 
-def _own_key(model: VaultModel, table: VaultTable) -> list[Column]:
-    version = F.col(LOAD_TIMESTAMP) if LOAD_TIMESTAMP in table.primary_key else F.lit(None)
-    return [F.lit(model.names.index(table.name)), F.col(table.hash_column), version]
+def repeated_business_keys(model: VaultModel, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``business_key`` that a hub holds more than once, with the ``hash_keys`` it is under.
+
+    A writer that hashes keys in its own way causes these, and leaves the hash keys unique.
+    """
+    held = stack(
+        {
+            table.name: stored[table.name].select(
+                F.col(column).cast("string").alias("business_key"),
+                F.col(table.hash_column).alias("hash_key"),
+            )
+            for table in model.tables
+            for column in table.unique_columns
+        }
+    )
+    key = ["table_name", "business_key"]
+    repeated = lookup(held, held.groupBy(*key).count().where("count > 1"), key, "left_semi")
+    hash_keys = F.array_join(F.sort_array(F.collect_list("hash_key")), ",")
+    return repeated.groupBy(*key).agg(F.count("*").alias("row_count"), hash_keys.alias("hash_keys"))
+
+
+def _key(table: VaultTable, column: str) -> list[str]:
+    """The SQL for a key of a table whose value is in ``column``."""
+    version = LOAD_TIMESTAMP if LOAD_TIMESTAMP in table.primary_key else "NULL::timestamp_ntz"
+    is_business_key = column in table.unique_columns
+    return [repr(table.name), str(is_business_key), f"string({quoted(column)})", version]
 
 
-def _claims(model: VaultModel, table: VaultTable, rows: DataFrame) -> DataFrame:
-    has_null = any_of(map(F.isnull, table.required_columns))
+def _claims(table: VaultTable, rows: DataFrame, known_hubs: set[str]) -> DataFrame:
+    has_null = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in table.required_columns))
     too_long = any_of(limit.exceeded() for limit in table.stored_limits)
     own_claim = F.when(has_null, NOT_NULL).when(too_long, LENGTH).otherwise(_HOLDS)
-    cells = [*_own_key(model, table), own_claim]
-    for key in table.foreign_keys:
-        if key.hub.name in model.names:
-            hub_no = F.lit(model.names.index(key.hub.name))
-            cells += [hub_no, F.col(key.hash_column), F.lit(None), F.lit(_POINTS)]
-    return rows.select(F.stack(F.lit(len(cells) // len(_CLAIM)), *cells).alias(*_CLAIM))
+    pointers = [key for key in table.foreign_keys if key.hub.name in known_hubs]
+    claims = [
+        [*_key(table, table.hash_column), "_own_claim"],
+        *([*_key(table, column), f"'{_HOLDS}'"] for column in table.unique_columns),
+        *([*_key(key.hub, key.hash_column), f"'{_POINTS}'"] for key in pointers),
+    ]
+    stacked = f"stack({len(claims)}, {', '.join(map(', '.join, claims))}) AS ({', '.join(_CLAIM)})"
+    return rows.withColumn("_own_claim", own_claim).selectExpr(stacked)

@@ -23,7 +23,7 @@ def backfill(vault: Vault, satellite: Satellite, history: DataFrame, late: DataF
 
     ``history`` is all source rows, the late ones included. New keys go to the hub first, and new
     rejects to the quarantine. Returns the versions that were 'added', 'removed' or 'redated', with
-    their old and new load times.
+    their old and new load times. Only those rows are written.
     """
     hub, key = satellite.hub, satellite.hash_column
     if hub.name in vault.model.names:
@@ -45,11 +45,11 @@ def backfill(vault: Vault, satellite: Satellite, history: DataFrame, late: DataF
         lambda: materialize(offer.rows[satellite.name].join(affected, key, "left_semi")),
         lambda: vault.prepare(offer.only_rejects()).publish(),
     )
-    stored = vault.table(satellite.name).read(repaired.schema)
-    vault.table(satellite.name).replace(
-        stored.join(affected, key, "left_anti").unionByName(repaired)
-    )
-    return _corrections(stored.join(affected, key, "left_semi"), repaired, satellite)
+    table = vault.table(satellite.name)
+    stored = materialize(table.read(repaired.schema).join(affected, key, "left_semi"))
+    wrong = stored.exceptAll(repaired).select(*satellite.primary_key)
+    vault.warehouse.publish_together(table.draft_correction(wrong, repaired.exceptAll(stored)))
+    return _corrections(stored, repaired, satellite)
 
 
 def _corrections(before: DataFrame, after: DataFrame, satellite: Satellite) -> DataFrame:

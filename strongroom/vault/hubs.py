@@ -55,6 +55,10 @@ class Hub(VaultTable):
     def columns(self) -> tuple[str, ...]:
         return (self.hash_column, self.key_column, LOAD_TIMESTAMP, RECORD_SOURCE)
 
+    @property
+    def unique_columns(self) -> tuple[str, ...]:
+        return (self.key_column,)
+
     @property
     def source_limits(self) -> tuple[SourceLimit, ...]:
         return tuple(
@@ -80,14 +84,14 @@ class Hub(VaultTable):
         identity = self.identity(self.key_column).alias(self.identity_column)
         return self.spellings(sources).select("load_ts", identity)
 
-    def screened_rows(self, sources: Sources) -> Screened:
+    def screened_rows(self, sources: Sources, per_run: bool = False) -> Screened:
         spellings = self.spellings(sources)
         for limit in self.stored_limits:
             spellings = spellings.where(~limit.exceeded())
-        return Screened(self._first_sightings(spellings))
+        return Screened(self._first_sightings(spellings, per_run))
 
-    def unscreened_rows(self, sources: Sources) -> DataFrame:
-        return self._first_sightings(self.spellings(sources))
+    def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
+        return self._first_sightings(self.spellings(sources), per_run)
 
     def spellings(self, sources: Sources) -> DataFrame:
         """``load_ts`` and the key, as it would be stored, of every mention in the sources."""
@@ -99,11 +103,12 @@ class Hub(VaultTable):
             for source, columns in self.feeds.items()
         ).where(F.isnotnull(self.key_column))
 
-    def _first_sightings(self, spellings: DataFrame) -> DataFrame:
+    def _first_sightings(self, spellings: DataFrame, per_run: bool) -> DataFrame:
         address = hash_key(self.entity, self.identity(self.key_column)).alias(self.hash_column)
-        first = spellings.groupBy(self.key_column).agg(F.min("load_ts").alias(LOAD_TIMESTAMP))
+        run = ["load_ts"] if per_run else []
+        first = spellings.groupBy(self.key_column, *run).agg(F.min("load_ts").alias(LOAD_TIMESTAMP))
         if not self.by_name:
-            return first.select(address, "*")
+            return first.select(address, self.key_column, LOAD_TIMESTAMP)
         # Choosing among texts needs a sort, so it waits until each spelling is down to one row.
         earliest = F.min(F.struct(LOAD_TIMESTAMP, self.key_column)).alias("earliest")
-        return first.groupBy(address).agg(earliest).select(self.hash_column, "earliest.*")
+        return first.groupBy(address, *run).agg(earliest).select(self.hash_column, "earliest.*")

@@ -69,14 +69,16 @@ class Link(VaultTable):
         named = [identity.alias(name) for name, identity in keys.items()]
         return sources[self.source].select("load_ts", *named).where(all_of(map(F.isnotnull, keys)))
 
-    def screened_rows(self, sources: Sources) -> Screened:
+    def screened_rows(self, sources: Sources, per_run: bool = False) -> Screened:
         too_long = any_of(limit.exceeded() for _, limit in self.source_limits)
-        return Screened(self.unscreened_rows({self.source: sources[self.source].where(~too_long)}))
+        fitting = {self.source: sources[self.source].where(~too_long)}
+        return Screened(self.unscreened_rows(fitting, per_run))
 
-    def unscreened_rows(self, sources: Sources) -> DataFrame:
+    def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
         keys = [key.identity_column for key in self.foreign_keys]
         # The keys are smaller than their hashes, so they are made distinct first.
-        first = self.identities(sources).groupBy(*keys).agg(F.min("load_ts").alias(LOAD_TIMESTAMP))
+        mentions = self.identities(sources).groupBy(*keys, *(["load_ts"] if per_run else []))
+        first = mentions.agg(F.min("load_ts").alias(LOAD_TIMESTAMP))
         pointers = [
             hash_key(key.hub.entity, key.identity_column).alias(key.hash_column)
             for key in self.foreign_keys

@@ -2,25 +2,29 @@
 
 A load drafts the unseen rows of all tables side by side, audits the drafts, and only then
 publishes them, hubs first. Wherever it stops, readers see no orphans and no part of a write, and
-running it again adds exactly what is missing.
+running it again adds exactly what is missing. A rebuild or a strict load becomes visible in all
+tables at once.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strongroom.functions.values import utc_time, utc_times
-from strongroom.history.runs import run_times
+from strongroom.functions.values import utc_time
 from strongroom.operators.relations import is_small_against, row_counts, stack, union_all, unseen
-from strongroom.session import map_concurrently, run_concurrently
+from strongroom.session import map_concurrently
 from strongroom.sources.warehouse import QUARANTINE_LAYER, VAULT_LAYER, Draft, Table, Warehouse
 from strongroom.vault import audit, quarantine
-from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel
-from strongroom.vault.offer import Offer
+from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel, VaultTable
+from strongroom.vault.offer import Offer, offers_by_run
+
+_log = logging.getLogger(__name__)
 
 
 def as_run(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -32,6 +36,7 @@ def as_run(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
 class PreparedLoad:
     """A load that is written and audited, but not visible yet."""
 
+    warehouse: Warehouse
     hubs: Sequence[Draft]
     dependents: Sequence[Draft]
 
@@ -40,8 +45,11 @@ class PreparedLoad:
         for draft in self.hubs:
             draft.publish()
 
-    def publish(self) -> None:
-        """Publish the hubs, then the satellites, links and rejects."""
+    def publish(self, at_once: bool = False) -> None:
+        """Publish the hubs, then the satellites, links and rejects; or all of them ``at_once``."""
+        if at_once:
+            self.warehouse.publish_together([*self.hubs, *self.dependents])
+            return
         for draft in (*self.hubs, *self.dependents):
             draft.publish()
 
@@ -77,37 +85,42 @@ class Vault:
         A batch of several runs gives the same vault as loading them one by one. Rows that would
         break a rule are quarantined; if ``strict``, they raise ``IntegrityError`` instead.
         """
-        self.prepare(Offer.of(self.model, sources, strict)).publish()
+        self.prepare(Offer.of(self.model, sources, strict)).publish(at_once=strict)
 
     def rebuild(self, sources: Sources, strict: bool = False) -> None:
-        """Replace the vault with one batch. If that cannot be loaded, the earlier vault stays."""
-        prepared = self.prepare(Offer.of(self.model, sources, strict), reset=True)
-        # The old satellites and links go first, or they would point into the new hubs.
-        for table in self.model.tables:
-            if table.foreign_keys and self.table(table.name).exists():
-                self.table(table.name).replace(self.read(table.name).limit(0))
-        prepared.publish()
-
-    def load_runs(self, sources: Sources, batches: int | None = None) -> list[datetime]:
-        """Load a history, oldest run first, and return the runs.
-
-        The sources are reduced once to what each run was the first to offer. Each run is then a
-        load of its own against the stored vault, unless runs are grouped into at most ``batches``
-        loads. Fewer loads read the stored keys less often; more lose less when a job fails.
+        """Replace the vault with one batch. If that fails or stops, the earlier vault stays."""
+        self.prepare(Offer.of(self.model, sources, strict), reset=True).publish(at_once=True)
+
+    def load_runs(self, sources: Sources) -> None:
+        """Load a history, oldest run first. Each run is a load of its own against the stored vault.
+
+        That ends like one ``load`` of all runs, but a failure loses only the run that it hits.
         """
-        runs, offer = run_concurrently(
-            self.warehouse.spark,
-            lambda: run_times(union_all(rows.select("load_ts") for rows in sources.values())),
-            lambda: Offer.of(self.model, sources).materialized(),
-        )
-        if not runs:
+        for _, offer in offers_by_run(self.model, sources):
             self.prepare(offer).publish()
-            return runs
-        size = ceil(len(runs) / batches) if batches else 1
-        for start in range(0, len(runs), size):
-            group = runs[start : start + size]
-            self.prepare(offer.between(group[0], group[-1])).publish()
-        return runs
+        self.create_tables(sources)
+
+    def attempt_runs(self, sources: Sources) -> Iterator[tuple[datetime, set[str]]]:
+        """Load each run of a history whole or not at all, and yield the rules that it breaks.
+
+        Nothing is quarantined. A refused run changes no table, and the later runs are still tried.
+        """
+        self.create_tables(sources)
+        for load_ts, offer in offers_by_run(self.model, sources, strict=True):
+            try:
+                self.prepare(offer).publish(at_once=True)
+            except audit.IntegrityError as refusal:
+                _log.warning("refused the run of %s: %s", load_ts, refusal)
+                yield load_ts, {rule for _, rule in refusal.broken}
+            else:
+                yield load_ts, set()
+
+    def create_tables(self, sources: Sources) -> None:
+        """Create the absent tables, empty, with the types that these sources give them."""
+        if absent := [name for name in self.model.names if not self.table(name).exists()]:
+            nothing = {name: rows.limit(0) for name, rows in sources.items()}
+            empty = Offer.of(self.model.only(*absent), nothing, strict=True).rows
+            map_concurrently(self.warehouse.spark, lambda n: self.table(n).append(empty[n]), absent)
 
     def prepare(self, offer: Offer, reset: bool = False) -> PreparedLoad:
         """Write and audit a load. With ``reset``, it ignores and will replace what is stored."""
@@ -124,16 +137,17 @@ class Vault:
         new = {name: drafts[name] for name in self.model.names if name in drafts}
         if new:
             rows = {name: draft.rows for name, draft in new.items()}
-            audit.enforce(self.model, rows, trusted={} if reset else self._stored_near(new))
+            audit.enforce(self.model, rows, trusted=() if reset else self._stored_near(new))
         hubs = [table.name for table in self.model.tables if not table.foreign_keys]
         return PreparedLoad(
+            self.warehouse,
             hubs=[draft for name, draft in drafts.items() if name in hubs],
             dependents=[draft for name, draft in drafts.items() if name not in hubs],
         )
 
     def violations(self) -> DataFrame:
         """Audit everything that is stored, as ``audit.violations`` does. Empty if all is well."""
-        return audit.violations(self.model, self.read_all(), trusted={})
+        return audit.violations(self.model, self.read_all())
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every stored table."""
@@ -152,14 +166,12 @@ class Vault:
             }
         )
 
-    def load_log(self, runs: Sequence[datetime]) -> DataFrame:
-        """For each of the runs and each table, the ``rows_added`` and the ``row_count`` after it.
+    def load_log(self, runs: DataFrame) -> DataFrame:
+        """For each ``load_ts`` and each table, the ``rows_added`` and the ``row_count`` after it.
 
         The log is derived from the stored load times, so it cannot disagree with the tables.
         """
-        expected = self.warehouse.spark.range(1).select(
-            F.explode(utc_times(runs)).alias(LOAD_TIMESTAMP), F.lit(True).alias("listed")
-        )
+        expected = runs.select(F.col("load_ts").alias(LOAD_TIMESTAMP), F.lit(True).alias("listed"))
         slots = expected.withColumn("table_name", F.explode(F.lit(self.model.names)))
         so_far = Window.partitionBy("table_name").orderBy("load_ts")
         return (
@@ -174,36 +186,42 @@ class Vault:
             .drop("listed")
         )
 
-    def _stored_near(self, drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
-        """The stored hub keys that drafts may point to, and the stored versions of their runs."""
-        stored = {}
-        for table in self.model.tables:
-            storage, draft = self.table(table.name), drafts.get(table.name)
-            pointers = [
-                (drafts[name], key.hash_column)
-                for name in drafts
-                for key in self.model.table(name).foreign_keys
-                if key.hub.name == table.name
-            ]
-            if pointers and storage.exists():
-                stored[table.name] = _hub_keys(storage, table.hash_column, pointers)
-            elif draft and LOAD_TIMESTAMP in table.primary_key and storage.exists():
+    def _stored_near(self, drafts: Mapping[str, Draft]) -> list[audit.StoredKeys]:
+        """The stored keys that drafts may point to or repeat, in any hub of the warehouse."""
+        stored, hubs, pointers = [], {}, defaultdict(list)
+        for name, draft in drafts.items():
+            table = self.model.table(name)
+            for key in table.foreign_keys:
+                hubs[key.hub.name] = key.hub
+                pointers[key.hub.name].append((draft, key.hash_column))
+            for column in table.unique_columns:
+                stored += self._stored_keys(table, column, [(draft, column)])
+            if LOAD_TIMESTAMP in table.primary_key and self.table(name).exists():
                 recent = F.col(LOAD_TIMESTAMP) >= draft.aggregates["earliest"]
-                stored[table.name] = storage.read(draft.rows.schema).where(recent)
+                versions = self.table(name).read(draft.rows.schema).where(recent)
+                stored.append(audit.StoredKeys(table, table.hash_column, versions))
+        for name, hub in hubs.items():
+            stored += self._stored_keys(hub, hub.hash_column, pointers[name])
         return stored
 
-
-def _hub_keys(hub: Table, column: str, pointers: Sequence[tuple[Draft, str]]) -> DataFrame:
-    """A stored hub's keys; for a small load into a large hub, only those that are pointed to."""
-    keys = hub.read(f"{column} string")
-    if not is_small_against(sum(draft.count for draft, _ in pointers), hub):
-        return keys
-    wanted = union_all(draft.rows.select(pointer).toDF(column) for draft, pointer in pointers)
-    return keys.join(F.broadcast(wanted), column, "left_semi")
+    def _stored_keys(
+        self, table: VaultTable, column: str, mentions: Sequence[tuple[Draft, str]]
+    ) -> list[audit.StoredKeys]:
+        """A stored key column; for a small load into a large table, only the keys it mentions."""
+        storage, (first, its_column) = self.table(table.name), mentions[0]
+        if not storage.exists():
+            return []
+        keys = storage.read(StructType().add(column, first.rows.schema[its_column].dataType))
+        if is_small_against(sum(draft.count for draft, _ in mentions), storage):
+            wanted = union_all(draft.rows.select(name).toDF(column) for draft, name in mentions)
+            keys = keys.join(F.broadcast(wanted), column, "left_semi")
+        return [audit.StoredKeys(table, column, keys)]
 
 
 def _draft_unseen(offer: Offer, name: str, table: Table, key: Sequence[str]) -> Draft | None:
     """Draft the rows that a table lacks. None if there are none, unless that creates the table."""
+    if offer.max_rows.get(name) == 0 and table.exists():
+        return None
     rows = unseen(offer.rows[name], table, key, offer.max_rows.get(name))
     draft = table.draft(rows, "append", earliest=F.min(LOAD_TIMESTAMP).cast("string"))
     return draft if draft.count or not table.exists() else None

@@ -91,6 +91,11 @@ class VaultTable(ABC):
         """The columns on which no two stored rows may agree."""
         return (self.hash_column,)
 
+    @property
+    def unique_columns(self) -> tuple[str, ...]:
+        """Further columns, on each of which no two stored rows may agree."""
+        return ()
+
     @property
     def novelty_key(self) -> tuple[str, ...]:
         """The columns that tell whether a row is stored already."""
@@ -106,11 +111,14 @@ class VaultTable(ABC):
         """``load_ts`` and the unhashed keys of every mention in the sources, however long."""
 
     @abstractmethod
-    def screened_rows(self, sources: Sources) -> Screened:
-        """The batch's rows, less those that break a rule, each stamped with its first run."""
+    def screened_rows(self, sources: Sources, per_run: bool = False) -> Screened:
+        """The batch's rows, less those that break a rule, each stamped with its first run.
+
+        With ``per_run``, every run offers all its rows, whatever earlier runs have offered.
+        """
 
     @abstractmethod
-    def unscreened_rows(self, sources: Sources) -> DataFrame:
+    def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
         """The batch's rows with nothing left out, which may break the table's rules."""
 
 
@@ -139,3 +147,7 @@ class VaultModel:
     def only(self, *names: str) -> "VaultModel":
         """A part of the model, to be loaded on its own schedule."""
         return replace(self, tables=tuple(self.table(name) for name in names))
+
+    def with_hubs_of(self, table: VaultTable) -> "VaultModel":
+        """The smallest part that can hold a table: the table, and the hubs that it points to."""
+        return self.only(*dict.fromkeys(key.hub.name for key in table.foreign_keys), table.name)

@@ -1,24 +1,17 @@
 """What a batch of sources has for each table of a model, whether it is stored yet or not."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.values import utc_time
-from strongroom.operators.lineage import Materialized
+from strongroom.operators.relations import stack, union_all
 from strongroom.session import map_concurrently, run_concurrently
+from strongroom.sources.folders import ScratchFolder
 from strongroom.vault import quarantine
-from strongroom.vault.model import (
-    LOAD_TIMESTAMP,
-    RECORD_SOURCE,
-    Screened,
-    Sources,
-    VaultModel,
-    VaultTable,
-)
+from strongroom.vault.model import LOAD_TIMESTAMP, RECORD_SOURCE, Sources, VaultModel, VaultTable
 
 
 @dataclass(frozen=True)
@@ -33,14 +26,17 @@ class Offer:
     max_rows: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, model: VaultModel, sources: Sources, strict: bool = False) -> "Offer":
+    def of(
+        cls, model: VaultModel, sources: Sources, strict: bool = False, per_run: bool = False
+    ) -> "Offer":
         """Derive the rows. Those that break a rule become rejects, or stay in if ``strict``."""
         spark = next(iter(sources.values())).sparkSession
 
         def derive(table: VaultTable) -> tuple[DataFrame, list[DataFrame]]:
-            rows, outranked = (
-                Screened(table.unscreened_rows(sources)) if strict else table.screened_rows(sources)
-            )
+            if strict:
+                rows, outranked = table.unscreened_rows(sources, per_run), None
+            else:
+                rows, outranked = table.screened_rows(sources, per_run)
             labelled = rows.withColumn(RECORD_SOURCE, F.lit(model.record_source))
             lost = [quarantine.competing_versions(table.name, outranked)] if outranked else []
             return labelled.select(*table.columns), lost
@@ -56,16 +52,6 @@ class Offer:
             offered[quarantine.TABLE] = quarantine.keyed(rejects)
         return cls(spark, offered)
 
-    def materialized(self) -> "Offer":
-        """The same offer, computed once and sorted so that reading a run can skip the others."""
-        by_run = [rows.sortWithinPartitions(LOAD_TIMESTAMP) for rows in self.rows.values()]
-        stored = map_concurrently(self.spark, Materialized, by_run)
-        return Offer(
-            self.spark,
-            rows={name: written.rows for name, written in zip(self.rows, stored)},
-            max_rows={name: written.count for name, written in zip(self.rows, stored)},
-        )
-
     def bounded(self, max_rows: int) -> "Offer":
         """The same offer, from a caller who knows that no table has more rows in it than this."""
         return replace(self, max_rows=dict.fromkeys(self.rows, max_rows))
@@ -75,7 +61,34 @@ class Offer:
         rejects = {name: rows for name, rows in self.rows.items() if name == quarantine.TABLE}
         return replace(self, rows=rejects)
 
-    def between(self, first_run: datetime, last_run: datetime) -> "Offer":
-        """What these runs, and those between them, were the first to offer."""
-        in_runs = F.col(LOAD_TIMESTAMP).between(utc_time(first_run), utc_time(last_run))
-        return replace(self, rows={name: rows.where(in_runs) for name, rows in self.rows.items()})
+
+def offers_by_run(
+    model: VaultModel, sources: Sources, strict: bool = False
+) -> Iterator[tuple[datetime, Offer]]:
+    """Each run of a history, oldest first, with all that it offers and the exact size of that.
+
+    The sources are read once. Their rows are filed by table and run, so a load reads only its own.
+    """
+    whole = Offer.of(model, sources, strict, per_run=True)
+    spark, scratch = whole.spark, ScratchFolder(whole.spark, "offers")
+    run = F.hex(F.col(LOAD_TIMESTAMP).cast("string")).alias("run")
+
+    def file_by_run(name: str) -> DataFrame:
+        rows, folder = whole.rows[name].select("*", run), f"{scratch.path}/{name}"
+        rows.hint("rebalance", "run").write.parquet(folder, partitionBy="run")
+        return spark.read.schema(rows.schema).parquet(folder).select(LOAD_TIMESTAMP)
+
+    def filed(name: str, run: str, count: int) -> DataFrame:
+        folders = [f"{scratch.path}/{name}/run={run}"] if count else []
+        return spark.read.schema(whole.rows[name].schema).parquet(*folders)
+
+    offered = stack(dict(zip(whole.rows, map_concurrently(spark, file_by_run, whole.rows))))
+    # A run may offer nothing at all.
+    runs = [rows.select(F.col("load_ts").alias(LOAD_TIMESTAMP)) for rows in sources.values()]
+    sizes = [F.count_if(F.col("table_name") == name) for name in whole.rows]
+    calendar = union_all([offered, *runs]).groupBy(LOAD_TIMESTAMP).agg(run, *sizes)
+    for load_ts, label, *counts in calendar.orderBy(LOAD_TIMESTAMP).toLocalIterator():
+        max_rows = dict(zip(whole.rows, counts))
+        rows = {name: filed(name, label, count) for name, count in max_rows.items()}
+        yield load_ts, Offer(spark, rows, max_rows)
+    scratch.discard()

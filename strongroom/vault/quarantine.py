@@ -15,6 +15,7 @@ from strongroom.functions.values import any_of
 from strongroom.operators.constraints import LengthLimit
 from strongroom.operators.relations import union_all
 from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel
+from strongroom.vault.satellites import SEQUENCE
 
 TABLE = "vault_rows"
 REJECT_KEY = "reject_key"
@@ -43,9 +44,13 @@ def keyed(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def summary(quarantined: DataFrame) -> DataFrame:
-    """The number of refused ``records`` per load, table and reason."""
+    """The number of refused source ``records`` per load, table and reason.
+
+    A numbered record that was refused in both of its roles counts once.
+    """
+    identity = F.coalesce(F.get_json_object("record", f"$.{SEQUENCE}"), "record")
     causes = quarantined.groupBy(LOAD_TIMESTAMP, "table_name", "reason")
-    return causes.agg(F.count("*").alias("records"))
+    return causes.agg(F.count_distinct(identity).alias("records"))
 
 
 def _overlong(source: DataFrame, limits: Mapping[LengthLimit, list[str]]) -> DataFrame:

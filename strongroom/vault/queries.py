@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.history.runs import is_late, run_times
+from strongroom.history.runs import is_late, runs_of
 from strongroom.sources.inputs import read_input, read_snapshots, read_staging
 from strongroom.sources.warehouse import VAULT_LAYER, Warehouse
 from strongroom.vault import catalog, quarantine, reading
@@ -12,17 +12,7 @@ from strongroom.vault.backfill import backfill
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import Vault, as_run, scratch_vault
 from strongroom.vault.model import HASHDIFF, LOAD_TIMESTAMP, VaultTable
-
-# The parts of the vault that reconstruction and the point-in-time table read.
-_READABLE = CHARACTER_VAULT.only(
-    *(name for name in CHARACTER_VAULT.names if name != catalog.LOCATION_DETAILS.name)
-)
-_TIMED = CHARACTER_VAULT.only(
-    catalog.CHARACTER.name,
-    catalog.CHARACTER_DETAILS.name,
-    catalog.LOCATION_DETAILS.name,
-    catalog.CURRENT_LOCATION_LINK.name,
-)
+from strongroom.vault.retraction import retract_run
 
 
 def load_hub_character(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +57,19 @@ def load_link_character_species(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reconstruct_first_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten readable rows of a vault built from staging, as a spot check."""
-    vault = scratch_vault(_READABLE, character_sources(as_run(read_staging(spark, data_dir))))
-    return reading.first_characters(vault.read_all())
+    sources = character_sources(as_run(read_staging(spark, data_dir)))
+    return reading.first_characters(scratch_vault(CHARACTER_VAULT, sources).read_all())
 
 
 def reconstruct_character_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version and link of every character, as readable rows."""
-    vault = scratch_vault(_READABLE, character_sources(read_snapshots(spark, data_dir)))
+    vault = scratch_vault(CHARACTER_VAULT, character_sources(read_snapshots(spark, data_dir)))
     return reading.character_history(vault.read_all())
 
 
 def current_characters_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest that the vault knows of each character."""
-    vault = scratch_vault(_READABLE, character_sources(read_snapshots(spark, data_dir)))
+    vault = scratch_vault(CHARACTER_VAULT, character_sources(read_snapshots(spark, data_dir)))
     return reading.current_characters(vault.read_all())
 
 
@@ -103,10 +93,19 @@ def backfill_late_satellite_rows(spark: SparkSession, data_dir: str) -> DataFram
     """Load the character satellite from punctual rows, fold in the late ones, list the changes."""
     snapshots, satellite = read_snapshots(spark, data_dir), catalog.CHARACTER_DETAILS
     punctual = character_sources(snapshots.where(~is_late()))
-    vault = scratch_vault(CHARACTER_VAULT.only(satellite.name), punctual)
+    vault = scratch_vault(CHARACTER_VAULT.with_hubs_of(satellite), punctual)
     return backfill(vault, satellite, snapshots, snapshots.where(is_late()))
 
 
+def retract_vault_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all runs, take the second one back out, and list what became of its rows."""
+    snapshots = read_snapshots(spark, data_dir)
+    history = character_sources(snapshots)
+    second = runs_of(snapshots).orderBy("load_ts").offset(1).first()
+    run = second.load_ts if second else datetime.max
+    return retract_run(scratch_vault(CHARACTER_VAULT, history), history, run)
+
+
 def episode_hub_and_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ever appeared in which episode: the stored link, joined to the episode hub."""
     sources = catalog.episode_sources(read_snapshots(spark, data_dir))
@@ -127,14 +126,14 @@ def model_driven_order_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_table(spark: SparkSession, data_dir: str, table: VaultTable) -> DataFrame:
-    """Load the older half of the runs, then append what is unseen in the newer half."""
-    vault = Vault(Warehouse.scratch(spark), CHARACTER_VAULT.only(table.name))
-    vault.load_runs(character_sources(read_snapshots(spark, data_dir)), batches=2)
+    """Load the runs one by one into a table and the hubs that it points to."""
+    vault = Vault(Warehouse.scratch(spark), CHARACTER_VAULT.with_hubs_of(table))
+    vault.load_runs(character_sources(read_snapshots(spark, data_dir)))
     return vault.read(table.name)
 
 
 def _with_point_in_time(snapshots: DataFrame) -> tuple[reading.StoredTables, DataFrame]:
-    vault = scratch_vault(_TIMED, character_sources(snapshots))
+    vault = scratch_vault(CHARACTER_VAULT, character_sources(snapshots))
     tables, stored = vault.read_all(), vault.warehouse.table(VAULT_LAYER, "pit_character")
-    stored.replace(reading.point_in_time(tables, run_times(snapshots)))
+    stored.replace(reading.point_in_time(tables, runs_of(snapshots)))
     return tables, stored.read()

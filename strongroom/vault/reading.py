@@ -4,15 +4,15 @@ Each link meets its far hub first, as a plain join of two scans in which Spark c
 location. All that remains is joined on the character key, and shares one partitioning.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.values import utc_times
-from strongroom.operators.ranking import first_per_key, top_per_key
-from strongroom.operators.relations import union_all
+from strongroom.operators.lineage import Materialized
+from strongroom.operators.products import join_multiplying
+from strongroom.operators.ranking import first_per_key, top_per_key, with_row_index
+from strongroom.operators.relations import broadcast_if_small, union_all
 from strongroom.vault.catalog import (
     CHARACTER,
     CHARACTER_DETAILS,
@@ -40,8 +40,10 @@ def character_history(tables: StoredTables) -> DataFrame:
 
     Two versions and two current locations give four rows. A role without links gives null.
     """
-    roles = {role: _linked_names(tables, role) for role in _ROLES}
-    return _assemble(tables, tables[CHARACTER_DETAILS.name], roles)
+    versions = _ids(tables).join(tables[CHARACTER_DETAILS.name].select(_KEY, *_DETAILS), _KEY)
+    roles = [_linked_names(tables, role).select(_KEY, role) for role in _ROLES]
+    factors = [tables[table.name] for table in (CHARACTER_DETAILS, *_ROLES.values())]
+    return join_multiplying(versions, roles, _KEY, factors).drop(_KEY)
 
 
 def first_characters(tables: StoredTables, count: int = 10) -> DataFrame:
@@ -78,8 +80,8 @@ def current_characters(tables: StoredTables) -> DataFrame:
     return _assemble(tables, details, roles, F.col(LOAD_TIMESTAMP).alias("details_load_timestamp"))
 
 
-def point_in_time(tables: StoredTables, moments: Sequence[datetime]) -> DataFrame:
-    """For each moment and each character known by then, the vault rows that were newest.
+def point_in_time(tables: StoredTables, runs: DataFrame) -> DataFrame:
+    """For each ``load_ts`` and each character known by then, the vault rows that were newest.
 
     With this table, a query about the past needs only equi-joins. It names the character's
     version, its current location and that location's version; each is null if there was none.
@@ -101,8 +103,9 @@ def point_in_time(tables: StoredTables, moments: Sequence[datetime]) -> DataFram
         .agg(*[F.min(name).alias(name) for name in tracked])
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in tracked})
     )
-    characters = _in_force(states, _KEY, moments).where("known")
-    locations = _in_force(tables[LOCATION_DETAILS.name], place, moments).select(
+    timeline = _timeline(runs, events, tables[LOCATION_DETAILS.name])
+    characters = _in_force(states, _KEY, timeline).where("known")
+    locations = _in_force(tables[LOCATION_DETAILS.name], place, timeline).select(
         place, "as_of", F.col(LOAD_TIMESTAMP).alias("location_load_timestamp")
     )
     return characters.join(locations, [place, "as_of"], "left").select(
@@ -112,8 +115,7 @@ def point_in_time(tables: StoredTables, moments: Sequence[datetime]) -> DataFram
 
 def characters_as_of(tables: StoredTables, pointers: DataFrame) -> DataFrame:
     """The rows of a ``point_in_time`` table made readable: what the vault knew at each moment."""
-    ids = tables[CHARACTER.name].select(_KEY, F.col(CHARACTER.key_column).alias("character_id"))
-    rows = pointers.join(ids, _KEY)
+    rows = pointers.join(_ids(tables), _KEY)
     for satellite, pointer in (
         (CHARACTER_DETAILS, "details_load_timestamp"),
         (LOCATION_DETAILS, "location_load_timestamp"),
@@ -123,14 +125,28 @@ def characters_as_of(tables: StoredTables, pointers: DataFrame) -> DataFrame:
     return rows.select("as_of", "character_id", *_DETAILS, "location_name", "location_url")
 
 
-def _in_force(versions: DataFrame, key: str, moments: Sequence[datetime]) -> DataFrame:
-    """Repeat each version for the moments, named ``as_of``, at which it was its key's newest."""
-    until = F.lead(LOAD_TIMESTAMP).over(Window.partitionBy(key).orderBy(LOAD_TIMESTAMP))
-    covered = F.filter(
-        utc_times(moments),
-        lambda at: (at >= F.col(LOAD_TIMESTAMP)) & (F.isnull("until") | (at < F.col("until"))),
+def _timeline(runs: DataFrame, *loaded: DataFrame) -> Materialized:
+    """Every time of a run or a stored row, numbered by ``tick``. A run's is also ``as_of``."""
+    asked = runs.select(F.col("load_ts").alias(LOAD_TIMESTAMP), F.col("load_ts").alias("as_of"))
+    times = union_all([asked, *(rows.select(LOAD_TIMESTAMP) for rows in loaded)])
+    distinct = times.groupBy(LOAD_TIMESTAMP).agg(F.max("as_of").alias("as_of"))
+    return Materialized(with_row_index(distinct, [LOAD_TIMESTAMP], "tick"))
+
+
+def _in_force(versions: DataFrame, key: str, timeline: Materialized) -> DataFrame:
+    """Repeat each version for the runs, named ``as_of``, at which it was its key's newest."""
+    ticks = broadcast_if_small(timeline)
+    until = F.lead("tick", 1, timeline.count).over(Window.partitionBy(key).orderBy(LOAD_TIMESTAMP))
+    return (
+        versions.join(ticks.drop("as_of"), LOAD_TIMESTAMP)
+        .withColumn("until", until)
+        .withColumn("tick", F.explode(F.sequence("tick", F.col("until") - 1)))
+        .join(ticks.select("tick", "as_of").dropna(), "tick")
     )
-    return versions.withColumn("until", until).withColumn("as_of", F.explode(covered))
+
+
+def _ids(tables: StoredTables) -> DataFrame:
+    return tables[CHARACTER.name].select(_KEY, F.col(CHARACTER.key_column).alias("character_id"))
 
 
 def _linked_names(tables: StoredTables, role: str) -> DataFrame:
@@ -143,8 +159,7 @@ def _linked_names(tables: StoredTables, role: str) -> DataFrame:
 def _assemble(
     tables: StoredTables, details: DataFrame, roles: Mapping[str, DataFrame], *extra: Column
 ) -> DataFrame:
-    ids = tables[CHARACTER.name].select(_KEY, F.col(CHARACTER.key_column).alias("character_id"))
-    rows = ids.join(details, _KEY)
+    rows = _ids(tables).join(details, _KEY)
     for role, linked in roles.items():
         rows = rows.join(linked.select(_KEY, role), _KEY, "left")
     return rows.select("character_id", *_DETAILS, *roles, *extra)

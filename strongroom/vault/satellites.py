@@ -121,15 +121,17 @@ class Satellite(VaultTable):
         greatest = [F.max(name).alias(name) for name in self._pooled]
         return mentions.groupBy(*self._slot, *self._plain).agg(*greatest)
 
-    def screened_rows(self, sources: Sources) -> Screened:
+    def screened_rows(self, sources: Sources, per_run: bool = False) -> Screened:
         mentions = self._mentions(sources).where(~F.col("_too_long")).drop("_too_long")
-        chosen, outranked = self._contest(mentions) if self._pooled else self._choose(mentions)
-        return Screened(
-            first_per_key(self._versions(chosen), self.novelty_key, [LOAD_TIMESTAMP]), outranked
-        )
+        chosen, outranked = self._pool(mentions) if self._pooled else self._choose(mentions)
+        once_per = self.primary_key if per_run else self.novelty_key
+        versions = first_per_key(self._versions(chosen), once_per, [LOAD_TIMESTAMP])
+        return Screened(versions, outranked)
 
-    def unscreened_rows(self, sources: Sources) -> DataFrame:
+    def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
         versions = self._versions(self.proposals(sources))
+        if per_run:
+            return versions
         first = versions.groupBy(*self.novelty_key).agg(F.min(LOAD_TIMESTAMP).alias(LOAD_TIMESTAMP))
         return lookup(versions, first, [*self.novelty_key, LOAD_TIMESTAMP], "left_semi")
 
@@ -155,7 +157,7 @@ class Satellite(VaultTable):
 
     def _mentions(self, sources: Sources) -> DataFrame:
         source = sources[self.source]
-        sequence = [SEQUENCE] if SEQUENCE in source.columns and not self._pooled else []
+        sequence = [SEQUENCE] if SEQUENCE in source.columns else []
         roles = [
             [
                 self.hub.identity(column).alias(self.hub.identity_column),
@@ -181,19 +183,25 @@ class Satellite(VaultTable):
         )
         if not disputed.count:
             return Screened(mentions)
-        winners, outranked = self._contest(lookup(mentions, disputed.rows, self._slot, "left_semi"))
+        rivals = materialize(lookup(mentions, disputed.rows, self._slot, "left_semi").distinct())
+        winners = self._winners(rivals)
         undisputed = mentions.join(disputed.rows, self._slot, "left_anti")
-        return Screened(undisputed.unionByName(winners), outranked)
+        return Screened(undisputed.unionByName(winners), self._losers(rivals, winners))
+
+    def _pool(self, mentions: DataFrame) -> Screened:
+        winners = materialize(self._winners(mentions.drop(SEQUENCE).distinct()))
+        return Screened(winners, self._losers(mentions, winners))
 
-    def _contest(self, mentions: DataFrame) -> Screened:
-        rivals = materialize(mentions.distinct())
+    def _winners(self, rivals: DataFrame) -> DataFrame:
         order = [
             *([F.desc(SEQUENCE)] if SEQUENCE in rivals.columns else []),
             *map(F.asc_nulls_last, self._plain),
             *map(F.desc_nulls_last, self._pooled),
         ]
-        winners = first_per_key(rivals, self._slot, order)
-        return Screened(winners, lookup(rivals, winners, [*self._slot, *self._plain], "left_anti"))
+        return first_per_key(rivals, self._slot, order)
+
+    def _losers(self, rivals: DataFrame, winners: DataFrame) -> DataFrame:
+        return lookup(rivals, winners, [*self._slot, *self._plain], "left_anti")
 
     def _versions(self, mentions: DataFrame) -> DataFrame:
         return mentions.select(

@@ -42,10 +42,11 @@ def single_run(staging: str) -> str:
     return f"(SELECT *, TIMESTAMP '2026-01-01' AS load_ts, 0 AS record_seq FROM {staging})"
 
 
-def location_mentions(rows: str) -> str:
+def location_mentions(rows: str, leading: str = "") -> str:
     """``load_ts``, clean ``spelling`` and trimmed ``address`` for both location roles."""
     return f"""(
-        SELECT load_ts, unnest([{clean("origin_name")}, {clean("location_name")}]) AS spelling,
+        SELECT {leading} load_ts,
+               unnest([{clean("origin_name")}, {clean("location_name")}]) AS spelling,
                nullif(trim(unnest([origin_url, location_url]), ' '), '') AS address
         FROM {rows})"""
 
@@ -221,9 +222,9 @@ VAULT_QUARANTINE_REPORT = f"""
         QUALIFY parts IS DISTINCT FROM arg_max(parts, record_seq) OVER (PARTITION BY id, load_ts)
         UNION ALL
         SELECT load_ts, 'satellite_location_details', 'competing_version'
-        FROM (SELECT DISTINCT * FROM {location_mentions("fetched")}
-              WHERE length(spelling) <= 255 AND coalesce(length(address), 0) <= 500)
-        QUALIFY spelling > min(spelling) OVER (PARTITION BY load_ts, lower(spelling)))
+        FROM (SELECT DISTINCT load_ts, record_seq FROM {location_mentions("fetched", "record_seq,")}
+              WHERE length(spelling) <= 255 AND coalesce(length(address), 0) <= 500
+              QUALIFY spelling > min(spelling) OVER (PARTITION BY load_ts, lower(spelling))))
     SELECT *, count(*) AS records FROM refused GROUP BY ALL"""
 
 _PUNCTUAL = "(SELECT * FROM character_snapshots WHERE arrived_at <= load_ts + INTERVAL 24 HOUR)"
@@ -237,6 +238,22 @@ BACKFILL_LATE_SATELLITE_ROWS = f"""
     FULL JOIN ({LOAD_SATELLITE_CHARACTER_DETAILS}) b USING (character_hash_key, hashdiff)
     WHERE a.load_timestamp IS DISTINCT FROM b.load_timestamp"""
 
+_SECOND_RUN = "(SELECT DISTINCT load_ts FROM character_snapshots ORDER BY 1 LIMIT 1 OFFSET 1)"
+
+_VERSIONS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, #1 AS hash_key, load_timestamp,
+               {"hashdiff" if table.startswith("satellite") else "''"} AS version FROM {table}"""
+    for table in TABLES
+)
+
+RETRACT_VAULT_RUN = f"""
+    SELECT table_name, hash_key, if(b.load_timestamp IS NULL, 'removed', 'redated') AS action,
+           b.load_timestamp AS new_load_timestamp
+    FROM (WITH {vault_of()} {_VERSIONS}) a
+    LEFT JOIN (WITH {vault_of(f"(FROM {_HISTORY} WHERE load_ts <> {_SECOND_RUN})")} {_VERSIONS}) b
+        USING (table_name, hash_key, version)
+    WHERE a.load_timestamp = {_SECOND_RUN}"""
+
 EPISODE_HUB_AND_LINK = f"""
     SELECT md5(concat('character_episode|', id, '|', listed)) AS character_episode_hash_key,
            md5(concat('character|', id)) AS character_hash_key,

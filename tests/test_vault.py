@@ -3,15 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.sources import folders
 from strongroom.sources.warehouse import Draft
-from strongroom.vault import audit, catalog, reading
+from strongroom.vault import audit, catalog, loader, quarantine, queries, reading
 from strongroom.vault.audit import IntegrityError
 from strongroom.vault.backfill import backfill
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.links import End, Link
 from strongroom.vault.loader import Vault, as_run, scratch_vault
 from strongroom.vault.model import VaultModel
-from tests.comparing import assert_same_rows
+from strongroom.vault.retraction import retract_run
+from tests.comparing import assert_same_rows, bag
 from tests.samples import CAST, DAY, character, snapshots, staging
 
 DETAILS, PLACES = catalog.CHARACTER_DETAILS.name, catalog.LOCATION_DETAILS.name
@@ -133,12 +135,11 @@ def test_the_audit_finds_orphans_and_nulls(loaded):
     tables["hub_species"] = tables["hub_species"].where("species_business_key <> 'Human'")
     tables[PLACES] = tables[PLACES].withColumn("record_source", F.lit(None))
     with pytest.raises(IntegrityError) as refusal:
-        audit.enforce(CHARACTER_VAULT, tables, trusted={})
+        audit.enforce(CHARACTER_VAULT, tables)
     assert refusal.value.broken == {("hub_species", "foreign_key"): 1, (PLACES, "not_null"): 4}
 
 
-@pytest.mark.parametrize("reset", [False, True])
-def test_no_orphan_is_visible_at_any_step_of_a_load(spark, warehouse, monkeypatch, reset):
+def test_no_orphan_is_visible_at_any_step_of_a_load(spark, warehouse, monkeypatch):
     link_first = CHARACTER_VAULT.only("link_character_species", "hub_species", "hub_character")
     vault = Vault(warehouse, link_first)
     vault.load(run(spark, CAST))
@@ -149,9 +150,77 @@ def test_no_orphan_is_visible_at_any_step_of_a_load(spark, warehouse, monkeypatc
         findings.append(vault.violations().count())
 
     monkeypatch.setattr(Draft, "publish", publish_and_look)
-    (vault.rebuild if reset else vault.load)(run(spark, [character(9, species="Moss")], 2))
+    vault.load(run(spark, [character(9, species="Moss")], 2))
     assert len(findings) >= 3 and not any(findings)
-    assert list(map(counts(vault).get, link_first.names)) == ([1, 1, 1] if reset else [7, 5, 7])
+    assert list(map(counts(vault).get, link_first.names)) == [7, 5, 7]
+
+
+def test_a_rebuild_shows_the_whole_old_vault_at_every_step_but_its_last(
+    spark, warehouse, monkeypatch
+):
+    vault, newcomer = Vault(warehouse, CHARACTER_VAULT), run(spark, [character(9)], 2)
+    vault.load(run(spark, CAST))
+    old, create, seen = bag(vault.keys()), folders.create, []
+
+    def stop_before_the_commit(session, file):
+        if "_commits" in file:
+            raise OSError("power cut")
+        create(session, file)
+        seen.append(bag(vault.keys()))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(folders, "create", stop_before_the_commit)
+        vault.rebuild(newcomer)
+    assert len(seen) >= 8 and all(keys == old for keys in seen)
+    vault.rebuild(newcomer)
+    assert counts(vault) == dict.fromkeys(CHARACTER_VAULT.names, 1)
+
+
+def test_a_part_of_the_vault_is_checked_against_the_stored_hubs(spark, warehouse):
+    Vault(warehouse, CHARACTER_VAULT.only("hub_character")).load(run(spark, CAST))
+    with pytest.raises(IntegrityError, match="hub_character: 1 x foreign_key"):
+        Vault(warehouse, CHARACTER_VAULT.only(DETAILS)).load(run(spark, [*CAST, character(9)]))
+
+
+def test_a_business_key_that_is_stored_under_another_hash_is_refused(spark, warehouse, loaded):
+    vault = Vault(warehouse, CHARACTER_VAULT.only("hub_character"))
+    faulty = loaded.read("hub_character").withColumn("character_hash_key", F.md5("record_source"))
+    vault.table("hub_character").append(faulty.limit(1))
+    with pytest.raises(IntegrityError, match="hub_character: 1 x unique_business_key"):
+        vault.load(run(spark, CAST))
+
+
+@pytest.mark.parametrize("query", [queries.load_hub_location, queries.load_link_character_species])
+def test_loads_depend_on_leaving_out_what_is_stored(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(loader, "unseen", lambda rows, *_: rows)
+    with pytest.raises(IntegrityError, match="unique"):
+        query(spark, odd_dir)
+
+
+def test_the_quarantine_report_counts_every_record_with_a_losing_spelling(spark):
+    rows = [character(number, origin_name="terra") for number in range(3)]
+    rows.append(character(3, origin_name="terra", location_name="tERRA"))
+    history = snapshots(spark, rows)
+    vault = scratch_vault(CHARACTER_VAULT, character_sources(history.union(history)))
+    report = quarantine.summary(vault.quarantine.read())
+    assert_same_rows(report, [(DAY[1], PLACES, "competing_version", 4)])
+
+
+def test_a_retracted_run_leaves_the_vault_as_if_it_had_never_come(spark):
+    bad_run = [ADA_DIES, character(2, species="MOSS"), character(3, name="n" * 256)]
+    history = snapshots(spark, [character(1)], bad_run, [ADA_DIES, character(2, species="Moss")])
+    sources = character_sources(history)
+    vault = scratch_vault(CHARACTER_VAULT, sources)
+    fates = retract_run(vault, sources, DAY[2]).where("table_name = 'hub_character'")
+    assert_same_rows(fates.drop("table_name", "hash_key"), [("redated", DAY[3]), ("removed", None)])
+
+    clean = scratch_vault(CHARACTER_VAULT, character_sources(history.where("day(load_ts) <> 2")))
+    for name in CHARACTER_VAULT.names:
+        assert_same_rows(vault.read(name), clean.read(name))
+    assert vault.quarantine.read().isEmpty()
+    revisions = [vault.table(name).revision() for name in CHARACTER_VAULT.names]
+    assert retract_run(vault, sources, DAY[2]).isEmpty()
+    assert revisions == [vault.table(name).revision() for name in CHARACTER_VAULT.names]
 
 
 def test_a_link_can_use_one_hub_in_two_roles(spark):
