@@ -4,71 +4,105 @@ The input is a stored table of distinct (``member``, ``group``) rows. Informatio
 members to groups and back, so a group of n members costs n rows and not n squared pairs.
 """
 
+from itertools import count
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.lineage import Materialized, materialize
 from strongroom.operators.ranking import top_per_key
-from strongroom.operators.relations import lookup, union_all
+from strongroom.operators.relations import broadcast_if_small, lookup, union_all
 
 # Votes are whole numbers, so their sums do not depend on the order in which they are added.
 _FULL_VOTE = 1_000_000
-# A group of up to this many members has a full vote, and a larger one proportionally less.
-_CROWD_SIZE = 50
 # A group changes its label only for one that has the full votes of this share of its members.
 _MIN_SUPPORT = 0.05
+# A free pass calms down if it has less than this share of the changes of the one before.
+_CALMING = 0.9
+
+_LEVELS_PER_FOLD = 16
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``member`` that can reach a seed, its smallest nearest ``seed`` and the ``distance``.
 
-    This is a breadth-first search from all seeds at once. A level can only touch the level before
-    it and the one after, so no growing table of visited members is needed.
+    This is a breadth-first search from all seeds at once, to any depth. A small level is broadcast,
+    so it shuffles no memberships. Whenever half of the waiting members are finished, or many levels
+    have piled up, the levels are folded into one table and their members' rows are dropped.
     """
-    level = Materialized(seeds.select("member", F.col("member").alias("seed")))
-    levels = [level.rows]
-    while level.count:
-        groups = memberships.join(level.rows, "member").groupBy("group").agg(_smallest_seed())
-        touched = lookup(memberships, groups, ["group"]).groupBy("member").agg(_smallest_seed())
-        level = Materialized(touched.join(union_all(levels[-2:]), "member", "left_anti"))
-        levels.append(level.rows)
-    return union_all(rows.withColumn("distance", F.lit(steps)) for steps, rows in enumerate(levels))
+    level = Materialized(seeds.selectExpr("member", "member AS seed", "0 AS distance"))
+    waiting = memberships.agg(F.approx_count_distinct("member")).first()[0]
+    recent, folded = [level], []
+    for distance in count(1):
+        reached = memberships.join(broadcast_if_small(level), "member")
+        groups = Materialized(reached.groupBy("group").agg(_smallest_seed()))
+        touched = lookup(memberships, broadcast_if_small(groups), ["group"])
+        # A level can touch only itself, the level before it and the one after.
+        for earlier in recent[-2:]:
+            touched = touched.join(broadcast_if_small(earlier), "member", "left_anti")
+        nearest = touched.groupBy("member").agg(_smallest_seed())
+        level = Materialized(nearest.withColumn("distance", F.lit(distance)))
+        groups.discard()
+        if not level.count:
+            return union_all(part.rows for part in (*folded, *recent))
+        if len(recent) == _LEVELS_PER_FOLD or 2 * sum(part.count for part in recent) > waiting:
+            finished = _fold(recent)
+            unfinished = memberships.join(broadcast_if_small(finished), "member", "left_anti")
+            memberships, waiting, recent = materialize(unfinished), waiting - finished.count, []
+            # Merging tables of like size keeps their number logarithmic.
+            while folded and folded[-1].count <= finished.count:
+                finished = _fold([folded.pop(), finished])
+            folded.append(finished)
+        recent.append(level)
+
+
+def _fold(parts: list[Materialized]) -> Materialized:
+    whole = Materialized(union_all(part.rows for part in parts).hint("rebalance"))
+    for part in parts:
+        part.discard()
+    return whole
 
 
 def _smallest_seed() -> Column:
     return F.min("seed").alias("seed")
 
 
-def propagate_labels(
-    memberships: DataFrame, max_iterations: int = 10, settled_share: float = 0.98
-) -> DataFrame:
+def propagate_labels(memberships: DataFrame, crowd_size: float = 50) -> DataFrame:
     """Each ``member`` with the ``label`` of its community.
 
     This is label propagation (Raghavan, Albert and Kumara, 2007). Every group starts with a label
     of its own, and keeps adopting the one that most of its members report from their other
-    groups, until ``settled_share`` of the groups keep theirs. Members then take the commonest
-    label of their groups. A crowd says little about who belongs together, so its vote is small and
-    it cannot merge the communities that it spans.
+    groups. Members then take the commonest label of their groups. The larger a group, the less it
+    says about who belongs together: one of ``crowd_size`` members has half a vote.
+
+    It runs until no group changes. Groups could swap labels for ever, so in every other pass they
+    move only one way in a fixed order of labels. Once the free passes stop calming down, all passes
+    are of that kind, and so they must come to rest.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    vote = F.ceil(_FULL_VOTE * _CROWD_SIZE / F.greatest("size", F.lit(_CROWD_SIZE)))
+    vote = F.ceil(_FULL_VOTE * crowd_size / (crowd_size + F.col("size")))
     groups = Materialized(sizes.withColumns({"label": F.col("group"), "vote": vote}))
     in_several = memberships.groupBy("member").count().where(F.col("count") > 1)
     bridges = materialize(lookup(memberships, in_several, ["member"], "left_semi"))
 
-    for iteration in range(max_iterations):
+    is_calming, unrest = True, inf
+    for iteration in count():
         elected = _elect(_reports(bridges.join(groups.rows, "group")), "group")
         is_supported = F.col("support") >= _MIN_SUPPORT * _FULL_VOTE * F.col("size")
         label = F.when(is_supported, F.col("elected")).otherwise(F.col("label"))
-        if iteration % 2 == 0:
-            # Two groups could swap labels for ever, so every other time they only move one way.
+        is_free = is_calming and iteration % 2
+        if not is_free:
             label = F.greatest(_lot(label), _lot(F.col("label")))["label"]
         relabelled = groups.rows.join(elected, "group", "left").select(
             "group", "size", "vote", label.alias("label"), (label == F.col("label")).alias("kept")
         )
         groups = groups.advance(relabelled, kept=F.count_if("kept"))
-        if groups.aggregates["kept"] >= settled_share * groups.count:
+        changed = groups.count - groups.aggregates["kept"]
+        if not changed and (is_free or not is_calming):
             break
+        if is_free:
+            is_calming, unrest = changed < _CALMING * unrest, changed
     members = _elect(memberships.join(groups.rows, "group"), "member")
     return members.select("member", F.col("elected").alias("label"))
 

@@ -12,22 +12,19 @@ Centres = list[list[float]]
 
 
 def refine_clusters(
-    rows: DataFrame,
-    features: Sequence[str],
-    cluster: str,
-    max_iterations: int = 20,
-    tolerance: float = 1e-3,
+    rows: DataFrame, features: Sequence[str], cluster: str, tolerance: float = 1e-3
 ) -> DataFrame:
-    """Improve the ``cluster`` column with Lloyd's algorithm, until the centres barely move.
+    """Improve ``cluster`` with Lloyd's algorithm, until no centre moves by over ``tolerance``.
 
-    No step raises the sum of squared distances, so the result is at least as tight as the given
-    assignment. Equal points end in the same cluster. Only the centres leave the executors.
+    Every move lowers the sum of squared distances, so that always happens, and the result is at
+    least as tight as the given assignment. Equal points end in the same cluster. Only the centres
+    leave the executors.
     """
     points = materialize(rows.groupBy(cluster, *features).agg(F.count("*").alias("_weight")))
     centres = _means(points, features, F.col(cluster))
-    for _ in range(max_iterations if centres else 0):
+    while centres:
         before, centres = centres, _means(points, features, _nearest(centres, features))
-        if len(before) == len(centres) and max(map(dist, before, centres)) < tolerance:
+        if len(before) == len(centres) and max(map(dist, before, centres)) <= tolerance:
             break
     return rows.withColumn(cluster, _nearest(centres, features))
 

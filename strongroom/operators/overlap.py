@@ -1,47 +1,68 @@
 """For every member, the others with whom it shares the most groups, exactly.
 
-Pairing up each group would be quadratic in its size. Three steps avoid that and lose nothing:
+Pairing up each group would be quadratic in its size. Four steps avoid that and lose nothing:
 
 1. *Twins* are members of exactly the same groups. Ties go to small ids, so only the first few
    twins can be anybody's partner, and the rest have the same partners as the last of those.
-2. A member's *crowds* are its largest groups. It is listed under every subset of them, and each
-   subset keeps only its first few members. A partner who shares nothing but crowds is among the
-   first of the subset that the two have in common, or else all of those would beat it.
-3. Any other partner shares a group that is not a crowd to one of the two, and only such
-   memberships are paired with their group.
-
-Any choice of crowds gives the same result. One more crowd doubles a member's subsets, so a group
-becomes a crowd when that is cheaper than meeting its members. A group of n is paired only for
-members who are in about log2(n) larger ones too, so pairs stay few unless many such members differ.
+2. A member's *crowds* are its large groups. Only its other groups, which have a bounded size, are
+   paired up. That finds every partner who shares anything but crowds.
+3. A member with few crowds is listed under every subset of them, and each subset keeps only its
+   first few members. A partner who shares nothing but crowds is among the first of the subset that
+   the two have in common, or else all of those would beat it.
+4. A *busy* member has too many crowds for that, so pairs with one are counted in blocks, as matrix
+   products. A member whose last partner so far shares t groups searches all but its t - 1 largest
+   crowds, since whoever shares at least t must be in one of the others.
+
+Members in many huge groups that all differ still cost comparisons by the square of their number, as
+in any exact search, but no pair becomes a row and no task gets more than one block.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.lineage import materialize
+from strongroom.operators.lineage import Materialized, materialize
 from strongroom.operators.ranking import top_per_key
 from strongroom.operators.relations import lookup, union_all
+from strongroom.shipping import ship_package
+
+LARGEST_PAIRED_GROUP = 256
+MEMBERS_PER_BLOCK = 1024
+
+# Listing a member under one subset costs about as much as this many comparisons in a block.
+_COMPARISONS_PER_SUBSET = 256
+_ALWAYS_LISTED_CROWDS = 6
+_GROUPS_PER_PRODUCT = 4096
 
 
 def top_partners(memberships: DataFrame, count: int = 3, crowds: int = 20) -> DataFrame:
     """``member``, ``position``, ``partner`` and ``shared`` groups of each one's best partners.
 
     ``memberships`` is a stored table of distinct (``member``, ``group``) rows. Ties go to the
-    smaller partner. No member gets more than ``crowds`` crowds; its further groups are paired.
+    smaller partner. A member with more than ``crowds`` crowds always counts as busy.
     """
     # A member may meet itself among the first few, so one more than ``count`` is kept.
     few = count + 1
     signed = _signatures(memberships)
     first_twins = materialize(top_per_key(signed, ["signature"], ["member"], few, "twin_no"))
     kept = _number_groups(memberships.join(first_twins, "member", "left_semi"))
-    own_crowds = materialize(_choose_crowds(kept, crowds, few))
-
-    scored = (
-        union_all([_through_crowds(own_crowds, few), _through_other_groups(kept, own_crowds)])
-        .groupBy("member", "partner")
-        .agg(F.max("shared").alias("shared"))
-    )
-    best = top_per_key(scored, ["member"], [F.desc("shared"), "partner"], count)
+    members = Materialized(_choose_crowds(kept, crowds, few), any_busy=F.bool_or("is_busy"))
+
+    def best_of(*candidates: DataFrame) -> DataFrame:
+        pairs = union_all(candidates).groupBy("member", "partner")
+        scored = pairs.agg(F.max("shared").alias("shared"))
+        return top_per_key(scored, ["member"], [F.desc("shared"), "partner"], count)
+
+    listed = _through_crowds(members.rows.where(~F.col("is_busy")), few)
+    best = best_of(listed, _through_other_groups(kept, members.rows))
+    if members.aggregates["any_busy"]:
+        # The smallest crowd goes first, because the partners found there rule out most of the rest.
+        for searched in (F.col("rank") == 0, F.col("rank") > 0):
+            best = materialize(best)
+            bars = best.where(F.col("position") == count).select("member", "shared")
+            best = best_of(best, _through_blocks(members.rows, bars, searched, count))
 
     last_kept = first_twins.where(F.col("twin_no") == few).select(
         "signature", F.col("member").alias("last_kept")
@@ -69,9 +90,21 @@ def _number_groups(memberships: DataFrame) -> DataFrame:
 
 
 def _choose_crowds(memberships: DataFrame, most: int, few: int) -> DataFrame:
-    largest = top_per_key(memberships, ["member"], [F.desc("size"), "group"], most)
-    crowd = F.when(F.col("size") > few * F.pow(2, "position"), F.col("group"))
-    return largest.groupBy("member").agg(F.sort_array(F.collect_list(crowd)).alias("crowds"))
+    """Each member's ``crowds``, smallest first. Any choice gives the same result."""
+    size = F.col("size")
+    candidate = F.when(size > min(2 * few, LARGEST_PAIRED_GROUP), F.struct("size", "group"))
+    largest_first = F.sort_array(F.collect_list(candidate), asc=False)
+
+    def is_crowd(group: Column, larger: Column) -> Column:
+        """One more crowd doubles a member's subsets, which must be cheaper than pairing it up."""
+        return group["size"] > F.least(few * F.pow(2, larger + 1), F.lit(LARGEST_PAIRED_GROUP))
+
+    chosen = memberships.groupBy("member").agg(
+        F.reverse(F.filter(largest_first, is_crowd)["group"]).alias("crowds"),
+        F.log2(F.sum(size) / _COMPARISONS_PER_SUBSET).alias("affordable"),
+    )
+    listable = F.least(F.greatest("affordable", F.lit(_ALWAYS_LISTED_CROWDS)), F.lit(most))
+    return chosen.select("member", "crowds", (F.size("crowds") > listable).alias("is_busy"))
 
 
 def _through_crowds(own_crowds: DataFrame, few: int) -> DataFrame:
@@ -94,9 +127,8 @@ def _through_crowds(own_crowds: DataFrame, few: int) -> DataFrame:
 
 def _through_other_groups(memberships: DataFrame, own_crowds: DataFrame) -> DataFrame:
     is_crowd = F.array_contains("crowds", F.col("group")).alias("is_crowd")
-    marked = materialize(
-        memberships.join(own_crowds, "member").select("group", "member", "crowds", is_crowd)
-    )
+    small = memberships.where(F.col("size") <= LARGEST_PAIRED_GROUP).join(own_crowds, "member")
+    marked = materialize(small.select("group", "member", "crowds", is_crowd))
     others = marked.toDF("group", "partner", "their_crowds", "is_their_crowd")
     # A pair meets once per group: from the smaller member, if the group is a crowd to neither.
     meetings = (
@@ -110,3 +142,68 @@ def _through_other_groups(memberships: DataFrame, own_crowds: DataFrame) -> Data
     ).agg((F.count("*") + F.max(common_crowds)).alias("shared"))
     both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("member", "partner")
     return pairs.select(both_ways, "shared")
+
+
+def _through_blocks(members: DataFrame, bars: DataFrame, searched: Column, count: int) -> DataFrame:
+    """In each searched crowd, a busy member meets everybody and any other meets the busy ones."""
+    places = members.select("*", F.posexplode("crowds").alias("rank", "group"))
+    can_beat_bar = F.col("rank") <= F.size("crowds") - F.zeroifnull("shared")
+    seekers = places.join(bars, "member", "left").where(searched & can_beat_bar)
+    audiences = F.explode(F.when(F.col("is_busy"), F.lit([True, False])).otherwise(F.lit([True])))
+    pool = ["group", "for_busy"]
+    both = materialize(
+        union_all(
+            [
+                seekers.withColumns({"for_busy": F.col("is_busy"), "seeks": F.lit(True)}),
+                places.select("*", audiences.alias("for_busy"), F.lit(False).alias("seeks")),
+            ]
+        ).select(*pool, "seeks", "member", "crowds")
+    )
+    rows, columns = (
+        F.ceil(F.count_if(side) / MEMBERS_PER_BLOCK) for side in (F.col("seeks"), ~F.col("seeks"))
+    )
+    grids = both.groupBy(*pool).agg(rows.alias("rows"), columns.alias("columns"))
+    tiled = lookup(both, grids.where("rows > 0 AND columns > 0"), pool).selectExpr(
+        "*",
+        "pmod(xxhash64(member), if(seeks, rows, columns)) AS own",
+        "explode(sequence(0, if(seeks, columns, rows) - 1)) AS other",
+    )
+    tile = F.expr("if(seeks, own, other) * columns + if(seeks, other, own) AS tile")
+    tiles = tiled.select(*both.columns, tile).groupBy(*pool, "tile")
+    ship_package(members.sparkSession)
+    kind = members.schema["member"].dataType.simpleString()
+    schema = f"member {kind}, partner {kind}, shared long"
+    return tiles.applyInArrow(lambda block: _best_in_block(count, block), schema)
+
+
+def _best_in_block(count: int, block: pa.Table) -> pa.Table:
+    seekers = block.filter(block["seeks"])
+    others = block.filter(pc.invert(block["seeks"])).sort_by("member")
+    shared = _shared_counts(seekers["crowds"], others["crowds"])
+    own_column = pc.index_in(seekers["member"], others["member"]).fill_null(-1).to_numpy()
+    shared[own_column >= 0, own_column[own_column >= 0]] = 0
+    found = [np.empty((3, 0), np.int64)]
+    for _ in range(min(count, len(others))):
+        rows, columns = np.arange(len(seekers)), shared.argmax(axis=1)
+        found.append(np.array([rows, columns, shared[rows, columns]], np.int64))
+        shared[rows, columns] = 0
+    rows, columns, counts = np.hstack(found)
+    pairs = {"member": seekers["member"].take(rows), "partner": others["member"].take(columns)}
+    return pa.table({**pairs, "shared": counts}).filter(counts > 0)
+
+
+def _shared_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """How many values each list on the left has in common with each on the right."""
+    common = np.intersect1d(pc.list_flatten(left), pc.list_flatten(right))
+
+    def incidence(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+        columns = pc.index_in(pc.list_flatten(lists), pa.array(values))
+        matrix = np.zeros((len(lists), len(values)), np.float32)
+        matrix[pc.list_parent_indices(lists).filter(columns.is_valid()), columns.drop_null()] = 1
+        return matrix
+
+    counts = np.zeros((len(left), len(right)))
+    for start in range(0, len(common), _GROUPS_PER_PRODUCT):
+        values = common[start : start + _GROUPS_PER_PRODUCT]
+        counts += incidence(left, values) @ incidence(right, values).T
+    return counts

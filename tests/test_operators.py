@@ -4,20 +4,24 @@ from collections import defaultdict
 from itertools import combinations, product
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strongroom.operators import graphs
+from strongroom.networks.queries import costar_communities
+from strongroom.operators import bipartite, overlap
 from strongroom.operators.bipartite import nearest_seeds, propagate_labels
-from strongroom.operators.chains import follow_chains
+from strongroom.operators.chains import chain_totals, follow_chains
 from strongroom.operators.graphs import connected_components, pagerank
+from strongroom.operators.lineage import materialize
 from strongroom.operators.overlap import top_partners
 from strongroom.operators.ranking import with_previous, with_row_index
 from strongroom.operators.slicing import periods_of
 from strongroom.operators.spelling import one_edit_apart
 from tests.comparing import assert_same_rows, settings
-from tests.samples import DAY, frame
+from tests.samples import DAY, character, frame, staging
 
 MEMBERSHIPS = "member long, group string"
 SEVERAL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -83,6 +87,54 @@ def test_top_partners_are_exact_with_crowds_and_twins(spark, crowds):
     assert_same_rows(top_partners(frame(spark, rows, MEMBERSHIPS), crowds=crowds), expected)
 
 
+def test_top_partners_are_exact_when_everybody_is_in_half_of_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MEMBERS_PER_BLOCK", 200)
+    chosen = np.random.default_rng(1).random((1200, 30)) < np.linspace(0.1, 0.7, 1200)[:, None]
+    shared = chosen.astype(int) @ chosen.T * (1 - np.eye(len(chosen), dtype=int))
+    expected = [
+        (member, position, partner, shared[member, partner])
+        for member, best in enumerate(np.argsort(-shared, stable=True)[:, :3].tolist())
+        for position, partner in enumerate(best, 1)
+        if shared[member, partner]
+    ]
+    rows = [(member, f"g{group}") for member, group in np.argwhere(chosen).tolist()]
+    assert_same_rows(top_partners(materialize(frame(spark, rows, MEMBERSHIPS))), expected)
+
+
+def test_chain_totals_count_each_node_once_on_lines_tails_and_cycles(spark):
+    random = Random(6)
+    choices = {n: [n + 1] * 12 + [None, n, random.randrange(200)] for n in range(200)}
+    successors = {n: random.choice(own) for n, own in choices.items()}
+    successors |= {n: 200 + (n - 199) % 70 for n in range(200, 270)}
+    expected = []
+    for start in successors:
+        chain = [start]
+        while successors[chain[-1]] not in (None, *chain):
+            chain.append(successors[chain[-1]])
+        expected.append((start, chain[-1], sum(chain)))
+    rows = [(node, successor, node) for node, successor in successors.items()]
+    steps = frame(spark, rows, "node long, successor long, weight long")
+    assert_same_rows(chain_totals(steps, ["weight"]), expected)
+
+
+def test_a_deep_search_folds_its_levels_and_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(bipartite, "_LEVELS_PER_FOLD", 2)
+    line = [(member, f"g{member + side}") for member in range(12) for side in (0, 1)]
+    found = nearest_seeds(frame(spark, line, MEMBERSHIPS), frame(spark, [(0,)], "member long"))
+    assert_same_rows(found, [(member, 0, member) for member in range(12)])
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) <= 5
+
+
+def test_story_arcs_are_named_after_their_smallest_character(spark, tmp_path):
+    random = Random(7)
+    episodes = {n: [f"arc{n // 20}-{k}" for k in random.sample(range(5), 3)] for n in range(60)}
+    cast = [character(n, episode=",".join([*own, "finale"])) for n, own in episodes.items()]
+    cast += [character(99, episode=None), character(None), cast[0]]
+    staging(spark, cast).write.parquet(str(tmp_path / "stg_characters.parquet"))
+    expected = [*((n, n // 20 * 20, 20) for n in range(60)), (99, 99, 1)]
+    assert_same_rows(costar_communities(spark, str(tmp_path)), expected)
+
+
 def test_the_nearest_seed_wins_and_then_the_smallest(spark):
     line = [(member, f"g{member + side}") for member in range(9) for side in (0, 1)]
     seeds = frame(spark, [(8,), (0,)], "member long")
