@@ -3,25 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.lineage import Materialized
 from strongroom.schemas import STAGING
-from strongroom.sources.warehouse import Table
+from strongroom.sources.keyed import KeyedTable
+from strongroom.sources.warehouse import MART_LAYER, Warehouse
 
 
-def merge_current(table: Table, batch: DataFrame) -> None:
+def current_table(warehouse: Warehouse) -> KeyedTable:
+    """Where the current rows are kept."""
+    return KeyedTable(warehouse.table(MART_LAYER, "current_characters"), ("id",))
+
+
+def merge_current(current: KeyedTable, batch: DataFrame) -> None:
     """Insert new characters from a batch of snapshot rows, and update the stored ones.
 
     The row with the greatest ``load_ts``, then ``record_seq``, wins whole, so a late row never
     overwrites a newer one and merging a batch twice changes nothing. A late row can still move
-    ``first_load_ts`` back. If the merge fails, the table stays as it was.
+    ``first_load_ts`` back. Only the ids that change are written, and if the merge fails, the table
+    stays as it was.
     """
     carried = [*(name for name in STAGING.names if name != "id"), "load_ts", "record_seq"]
-    rows = batch.where(F.isnotnull("id")).select(
-        "id", *carried, F.col("load_ts").alias("first_load_ts")
-    )
-    if table.exists():
-        rows = rows.unionByName(table.read(rows.schema))
-    merged = rows.groupBy("id").agg(
-        F.max_by(F.struct(*carried), F.struct("load_ts", "record_seq")).alias("newest"),
-        F.min("first_load_ts").alias("first_load_ts"),
+    arrived = Materialized(
+        batch.where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(
+            F.max_by(F.struct(*carried), F.struct("load_ts", "record_seq")).alias("new"),
+            F.min("load_ts").alias("earliest"),
+        )
     )
-    table.replace(merged.select("id", "newest.*", "first_load_ts"))
+    if current.table.exists():
+        stored = current.read(only=arrived.rows.select("id"))
+        is_stale = F.struct("new.load_ts", "new.record_seq") <= F.struct("load_ts", "record_seq")
+        is_known = is_stale & (F.col("earliest") >= F.col("first_load_ts"))
+        changed = arrived.rows.join(stored, "id", "left").where(~is_known.eqNullSafe(True))
+        newest = F.when(is_stale, F.struct(*carried)).otherwise(F.col("new"))
+        earliest = F.least("earliest", "first_load_ts")
+        changes = changed.withColumns({"new": newest, "earliest": earliest})
+    else:
+        changes = arrived.rows
+    current.upsert(changes.select("id", "new.*", F.col("earliest").alias("first_load_ts")))
+    arrived.discard()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.history import changes, residence
-from strongroom.history.current import merge_current
+from strongroom.history.current import current_table, merge_current
 from strongroom.operators.slicing import periods_of
 from strongroom.sources.inputs import read_snapshots
 from strongroom.sources.warehouse import MART_LAYER, Warehouse
@@ -46,7 +46,7 @@ def location_population_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots, in order of arrival, into one stored row per character."""
     snapshots = read_snapshots(spark, data_dir)
-    current = Warehouse.scratch(spark).table(MART_LAYER, "current_characters")
+    current = current_table(Warehouse.scratch(spark))
     for in_period in periods_of(snapshots, "arrived_at", MERGE_BATCHES):
         merge_current(current, snapshots.where(in_period))
     return current.read()

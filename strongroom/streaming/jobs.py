@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from strongroom.functions.keys import hash_key
 from strongroom.functions.values import differs
@@ -18,7 +19,9 @@ from strongroom.history.runs import latest_states
 from strongroom.ingest.flatten import flatten_pages
 from strongroom.ingest.pages import each_landing_once
 from strongroom.marts.definitions import species_survival
-from strongroom.operators.relations import lookup, union_all, unseen
+from strongroom.operators.lineage import Materialized, materialize
+from strongroom.operators.ranking import first_per_key
+from strongroom.operators.relations import broadcast_if_small, lookup, union_all
 from strongroom.quality.fingerprints import FINGERPRINTED_COLUMNS, staged_hashdiff
 from strongroom.quality.preflight import key_columns
 from strongroom.sources.api import FetchPolicy
@@ -177,12 +180,17 @@ class LiveSurvival(StreamJob):
 
 
 class LocationMoves(StreamJob):
-    """Detects moves between locations. A late row corrects the moves that were found before it."""
+    """Detects moves between locations. A late row corrects the moves that were found before it.
+
+    Rows that come in order are compared with their character's last sighting alone. Only a
+    character with a late row has its history read again.
+    """
 
     columns = ("id", "load_ts", "record_seq", "location_name")
 
     def __init__(self, warehouse: Warehouse):
         self.sightings = warehouse.table(STAGING_LAYER, "sightings")
+        self.last = KeyedTable(warehouse.table(STAGING_LAYER, "last_sightings"), ("character_id",))
         table = warehouse.table(MART_LAYER, "location_moves")
         self.moves = KeyedTable(table, ("record_seq", "character_id"))
 
@@ -193,16 +201,30 @@ class LocationMoves(StreamJob):
         return self.moves.read()
 
     def _write(self, batch: Batch) -> None:
-        arrived, label = sightings(batch.rows), batch.label
-        self.sightings.append(unseen(arrived, self.sightings, ["record_seq"], batch.count), label)
-        touched = batch.rows.select(F.col("id").alias("character_id")).distinct()
-        known = self.sightings.read(arrived.schema)
-        found = moves(lookup(known, touched, ["character_id"], "left_semi"))
-        if self.moves.table.exists():
-            keys = list(self.moves.keys)
-            before = self.moves.read(only=touched).select(*keys, F.col("from_key").alias("was"))
-            found = found.join(before, keys, "full").where(differs("from_key", "was"))
-        self.moves.upsert(found.drop("was"), label, deleted=F.isnull("from_key"))
+        key, order = ["character_id"], F.struct("load_ts", "record_seq")
+        arrived = sightings(batch.rows)
+        self.sightings.append(arrived, batch.label)
+        arrived = self.sightings.read_labelled(batch.label, arrived.schema)
+        # The last sightings are written last, so a replayed batch finds them as they were.
+        last = arrived.limit(0)
+        if self.last.table.exists():
+            last = materialize(self.last.read(only=arrived.select(*key)))
+        earliest = arrived.groupBy(*key).agg(F.min(order).alias("earliest"))
+        late = Materialized(last.join(earliest, key).where(F.col("earliest") <= order).select(*key))
+
+        recent = arrived.unionByName(last)
+        found = moves(lookup(recent, broadcast_if_small(late), key, "left_anti"))
+        if late.count:
+            found = found.unionByName(self._corrections(late, arrived.schema))
+        self.moves.upsert(found, batch.label, deleted=F.isnull("from_key"))
+        self.last.upsert(first_per_key(recent, key, [order.desc()]), batch.label)
+
+    def _corrections(self, late: Materialized, schema: StructType) -> DataFrame:
+        known, keys = self.sightings.read(schema), list(self.moves.keys)
+        histories = lookup(known, broadcast_if_small(late), ["character_id"], "left_semi")
+        before = self.moves.read(only=late.rows).select(*keys, F.col("from_key").alias("was"))
+        paired = moves(histories.distinct()).join(before, keys, "full")
+        return paired.where(differs("from_key", "was")).drop("was")
 
 
 class FetchHealth(StreamJob):

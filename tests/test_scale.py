@@ -1,18 +1,24 @@
 """The properties that let the jobs scale, checked on their plans and on rows with hot keys."""
 
 import re
+from functools import reduce
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from strongroom.history.changes import change_feed
+from strongroom.history.changes import change_feed, presence
+from strongroom.history.current import current_table, merge_current
 from strongroom.marts import definitions
-from strongroom.operators import relations
+from strongroom.operators import products, relations
 from strongroom.operators.lineage import materialize
 from strongroom.operators.overlap import top_partners
 from strongroom.operators.ranking import top_per_key, with_count_rank, with_previous
 from strongroom.sources.inputs import read_snapshots, read_staging
-from strongroom.vault import catalog, reading
+from strongroom.streaming.jobs import LocationMoves
+from strongroom.streaming.replay import replay
+from strongroom.vault import audit, catalog, loader, reading
+from strongroom.vault.backfill import backfill
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import as_run, scratch_vault
 from tests.comparing import assert_same_rows, executed_plan, settings
@@ -76,7 +82,7 @@ def test_a_link_reads_only_its_keys_and_pushes_its_filter_down(spark, odd_dir):
 def test_the_change_feed_compares_runs_without_joining_them(spark, odd_dir):
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(change_feed(read_snapshots(spark, odd_dir)))
-    assert len(scanned_columns(plan)) == 1 and "SortMergeJoin" not in plan
+    assert sum("id" in scan for scan in scanned_columns(plan)) == 1 and "SortMergeJoin" not in plan
 
 
 def test_a_small_batch_filters_a_large_table_instead_of_shuffling_it(spark, warehouse, monkeypatch):
@@ -101,6 +107,74 @@ def test_a_small_load_into_a_large_vault_adds_the_same_rows(spark, monkeypatch):
     assert_same_rows(vault.keys("load_timestamp"), at_once.keys("load_timestamp"))
 
 
+def test_a_small_run_inside_a_large_history_shuffles_no_stored_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(relations, "MAX_BROADCAST_KEYS", 20)
+    many = [character(number, species=f"kind {number}") for number in range(30)]
+    history = snapshots(spark, many, [many[3], character(99, species="Moss")])
+    plans, violations = [], audit.violations
+
+    def noting_plan(rows):
+        plans.append(executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(loader, "unseen", lambda *args: noting_plan(relations.unseen(*args)))
+    monkeypatch.setattr(audit, "violations", lambda *args: noting_plan(violations(*args)))
+    vault = loader.Vault(warehouse, CHARACTER_VAULT.with_hubs_of(catalog.SPECIES_LINK))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        vault.load_runs(character_sources(history))
+    # Above each scan of a stored table, a broadcast filter comes before any shuffle.
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin .*LeftSemi|/dv/", "".join(plans[-4:]))
+    filtered = sum(a.endswith("LeftSemi") and b == "/dv/" for a, b in zip(steps, steps[1:]))
+    assert filtered == 3 + 4 and vault.table("hub_species").row_count() == 31
+
+
+def test_any_number_of_runs_can_be_compared(spark):
+    time = F.expr("timestampadd(SECOND, id, TIMESTAMP_NTZ '2026-01-01')").alias("load_ts")
+    history = spark.range(150_000).select(time, (F.col("id") % 2).alias("id"))
+    assert {74_999} <= set(presence(history).where("character_id = 1").first())
+
+
+def test_a_merge_writes_only_the_ids_that_it_changes(spark, warehouse):
+    many = [character(number) for number in range(30)]
+    history, current = snapshots(spark, many, [character(7, "Bo")]), current_table(warehouse)
+    merge_current(current, history.where("record_seq < 30"))
+    merge_current(current, history.where("record_seq >= 20"))
+    assert current.table.row_count() == 31
+    with pytest.raises(PySparkException, match="disk on fire"):
+        failure = F.raise_error(F.lit("disk on fire")).cast("string")
+        merge_current(current, history.withColumn("name", failure))
+    assert_same_rows(current.read().groupBy("name").count(), [("Ada", 29), ("Bo", 1)])
+
+
+def test_a_backfill_writes_only_the_versions_that_it_corrects(spark):
+    history = snapshots(spark, [*map(character, range(30)), character(7, "Bo")])
+    satellite, is_late = catalog.CHARACTER_DETAILS, F.col("record_seq") == 30
+    punctual = character_sources(history.where(~is_late))
+    vault = scratch_vault(CHARACTER_VAULT.with_hubs_of(satellite), punctual)
+    backfill(vault, satellite, history, history.where(is_late))
+    written = vault.table(satellite.name).folders()
+    assert [spark.read.parquet(folder).count() for folder in written] == [30, 1, 1]
+
+
+def test_rows_that_come_in_order_never_read_the_history_of_moves(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(LocationMoves, "_corrections")
+    places = ["Terra", "Spire", "Spire", "Forge", "Forge", "Terra"]
+    job = LocationMoves(warehouse)
+    replay(job, snapshots(spark, *([character(1, location_name=p)] for p in places)), "load_ts")
+    assert_same_rows(job.result().select("record_seq"), [(1,), (3,), (5,)])
+
+
+def test_the_combinations_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "ROWS_PER_TASK", 500)
+    key = F.greatest(F.col("id") - 19, F.lit(0)).alias("key")
+    sides = [spark.range(n, 23).select(key, F.col("id").alias(f"n{n}")) for n in (0, 18, 1, 21, 2)]
+    joined = products.join_multiplying(sides[0], sides[1:], "key", sides)
+    plain = reduce(lambda rows, side: rows.join(side, "key", "left"), sides)
+    assert_same_rows(joined, plain)
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
+
+
 def test_many_huge_groups_are_never_paired_up(spark):
     """Pairing the eight groups of 30,000 would take seven billion rows."""
     member = F.col("id")
