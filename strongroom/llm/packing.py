@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.tasks import map_texts
-from strongroom.llm.tokenizing import ID_TYPE, DocumentEncoder
+from strongroom.llm.tokenizing import BYTES_PER_CALL, ID_TYPE, DocumentEncoder
 from strongroom.operators.lineage import Materialized
 from strongroom.shipping import ship_package
 
@@ -42,8 +42,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
         encoded = encoder.encode(texts)
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
 
-    pieces = F.posexplode(map_texts("text", cut, "array<binary>")).alias("piece", "ids")
-    return documents.select("doc_id", pieces).select(
+    pieces = map_texts("text", cut, "array<binary>", BYTES_PER_CALL)
+    return documents.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from strongroom.shipping import ship_package
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Rows that share a join key are spread over this many keys.
 SALTS = 1024
@@ -33,17 +33,21 @@ def salt_of(*identity: Column | str) -> Column:
 
 
 def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], Sequence], result_type: str
+    text: Column | str,
+    compute: Callable[[pa.Array], Sequence],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """One value per text. ``compute`` gets about ``SLICE_BYTES`` of whole texts, none null."""
+    """One value per text. ``compute`` gets about ``slice_bytes`` of whole texts, none null."""
     ship_package(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in _slices(batch):
+            for texts in _slices(batch, slice_bytes):
                 yield pa.array(compute(texts), arrow_type)
+            _release_memory()
 
     return per_text(text_or_empty(text))
 
@@ -63,6 +67,7 @@ def map_batches(
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in bounded_groups(compute(batches), _row_bytes, SLICE_BYTES):
             yield pa.record_batch(list(map(list, zip(*group))), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(per_partition, schema)
 
@@ -92,9 +97,14 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def _release_memory() -> None:
+    """Arrow keeps what it has freed. A worker lives on, and its next job cannot use that memory."""
+    pa.default_memory_pool().release_unused()
+
+
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
     return (texts[start:end] for start, end in pairwise([*cuts, len(texts)]))
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm import shards
-from strongroom.llm.tasks import SLICE_BYTES, bounded_groups, map_rows, text_or_empty
-from strongroom.llm.tokenizing import ID_TYPE, DocumentEncoder
+from strongroom.llm.tasks import bounded_groups, map_rows, text_or_empty
+from strongroom.llm.tokenizing import BYTES_PER_CALL, ID_TYPE, DocumentEncoder
 
 IDS_PER_BLOCK = 1 << 16
 
@@ -129,7 +129,7 @@ class TokenFile:
 def _write_range(
     encoder: DocumentEncoder, new_shard: shards.NewShard, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    groups = bounded_groups(rows, lambda row: len(row[1]) + _DOCUMENT.itemsize, SLICE_BYTES)
+    groups = bounded_groups(rows, lambda row: len(row[1]) + _DOCUMENT.itemsize, BYTES_PER_CALL)
     columns = (zip(*group) for group in groups)
     encoded = ((doc_ids, encoder.encode(pa.array(texts))) for doc_ids, texts in columns)
     if first := next(encoded, None):

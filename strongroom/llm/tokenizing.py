@@ -14,9 +14,12 @@ from tokenizers import Tokenizer
 # Ids travel as binary values of this type: ``np.frombuffer(ids, ID_TYPE)`` reads them.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
 
-_TEXTS_PER_CALL = 256
+# Each call goes through all remembered words once, so it should be given about this much text.
+BYTES_PER_CALL = 8 << 20
+
+_TEXTS_PER_REQUEST = 256
 _SPACING_PROBE = " It's  A\ttest ,\n\n12 3\v(x) \f-- \r\n\u00e9 \u0301e 's \u4e2d \u6587 . "
 
 
@@ -87,8 +90,8 @@ class RememberingTokenizer:
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
+        for start in range(0, len(texts), _TEXTS_PER_REQUEST):
+            some = texts.slice(start, _TEXTS_PER_REQUEST).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         return pa.concat_arrays(parts)
