@@ -19,7 +19,7 @@ from strongroom.llm.tasks import map_batches, map_texts, salt_of
 from strongroom.operators.graphs import connected_components
 from strongroom.operators.lineage import Materialized, materialize
 from strongroom.operators.ranking import first_per_key
-from strongroom.operators.relations import lookup, union_all
+from strongroom.operators.relations import broadcast_if_small, lookup, union_all
 
 SEED = 42
 BYTES = 8
@@ -49,8 +49,8 @@ def near_duplicate_groups(
     """Each ``doc_id`` with its ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, so all texts without words
-    form one group. Every row gives a row, and other columns are ignored. Rows that share an id
-    are in one group. A row without an id only takes the group of an equal fingerprint, if any.
+    form one group. Every row gives a row, repeated ones too, and other columns are ignored. A row
+    without an id only takes the group of an equal fingerprint, if there is one.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(documents.select("doc_id", fingerprint, salt_of("doc_id").alias("salt")))
@@ -74,20 +74,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that share that id, the one with the smallest text stays. Rows without an id stay.
+    Of a group's rows that share that id, one with the smallest text stays. Rows without an id stay.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    surplus = Materialized(
-        groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("leads"))
-        .count()
-        .where(F.isnotnull("doc_id") & (~F.col("leads") | (F.col("count") > 1))),
-        repeated_leaders=F.count_if("leads"),
+    groups = near_duplicate_groups(documents, shingle_words, max_distance).dropna(subset="doc_id")
+    leads, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("rows") > 1
+    doubtful = Materialized(
+        groups.groupBy("doc_id")
+        .agg(F.bool_and(leads).alias("leads"), F.count("*").alias("rows"))
+        .where(~F.col("leads") | is_repeated),
+        repeated_ids=F.count_if(is_repeated),
     )
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(surplus.rows.select("doc_id"), "doc_id", "left_anti")
-    if surplus.aggregates["repeated_leaders"]:
-        repeated = rows.join(surplus.rows.where("leads").select("doc_id"), "doc_id", "left_semi")
-        kept = kept.union(first_per_key(repeated, ["doc_id"], ["row.text"]))
+    kept = rows.join(broadcast_if_small(doubtful), "doc_id", "left_anti")
+    if doubtful.aggregates["repeated_ids"]:
+        repeated = rows.join(doubtful.rows.where(is_repeated), "doc_id", "left_semi")
+        told_apart = repeated.withColumn("fingerprint", simhash("row.text", shingle_words))
+        leaders = told_apart.join(groups.where(leads), ["doc_id", "fingerprint"], "left_semi")
+        kept = kept.union(first_per_key(leaders, ["doc_id"], ["row.text"]).select(*rows.columns))
     return kept.select("row.*")
 
 
@@ -146,7 +149,7 @@ def _listed(postings: DataFrame, *tile: Column) -> DataFrame:
 
 
 def _tiled(postings: DataFrame, long_list: int) -> DataFrame:
-    """Cut the lists that are still long into blocks. Every two blocks meet in a list of their own."""
+    """Cut the lists that are still long into blocks. Every two blocks form a list of their own."""
     blocks = F.ceil(F.col("count") / long_list)
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
     paired = postings.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

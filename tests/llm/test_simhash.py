@@ -17,7 +17,7 @@ from strongroom.llm.simhash import (
     simhash,
 )
 from tests.comparing import assert_same_rows, settings
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import DOCUMENTS, documents, odd_rows, prose
 from tests.samples import frame
 
 
@@ -79,6 +79,11 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(0,), (1,), (4,)])
 
 
+def test_an_id_with_two_texts_keeps_the_one_that_leads_its_group(spark):
+    rows = [(1, prose(1, 50)), (5, prose(1, 50)), (5, prose(2, 50)), (6, prose(2, 50))]
+    assert_same_rows(drop_near_duplicates(frame(spark, rows, DOCUMENTS)), [rows[0], rows[2]])
+
+
 def test_of_odd_rows_only_wordless_and_repeated_ones_go(odd_documents, no_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.dtypes == odd_documents.dtypes
