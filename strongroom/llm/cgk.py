@@ -11,7 +11,7 @@ does not depend on the windows' size. In exchange a passage is embedded from eve
 which a window still fits, since any of them may be where a period starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, count
 from math import ceil
@@ -72,7 +72,7 @@ class Walk:
     def embed(
         self, text: SymbolText, starts: np.ndarray, ends: np.ndarray, steps: int
     ) -> "Embeddings":
-        """Walk from all starts together, for ``steps`` from each period that begins before its end."""
+        """Walk from all starts at once, for ``steps`` from each period before their ends."""
         pointers, beginnings, periods = starts.astype(np.intp), [], []
         while (pointers < ends).any():
             beginnings.append(pointers.copy())
@@ -131,18 +131,21 @@ class Embeddings:
 class HashTable:
     """The windows of passages, by their keys from one sample of steps."""
 
-    def __init__(self, sampled_steps: list[int], passages: Embeddings):
+    def __init__(self, sampled_steps: list[int], passages: Embeddings, owners: np.ndarray):
         self.sampled_steps = sampled_steps
         keys = passages.keys(sampled_steps)
-        order = np.argsort(keys)
+        order = np.argsort(keys, stable=True)
+        # A repetitive passage has one key many times. Its first and last window enclose the others.
+        new = np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(owners[order]) != 0), True]
+        order = order[new[:-1] | new[1:]]
         self._keys, self._windows = keys[order], passages.beginnings[order].astype(np.int32)
         # A filter in front of the keys turns nearly all of a text's windows away with one look.
         bits = min(len(keys).bit_length() + 4, _MAX_FILTER_BITS)
         self._shift, self._filter = 32 - bits, np.zeros(1 << bits, bool)
         self._filter[keys >> self._shift] = True
 
-    def collisions(self, text: Embeddings) -> np.ndarray:
-        """A row of (beginning in the text, beginning in the passages) for windows with equal keys."""
+    def collisions(self, text: Embeddings) -> tuple[np.ndarray, np.ndarray]:
+        """Where each two windows with equal keys begin: in the text, and in the passages."""
         keys = text.keys(self.sampled_steps)
         passed = np.flatnonzero(self._filter.take(keys >> self._shift, mode="clip"))
         passed = passed[np.argsort(keys[passed])]
@@ -152,7 +155,7 @@ class HashTable:
         matches = np.searchsorted(self._keys, keys[passed], "right") - low
         entries = np.repeat(low - np.cumsum(matches) + matches, matches)
         windows = self._windows[entries + np.arange(len(entries))]
-        return np.column_stack([np.repeat(text.beginnings[passed], matches), windows])
+        return np.repeat(text.beginnings[passed], matches), windows
 
 
 @dataclass(frozen=True)
@@ -164,13 +167,15 @@ class WindowIndex:
     repetitions: list[tuple[Walk, list[HashTable]]]
     recall: dict[int, float]
 
-    def candidates(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each collision: its position in the text, its passage, and its position there."""
+    def candidates(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Table by table, each collision's position in the text, passage, and position there."""
         text = SymbolText(points, self.alphabet)
-        found = [_search(text, walk, tables) for walk, tables in self.repetitions]
-        positions, windows = np.concatenate([np.empty((0, 2), np.int64), *found]).T
-        passages = np.searchsorted(self.passage_starts, windows, "right") - 1
-        return positions, passages, windows - self.passage_starts[passages]
+        for walk, tables in self.repetitions:
+            embeddings = _embed_whole(text, walk, 1 + max(t.sampled_steps[-1] for t in tables))
+            for table in tables:
+                positions, windows = table.collisions(embeddings)
+                passages = np.searchsorted(self.passage_starts, windows, "right") - 1
+                yield positions, passages, windows - self.passage_starts[passages]
 
 
 def build_index(
@@ -192,7 +197,7 @@ def build_index(
     for size, numbers in sorted(by_size.items()):
         random = np.random.default_rng([seed, size])
         fitting = [starts[n] + np.arange(len(passages[n]) - size + 1) for n in numbers]
-        windows = np.concatenate(fitting)
+        windows, owners = np.concatenate(fitting), np.repeat(numbers, list(map(len, fitting)))
         # The period is too short for the pointer to skip all the places where a window fits.
         period = min(1 << min(map(len, fitting)).bit_length() - 1, MAX_PERIOD)
         trials = _Trials(passages, numbers, edit_rate, random)
@@ -206,7 +211,7 @@ def build_index(
             # A walk takes two steps per symbol on average, and at least one. So the key that keeps
             # to the first half never leaves its window, and is sure to find an exact copy.
             spans = [size] * (repetition == 0) + [2 * size] * KEYS_PER_WALK
-            tables = [HashTable(_sample(steps, random), embeddings) for steps in spans]
+            tables = [HashTable(_sample(steps, random), embeddings, owners) for steps in spans]
             tables_of_all_sizes += tables
             recall[size] = trials.recall_with(WindowIndex(alphabet, starts, [(walk, tables)], {}))
             if recall[size] >= target_recall + _sampling_margin(target_recall):
@@ -231,9 +236,9 @@ class _Trials:
 
     def recall_with(self, index: WindowIndex) -> float:
         """The share of the copies that this index or any earlier one finds."""
-        positions, passages, _ = index.candidates(self._points)
-        copies = np.searchsorted(self._starts, positions, "right") - 1
-        self._found[copies[self._originals[copies] == passages]] = True
+        for positions, passages, _ in index.candidates(self._points):
+            copies = np.searchsorted(self._starts, positions, "right") - 1
+            self._found[copies[self._originals[copies] == passages]] = True
         return float(self._found.mean())
 
 
@@ -260,14 +265,11 @@ def _sample(steps: int, random: np.random.Generator) -> list[int]:
     return (stride * random.integers(stretches[:-1], stretches[1:])).tolist()
 
 
-def _search(text: SymbolText, walk: Walk, tables: list[HashTable]) -> np.ndarray:
+def _embed_whole(text: SymbolText, walk: Walk, steps: int) -> Embeddings:
     """A walk is sequential, so the text is cut into overlapping lanes that are walked together."""
     lane = min(ceil(text.length**0.5) + 1, _LANE_SYMBOLS)
     starts = np.arange(0, text.length + 1, lane)
-    ends = np.minimum(starts + lane, text.length + 1)
-    steps = 1 + max(table.sampled_steps[-1] for table in tables)
-    embeddings = walk.embed(text, starts, ends, steps)
-    return np.concatenate([table.collisions(embeddings) for table in tables])
+    return walk.embed(text, starts, np.minimum(starts + lane, text.length + 1), steps)
 
 
 def _joined(strings: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -276,7 +278,7 @@ def _joined(strings: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _balanced_alphabet(points: np.ndarray) -> np.ndarray:
-    """Deal characters to the symbols back and forth by frequency, so that each is about as common."""
+    """Deal characters to the symbols back and forth by frequency, to make each about as common."""
     frequencies = np.bincount(points.astype(np.uint16), minlength=1 << 16)
     ranks = np.argsort(np.argsort(-frequencies, stable=True))
     return (np.where(ranks >> _SYMBOL_BITS & 1, ~ranks, ranks) & _SYMBOL_MASK).astype(np.uint8)

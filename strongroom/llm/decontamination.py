@@ -107,15 +107,15 @@ class ItemMatcher:
                 found[owner].append((edits, item_id))
         return found
 
-    def _nominations(self, texts: list[np.ndarray]) -> dict[tuple[int, int], list[int]]:
+    def _nominations(self, texts: list[np.ndarray]) -> dict[tuple[int, int], set[int]]:
         """By text and item, the positions near which the item may begin."""
-        starts = np.cumsum([0, *map(len, texts[:-1])])
-        positions, sections, in_section = self.index.candidates(np.concatenate(texts))
-        owners = np.searchsorted(starts, positions, "right") - 1
-        inside, nominated = positions - starts[owners] - in_section, defaultdict(list)
-        for owner, position, section in zip(owners.tolist(), inside.tolist(), sections.tolist()):
-            number, section_start = self._origins[section]
-            nominated[owner, number].append(position - section_start)
+        starts, nominated = np.cumsum([0, *map(len, texts[:-1])]), defaultdict(set)
+        for positions, sections, in_section in self.index.candidates(np.concatenate(texts)):
+            owners = np.searchsorted(starts, positions, "right") - 1
+            beginnings = positions - starts[owners] - in_section
+            for owner, section, beginning in np.transpose([owners, sections, beginnings]).tolist():
+                number, section_start = self._origins[section]
+                nominated[owner, number].add(beginning - section_start)
         return nominated
 
 
@@ -155,9 +155,9 @@ def _matches_in(text: str, matcher: ItemMatcher) -> Column:
     return map_texts(text, lambda texts: shared.value.matches(texts), _MATCHES)
 
 
-def _regions(beginnings: list[int], margin: int, length: int) -> Iterator[slice]:
+def _regions(beginnings: set[int], margin: int, length: int) -> Iterator[slice]:
     """The stretches of that length with a margin on both sides, joined where they overlap."""
-    ordered = np.sort(beginnings)
+    ordered = np.array(sorted(beginnings))
     for run in np.split(ordered, np.flatnonzero(np.diff(ordered) > length + 2 * margin) + 1):
         yield slice(max(run[0] - margin, 0), run[-1] + length + margin)
 

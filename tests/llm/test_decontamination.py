@@ -70,7 +70,8 @@ def test_a_walk_emits_its_string_in_order_and_close_strings_stay_close():
     symbols = cgk.SymbolText(points, (np.arange(1 << 16) % 16).astype(np.uint8))
     starts, distances = np.array([0, 200, 399]), []
     for seed in range(20):
-        embeddings = cgk.Walk(32, np.random.default_rng(seed)).embed(symbols, starts, starts + 1, 300)
+        walk = cgk.Walk(32, np.random.default_rng(seed))
+        embeddings = walk.embed(symbols, starts, starts + 1, 300)
         original, near, far = np.array([embeddings.emitted(step) for step in range(300)]).T
         read, written = (row[np.r_[True, np.diff(row) != 0]] for row in (original, points % 16))
         assert list(read) == list(written[: len(read)])
@@ -93,7 +94,7 @@ def test_clean_texts_and_heavily_edited_or_halved_items_are_left_alone(matcher):
     draw = Random(4)
     texts = [prose(seed, 500) for seed in range(100)]
     texts += [planted(corrupted(item, len(item) // 4, draw), draw) for _, item in ITEMS]
-    texts += [half for _, item in ITEMS for half in (item[: len(item) // 2], item[len(item) // 2 :])]
+    texts += [item[start:][: len(item) // 2] for _, item in ITEMS for start in (0, len(item) // 2)]
     assert not any(matcher.matches(pa.array(texts)))
 
 
@@ -105,6 +106,13 @@ def test_exact_copies_of_any_length_are_found_at_any_offset():
         assert only.matches(pa.array(texts)) == [[(0, 1)]] * len(texts)
 
 
+def test_a_repetitive_item_is_found_in_a_repetitive_text():
+    item = "yes no " * 50 + "and that was the end of the long debate at last"
+    only = ItemMatcher([(1, item)], EDIT_RATE / 2, TARGET_RECALL)
+    texts = ["yes no " * 20_000 + ending for ending in (item, "")]
+    assert only.matches(pa.array(texts)) == [[(0, 1)], []]
+
+
 def test_an_unreachable_target_is_reported(monkeypatch):
     monkeypatch.setattr(cgk, "MAX_WALKS", 2)
     with pytest.raises(ValueError, match="miss the target"):
@@ -115,11 +123,10 @@ def test_case_and_punctuation_hide_nothing_and_blocks_change_nothing(spark):
     first, last = ITEMS[0][1], ITEMS[5][1]
     texts = [first.upper().replace(" ", "!!\n"), prose(1, 50), f"{last} and {first}"]
     benchmark = frame(spark, [*ITEMS[:6], ITEMS[0], (7, None), (8, " ?! "), (9, "ka")], BENCHMARK)
+    rows, expected = documents(spark, texts), [(0, [(0, 0)]), (1, []), (2, [(0, 0), (0, 5)])]
     for chars_per_block in (200, 10_000):
-        found = benchmark_matches(documents(spark, texts), benchmark, chars_per_block=chars_per_block)
-        assert_same_rows(
-            found.select("document.doc_id", "matches"), [(0, [(0, 0)]), (1, []), (2, [(0, 0), (0, 5)])]
-        )
+        found = benchmark_matches(rows, benchmark, chars_per_block=chars_per_block)
+        assert_same_rows(found.select("document.doc_id", "matches"), expected)
 
 
 def test_odd_rows_go_only_if_they_hold_an_item(spark, odd_documents, no_documents):
@@ -133,7 +140,8 @@ def test_odd_rows_go_only_if_they_hold_an_item(spark, odd_documents, no_document
 
 
 def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, sample_dir):
-    items, texts = (parquet.read_table(f"{sample_dir}/{t}.parquet") for t in ("benchmark", "documents"))
+    items = parquet.read_table(f"{sample_dir}/benchmark.parquet")
+    texts = parquet.read_table(f"{sample_dir}/documents.parquet")
     quoted = list(map(plain, items["text"].to_pylist()))
     folded = {row["doc_id"]: plain(row["text"]) for row in texts.to_pylist()}
     expected = {doc_id for doc_id, text in folded.items() if any(item in text for item in quoted)}
