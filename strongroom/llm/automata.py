@@ -129,7 +129,9 @@ class _Nondeterministic:
                 return self._repeat(*argument, then, flags)
         raise ValueError(f"an automaton cannot express {operation.name}")
 
-    def _repeat(self, least: int, most: int, tree: _parser.SubPattern, then: int, flags: int) -> int:
+    def _repeat(
+        self, least: int, most: int, tree: _parser.SubPattern, then: int, flags: int
+    ) -> int:
         entry = then
         if most == _parser.MAXREPEAT:
             entry = self._add([then])

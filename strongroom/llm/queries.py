@@ -81,7 +81,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives, storing each payload once, and list the records read back."""
+    """Write all pages to web archives, each payload once, and list the records read back."""
     folder = ScratchFolder(spark, "archives")
     warc.write_archives(read_input(spark, data_dir, "pages"), folder.path)
     records = warc.read_archives(spark, folder.path)

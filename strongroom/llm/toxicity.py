@@ -78,7 +78,7 @@ def fit_toxicity_model(
     max_example_terms: int = MAX_EXAMPLE_TERMS,
     training: Training = Training(),
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` from the whole ``text`` of a bounded sample, drawn by a hash of the id.
+    """Learn ``labels.toxic`` from the whole ``text`` of a bounded sample, drawn by hashed id.
 
     Rows without an id or a label teach nothing, a document with several labels is toxic if any says
     so, and repeated rows count once. With no examples at all, every text scores close to 0.

@@ -99,7 +99,7 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
 
 
 def read_archive_files(files: DataFrame, strict: bool = True) -> DataFrame:
-    """The ``path``, ``offset`` and ``Record`` fields of each record in the archive at each ``path``.
+    """Each record in the archive at each ``path``: its ``offset`` and its ``Record`` fields.
 
     Archives are streamed, one per task. A broken record fails the job; without ``strict`` it is
     a row with only its ``problem``. Nothing can be read after a broken frame.

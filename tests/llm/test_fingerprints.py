@@ -26,7 +26,8 @@ def test_signatures_are_compared_only_at_the_same_block_size(spark):
 
 def test_likeness_falls_with_the_share_that_was_edited(spark):
     middle, other = len(TEXT) // 2, prose(2, 900)
-    edited = [f"Preface. {TEXT}", TEXT[:middle] + "🛸" + TEXT[middle:], TEXT[:middle] + other[:middle]]
+    head, tail = TEXT[:middle], TEXT[middle:]
+    edited = [f"Preface. {TEXT}", f"{head}🛸{tail}", head + other[:middle]]
     pairs = [(fingerprint_text(TEXT), fingerprint_text(text)) for text in [*edited, other]]
     shifted, inserted, half, unrelated = likenesses(spark, pairs)
     assert min(shifted, inserted) > 0.9 and 0.3 < half < 0.7 and unrelated < 0.2

@@ -75,6 +75,7 @@ def test_a_model_without_examples_determines_nothing(spark):
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     predicted = queries.document_languages(spark, sample_dir)
-    held_out = predicted.where("held_out").join(read_input(spark, sample_dir, "documents"), "doc_id")
+    truth = read_input(spark, sample_dir, "documents")
+    held_out = predicted.where("held_out").join(truth, "doc_id")
     accuracy, count = held_out.agg(F.avg(F.expr("int(lang = lang_pred)")), F.count("*")).first()
     assert accuracy > 0.97 and count > 200

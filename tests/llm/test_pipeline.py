@@ -27,7 +27,7 @@ def folder(spark, tmp_path_factory):
     texts += [texts[1].upper(), f"{prose(-1.5, 60)} {ITEM}", "Use password=made-up-password now"]
     tables = {
         "documents": with_document_columns(documents(spark, texts)),
-        "labels": frame(spark, [(n, int(n in TOXIC)) for n in range(160)], "doc_id long, toxic int"),
+        "labels": frame(spark, [(n, n in TOXIC) for n in range(160)], "doc_id long, toxic boolean"),
         "benchmark": frame(spark, [(1, ITEM)], "item_id long, text string"),
     }
     path = str(tmp_path_factory.mktemp("corpus"))

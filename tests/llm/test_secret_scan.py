@@ -23,7 +23,9 @@ from strongroom.llm.secret_scan import (
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE = [
     ("assign", re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 12),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
@@ -37,7 +39,9 @@ FORMATTED = {
     "jwt": "eyJmadeup.eyJmadeup.made-up-signature",
     "bearer": "Bearer made-up-made-up-made-up",
     "url_login": "://nobody:madeup@",
-    "private_key": "-----BEGIN EC PRIVATE KEY-----\n" + "madeup+/\n" * 90 + "-----END EC PRIVATE KEY-----",
+    "private_key": "\n".join(
+        ["-----BEGIN EC PRIVATE KEY-----", *["madeup+/"] * 90, "-----END EC PRIVATE KEY-----"]
+    ),
 }
 
 
@@ -53,8 +57,9 @@ def base_spans(text):
 
 def test_the_base_rules_equal_their_regular_expressions():
     parts = [
-        *("password", "PassWD", "secret", "toKen", "api_key", "APIKEY", "to\u212aen", "\u017fecret"),
-        *("=", "=", ":", " ", "  ", '"', "'", "\n", "é", "🛸", "-", "AKIA", "AKIA", "0123", "ABCDEF7"),
+        *"password PassWD secret toKen api_key APIKEY to\u212aen \u017fecret".split(),
+        *("=", "=", ":", " ", "  ", '"', "'", "\n", "é", "🛸", "-"),
+        *("AKIA", "AKIA", "0123", "ABCDEF7"),
         *("abcdef", "0123456789", "x.y/z+", " " * 300, "0" * 300),
     ]
     draw = Random(1)
@@ -105,7 +110,8 @@ def test_odd_rows_change_only_by_their_secrets(spark, odd_documents, no_document
     clean = odd_documents.where("doc_id IS DISTINCT FROM 9")
     assert_same_rows(redact_secrets(clean), clean)
     leaking, redacted = (
-        clean.withColumn("text", F.concat("text", F.lit(f" {end}"))) for end in ("0" * 16, "[REDACTED]")
+        clean.withColumn("text", F.concat("text", F.lit(f" {end}")))
+        for end in ("0" * 16, "[REDACTED]")
     )
     assert_same_rows(redact_secrets(leaking), redacted)
     assert documents(spark, [None]).select(secret_spans("text")).collect() == [([],)]

@@ -29,7 +29,8 @@ def paired_examples(seed, count):
     """Each adjective insults one group and flatters the other, so no word tells anything alone."""
     draw = Random(seed)
     picks = [(draw.randrange(2), draw.randrange(2)) for _ in range(count)]
-    texts = [f"{('slow', 'shiny')[a]} {prose(draw.random(), 15)} {('imps', 'elves')[b]}" for a, b in picks]
+    adjectives, groups = ("slow", "shiny"), ("imps", "elves")
+    texts = [f"{adjectives[a]} {prose(draw.random(), 15)} {groups[b]}" for a, b in picks]
     return texts, np.array([a == b for a, b in picks])
 
 

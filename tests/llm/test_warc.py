@@ -55,7 +55,8 @@ def summaries(pages, min_bytes=0):
 def test_the_dictionary_comes_from_the_leading_frame(wrap):
     payloads = [prose(seed, 60).encode() for seed in range(200)] + [Random(1).randbytes(3 << 20)]
     dictionary = zstandard.train_dictionary(4096, list(map(record, payloads[:200])))
-    frames = b"".join(map(zstandard.ZstdCompressor(dict_data=dictionary).compress, map(record, payloads)))
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary)
+    frames = b"".join(compressor.compress(record(payload)) for payload in payloads)
     leading = skippable(0x184D2A5D, wrap(dictionary.as_bytes()))
     found = records_in(leading + skippable(0x184D2A50, b"ignored") + frames)
     assert [each.payload for each in found] == payloads
@@ -76,7 +77,8 @@ def test_the_dictionary_comes_from_the_leading_frame(wrap):
     ],
 )
 def test_a_broken_record_is_named_and_its_neighbours_are_read(broken, problem):
-    first, second, third = records_in(b"".join(map(zstandard.compress, [record(), broken, record()])))
+    archive = b"".join(map(zstandard.compress, [record(), broken, record()]))
+    first, second, third = records_in(archive)
     assert problem in second.problem and first.payload == third.payload == b"hello"
 
 
@@ -92,7 +94,7 @@ def test_a_cut_off_archive_fails_a_strict_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("min_bytes", [0, 5])
-def test_odd_pages_come_back_with_each_payload_stored_once(spark, with_clashes, tmp_path, min_bytes):
+def test_odd_pages_come_back_with_each_payload_once(spark, with_clashes, tmp_path, min_bytes):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\x00🛸", prose(1, 300_000)
     pages = [
         *((n, f"https://example.org/{n}", tricky) for n in range(-2, 40)),
