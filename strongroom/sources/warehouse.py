@@ -13,7 +13,7 @@ files, and nothing is ever deleted. Each table must have one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 from typing import Literal, NamedTuple
 from uuid import uuid4
@@ -195,6 +195,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     on_publish: Callable[[Table], None] = lambda table: None
+    _known_commits: set[str] = field(default_factory=set, init=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -217,7 +218,10 @@ class Warehouse:
 
     def has_commit(self, commit: str) -> bool:
         """Whether drafts that were to be published together have been."""
-        return folders.exists(self.spark, f"{self.root}/{_COMMITS}/{commit}")
+        path = f"{self.root}/{_COMMITS}/{commit}"
+        if commit not in self._known_commits and folders.exists(self.spark, path):
+            self._known_commits.add(commit)
+        return commit in self._known_commits
 
     @property
     def staging(self) -> Table:

@@ -71,8 +71,10 @@ def enforce(
     model: VaultModel, rows: Mapping[str, DataFrame], trusted: Sequence[StoredKeys] = ()
 ) -> None:
     """Raise ``IntegrityError``, with a count per table and rule, if there is any violation."""
-    counts = violations(model, rows, trusted).groupBy("table_name", "rule").count().collect()
-    if counts:
+    found = violations(model, rows, trusted)
+    # An ordered first row takes one pass over all partitions, and no further shuffle.
+    if found.orderBy("rule").first():
+        counts = found.groupBy("table_name", "rule").count().collect()
         raise IntegrityError({(table, rule): count for table, rule, count in counts})
 
 
