@@ -10,7 +10,7 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm.tasks import bounded_groups, map_batches, map_rows, text_or_empty
+from strongroom.operators.lineage import Materialized
+from strongroom.operators.relations import broadcast_if_small, lookup
 
 LEARNED_ROLE = "assistant"
 
@@ -41,6 +43,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TURNS_PER_SECTION = 1024
 CHARS_PER_PART = 1 << 20
 
+_PLACE = "conv_id long, section long, part int, is_whole boolean"
+
 _NEEDS_ESCAPE = re.compile(rf"\\|(?={'|'.join(map(re.escape, MARKERS))}).")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 # The encoder cannot take endless runs, so long texts are fed to it in stretches that end at words.
@@ -57,8 +61,9 @@ def format_conversations(
     """The ``input_ids`` and ``loss_mask`` of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The mask covers the assistant's texts, and with ``learn_stop`` the marker after each. An
-    ordinary conversation gives one row. A huge one is spread over tasks by ``section`` of its turn
-    numbers, and cut between turns into each ``part`` of that; in this order the rows concatenate.
+    ordinary conversation gives one row, which ``is_whole``. A huge one is spread over tasks by
+    ``section`` of its turn numbers, and cut between turns into each ``part`` of that. In this
+    order the rows concatenate.
 
     A null text or role is empty. Null turns come last, ties are ordered by role and text, repeated
     rows are repeated turns, and rows without an id are one conversation. Other columns are ignored.
@@ -70,12 +75,14 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    ordered = keyed.repartition("conv_id", "section").sortWithinPartitions(*keyed.columns)
+    sections = keyed.groupBy("conv_id").agg(F.count_distinct(F.struct("section")).alias("sections"))
+    spread = broadcast_if_small(Materialized(sections.where(F.col("sections") > 1)))
+    dealt = lookup(keyed, spread, ["conv_id"], "left").repartition("conv_id", "section")
     ranks = _broadcast_ranks(turns.sparkSession, ranks_path)
     return map_rows(
-        ordered,
+        dealt.sortWithinPartitions(*keyed.columns),
         partial(_format_partition, ranks, learn_stop, chars_per_part),
-        "conv_id long, section long, part int, input_ids array<int>, loss_mask array<boolean>",
+        f"{_PLACE}, input_ids array<int>, loss_mask array<boolean>",
     )
 
 
@@ -84,13 +91,18 @@ def audit_conversations(formatted: DataFrame, ranks_path: str) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` of each role and text on a line of its own,
     ``loss_chars`` and ``loss_sha256`` of the text under the mask, and the ``formatted_chars`` of
-    the transcript. A digest must be taken in order, so parts stream through it one at a time.
+    the transcript. A whole conversation is digested where it lies. A digest must be taken in order,
+    so the parts of any other meet in one task, and stream through it one at a time.
     """
-    parts = formatted.select("conv_id", "section", "part", "input_ids", "loss_mask")
+    decoded = map_batches(
+        formatted.select("conv_id", "section", "part", "is_whole", "input_ids", "loss_mask"),
+        partial(_decode_partition, _broadcast_ranks(formatted.sparkSession, ranks_path)),
+        f"{_PLACE}, seen binary, learned binary, counts array<long>",
+    )
     order = "conv_id", F.asc_nulls_last("section"), "part"
-    return map_batches(
-        parts.repartition("conv_id").sortWithinPartitions(*order),
-        partial(_audit_partition, _broadcast_ranks(formatted.sparkSession, ranks_path)),
+    return map_rows(
+        decoded.repartition("conv_id").sortWithinPartitions(*order),
+        _digest_partition,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long, n_tokens long",
     )
@@ -177,28 +189,37 @@ def _format_partition(
     ranks: Broadcast, learn_stop: bool, chars_per_part: int, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     template, marker_chars = _worker_template(ranks.value), len("".join(OTHER_ROLE))
-    for key, section in groupby(rows, itemgetter(0, 1)):
-        turns = map(itemgetter(3, 4), section)
+    for (conv_id, section, sections), own_rows in groupby(rows, itemgetter(0, 1, 5)):
+        turns = map(itemgetter(3, 4), own_rows)
         parts = bounded_groups(turns, lambda turn: len(turn[1]) + marker_chars, chars_per_part)
-        for number, part in enumerate(parts):
-            yield *key, number, *template.assemble(part, learn_stop)
+        for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+            is_whole = not (sections or number or following)
+            yield conv_id, section, number, is_whole, *template.assemble(part, learn_stop)
 
 
-def _audit_partition(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _decode_partition(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each part's turns and learned text; of a whole conversation, only their digests."""
     template = _worker_template(ranks.value)
-    parts = (
-        (conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
-        for batch in batches
-        for conv_id, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"])
-    )
-    for conv_id, conversation in groupby(parts, itemgetter(0)):
-        seen, learned = hashlib.sha256(), hashlib.sha256()
-        turns = loss_chars = chars = tokens = 0
-        for _, ids, mask in conversation:
-            lines = [f"{role}\n{text}\n" for role, text in template.turns(ids)]
-            loss_text = template.learned_text(ids, mask)
-            seen.update("".join(lines).encode())
-            learned.update(loss_text.encode())
-            turns, loss_chars = turns + len(lines), loss_chars + len(loss_text)
-            chars, tokens = chars + len(template.transcript(ids)), tokens + len(ids)
-        yield conv_id, turns, seen.hexdigest(), loss_chars, learned.hexdigest(), chars, tokens
+    for *scalars, id_list, mask_list in (row for batch in batches for row in zip(*batch.columns)):
+        *place, is_whole = (scalar.as_py() for scalar in scalars)
+        ids, mask = np.asarray(id_list.values), np.asarray(mask_list.values)
+        lines = [f"{role}\n{text}\n" for role, text in template.turns(ids)]
+        learned = template.learned_text(ids, mask)
+        contents = ["".join(lines).encode(), learned.encode()]
+        if is_whole:
+            contents = [hashlib.sha256(content).digest() for content in contents]
+        counts = [len(lines), len(learned), len(template.transcript(ids)), len(ids)]
+        yield *place, is_whole, *contents, counts
+
+
+def _digest_partition(parts: Iterator[tuple]) -> Iterator[tuple]:
+    for (conv_id, is_whole), conversation in groupby(parts, itemgetter(0, 3)):
+        all_seen, all_learned, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(4, np.int64)
+        for *_, seen, learned, counts in conversation:
+            all_seen.update(seen)
+            all_learned.update(learned)
+            totals += counts
+        if not is_whole:
+            seen, learned = all_seen.digest(), all_learned.digest()
+        turns, loss_chars, formatted_chars, tokens = totals.tolist()
+        yield conv_id, turns, seen.hex(), loss_chars, learned.hex(), formatted_chars, tokens
