@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.tasks import code_points, map_each_text, map_rows, map_texts
 from strongroom.operators.lineage import Materialized, materialize
 from strongroom.operators.ranking import first_per_key, top_per_key
-from strongroom.operators.relations import MAX_BROADCAST_KEYS
+from strongroom.operators.relations import broadcast_if_small
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -89,8 +89,8 @@ def fit_language_model(
     if not languages:
         return LanguageModel((), np.zeros((_GRAM_SLOTS, 0), np.float32))
 
-    chosen = sample.where(F.col("position") <= landmarks // len(languages))
-    packed = [row.grams for row in sorted(chosen.select("lang", "position", "grams").collect())]
+    chosen = top_per_key(sample.drop("grams"), ["lang"], ["lot"], landmarks // len(languages))
+    packed = [row.grams for row in sorted(sample.join(chosen, ["lang", "lot"]).collect())]
     shared = examples.sparkSession.sparkContext.broadcast(packed)
     partitions = sample.select("lang", "grams").repartition(_TRAINING_PARTITIONS)
     sums = map_rows(partitions, partial(_normal_equations, shared, languages), "sums binary")
@@ -115,15 +115,23 @@ def gram_presence(text: str) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, texts_per_language: int) -> DataFrame:
-    """``lang``, ``position`` and packed ``grams``. Lots are drawn without moving any text."""
-    labelled = examples.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot"))
-    labelled = labelled.where(F.isnotnull("lang"))
-    lots = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "lot").distinct()
-    drawn = Materialized(top_per_key(lots, ["lang"], ["lot"], texts_per_language))
-    winners = F.broadcast(drawn.rows) if drawn.count <= MAX_BROADCAST_KEYS else drawn.rows
-    texts = first_per_key(labelled.join(winners, ["lang", "lot"]), ["lang", "lot"], ["position"])
+    """The ``lang``, ``lot`` and packed ``grams`` of the drawn texts.
+
+    Each language has a fixed number of seats, and the smallest lot takes each. That is a plain
+    aggregation, so no text is moved for it and no task sees a whole language.
+    """
+    lot = F.xxhash64("text").alias("lot")
+    labelled = examples.select(F.col("lang").cast("string"), "text", lot).dropna()
+    drawn = Materialized(
+        labelled.where(F.col("text").rlike(r"\p{L}"))
+        .groupBy("lang", F.pmod("lot", F.lit(texts_per_language)))
+        .agg(F.min("lot").alias("lot"))
+        .select("lang", "lot")
+    )
+    winners = labelled.join(broadcast_if_small(drawn), ["lang", "lot"])
+    texts = first_per_key(winners, ["lang", "lot"], ["text"])
     grams = map_each_text("text", lambda text: np.packbits(gram_presence(text)).tobytes(), "binary")
-    return materialize(texts.select("lang", "position", grams.alias("grams")))
+    return materialize(texts.select("lang", "lot", grams.alias("grams")))
 
 
 def _normal_equations(
