@@ -75,11 +75,12 @@ def records_table(lines: DataFrame) -> DataFrame:
     differ only in case the later get a trailing underscore.
     """
     records = parse_lines(lines).where(F.isnotnull("fields"))
-    # A row per column: the driver must know a table's schema.
+    # Only the schema is collected: one row per column.
     kinds = records.select(F.explode("fields")).groupBy("key").agg(F.schema_of_variant_agg("value"))
-    columns = {}
+    columns, fields = {}, F.col("fields")
     for key, kind in sorted(kinds.collect()):
-        value = F.when(~F.is_variant_null(F.col("fields")[key]), F.col("fields")[key])
+        found = fields[key]
+        value = F.when(~F.is_variant_null(found), found)
         name = key
         while not name or name.lower() in columns:
             name += "_"
