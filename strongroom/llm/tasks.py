@@ -98,8 +98,9 @@ def code_points(text: str) -> np.ndarray:
 
 
 def _release_memory() -> None:
-    """Arrow keeps what it has freed. A worker lives on, and its next job cannot use that memory."""
+    """Arrow's allocator and the system's each keep freed memory that the other cannot use."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
