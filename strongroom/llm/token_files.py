@@ -9,7 +9,7 @@ All numbers are little-endian. A file holds, in this order::
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
@@ -24,6 +24,7 @@ from strongroom.llm.tasks import bounded_groups, map_rows, text_or_empty
 from strongroom.llm.tokenizing import BYTES_PER_CALL, ID_TYPE, DocumentEncoder
 
 IDS_PER_BLOCK = 1 << 16
+MAX_FILE_BYTES = 128 << 20
 
 _MAGIC = b"TOKBITS1"
 _TRAILER = struct.Struct("<BQQ8s")
@@ -31,26 +32,36 @@ _BLOCK = np.dtype([("offset", "<i8"), ("start", "<i8")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("end", "<i8")])
 
 _IDS_PER_READ = 1 << 20
+_DOCUMENTS_PER_READ = 1 << 12
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    documents: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> None:
     """Encode each ``text``, add ``end_id``, and store the ids in ascending order of ``doc_id``.
 
-    Each range of ids becomes one file. A null or empty text is just the end id. Rows without an
-    id come first, rows that share one are all stored in order of their texts, and other columns
-    are ignored. No documents give a manifest without files.
+    Each task writes one range of ids. It starts a new file, between two documents, soon after
+    ``max_file_bytes``, so the memory of writers and readers does not grow with the range.
+
+    A null or empty text is just the end id. Rows without an id come first, rows that share one are
+    all stored in order of their texts, and other columns are ignored. No documents give a manifest
+    without files.
     """
     encoder = DocumentEncoder(documents.sparkSession, tokenizer_path, end_id)
     ranges = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     ordered = ranges.sortWithinPartitions("doc_id", "text").select("doc_id", text_or_empty("text"))
-    write = partial(_write_range, encoder)
-    shards.write_shards(ordered, folder, ".tokens", write, "position int, n_tokens long")
+    write = partial(_write_range, encoder, max_file_bytes)
+    shards.write_shards(ordered, folder, ".tokens", write, "position int, part int, n_tokens long")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored ``doc_id``, its ``start`` among all ids, its ``n_tokens`` and its ``ids``."""
     # The only sort in one task is of the manifest, which has a row per file.
-    before = F.sum("n_tokens").over(Window.orderBy("position")) - F.col("n_tokens")
+    before = F.sum("n_tokens").over(Window.orderBy("position", "part")) - F.col("n_tokens")
     files = shards.task_per_shard(shards.list_shards(spark, folder).select("path", before))
     return map_rows(files, _read_files, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -121,38 +132,45 @@ class TokenFile:
     def documents(self) -> Iterator[tuple[int | None, int, int]]:
         """The id, start and end of each document."""
         start = 0
-        for doc_id, has_id, end in self._documents.tolist():
-            yield doc_id if has_id else None, start, end
-            start = end
+        for at in range(0, len(self._documents), _DOCUMENTS_PER_READ):
+            for doc_id, has_id, end in self._documents[at : at + _DOCUMENTS_PER_READ].tolist():
+                yield doc_id if has_id else None, start, end
+                start = end
 
 
 def _write_range(
-    encoder: DocumentEncoder, new_shard: shards.NewShard, rows: Iterator[tuple]
+    encoder: DocumentEncoder, max_bytes: int, new_shard: shards.NewShard, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    groups = bounded_groups(rows, lambda row: len(row[1]) + _DOCUMENT.itemsize, BYTES_PER_CALL)
+    bits, group_bytes = encoder.largest_id.bit_length() or 1, min(BYTES_PER_CALL, max_bytes)
+    groups = bounded_groups(rows, lambda row: len(row[1]) + _DOCUMENT.itemsize, group_bytes)
     columns = (zip(*group) for group in groups)
     encoded = ((doc_ids, encoder.encode(pa.array(texts))) for doc_ids, texts in columns)
-    if first := next(encoded, None):
+    for part, first in enumerate(encoded):
         name, file = new_shard()
         with file:
-            count = _write_file(file, chain([first], encoded), encoder.largest_id.bit_length() or 1)
-        yield name, TaskContext.get().partitionId(), count
+            count = _write_file(file, chain([first], encoded), bits, max_bytes)
+        yield name, TaskContext.get().partitionId(), part, count
 
 
-def _write_file(file: pa.NativeFile, groups: Iterable[tuple[tuple, list[bytes]]], bits: int) -> int:
-    blocks, documents, size, count = [], [], 0, 0
+def _write_file(
+    file: pa.NativeFile, groups: Iterator[tuple[tuple, list[bytes]]], bits: int, max_bytes: int
+) -> int:
+    """Take groups of documents until the file is full, and return the number of its ids."""
+    blocks, documents, size, count = [], bytearray(), 0, 0
     for doc_ids, encoded in groups:
         ends = count + np.cumsum([len(ids) // ID_TYPE.itemsize for ids in encoded])
         entries = [(doc_id or 0, doc_id is not None, end) for doc_id, end in zip(doc_ids, ends)]
-        documents.append(np.array(entries, _DOCUMENT))
+        documents += np.array(entries, _DOCUMENT).tobytes()
         ids = np.frombuffer(b"".join(encoded), ID_TYPE)
         for at in range(0, len(ids), IDS_PER_BLOCK):
             blocks.append((size, count + at))
             size += file.write(pack_bits(ids[at : at + IDS_PER_BLOCK], bits))
         count += len(ids)
+        if size + len(documents) >= max_bytes:
+            break
     file.write(np.array([*blocks, (size, count)], _BLOCK).tobytes())
-    file.write(np.concatenate(documents).tobytes())
-    file.write(_TRAILER.pack(bits, len(blocks), sum(map(len, documents)), _MAGIC))
+    file.write(documents)
+    file.write(_TRAILER.pack(bits, len(blocks), len(documents) // _DOCUMENT.itemsize, _MAGIC))
     return count
 
 

@@ -65,6 +65,18 @@ def test_odd_rows_come_back_in_order(spark, odd_documents, vocabulary, library_i
         write_token_files(odd_documents, str(folder), vocabulary, 2)
 
 
+@pytest.mark.parametrize("words", [0, 30])
+def test_a_long_range_is_cut_into_files_of_bounded_size(
+    spark, vocabulary, library_ids, tmp_path, words
+):
+    texts = [prose(number, words) for number in range(600)]
+    write_token_files(documents(spark, texts), str(tmp_path), vocabulary, 2, max_file_bytes=4000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.tokens")]
+    assert len(sizes) > 2 and max(sizes) < 10_000
+    expected = stored_form(enumerate(texts), library_ids)
+    assert_same_rows(read_token_files(spark, str(tmp_path)), expected)
+
+
 def test_no_documents_give_no_files(spark, no_documents, vocabulary, tmp_path):
     write_token_files(no_documents, str(tmp_path), vocabulary, 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
