@@ -13,12 +13,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm import cgk
 from strongroom.llm.tasks import bounded_groups, code_points, map_texts, text_or_empty
 from strongroom.operators.lineage import Materialized
+from strongroom.operators.relations import MAX_BROADCAST_KEYS, lookup, union_all
 
 EDIT_RATE = 0.1
 TARGET_RECALL = 0.9
@@ -50,21 +52,22 @@ def benchmark_matches(
 
     Null and blank texts match nothing, nor do items of under seven characters, which occur
     anywhere by chance. Repeated documents are judged alike, and a repeated item matches once.
-    A large benchmark takes one pass over the documents for each block.
+    A large benchmark takes one pass over the documents for each block, which writes only matches.
     """
-    none_yet = F.array().cast(_MATCHES).alias("matches")
-    rows = documents.select(F.struct("*").alias("document"), none_yet)
+    rows = documents.select(F.struct("*").alias("document"))
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
     ordered = items.distinct().orderBy("item_id", "text").toLocalIterator()
     blocks = bounded_groups(ordered, lambda item: len(item.text) + 1, chars_per_block)
-    written = None
-    for number, block in enumerate(blocks):
-        if number:
-            written = written.advance(rows) if written else Materialized(rows)
-            rows = written.rows
-        found = _matches_in("document.text", ItemMatcher(block, edit_rate, target_recall))
-        rows = rows.withColumn("matches", F.concat("matches", found))
-    return rows
+    found, matcher, earlier = F.array().cast(_MATCHES), None, []
+    for block in blocks:
+        if matcher:
+            earlier.append(_write_matches(rows, found, len(earlier)))
+            matcher.destroy()
+        indexed = ItemMatcher(block, edit_rate, target_recall)
+        matcher = documents.sparkSession.sparkContext.broadcast(indexed)
+        found = _matches_of(matcher)
+    rows = rows.withColumn("matches", found)
+    return _with_earlier_matches(rows, earlier) if earlier else rows
 
 
 def drop_contaminated(
@@ -150,9 +153,30 @@ def substring_distance(pattern: str, text: str) -> int:
     return best
 
 
-def _matches_in(text: str, matcher: ItemMatcher) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(matcher)
-    return map_texts(text, lambda texts: shared.value.matches(texts), _MATCHES)
+def _matches_of(matcher: Broadcast) -> Column:
+    return map_texts("document.text", lambda texts: matcher.value.matches(texts), _MATCHES)
+
+
+def _write_matches(rows: DataFrame, found: Column, block: int) -> Materialized:
+    """One narrow row per match. Matches depend only on the text, so copies share theirs."""
+    matches = rows.select("document.text", F.posexplode(found).alias("place", "match"))
+    entry = F.struct(F.lit(block).alias("block"), "place", "match").alias("entry")
+    return Materialized(matches.select(_digest("text"), entry).distinct())
+
+
+def _with_earlier_matches(rows: DataFrame, earlier: Sequence[Materialized]) -> DataFrame:
+    """Put the written matches before each row's own. A text has at most one for each item."""
+    in_order = F.sort_array(F.collect_list("entry"))["match"].alias("earlier")
+    by_text = union_all(block.rows for block in earlier).groupBy("digest").agg(in_order)
+    if sum(block.count for block in earlier) <= MAX_BROADCAST_KEYS:
+        by_text = F.broadcast(by_text)
+    joined = lookup(rows.select("*", _digest("document.text")), by_text, ["digest"], "left")
+    matches = F.concat(F.coalesce("earlier", F.array()), "matches")
+    return joined.select("document", matches.alias("matches"))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
 def _regions(beginnings: set[int], margin: int, length: int) -> Iterator[slice]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
-from strongroom.llm import cgk, queries
+from strongroom.llm import cgk, decontamination, queries
 from strongroom.llm.decontamination import (
     EDIT_RATE,
     TARGET_RECALL,
@@ -17,7 +17,7 @@ from strongroom.llm.decontamination import (
     normalised,
     substring_distance,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, settings
 from tests.llm.samples import documents, odd_rows, prose
 from tests.samples import frame
 
@@ -129,6 +129,25 @@ def test_case_and_punctuation_hide_nothing_and_blocks_change_nothing(spark):
         assert_same_rows(found.select("document.doc_id", "matches"), expected)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_further_passes_write_only_matches_and_keep_odd_rows(
+    spark, odd_documents, tmp_path, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", max_broadcast)
+    texts = dict(odd_rows())
+    items = [(1, texts[40][-150:]), (2, texts[50][:100]), (3, texts[40][:150])]
+    scratch = {"spark.checkpoint.dir": str(tmp_path), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, scratch):
+            benchmark = frame(spark, items, BENCHMARK)
+            found = benchmark_matches(odd_documents, benchmark, chars_per_block=1)
+            held = {40: [(0, 1), (0, 3)], 50: [(0, 2)]}
+            expected = [(doc_id, held.get(doc_id, [])) for doc_id, _ in odd_rows()]
+            assert_same_rows(found.select("document.doc_id", "matches"), expected)
+    written = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < written < len(texts[40]) / 100
+
+
 def test_odd_rows_go_only_if_they_hold_an_item(spark, odd_documents, no_documents):
     texts = dict(odd_rows())
     benchmark = frame(spark, [(1, texts[40][-150:]), (None, texts[50][:100])], BENCHMARK)
