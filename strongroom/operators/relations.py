@@ -53,23 +53,30 @@ def broadcast_if_small(keys: WrittenRows) -> DataFrame:
     return F.broadcast(keys.rows) if keys.count <= MAX_BROADCAST_KEYS else keys.rows
 
 
-def is_small_against(max_rows: int | None, table: Table) -> bool:
-    """Whether a batch is known to be small enough to broadcast, while the table is not."""
-    return max_rows is not None and max_rows <= MAX_BROADCAST_KEYS < table.row_count()
+def is_small_against(max_rows: int | None, stored_rows: int) -> bool:
+    """Whether a batch is known to be small enough to broadcast, while a table is not."""
+    return max_rows is not None and max_rows <= MAX_BROADCAST_KEYS < stored_rows
 
 
 def unseen(
-    rows: DataFrame, table: Table, keys: Sequence[str], max_rows: int | None = None
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    max_rows: int | None = None,
+    coming: WrittenRows | None = None,
 ) -> DataFrame:
-    """The rows whose keys the stored table lacks. Only its key columns are read.
+    """The rows whose keys are neither stored nor ``coming`` to the table. Only keys are read.
 
     An anti-join cannot broadcast its left side, so even a tiny batch would shuffle a large table.
     If ``max_rows`` shows that the batch is small, its keys filter the table during the scan.
     """
-    if not table.exists():
+    wanted, coming_rows = rows.select(*keys), coming.count if coming else 0
+    known = [table.read(wanted.schema)] if table.exists() else []
+    if coming_rows:
+        known.append(coming.rows.select(*keys))
+    if not known:
         return rows
-    wanted = rows.select(*keys)
-    stored = table.read(wanted.schema)
-    if is_small_against(max_rows, table):
+    stored = union_all(known)
+    if is_small_against(max_rows, table.row_count() + coming_rows):
         stored = stored.join(F.broadcast(wanted), list(keys), "left_semi")
     return rows.join(stored, list(keys), "left_anti").select(*rows.columns)

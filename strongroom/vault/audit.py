@@ -35,10 +35,10 @@ _RULE = f"""
 
 
 class StoredKeys(NamedTuple):
-    """Stored rows whose key in one ``column`` new rows may point to or clash with."""
+    """Stored rows whose keys in some ``columns`` new rows may point to or clash with."""
 
     table: VaultTable
-    column: str
+    columns: Sequence[str]
     rows: DataFrame
 
 
@@ -61,8 +61,9 @@ def violations(
     """
     hubs = {*model.names, *(stored.table.name for stored in trusted)}
     claims = [_claims(model.table(name), checked, hubs) for name, checked in rows.items()]
-    for table, column, stored in trusted:
-        claims.append(stored.selectExpr(*_key(table, column), f"'{_STORED}'").toDF(*_CLAIM))
+    for table, columns, stored in trusted:
+        held = [[*_key(table, column), f"'{_STORED}'"] for column in columns]
+        claims.append(stored.selectExpr(_stacked(held)))
     judged = union_all(claims).groupBy(*_CLAIM[:-1]).agg(F.expr(_RULE))
     return judged.where("rule IS NOT NULL").select("table_name", "key", "rule")
 
@@ -116,5 +117,9 @@ def _claims(table: VaultTable, rows: DataFrame, known_hubs: set[str]) -> DataFra
         *([*_key(table, column), f"'{_HOLDS}'"] for column in table.unique_columns),
         *([*_key(key.hub, key.hash_column), f"'{_POINTS}'"] for key in pointers),
     ]
-    stacked = f"stack({len(claims)}, {', '.join(map(', '.join, claims))}) AS ({', '.join(_CLAIM)})"
-    return rows.withColumn("_own_claim", own_claim).selectExpr(stacked)
+    return rows.withColumn("_own_claim", own_claim).selectExpr(_stacked(claims))
+
+
+def _stacked(claims: Sequence[Sequence[str]]) -> str:
+    """The SQL that turns a row into one row for each of its claims."""
+    return f"stack({len(claims)}, {', '.join(map(', '.join, claims))}) AS ({', '.join(_CLAIM)})"

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from strongroom.functions.values import utc_time
 from strongroom.operators.relations import is_small_against, row_counts, stack, union_all, unseen
-from strongroom.session import map_concurrently
+from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.warehouse import QUARANTINE_LAYER, VAULT_LAYER, Draft, Table, Warehouse
 from strongroom.vault import audit, quarantine
 from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel, VaultTable
@@ -95,9 +96,18 @@ class Vault:
         """Load a history, oldest run first. Each run is a load of its own against the stored vault.
 
         That ends like one ``load`` of all runs, but a failure loses only the run that it hits.
+        While one run is audited, the next is already drafted without that run's rows. It is audited
+        in turn only once the run before it is published.
         """
+
+        def finish(drafts: Mapping[str, Draft]) -> None:
+            self._audit(drafts).publish()
+
+        waiting = {}
         for _, offer in offers_by_run(self.model, sources):
-            self.prepare(offer).publish()
+            draft = partial(self._draft, self._unseen(offer, waiting))
+            _, waiting = run_concurrently(self.warehouse.spark, partial(finish, waiting), draft)
+        finish(waiting)
         self.create_tables(sources)
 
     def attempt_runs(self, sources: Sources) -> Iterator[tuple[datetime, set[str]]]:
@@ -124,26 +134,8 @@ class Vault:
 
     def prepare(self, offer: Offer, reset: bool = False) -> PreparedLoad:
         """Write and audit a load. With ``reset``, it ignores and will replace what is stored."""
-
-        def write(name: str) -> Draft | None:
-            if name == quarantine.TABLE:
-                return _draft_unseen(offer, name, self.quarantine, [quarantine.REJECT_KEY])
-            if reset:
-                return self.table(name).draft(offer.rows[name], "replace")
-            return _draft_unseen(offer, name, self.table(name), self.model.table(name).novelty_key)
-
-        written = zip(offer.rows, map_concurrently(self.warehouse.spark, write, offer.rows))
-        drafts = {name: draft for name, draft in written if draft}
-        new = {name: drafts[name] for name in self.model.names if name in drafts}
-        if new:
-            rows = {name: draft.rows for name, draft in new.items()}
-            audit.enforce(self.model, rows, trusted=() if reset else self._stored_near(new))
-        hubs = [table.name for table in self.model.tables if not table.foreign_keys]
-        return PreparedLoad(
-            self.warehouse,
-            hubs=[draft for name, draft in drafts.items() if name in hubs],
-            dependents=[draft for name, draft in drafts.items() if name not in hubs],
-        )
+        replaced = self.model.names if reset else ()
+        return self._audit(self._draft(self._unseen(offer, {}, replaced), replaced), replaced)
 
     def violations(self) -> DataFrame:
         """Audit everything that is stored, as ``audit.violations`` does. Empty if all is well."""
@@ -186,45 +178,92 @@ class Vault:
             .drop("listed")
         )
 
+    def _storage(self, name: str) -> Table:
+        return self.quarantine if name == quarantine.TABLE else self.table(name)
+
+    def _unseen(
+        self, offer: Offer, waiting: Mapping[str, Draft], replaced: Sequence[str] = ()
+    ) -> dict[str, DataFrame]:
+        """The rows that each table lacks once the ``waiting`` drafts are published."""
+
+        def lacking(name: str) -> DataFrame | None:
+            rows, storage, bound = offer.rows[name], self._storage(name), offer.max_rows.get(name)
+            if name in replaced:
+                return rows
+            if bound == 0 and (name in waiting or storage.exists()):
+                return None
+            is_rejects = name == quarantine.TABLE
+            key = [quarantine.REJECT_KEY] if is_rejects else self.model.table(name).novelty_key
+            return unseen(rows, storage, key, bound, waiting.get(name))
+
+        found = zip(offer.rows, map_concurrently(self.warehouse.spark, lacking, offer.rows))
+        return {name: rows for name, rows in found if rows is not None}
+
+    def _draft(
+        self, rows: Mapping[str, DataFrame], replaced: Sequence[str] = ()
+    ) -> dict[str, Draft]:
+        earliest = F.min(LOAD_TIMESTAMP).cast("string")
+
+        def write(name: str) -> Draft:
+            mode = "replace" if name in replaced else "append"
+            return self._storage(name).draft(rows[name], mode, earliest=earliest)
+
+        return dict(zip(rows, map_concurrently(self.warehouse.spark, write, rows)))
+
+    def _audit(self, written: Mapping[str, Draft], replaced: Sequence[str] = ()) -> PreparedLoad:
+        """Check drafts. An empty one is kept only if it creates or replaces its table."""
+        drafts = {
+            name: draft
+            for name, draft in written.items()
+            if draft.count or name in replaced or not draft.table.exists()
+        }
+        if new := {name: drafts[name] for name in self.model.names if name in drafts}:
+            rows = {name: draft.rows for name, draft in new.items()}
+            audit.enforce(self.model, rows, trusted=() if replaced else self._stored_near(new))
+        hubs = [table.name for table in self.model.tables if not table.foreign_keys]
+        return PreparedLoad(
+            self.warehouse,
+            hubs=[draft for name, draft in drafts.items() if name in hubs],
+            dependents=[draft for name, draft in drafts.items() if name not in hubs],
+        )
+
     def _stored_near(self, drafts: Mapping[str, Draft]) -> list[audit.StoredKeys]:
         """The stored keys that drafts may point to or repeat, in any hub of the warehouse."""
-        stored, hubs, pointers = [], {}, defaultdict(list)
+        stored, hubs, mentions = [], {}, defaultdict(lambda: defaultdict(list))
         for name, draft in drafts.items():
             table = self.model.table(name)
             for key in table.foreign_keys:
                 hubs[key.hub.name] = key.hub
-                pointers[key.hub.name].append((draft, key.hash_column))
+                mentions[key.hub.name][key.hub.hash_column].append((draft, key.hash_column))
             for column in table.unique_columns:
-                stored += self._stored_keys(table, column, [(draft, column)])
+                hubs[name] = table
+                mentions[name][column].append((draft, column))
             if LOAD_TIMESTAMP in table.primary_key and self.table(name).exists():
                 recent = F.col(LOAD_TIMESTAMP) >= draft.aggregates["earliest"]
                 versions = self.table(name).read(draft.rows.schema).where(recent)
-                stored.append(audit.StoredKeys(table, table.hash_column, versions))
+                stored.append(audit.StoredKeys(table, [table.hash_column], versions))
         for name, hub in hubs.items():
-            stored += self._stored_keys(hub, hub.hash_column, pointers[name])
+            if self.table(name).exists():
+                stored += self._stored_keys(hub, mentions[name])
         return stored
 
     def _stored_keys(
-        self, table: VaultTable, column: str, mentions: Sequence[tuple[Draft, str]]
-    ) -> list[audit.StoredKeys]:
-        """A stored key column; for a small load into a large table, only the keys it mentions."""
-        storage, (first, its_column) = self.table(table.name), mentions[0]
-        if not storage.exists():
-            return []
-        keys = storage.read(StructType().add(column, first.rows.schema[its_column].dataType))
-        if is_small_against(sum(draft.count for draft, _ in mentions), storage):
-            wanted = union_all(draft.rows.select(name).toDF(column) for draft, name in mentions)
-            keys = keys.join(F.broadcast(wanted), column, "left_semi")
-        return [audit.StoredKeys(table, column, keys)]
-
-
-def _draft_unseen(offer: Offer, name: str, table: Table, key: Sequence[str]) -> Draft | None:
-    """Draft the rows that a table lacks. None if there are none, unless that creates the table."""
-    if offer.max_rows.get(name) == 0 and table.exists():
-        return None
-    rows = unseen(offer.rows[name], table, key, offer.max_rows.get(name))
-    draft = table.draft(rows, "append", earliest=F.min(LOAD_TIMESTAMP).cast("string"))
-    return draft if draft.count or not table.exists() else None
+        self, table: VaultTable, mentions: Mapping[str, Sequence[tuple[Draft, str]]]
+    ) -> Iterator[audit.StoredKeys]:
+        """Stored key columns in one scan; for a small load, only the keys that it mentions."""
+        storage, schema, whole = self.table(table.name), StructType(), []
+        for column, [(draft, its_column), *_] in mentions.items():
+            schema.add(column, draft.rows.schema[its_column].dataType)
+        keys, stored_rows = storage.read(schema), storage.row_count()
+        for column, places in mentions.items():
+            if is_small_against(sum(draft.count for draft, _ in places), stored_rows):
+                wanted = union_all(draft.rows.select(name).toDF(column) for draft, name in places)
+                mentioned = keys.join(F.broadcast(wanted), column, "left_semi")
+                yield audit.StoredKeys(table, [column], mentioned)
+            else:
+                whole.append(column)
+        if whole:
+            yield audit.StoredKeys(table, whole, keys)
 
 
 def scratch_vault(model: VaultModel, sources: Sources) -> Vault:

@@ -111,19 +111,20 @@ def test_a_small_run_inside_a_large_history_shuffles_no_stored_keys(spark, wareh
     monkeypatch.setattr(relations, "MAX_BROADCAST_KEYS", 20)
     many = [character(number, species=f"kind {number}") for number in range(30)]
     history = snapshots(spark, many, [many[3], character(99, species="Moss")])
-    plans, violations = [], audit.violations
+    drafts, audits, violations = [], [], audit.violations
 
-    def noting_plan(rows):
+    def noted(rows, plans):
         plans.append(executed_plan(rows))
         return rows
 
-    monkeypatch.setattr(loader, "unseen", lambda *args: noting_plan(relations.unseen(*args)))
-    monkeypatch.setattr(audit, "violations", lambda *args: noting_plan(violations(*args)))
+    monkeypatch.setattr(loader, "unseen", lambda *args: noted(relations.unseen(*args), drafts))
+    monkeypatch.setattr(audit, "violations", lambda *args: noted(violations(*args), audits))
     vault = loader.Vault(warehouse, CHARACTER_VAULT.with_hubs_of(catalog.SPECIES_LINK))
     with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
         vault.load_runs(character_sources(history))
     # Above each scan of a stored table, a broadcast filter comes before any shuffle.
-    steps = re.findall(r"Exchange hash|BroadcastHashJoin .*LeftSemi|/dv/", "".join(plans[-4:]))
+    last_run = "".join([*drafts[-3:], audits[-1]])
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin .*LeftSemi|/dv/", last_run)
     filtered = sum(a.endswith("LeftSemi") and b == "/dv/" for a, b in zip(steps, steps[1:]))
     assert filtered == 3 + 4 and vault.table("hub_species").row_count() == 31
 

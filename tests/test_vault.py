@@ -176,6 +176,22 @@ def test_a_rebuild_shows_the_whole_old_vault_at_every_step_but_its_last(
     assert counts(vault) == dict.fromkeys(CHARACTER_VAULT.names, 1)
 
 
+def test_a_refused_run_hides_the_run_that_was_drafted_behind_it(spark, warehouse):
+    hubs = Vault(warehouse, CHARACTER_VAULT.only("hub_character"))
+    hubs.load(run(spark, CAST))
+    runs = [character(1)], [character(2), character(9)], [character(2), character(3)]
+    history = character_sources(snapshots(spark, *runs))
+    vault = Vault(warehouse, CHARACTER_VAULT.only(DETAILS))
+    with pytest.raises(IntegrityError, match="hub_character: 1 x foreign_key"):
+        vault.load_runs(history)
+    assert_same_rows(vault.read(DETAILS).select("load_timestamp"), [(DAY[1],)])
+
+    hubs.load(history)
+    vault.load_runs(history)
+    loaded_at = [(DAY[1],), (DAY[2],), (DAY[2],), (DAY[3],)]
+    assert_same_rows(vault.read(DETAILS).select("load_timestamp"), loaded_at)
+
+
 def test_a_part_of_the_vault_is_checked_against_the_stored_hubs(spark, warehouse):
     Vault(warehouse, CHARACTER_VAULT.only("hub_character")).load(run(spark, CAST))
     with pytest.raises(IntegrityError, match="hub_character: 1 x foreign_key"):
