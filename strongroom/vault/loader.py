@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,15 +99,10 @@ class Vault:
         While one run is audited, the next is already drafted without that run's rows. It is audited
         in turn only once the run before it is published.
         """
-
-        def finish(drafts: Mapping[str, Draft]) -> None:
-            self._audit(drafts).publish()
-
         waiting = {}
         for _, offer in offers_by_run(self.model, sources):
-            draft = partial(self._draft, self._unseen(offer, waiting))
-            _, waiting = run_concurrently(self.warehouse.spark, partial(finish, waiting), draft)
-        finish(waiting)
+            waiting = self._publish_and_draft(waiting, offer)
+        self._audit(waiting).publish()
         self.create_tables(sources)
 
     def attempt_runs(self, sources: Sources) -> Iterator[tuple[datetime, set[str]]]:
@@ -181,6 +176,25 @@ class Vault:
     def _storage(self, name: str) -> Table:
         return self.quarantine if name == quarantine.TABLE else self.table(name)
 
+    def _publish_and_draft(self, waiting: Mapping[str, Draft], offer: Offer) -> dict[str, Draft]:
+        """Audit and publish the ``waiting`` drafts, and meanwhile plan and write the next ones."""
+        planned = Event()
+
+        def publish() -> None:
+            audited = self._audit(waiting)
+            # The plan reads the waiting rows itself, and must not also find them in their tables.
+            planned.wait()
+            audited.publish()
+
+        def draft() -> dict[str, Draft]:
+            try:
+                rows = self._unseen(offer, waiting)
+            finally:
+                planned.set()
+            return self._draft(rows)
+
+        return run_concurrently(self.warehouse.spark, publish, draft)[1]
+
     def _unseen(
         self, offer: Offer, waiting: Mapping[str, Draft], replaced: Sequence[str] = ()
     ) -> dict[str, DataFrame]:

@@ -192,6 +192,19 @@ def test_a_refused_run_hides_the_run_that_was_drafted_behind_it(spark, warehouse
     assert_same_rows(vault.read(DETAILS).select("load_timestamp"), loaded_at)
 
 
+def test_a_run_that_cannot_be_planned_leaves_the_run_before_it(spark, warehouse, monkeypatch):
+    def only_the_first_run(rows, table, keys, max_rows, coming):
+        if coming:
+            raise OSError("the storage is gone")
+        return rows
+
+    monkeypatch.setattr("strongroom.vault.loader.unseen", only_the_first_run)
+    vault = Vault(warehouse, CHARACTER_VAULT.only("hub_character"))
+    with pytest.raises(OSError, match="the storage is gone"):
+        vault.load_runs(character_sources(snapshots(spark, [character(1)], [character(2)])))
+    assert_same_rows(vault.read("hub_character").select("load_timestamp"), [(DAY[1],)])
+
+
 def test_a_part_of_the_vault_is_checked_against_the_stored_hubs(spark, warehouse):
     Vault(warehouse, CHARACTER_VAULT.only("hub_character")).load(run(spark, CAST))
     with pytest.raises(IntegrityError, match="hub_character: 1 x foreign_key"):
