@@ -39,7 +39,11 @@ _TERM = np.dtype("<u4")
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit: Adam on the logistic loss, with lasso weights and ridge factors."""
+    """Settings of the fit: Adam on the logistic loss, with lasso weights and ridge factors.
+
+    Each step hides the share ``term_dropout`` of a text's terms. Without that, insults that mostly
+    come together split the weight between them, and a text with only one of them passes.
+    """
 
     factors: int = 8
     steps: int = 1500
@@ -47,6 +51,7 @@ class Training:
     learning_rate: float = 0.05
     weight_penalty: float = 0.2
     factor_penalty: float = 4.0
+    term_dropout: float = 0.2
     seed: int = 0
 
 
@@ -165,7 +170,7 @@ def _descend(
         presence = np.zeros((len(batch), len(parameters)), np.float32)
         presence[:, -1] = 1
         for row, example in zip(presence, batch):
-            row[texts[example]] = 1
+            row[texts[example]] = random.random(len(texts[example])) >= training.term_dropout
         gradient = _gradient(parameters, presence, toxic[batch])
         mean += 0.1 * (gradient - mean)
         square += (np.square(gradient) - square) / min(step, 100)

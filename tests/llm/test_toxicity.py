@@ -51,6 +51,21 @@ def test_pairs_are_learned_that_single_weights_cannot_express():
     assert accuracy(factors=8) > 0.97 and accuracy(factors=0) < 0.6
 
 
+def test_one_insult_is_enough_though_the_examples_always_have_several():
+    insults, draw = ["dolt", "oaf", "lout", "cad", "boor", "twit"], Random(3)
+    labels = np.arange(1200) % 8 == 0
+    said = [" ".join(draw.sample(insults, 3 * int(toxic))) for toxic in labels]
+    texts = [hashed_terms(f"{prose(n, 15)} {words}") for n, words in enumerate(said)]
+
+    def rejected(training):
+        model = fit_terms(texts, labels, training)
+        lone = [f"{prose(n, 15)} {insults[n % len(insults)]}" for n in range(5000, 5200)]
+        assert all(model.score_text(prose(n, 15)) < THRESHOLD for n in range(6000, 6200))
+        return np.mean([model.score_text(text) >= THRESHOLD for text in lone])
+
+    assert rejected(Training()) > 0.95 and rejected(Training(term_dropout=0)) < 0.5
+
+
 def test_a_score_is_the_sum_over_all_terms_and_pairs():
     random, text = np.random.default_rng(1), "Some plain words, some WORDS"
     terms = np.union1d(hashed_terms(text), hashed_terms("others that are absent"))
