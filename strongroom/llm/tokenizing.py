@@ -19,6 +19,9 @@ MAX_REMEMBERED_BYTES = 64 << 20
 # Each call goes through all remembered words once, so it should be given about this much text.
 BYTES_PER_CALL = 8 << 20
 
+_IDS = pa.list_(pa.uint32())
+_ENTRY = pa.schema({"word": pa.string(), "ids": _IDS})
+_MAX_CHUNKS = 1024
 _TEXTS_PER_REQUEST = 256
 _SPACING_PROBE = " It's  A\ttest ,\n\n12 3\v(x) \f-- \r\n\u00e9 \u0301e 's \u4e2d \u6587 . "
 
@@ -59,7 +62,7 @@ class RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._max_bytes = max_bytes
-        self._forget()
+        self._entries = _ENTRY.empty_table()
         self.encodes_by_word = self._drops_white_space()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -72,33 +75,29 @@ class RememberingTokenizer:
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
+        if self._entries.nbytes > self._max_bytes or self._entries["ids"].num_chunks > _MAX_CHUNKS:
+            self._entries = _ENTRY.empty_table()
         # The few wanted words make a far smaller hash table than the many remembered ones.
-        wanted_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        slots = np.full(len(words), -1)
-        slots[wanted_at[known]] = known
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
+        wanted_at = pc.index_in(self._entries["word"], value_set=words)
+        known = wanted_at.drop_null().to_numpy()
+        known_ids = self._entries["ids"].filter(wanted_at.is_valid())
+        missing = np.delete(np.arange(len(words)), known)
         new_words = words.take(missing)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._ask_library(new_words)]),
-        )
-        return self._ids.take(slots)
+        new_ids = self._ask_library(new_words)
+        # New entries are a chunk of their own, so the earlier ones are never copied.
+        new_entries = pa.table([new_words, new_ids], schema=_ENTRY)
+        self._entries = pa.concat_tables([self._entries, new_entries])
+        in_order = np.argsort(np.concatenate([known, missing]))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(in_order)
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
+        parts = [pa.array([], _IDS)]
         for start in range(0, len(texts), _TEXTS_PER_REQUEST):
             some = texts.slice(start, _TEXTS_PER_REQUEST).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
     def _drops_white_space(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         if any(token.split() != [token] for token in added):
