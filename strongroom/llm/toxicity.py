@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.llm.tasks import map_each_text
+from strongroom.llm.tasks import map_each_text, text_or_empty
 from strongroom.operators.lineage import materialize
 
 THRESHOLD = 0.3
@@ -24,14 +24,14 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_TERMS = 8_000_000
 
-# The model's terms: those that go with the label most clearly, and the most frequent ones, which
-# may matter only in pairs.
-MAX_TELLING_TERMS = 3000
+# The model has every term that goes with the label, and the most frequent ones, which may matter
+# only in pairs.
 FREQUENT_TERMS = 200
 
 # The likelihood-ratio statistic that chance exceeds for one term in a thousand.
 _SIGNIFICANT = 10.83
 
+_FULL_PACE_TERMS = 50
 _STEM_LENGTHS = (4, 6)
 _WORD = re.compile(r"\w+")
 _TERM = np.dtype("<u4")
@@ -85,22 +85,26 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole ``text`` of a bounded sample, drawn by hashed id.
 
-    Rows without an id or a label teach nothing, a document with several labels is toxic if any says
-    so, and repeated rows count once. With no examples at all, every text scores close to 0.
+    Rows without an id or a label teach nothing, and a document with several labels is toxic if any
+    says so. Equal texts are one example before the sample is drawn, which is toxic if at least half
+    of their documents are. With no examples at all, every text scores close to 0.
     """
-    lot = F.xxhash64("doc_id")
+    example = ["doc_id", "digest"]
+    lot = [F.xxhash64("doc_id"), *example]
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = F.broadcast(drawn.orderBy(lot, "doc_id").limit(max_examples))
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    rows = documents.select("doc_id", "text", F.sha2(text_or_empty("text"), 256).alias("digest"))
+    copies = rows.select(*example).distinct().join(verdicts, "doc_id").groupBy("digest")
+    unique = copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
+    labelled = rows.join(F.broadcast(unique.orderBy(*lot).limit(max_examples)), example)
     terms = map_each_text("text", lambda text: hashed_terms(text).tobytes(), "binary")
-    labelled = documents.select("doc_id", "text").join(drawn, "doc_id")
-    hashed = materialize(labelled.select("doc_id", "toxic", terms.alias("terms")).distinct())
+    hashed = materialize(labelled.select(*example, "toxic", terms.alias("terms")).distinct())
 
     # At most max_examples narrow rows are sorted in one task.
-    sizes = hashed.groupBy("doc_id").agg(F.sum(F.length("terms") / _TERM.itemsize).alias("size"))
-    running = sizes.select("doc_id", F.sum("size").over(Window.orderBy(lot)).alias("total"))
+    sizes = hashed.select(*example, (F.length("terms") / _TERM.itemsize).alias("size"))
+    running = sizes.select(*example, F.sum("size").over(Window.orderBy(*lot)).alias("total"))
     affordable = F.broadcast(running.where(F.col("total") <= max_example_terms))
-    sample = sorted(hashed.join(affordable, "doc_id", "left_semi").collect())
+    sample = sorted(hashed.join(affordable, example, "left_semi").collect())
     texts = [np.frombuffer(row.terms, _TERM) for row in sample]
     return fit_terms(texts, np.array([row.toxic for row in sample], bool), training)
 
@@ -123,13 +127,13 @@ def fit_terms(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training
     """Fit the machine to texts that are given as their hashed terms."""
     terms = _model_terms(texts, toxic)
     random = np.random.default_rng(training.seed)
-    # Column 0 holds the weights. The last row belongs to a term that every text has: the bias.
-    parameters = random.normal(0, 0.02, (len(terms) + 1, 1 + training.factors)).astype(np.float32)
-    parameters[:, 0] = parameters[-1] = 0
-    parameters[-1, 0] = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
+    # Row 0 holds the weights. The last column belongs to a term that every text has: the bias.
+    parameters = random.normal(0, 0.02, (1 + training.factors, len(terms) + 1)).astype(np.float32)
+    parameters[0] = parameters[:, -1] = 0
+    parameters[0, -1] = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
     if len(terms):
         _descend(parameters, [_columns(terms, text) for text in texts], toxic, training, random)
-    fitted = parameters.astype(np.float64)
+    fitted = parameters.T.astype(np.float64, order="C")
     return ToxicityModel(terms, fitted[-1, 0], fitted[:-1, 0], fitted[:-1, 1:])
 
 
@@ -142,9 +146,8 @@ def _model_terms(texts: Sequence[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     with_term = _log_likelihood(in_toxic, totals)
     without_term = _log_likelihood(toxic.sum() - in_toxic, len(toxic) - totals)
     statistic = 2 * (with_term + without_term - _log_likelihood(toxic.sum(), len(toxic)))
-    telling = np.argsort(-statistic, stable=True)[:MAX_TELLING_TERMS]
     frequent = np.argsort(-totals, stable=True)[:FREQUENT_TERMS]
-    return terms[np.union1d(telling[statistic[telling] >= _SIGNIFICANT], frequent)]
+    return terms[np.union1d(np.flatnonzero(statistic >= _SIGNIFICANT), frequent)]
 
 
 def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -152,6 +155,13 @@ def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
     return own + other - both
 
 
+def _pace(texts: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """The share of a full step that a term's factors take: the longer its texts, the less."""
+    sizes = list(map(len, texts))
+    company = np.bincount(np.concatenate(texts), np.repeat(sizes, sizes), len(counts))
+    return np.minimum(_FULL_PACE_TERMS * counts / np.maximum(company, 1), 1).astype(np.float32)
+
+
 def _descend(
     parameters: np.ndarray,
     texts: list[np.ndarray],
@@ -160,42 +170,68 @@ def _descend(
     random: np.random.Generator,
 ) -> None:
     # Chance moves a term's gradient by the root of its count, so its penalties grow likewise.
-    counts = np.bincount(np.concatenate(texts), minlength=len(parameters))
-    noise = (np.sqrt(counts * toxic.var()) / len(texts)).astype(np.float32)[:, None]
-    weights, factors = np.hsplit(parameters, [1])
+    counts = np.bincount(np.concatenate(texts), minlength=parameters.shape[1])
+    noise = (np.sqrt(counts * toxic.var()) / len(texts)).astype(np.float32)
+    pace = _pace(texts, counts)
+    parameters[1:] *= pace
+    bias = np.array([len(counts) - 1])
     epochs = ceil(training.steps * training.batch_size / len(texts))
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    state = parameters, np.zeros_like(parameters), np.zeros_like(parameters)
     for step, batch in enumerate(np.resize(order, (training.steps, training.batch_size)), 1):
-        presence = np.zeros((len(batch), len(parameters)), np.float32)
-        presence[:, -1] = 1
-        for row, example in zip(presence, batch):
-            row[texts[example]] = random.random(len(texts[example])) >= training.term_dropout
-        gradient = _gradient(parameters, presence, toxic[batch])
+        # Single terms get a head start, so that pairs explain only what those cannot.
+        active, mean, square = (rows if step > training.steps // 3 else rows[:1] for rows in state)
+        present = np.concatenate([part for example in batch for part in (texts[example], bias)])
+        shown = (random.random(len(present)) >= training.term_dropout) | (present == bias)
+        present = present[shown]
+        sizes = np.diff(np.flatnonzero(present == bias), prepend=-1)
+        gradient = _gradient(active, present, sizes, toxic[batch])
         mean += 0.1 * (gradient - mean)
         square += (np.square(gradient) - square) / min(step, 100)
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         rates = rate / (np.sqrt(square) + 1e-3)
-        # Single terms get a head start, so that pairs explain only what those cannot.
-        rates[:, 1:] *= step > training.steps // 3
-        parameters -= rates * mean
-        shrinkage = training.weight_penalty * noise * rates[:, :1]
+        rates[0, :-1] /= _overshoot(rates[:1] * mean[:1], present, sizes)[:-1]
+        rates[1:] *= pace
+        active -= rates * mean
+        weights, factors = active[0], active[1:]
+        shrinkage = training.weight_penalty * noise * rates[0]
         weights -= weights.clip(-shrinkage, shrinkage)
-        factors /= 1 + training.factor_penalty * noise * rates[:, 1:]
-        factors[-1] = 0
+        factors /= 1 + training.factor_penalty * noise * rates[1:]
+        factors[:, -1] = 0
 
 
-def _gradient(parameters: np.ndarray, presence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _gradient(
+    parameters: np.ndarray, present: np.ndarray, sizes: np.ndarray, toxic: np.ndarray
+) -> np.ndarray:
     """All pairs' products add up to half of (the square of the sum minus the sum of squares)."""
-    sums, factors = presence @ parameters, parameters[:, 1:]
-    pairs = (np.square(sums[:, 1:]).sum(1) - presence @ np.square(factors).sum(1)) / 2
-    errors = (_sigmoid(sums[:, 0] + pairs) - toxic) / len(toxic)
-    sums[:, 0] = 1
-    gradient = presence.T @ (errors[:, None] * sums)
-    gradient[:, 1:] -= gradient[:, :1] * factors
+    width, factors = parameters.shape[1], parameters[1:]
+    sums = _sums(parameters, present, sizes).astype(np.float64)
+    (squares,) = _sums(np.square(factors).sum(0, keepdims=True), present, sizes)
+    pairs = (np.square(sums[1:]).sum(0) - squares) / 2
+    errors = (_sigmoid(sums[0] + pairs) - toxic) / len(toxic)
+    sums[0] = 1
+    pulls = (np.repeat(pull, sizes) for pull in errors * sums)
+    gradient = np.array([np.bincount(present, pull, width) for pull in pulls], np.float32)
+    gradient[1:] -= gradient[0] * factors
     return gradient
 
 
+def _overshoot(steps: np.ndarray, present: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each term, the most that the weights' steps move any of its texts, and 1 at least.
+
+    Thousands of terms that always come together must share a step, not each take the whole.
+    """
+    (moves,), largest = np.abs(_sums(steps, present, sizes)), np.ones_like(steps[0])
+    np.maximum.at(largest, present, np.repeat(moves, sizes))
+    return largest
+
+
+def _sums(rows: np.ndarray, present: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each row's sum for each text. ``present`` lists the columns of one text after another."""
+    starts = sizes.cumsum() - sizes
+    return np.array([np.add.reduceat(row.take(present), starts) for row in rows])
+
+
 def _columns(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The positions among the sorted terms of those hashes that are terms."""
     if not len(terms):

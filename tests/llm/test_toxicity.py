@@ -94,6 +94,28 @@ def test_the_sample_keeps_to_its_bounds_whatever_the_row_order(corpus, monkeypat
     assert 800 < sum(map(len, fit_toxicity_model(rows, labels, max_example_terms=1000))) <= 1000
 
 
+def test_equal_texts_take_one_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_terms", lambda texts, toxic, _: zip(map(len, texts), toxic))
+    rows = documents(spark, ["a"] * 100 + ["a b", "a b", "a b c", None, ""])
+    labels = frame(spark, [(n, int(n in (0, 101))) for n in range(105)], LABELS)
+    sample = fit_toxicity_model(rows, labels, max_examples=4)
+    assert sorted(sample) == [(0, False), (1, False), (2, True), (3, False)]
+
+
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_copies_of_a_long_text_push_out_no_insult(spark, ending):
+    def example(n):
+        return f"{prose(n, 15)} zz{n // 4 % 30}" if n % 4 == 0 else prose(n, 15)
+
+    copied = prose("copied", 6000)
+    texts = [*map(example, range(1200)), *(copied + ending.format(n) for n in range(400))]
+    labels = frame(spark, [(n, int(n < 1200 and n % 4 == 0)) for n in range(1600)], LABELS)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    rejected = np.array([model.score_text(example(n)) >= THRESHOLD for n in range(2000, 2800)])
+    assert rejected[::4].mean() > 0.95 and rejected[::4].sum() > 0.95 * rejected.sum()
+    assert model.score_text(copied) < THRESHOLD and model.score_text("") < THRESHOLD
+
+
 @pytest.mark.parametrize("condition", ["false", "doc_id = 1", "toxic = 0 AND doc_id > 0"])
 def test_without_toxic_examples_nothing_is_rejected(corpus, condition):
     rows, labels = corpus
