@@ -7,7 +7,7 @@ apart, which no sum of single weights can express.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 from zlib import crc32
 
@@ -24,8 +24,10 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_TERMS = 8_000_000
 
-# The model has every term that goes with the label, and the most frequent ones, which may matter
-# only in pairs.
+# A term that is in this many examples gets factors, whatever it says about the label alone.
+MIN_TERM_EXAMPLES = 5
+
+# The most frequent terms show a text's length and language, so their weights count as telling too.
 FREQUENT_TERMS = 200
 
 # The likelihood-ratio statistic that chance exceeds for one term in a thousand.
@@ -43,6 +45,7 @@ class Training:
 
     Each step hides the share ``term_dropout`` of a text's terms. Without that, insults that mostly
     come together split the weight between them, and a text with only one of them passes.
+    The terms of a pair that tells the label pay ``pair_penalty`` in place of ``factor_penalty``.
     """
 
     factors: int = 8
@@ -51,6 +54,7 @@ class Training:
     learning_rate: float = 0.05
     weight_penalty: float = 0.2
     factor_penalty: float = 4.0
+    pair_penalty: float = 1.0
     term_dropout: float = 0.2
     seed: int = 0
 
@@ -70,7 +74,11 @@ class ToxicityModel:
 
     def score_text(self, text: str) -> float:
         """The score of one text."""
-        present = _columns(self.terms, hashed_terms(text))
+        return self.score_terms(hashed_terms(text))
+
+    def score_terms(self, hashes: np.ndarray) -> float:
+        """The score of one text that is given as its hashed terms."""
+        present = _columns(self.terms, hashes)
         factors = self.factors[present]
         pairs = (np.square(factors.sum(0)).sum() - np.square(factors).sum()) / 2
         return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
@@ -124,30 +132,89 @@ def hashed_terms(text: str) -> np.ndarray:
 
 
 def fit_terms(texts: Sequence[np.ndarray], toxic: np.ndarray, training: Training) -> ToxicityModel:
-    """Fit the machine to texts that are given as their hashed terms."""
-    terms = _model_terms(texts, toxic)
+    """Fit the machine to texts that are given as their hashed terms.
+
+    With the same freedom for all terms, the machine would learn its examples by heart. So the
+    penalties are lighter for those that tell the label, either alone or together with any other.
+    """
+    if toxic.all() or not toxic.any():
+        return _fit(texts, toxic, training, *np.empty((3, 0), _TERM))
+    terms, totals = np.unique(np.concatenate(texts), return_counts=True)
+    telling = terms[_association(texts, toxic, terms, totals) >= _SIGNIFICANT]
+    telling = np.union1d(telling, terms[np.argsort(-totals, stable=True)[:FREQUENT_TERMS]])
+    singles = _fit(texts, toxic, replace(training, factors=0), telling, telling, telling)
+    if not training.factors:
+        return singles
+    terms = np.union1d(terms[totals >= MIN_TERM_EXAMPLES], telling)
+    paired = _paired_terms(texts, toxic, terms, np.array(list(map(singles.score_terms, texts))))
+    return _fit(texts, toxic, training, terms, np.union1d(telling, paired), paired)
+
+
+def _fit(
+    texts: Sequence[np.ndarray],
+    toxic: np.ndarray,
+    training: Training,
+    terms: np.ndarray,
+    telling: np.ndarray,
+    paired: np.ndarray,
+) -> ToxicityModel:
     random = np.random.default_rng(training.seed)
     # Row 0 holds the weights. The last column belongs to a term that every text has: the bias.
     parameters = random.normal(0, 0.02, (1 + training.factors, len(terms) + 1)).astype(np.float32)
     parameters[0] = parameters[:, -1] = 0
     parameters[0, -1] = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
     if len(terms):
-        _descend(parameters, [_columns(terms, text) for text in texts], toxic, training, random)
+        columns = [_columns(terms, text) for text in texts]
+        is_telling, is_paired = (np.append(np.isin(terms, of), True) for of in (telling, paired))
+        # Chance moves a term's gradient by the root of its count, so its penalties grow likewise.
+        counts = np.bincount(np.concatenate(columns), minlength=len(terms) + 1)
+        noise, most = (np.sqrt(n * toxic.var()) / len(texts) for n in (counts, len(texts)))
+        lasso = np.where(is_telling, training.weight_penalty, np.sqrt(_SIGNIFICANT)) * noise
+        ridge = np.where(is_paired, training.pair_penalty * noise, training.factor_penalty * most)
+        pace = np.maximum(_pace(columns, counts), is_paired)
+        _descend(parameters, np.float32([lasso, ridge]), pace, columns, toxic, training, random)
     fitted = parameters.T.astype(np.float64, order="C")
     return ToxicityModel(terms, fitted[-1, 0], fitted[:-1, 0], fitted[:-1, 1:])
 
 
-def _model_terms(texts: Sequence[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    if toxic.all() or not toxic.any():
-        return np.empty(0, _TERM)
-    terms, totals = np.unique(np.concatenate(texts), return_counts=True)
+def _association(
+    texts: Sequence[np.ndarray], toxic: np.ndarray, terms: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """Each term's likelihood-ratio statistic against the label."""
     of_toxic = np.sort(np.concatenate([text for text, label in zip(texts, toxic) if label]))
     in_toxic = np.bincount(np.searchsorted(terms, of_toxic), minlength=len(terms))
     with_term = _log_likelihood(in_toxic, totals)
     without_term = _log_likelihood(toxic.sum() - in_toxic, len(toxic) - totals)
-    statistic = 2 * (with_term + without_term - _log_likelihood(toxic.sum(), len(toxic)))
-    frequent = np.argsort(-totals, stable=True)[:FREQUENT_TERMS]
-    return terms[np.union1d(np.flatnonzero(statistic >= _SIGNIFICANT), frequent)]
+    return 2 * (with_term + without_term - _log_likelihood(toxic.sum(), len(toxic)))
+
+
+def _paired_terms(
+    texts: Sequence[np.ndarray], toxic: np.ndarray, terms: np.ndarray, scores: np.ndarray
+) -> np.ndarray:
+    """The terms of all pairs whose texts the ``scores`` misjudge by more than chance would.
+
+    Chance is bounded by Bernstein's inequality, with a bar that allows for trying every partner.
+    """
+    bar = _SIGNIFICANT + 2 * np.log1p(len(terms))
+    errors, variances = toxic - scores, scores * (1 - scores)
+    # A pair needs errors of a third of the bar, so a term whose texts have less is in no such pair.
+    reach = np.zeros((2, len(terms)))
+    for text, error in zip(texts, errors):
+        reach[int(error > 0), _columns(terms, text)] += abs(error)
+    terms = terms[reach.max(0) >= bar / 3]
+    columns = [_columns(terms, text).astype(np.int32) for text in texts]
+    sizes, listed = np.array(list(map(len, columns))), np.concatenate(columns)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[listed.argsort(stable=True)]
+    is_paired = np.zeros(len(terms), bool)
+    for term, examples in enumerate(np.split(owners, np.bincount(listed).cumsum())[:-1]):
+        partners = np.concatenate([columns[example] for example in examples], dtype=np.intp)
+        error, variance = (
+            np.bincount(partners, np.repeat(values[examples], sizes[examples]))
+            for values in (errors, variances)
+        )
+        error[term] = 0
+        is_paired[term] = (np.square(error) > bar * (variance + np.abs(error) / 3)).any()
+    return terms[is_paired]
 
 
 def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -164,17 +231,16 @@ def _pace(texts: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
 
 def _descend(
     parameters: np.ndarray,
+    penalties: np.ndarray,
+    pace: np.ndarray,
     texts: list[np.ndarray],
     toxic: np.ndarray,
     training: Training,
     random: np.random.Generator,
 ) -> None:
-    # Chance moves a term's gradient by the root of its count, so its penalties grow likewise.
-    counts = np.bincount(np.concatenate(texts), minlength=parameters.shape[1])
-    noise = (np.sqrt(counts * toxic.var()) / len(texts)).astype(np.float32)
-    pace = _pace(texts, counts)
+    lasso, ridge = penalties
     parameters[1:] *= pace
-    bias = np.array([len(counts) - 1])
+    bias = np.array([parameters.shape[1] - 1])
     epochs = ceil(training.steps * training.batch_size / len(texts))
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     state = parameters, np.zeros_like(parameters), np.zeros_like(parameters)
@@ -194,10 +260,14 @@ def _descend(
         rates[1:] *= pace
         active -= rates * mean
         weights, factors = active[0], active[1:]
-        shrinkage = training.weight_penalty * noise * rates[0]
+        shrinkage = lasso * rates[0]
         weights -= weights.clip(-shrinkage, shrinkage)
-        factors /= 1 + training.factor_penalty * noise * rates[1:]
+        factors /= 1 + ridge * rates[1:]
         factors[:, -1] = 0
+        # Values that fade away would become subnormal, which slows arithmetic down many times.
+        if step % 10 == 0:
+            for values in (active, mean):
+                values *= np.abs(values) > 1e-12
 
 
 def _gradient(

@@ -51,6 +51,18 @@ def test_pairs_are_learned_that_single_weights_cannot_express():
     assert accuracy(factors=8) > 0.97 and accuracy(factors=0) < 0.6
 
 
+def test_pairs_are_learned_from_words_that_are_rare_and_neutral_alone():
+    def padded(texts):
+        return [f"{text} {prose(text, 65)}" for text in texts]
+
+    (paired, labels), (new_texts, new_labels) = paired_examples(1, 320), paired_examples(2, 400)
+    others = [prose(n, 15) + " oaf" * (n % 2) for n in range(3680)]
+    texts = list(map(hashed_terms, padded([*paired, *others])))
+    model = fit_terms(texts, np.r_[labels, np.arange(3680) % 2 == 1], Training())
+    rejected = [model.score_text(text) >= THRESHOLD for text in padded(new_texts)]
+    assert np.mean(rejected == new_labels) > 0.95
+
+
 def test_one_insult_is_enough_though_the_examples_always_have_several():
     insults, draw = ["dolt", "oaf", "lout", "cad", "boor", "twit"], Random(3)
     labels = np.arange(1200) % 8 == 0
