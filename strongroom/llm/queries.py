@@ -36,7 +36,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document whether it holds benchmark items, and which one most faithfully."""
+    """Tell for each document which benchmark items it holds, and which one most faithfully.
+
+    ``matches`` lists them all as ``item_id:edits``, closest first and joined by commas.
+    """
+
+    def named(match: Column) -> Column:
+        return F.format_string("%d:%d", match["item_id"], match["edits"])
+
     documents, benchmark = (read_input(spark, data_dir, t) for t in ("documents", "benchmark"))
     closest = F.array_min("matches")
     return benchmark_matches(documents, benchmark).select(
@@ -45,6 +52,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").alias("n_items"),
         closest["item_id"].alias("closest_item"),
         closest["edits"].alias("edits"),
+        F.array_join(F.transform(F.sort_array("matches"), named), ",").alias("matches"),
     )
 
 

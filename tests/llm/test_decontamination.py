@@ -158,6 +158,17 @@ def test_odd_rows_go_only_if_they_hold_an_item(spark, odd_documents, no_document
     assert drop_contaminated(clean, frame(spark, [(1, None)], BENCHMARK)).count() == clean.count()
 
 
+def test_the_query_lists_every_item_that_a_document_quotes(spark, tmp_path):
+    first, second, third = (text for _, text in ITEMS[:3])
+    # The typing error is made up for the test.
+    texts = [f"{first[:-5]}x{first[-5:]} and {third} or {second}", second, prose(1, 50), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, ITEMS[:3], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+    result = queries.benchmark_contamination(spark, str(tmp_path))
+    expected = [(0, 1, "1:0,2:0,0:1"), (1, 1, "1:0"), (2, None, ""), (3, None, "")]
+    assert_same_rows(result.select("doc_id", "closest_item", "matches"), expected)
+
+
 def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, sample_dir):
     items = parquet.read_table(f"{sample_dir}/benchmark.parquet")
     texts = parquet.read_table(f"{sample_dir}/documents.parquet")
