@@ -3,9 +3,13 @@
 import json
 import time
 from collections.abc import Callable, Collection, Container, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import closing
 from dataclasses import dataclass, field
 from http.client import HTTPException, IncompleteRead
+from itertools import batched, count, islice
 from math import inf
+from threading import Lock
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -26,6 +30,7 @@ Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 DEFAULT_HEADERS = {"User-Agent": "strongroom", "Accept": "application/json"}
 
 _CHUNK_BYTES = 1 << 16
+_PAGES_PER_BATCH = 100
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str | None]:
@@ -73,14 +78,51 @@ class UrlFilter:
         return bool(self._words[word] >> bit & 1)
 
 
+class _Leg:
+    """The feeds and the allowance of pages that one worker's connections share."""
+
+    def __init__(self, starts: Iterable[str], allowance: float, taken: Container[str]):
+        self._starts, self._allowance, self._taken = iter(starts), allowance, taken
+        self._followed: set[str] = set()
+        self._lock = Lock()
+
+    def starts(self) -> Iterator[str]:
+        """The first pages of feeds, each for one connection only, while the allowance lasts."""
+        while True:
+            with self._lock:
+                claimed = list(islice(self._starts, 1)) if self._allowance > 0 else []
+                self._allowance -= len(claimed)
+            if not claimed:
+                return
+            yield from claimed
+
+    def may_follow(self, url: str | None) -> bool:
+        """Claim a next page. One that only seems taken is in the next leg's frontier."""
+        with self._lock:
+            if self._allowance <= 0 or url is None or url in self._taken or url in self._followed:
+                return False
+            self._followed.add(url)
+            self._allowance -= 1
+            return True
+
+    def close(self) -> None:
+        """Allow no further page."""
+        with self._lock:
+            self._allowance = 0
+
+
 @dataclass(frozen=True)
 class HttpApi:
-    """A live API, read by ``workers`` tasks that each make one request at a time.
+    """A live API, read by ``workers`` tasks that each follow ``connections`` feeds at a time.
+
+    A connection starts its requests at least ``workers * connections / requests_per_second``
+    apart, which bounds the total rate without any coordination. While one waits for an answer or
+    a retry, the others go on; with several, the ``transport`` is called from several threads.
 
-    After every request a worker rests for at least ``workers / requests_per_second``, which
-    bounds the total rate without any coordination. A worker follows its feeds for
-    ``pages_per_leg`` pages, and then the crawl lands them and shares out what is left, so a stop
-    loses one leg at most. It stops short of any page that is landed or is another feed's start.
+    A worker follows its feeds for one leg, and then the crawl lands them and shares out what is
+    left, so a stop loses one leg at most. That reads every landed URL, so legs grow with the crawl:
+    a worker takes ``pages_per_leg`` pages, or its part of ``leg_growth`` times the landed pages if
+    that is more. It stops short of any page that is landed or is another feed's start.
     Only where feeds merge at a new page within one leg can two workers both ask for it.
 
     With ``hosts``, a cursor that points anywhere else is a failed fetch and is never requested.
@@ -94,10 +136,14 @@ class HttpApi:
     pages_per_leg: int = 500
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
+    connections: int = 1
+    leg_growth: float = 1
 
     def __post_init__(self) -> None:
         if min(self.workers, self.requests_per_second, self.pages_per_leg) <= 0:
             raise ValueError("workers, requests per second and pages per leg must be positive")
+        if self.connections < 1 or self.leg_growth < 0:
+            raise ValueError("a worker needs a connection, and legs cannot shrink")
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Fetch each distinct ``url``. Store the result, because every action fetches anew."""
@@ -108,17 +154,18 @@ class HttpApi:
     ) -> DataFrame:
         """Fetch one leg of the feeds that start at the frontier."""
         taken = UrlFilter(frontier.union(landed))
-        fetched = self._fetch_feeds(frontier, max_pages or inf, self.pages_per_leg, taken)
+        per_worker = max(self.pages_per_leg, self.leg_growth * landed.count() // self.workers)
+        fetched = self._fetch_feeds(frontier, max_pages or inf, per_worker, taken)
         return first_per_key(fetched, ["url"], [F.desc("succeeded")])
 
     def _fetch_feeds(
         self, urls: DataFrame, per_feed: float, per_worker: float, taken: Container[str]
     ) -> DataFrame:
         def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            allowance, followed = per_worker, set()
-            for url in (url for batch in batches for url in batch["url"]):
-                if fetched := self._walk(url, min(per_feed, allowance), taken, followed):
-                    allowance -= len(fetched)
+            leg = _Leg((url for batch in batches for url in batch["url"]), per_worker, taken)
+            walks = [self._walk(leg, per_feed) for _ in range(self.connections)]
+            with ThreadPoolExecutor(self.connections) as pool, closing(leg):
+                for fetched in _side_by_side(pool, [batched(w, _PAGES_PER_BATCH) for w in walks]):
                     yield pd.DataFrame(fetched, columns=list(FETCH_COLUMNS))
 
         ship_package(urls.sparkSession)
@@ -126,28 +173,27 @@ class HttpApi:
         shares = urls.select("url").distinct().repartition(self.workers)
         return shares.mapInPandas(work, schema)
 
-    def _walk(self, url: str, pages: float, taken: Container[str], followed: set) -> list[tuple]:
-        """A page that only seems taken ends the walk too, and is in the next leg's frontier."""
-        fetched = [self._fetch_page(url)] if pages > 0 else []
-        while 0 < len(fetched) < pages:
-            url = _next_cursor(fetched[-1][-1])
-            if url is None or url in taken or url in followed:
-                break
-            followed.add(url)
-            fetched.append(self._fetch_page(url))
-        return fetched
+    def _walk(self, leg: _Leg, per_feed: float) -> Iterator[tuple]:
+        """The fetches of one connection, feed after feed."""
+        for url in leg.starts():
+            for pages in count(1):
+                yield (fetched := self._fetch_page(url))
+                if pages >= per_feed or not leg.may_follow(url := _next_cursor(fetched[-1])):
+                    break
 
     def _fetch_page(self, url: str) -> tuple:
         if self.hosts is not None and host_of(url) not in self.hosts:
             return url, 0, False, None, "foreign host", None
-        fair_share = self.workers / self.requests_per_second
+        fair_share = self.workers * self.connections / self.requests_per_second
         for attempt in range(1, self.policy.attempts + 1):
+            next_turn = time.monotonic() + fair_share
             try:
                 status, body = self.transport(url, self.headers, self.policy.timeout)
                 error = None if status < FIRST_ERROR_STATUS else f"HTTP {status}"
             except (OSError, HTTPException, ValueError) as failure:
                 status, error = None, f"{type(failure).__name__}: {failure}"
-            self.sleep(max(fair_share, self.policy.retry_wait if error else self.policy.pause))
+            rest = self.policy.retry_wait if error else self.policy.pause
+            self.sleep(max(rest, next_turn - time.monotonic()))
             if not error:
                 return url, attempt, True, status, None, body
         return url, attempt, False, status, error, None
@@ -161,6 +207,17 @@ def host_of(url: str) -> str | None:
         return None
 
 
+def _side_by_side(pool: ThreadPoolExecutor, sources: Iterable[Iterator[tuple]]) -> Iterator[tuple]:
+    """The batches of all sources as they get ready. Each source runs at most one batch ahead."""
+    running = {pool.submit(next, source, None): source for source in sources}
+    while running:
+        for ready in wait(running, return_when=FIRST_COMPLETED).done:
+            source = running.pop(ready)
+            if batch := ready.result():
+                running[pool.submit(next, source, None)] = source
+                yield batch
+
+
 def _next_cursor(body: str | None) -> str | None:
     """Where to read ahead. Spark validates the page later, so any doubt just ends the leg."""
     try:

@@ -161,6 +161,31 @@ def test_a_leg_is_bounded_and_the_next_takes_up_the_rest(spark, warehouse, log):
     assert progress == [3, 4] and all(events(log)[url] == 1 for url in site)
 
 
+def test_legs_grow_with_the_crawl(spark, warehouse, log):
+    site = {f"p{n}": [page(f"p{n + 1}" if n < 15 else None)] for n in range(16)}
+    landing = landing_table(warehouse, "nightly")
+    crawl = Crawl(fake_api(site, log, workers=1, pages_per_leg=2), starts(spark, "p0"), landing)
+    progress = []
+    while crawl.advance():
+        progress.append(landing.row_count())
+    assert progress == [2, 4, 8, 16] and all(events(log)[url] == 1 for url in site)
+
+
+def test_connections_overlap_their_waits_and_keep_to_the_request_rate(spark, log):
+    def refuse(url, headers, timeout):
+        with log.open("a") as lines:
+            lines.write(f"{time.time()} {url}\n")
+        return 503, None
+
+    policy = FetchPolicy(attempts=2, retry_wait=0.4)
+    api = HttpApi(policy, workers=1, requests_per_second=4, transport=refuse, connections=4)
+    fetched = api.fetch(numbered_urls(spark, "p{page}", 4))
+    assert_same_rows(fetched.select("attempts"), [(2,)] * 4)
+    asked = sorted((float(at), url) for at, url in map(str.split, log.read_text().splitlines()))
+    assert len(asked) == 8 and len({url for _, url in asked[:4]}) == 4
+    assert all(later - first >= 0.9 for (first, _), (later, _) in zip(asked, asked[4:]))
+
+
 def test_a_failed_strict_extract_keeps_staging_and_resumes_at_the_failure(spark, warehouse, log):
     site = {"p1": [page("p2", record(1))], "p2": [503] * 5 + [page(None, record(2))]}
     job = warehouse, fake_api(site, log, workers=2), starts(spark, "p1"), "nightly"
