@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 DELIMITER = "|"
 
+_HASH_BYTES = 16
+_PADDING = bytes(_HASH_BYTES + 1)
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -45,6 +48,23 @@ def hashdiff(*attributes: Column | str) -> Column:
     return F.md5(F.concat_ws(DELIMITER, *texts))
 
 
+def pack_key(key: Column | str) -> Column:
+    """A text key as bytes for a shuffle, which halves a hash and loses nothing.
+
+    Any other text is padded beyond the length of a hash, so different keys stay different.
+    """
+    text = as_column(key)
+    is_hash = text.rlike(rf"\A[0-9a-f]{{{2 * _HASH_BYTES}}}\z")
+    return F.when(is_hash, F.unhex(text)).otherwise(F.concat(text.cast("binary"), F.lit(_PADDING)))
+
+
+def unpack_key(packed: Column | str) -> Column:
+    """The text that ``pack_key`` was given."""
+    size = F.length(packed)
+    text = F.substring(packed, 1, size - len(_PADDING)).cast("string")
+    return F.when(size == _HASH_BYTES, F.lower(F.hex(packed))).otherwise(text)
+
+
 def row_digest(*values: Column | str) -> Column:
     """A 64-bit hash that, unlike ``hashdiff``, tells null from empty and value from value."""
     return F.xxhash64(*[part for value in values for part in (F.isnull(value), value)])

@@ -7,17 +7,23 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Hexadecimal hashes shrink by half under this codec, and not at all under Spark's default.
+DENSE = {"compression": "zstd"}
+
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class WrittenRows:
     """Rows in a folder of their own, with their ``count`` and any other ``aggregates``."""
 
+    _write_options: Mapping[str, str] = {}
+
     def __init__(self, rows: DataFrame, folder: str, aggregates: Mapping[str, Column]):
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         observed = rows.observe(observation, F.count("*").alias("_count"), *named)
-        observed.write.option(_WRITE_SUCCESS_FILE, False).parquet(folder)
+        writer = observed.write.options(**self._write_options)
+        writer.option(_WRITE_SUCCESS_FILE, False).parquet(folder)
         self.aggregates: dict[str, Any] = dict(observation.get)
         self.count: int = self.aggregates.pop("_count")
         self.folder = folder

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strongroom.sources import folders
-from strongroom.sources.parquet import WrittenRows
+from strongroom.sources.parquet import DENSE, WrittenRows
 
 STAGING_LAYER = "stg"
 VAULT_LAYER = "dv"
@@ -52,6 +52,8 @@ class _Write(NamedTuple):
 class Draft(WrittenRows):
     """Rows that are written and can be checked, but are not part of their table yet."""
 
+    _write_options = DENSE
+
     def __init__(self, table: "Table", name: str, rows: DataFrame, aggregates: dict[str, Column]):
         super().__init__(rows, f"{table.path}/{name}", aggregates)
         self.table, self._is_marked = table, False

@@ -1,15 +1,17 @@
 """The rules that a database would enforce, checked for all tables in one aggregation.
 
 Every row holds keys in its own table, and points to keys in hubs. Grouped by table and key, a key
-with several holders is not unique and one with none breaks a foreign key.
+with several holders is not unique and one with none breaks a foreign key. There are several such
+claims per row, so they are shuffled as small numbers and packed keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import pack_key, unpack_key
 from strongroom.functions.values import any_of, quoted
 from strongroom.operators.relations import lookup, stack, union_all
 from strongroom.vault.model import LOAD_TIMESTAMP, VaultModel, VaultTable
@@ -20,18 +22,17 @@ UNIQUE_KEY = "unique_key"
 UNIQUE_BUSINESS_KEY = "unique_business_key"
 FOREIGN_KEY = "foreign_key"
 
-_HOLDS = "holds"
-_POINTS = "points"
-_STORED = "stored"
-_CLAIM = ("table_name", "is_business_key", "key", "version", "claim")
+# The greatest of a key's claims decides which rule it breaks first.
+_STORED, _POINTS, _HOLDS, _TOO_LONG, _HAS_NULL = range(5)
+_CLAIM = ("table_number", "is_business_key", "key", "version", "claim")
 
 _RULE = f"""
-    CASE WHEN bool_and(claim = '{_STORED}') THEN NULL
-         WHEN bool_or(claim = '{NOT_NULL}') THEN '{NOT_NULL}'
-         WHEN bool_or(claim = '{LENGTH}') THEN '{LENGTH}'
-         WHEN count_if(claim <> '{_POINTS}') > 1
+    CASE WHEN max(claim) = {_STORED} THEN NULL
+         WHEN max(claim) = {_HAS_NULL} THEN '{NOT_NULL}'
+         WHEN max(claim) = {_TOO_LONG} THEN '{LENGTH}'
+         WHEN count_if(claim <> {_POINTS}) > 1
              THEN if(is_business_key, '{UNIQUE_BUSINESS_KEY}', '{UNIQUE_KEY}')
-         WHEN count_if(claim <> '{_POINTS}') = 0 THEN '{FOREIGN_KEY}' END AS rule"""
+         WHEN count_if(claim <> {_POINTS}) = 0 THEN '{FOREIGN_KEY}' END AS rule"""
 
 
 class StoredKeys(NamedTuple):
@@ -59,13 +60,21 @@ def violations(
     ``rows`` has the rows to check, by table. A broken foreign key is listed under the hub that
     lacks the key. Only pointers to a hub that is neither in the model nor stored go unchecked.
     """
-    hubs = {*model.names, *(stored.table.name for stored in trusted)}
-    claims = [_claims(model.table(name), checked, hubs) for name, checked in rows.items()]
+    names = sorted({*model.names, *(stored.table.name for stored in trusted)})
+    holders = [_holders(model.table(name), checked, names) for name, checked in rows.items()]
     for table, columns, stored in trusted:
-        held = [[*_key(table, column), f"'{_STORED}'"] for column in columns]
-        claims.append(stored.selectExpr(_stacked(held)))
-    judged = union_all(claims).groupBy(*_CLAIM[:-1]).agg(F.expr(_RULE))
-    return judged.where("rule IS NOT NULL").select("table_name", "key", "rule")
+        held = [[*_key(table, column, names), str(_STORED)] for column in columns]
+        holders.append(stored.selectExpr(_stacked(held)))
+    claims = _packed(holders)
+    if pointers := list(_pointers(model, rows, names)):
+        claims = claims.union(_packed(pointers).distinct())
+    # Only pointers repeat. Grouping held keys before their shuffle would merge nothing, and spill.
+    judged = claims.repartition(*_CLAIM[:-1]).groupBy(*_CLAIM[:-1]).agg(F.expr(_RULE))
+    return judged.where("rule IS NOT NULL").select(
+        F.get(F.lit(names), "table_number").alias("table_name"),
+        unpack_key("key").alias("key"),
+        "rule",
+    )
 
 
 def enforce(
@@ -100,26 +109,37 @@ def repeated_business_keys(model: VaultModel, stored: Mapping[str, DataFrame]) -
     return repeated.groupBy(*key).agg(F.count("*").alias("row_count"), hash_keys.alias("hash_keys"))
 
 
-def _key(table: VaultTable, column: str) -> list[str]:
-    """The SQL for a key of a table whose value is in ``column``."""
+def _key(table: VaultTable, column: str, names: Sequence[str]) -> list[str]:
+    """The SQL for a key in ``column`` of a table, which is numbered by its place in ``names``."""
     version = LOAD_TIMESTAMP if LOAD_TIMESTAMP in table.primary_key else "NULL::timestamp_ntz"
-    is_business_key = column in table.unique_columns
-    return [repr(table.name), str(is_business_key), f"string({quoted(column)})", version]
+    number, is_business_key = names.index(table.name), column in table.unique_columns
+    return [str(number), str(is_business_key), f"string({quoted(column)})", version]
 
 
-def _claims(table: VaultTable, rows: DataFrame, known_hubs: set[str]) -> DataFrame:
+def _holders(table: VaultTable, rows: DataFrame, names: Sequence[str]) -> DataFrame:
     has_null = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in table.required_columns))
     too_long = any_of(limit.exceeded() for limit in table.stored_limits)
-    own_claim = F.when(has_null, NOT_NULL).when(too_long, LENGTH).otherwise(_HOLDS)
-    pointers = [key for key in table.foreign_keys if key.hub.name in known_hubs]
+    own_claim = F.when(has_null, _HAS_NULL).when(too_long, _TOO_LONG).otherwise(_HOLDS)
     claims = [
-        [*_key(table, table.hash_column), "_own_claim"],
-        *([*_key(table, column), f"'{_HOLDS}'"] for column in table.unique_columns),
-        *([*_key(key.hub, key.hash_column), f"'{_POINTS}'"] for key in pointers),
+        [*_key(table, table.hash_column, names), "_own_claim"],
+        *([*_key(table, column, names), str(_HOLDS)] for column in table.unique_columns),
     ]
     return rows.withColumn("_own_claim", own_claim).selectExpr(_stacked(claims))
 
 
+def _pointers(
+    model: VaultModel, rows: Mapping[str, DataFrame], names: Sequence[str]
+) -> Iterator[DataFrame]:
+    for name, checked in rows.items():
+        keys = [key for key in model.table(name).foreign_keys if key.hub.name in names]
+        if claims := [[*_key(key.hub, key.hash_column, names), str(_POINTS)] for key in keys]:
+            yield checked.selectExpr(_stacked(claims))
+
+
+def _packed(claims: Sequence[DataFrame]) -> DataFrame:
+    return union_all(claims).withColumn("key", pack_key("key"))
+
+
 def _stacked(claims: Sequence[Sequence[str]]) -> str:
     """The SQL that turns a row into one row for each of its claims."""
     return f"stack({len(claims)}, {', '.join(map(', '.join, claims))}) AS ({', '.join(_CLAIM)})"

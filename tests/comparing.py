@@ -62,6 +62,19 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, job):
+    """How many bytes a job writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
