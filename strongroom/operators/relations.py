@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import pack_key
 from strongroom.sources.parquet import WrittenRows
 from strongroom.sources.warehouse import Table
 
@@ -61,7 +62,7 @@ def is_small_against(max_rows: int | None, stored_rows: int) -> bool:
 def unseen(
     rows: DataFrame,
     table: Table,
-    keys: Sequence[str],
+    keys: Sequence[str] | Mapping[str, Column],
     max_rows: int | None = None,
     coming: WrittenRows | None = None,
 ) -> DataFrame:
@@ -69,8 +70,12 @@ def unseen(
 
     An anti-join cannot broadcast its left side, so even a tiny batch would shuffle a large table.
     If ``max_rows`` shows that the batch is small, its keys filter the table during the scan.
+
+    Keys that are MD5 hashes may be given by name with their expressions. The rows then need not
+    hold them and are shuffled without them, and the stored keys are shuffled at half their size.
     """
-    wanted, coming_rows = rows.select(*keys), coming.count if coming else 0
+    hashes = dict(keys) if isinstance(keys, Mapping) else {}
+    wanted, coming_rows = rows.withColumns(hashes).select(*keys), coming.count if coming else 0
     known = [table.read(wanted.schema)] if table.exists() else []
     if coming_rows:
         known.append(coming.rows.select(*keys))
@@ -79,4 +84,8 @@ def unseen(
     stored = union_all(known)
     if is_small_against(max_rows, table.row_count() + coming_rows):
         stored = stored.join(F.broadcast(wanted), list(keys), "left_semi")
-    return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    if not hashes:
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    packed = stored.select(*(pack_key(key).alias(f"_stored_{key}") for key in hashes))
+    matches = [F.unhex(value) == F.col(f"_stored_{key}") for key, value in hashes.items()]
+    return rows.join(packed, matches, "left_anti")

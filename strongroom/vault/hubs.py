@@ -93,6 +93,13 @@ class Hub(VaultTable):
     def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
         return self._first_sightings(self.spellings(sources), per_run)
 
+    def stored_values(self) -> dict[str, Column]:
+        return {
+            self.hash_column: hash_key(self.entity, self.identity(self.key_column)),
+            self.key_column: F.col(self.key_column),
+            LOAD_TIMESTAMP: F.col(LOAD_TIMESTAMP),
+        }
+
     def spellings(self, sources: Sources) -> DataFrame:
         """``load_ts`` and the key, as it would be stored, of every mention in the sources."""
         spell = clean_name if self.by_name else F.col
@@ -104,11 +111,11 @@ class Hub(VaultTable):
         ).where(F.isnotnull(self.key_column))
 
     def _first_sightings(self, spellings: DataFrame, per_run: bool) -> DataFrame:
-        address = hash_key(self.entity, self.identity(self.key_column)).alias(self.hash_column)
         run = ["load_ts"] if per_run else []
         first = spellings.groupBy(self.key_column, *run).agg(F.min("load_ts").alias(LOAD_TIMESTAMP))
         if not self.by_name:
-            return first.select(address, self.key_column, LOAD_TIMESTAMP)
+            return first.select(self.key_column, LOAD_TIMESTAMP)
         # Choosing among texts needs a sort, so it waits until each spelling is down to one row.
         earliest = F.min(F.struct(LOAD_TIMESTAMP, self.key_column)).alias("earliest")
-        return first.groupBy(address, *run).agg(earliest).select(self.hash_column, "earliest.*")
+        by_identity = first.groupBy(self.identity(self.key_column), *run)
+        return by_identity.agg(earliest).select("earliest.*")

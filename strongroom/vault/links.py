@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import hash_key
@@ -76,12 +76,13 @@ class Link(VaultTable):
 
     def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
         keys = [key.identity_column for key in self.foreign_keys]
-        # The keys are smaller than their hashes, so they are made distinct first.
         mentions = self.identities(sources).groupBy(*keys, *(["load_ts"] if per_run else []))
-        first = mentions.agg(F.min("load_ts").alias(LOAD_TIMESTAMP))
-        pointers = [
-            hash_key(key.hub.entity, key.identity_column).alias(key.hash_column)
-            for key in self.foreign_keys
-        ]
-        address = hash_key(self.relation, *keys).alias(self.hash_column)
-        return first.select(address, *pointers, LOAD_TIMESTAMP)
+        return mentions.agg(F.min("load_ts").alias(LOAD_TIMESTAMP)).drop("load_ts")
+
+    def stored_values(self) -> dict[str, Column]:
+        keys = self.foreign_keys
+        return {
+            self.hash_column: hash_key(self.relation, *(key.identity_column for key in keys)),
+            **{key.hash_column: hash_key(key.hub.entity, key.identity_column) for key in keys},
+            LOAD_TIMESTAMP: F.col(LOAD_TIMESTAMP),
+        }

@@ -201,16 +201,17 @@ class Vault:
         """The rows that each table lacks once the ``waiting`` drafts are published."""
 
         def lacking(name: str) -> DataFrame | None:
-            rows, storage, bound = offer.rows[name], self._storage(name), offer.max_rows.get(name)
+            rows, storage, bound = offer.plain[name], self._storage(name), offer.max_rows.get(name)
             if name in replaced:
-                return rows
+                return offer.stored_form(name, rows)
             if bound == 0 and (name in waiting or storage.exists()):
                 return None
             is_rejects = name == quarantine.TABLE
             key = [quarantine.REJECT_KEY] if is_rejects else self.model.table(name).novelty_key
-            return unseen(rows, storage, key, bound, waiting.get(name))
+            hashes = {column: offer.values[name][column] for column in key}
+            return offer.stored_form(name, unseen(rows, storage, hashes, bound, waiting.get(name)))
 
-        found = zip(offer.rows, map_concurrently(self.warehouse.spark, lacking, offer.rows))
+        found = zip(offer.plain, map_concurrently(self.warehouse.spark, lacking, offer.plain))
         return {name: rows for name, rows in found if rows is not None}
 
     def _draft(

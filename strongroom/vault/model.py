@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from strongroom.operators.constraints import LengthLimit
 
@@ -115,12 +115,17 @@ class VaultTable(ABC):
         """The batch's rows, less those that break a rule, each stamped with its first run.
 
         With ``per_run``, every run offers all its rows, whatever earlier runs have offered.
+        They hold plain values, which are far smaller than their ``stored_values``.
         """
 
     @abstractmethod
     def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
         """The batch's rows with nothing left out, which may break the table's rules."""
 
+    @abstractmethod
+    def stored_values(self) -> dict[str, Column]:
+        """How each stored column but the record source follows from screened or unscreened rows."""
+
 
 @dataclass(frozen=True)
 class VaultModel:

@@ -3,26 +3,30 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.operators.relations import stack, union_all
 from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.folders import ScratchFolder
+from strongroom.sources.parquet import DENSE
 from strongroom.vault import quarantine
 from strongroom.vault.model import LOAD_TIMESTAMP, RECORD_SOURCE, Sources, VaultModel, VaultTable
 
 
 @dataclass(frozen=True)
 class Offer:
-    """Rows in their stored form, by table name. The rejects are under ``quarantine.TABLE``.
+    """A batch's rows by table name. The rejects are under ``quarantine.TABLE``.
 
+    The ``plain`` rows have no hashes yet; ``values`` derives each table's stored columns from them.
     ``max_rows`` has a bound on the rows of those tables for which one is known.
     """
 
     spark: SparkSession
-    rows: Mapping[str, DataFrame]
+    plain: Mapping[str, DataFrame]
+    values: Mapping[str, Mapping[str, Column]]
     max_rows: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -31,35 +35,26 @@ class Offer:
     ) -> "Offer":
         """Derive the rows. Those that break a rule become rejects, or stay in if ``strict``."""
         spark = next(iter(sources.values())).sparkSession
+        plain = _plain_rows(spark, model, sources, strict, per_run)
+        return cls(spark, plain, _stored_values(model))
 
-        def derive(table: VaultTable) -> tuple[DataFrame, list[DataFrame]]:
-            if strict:
-                rows, outranked = table.unscreened_rows(sources, per_run), None
-            else:
-                rows, outranked = table.screened_rows(sources, per_run)
-            labelled = rows.withColumn(RECORD_SOURCE, F.lit(model.record_source))
-            lost = [quarantine.competing_versions(table.name, outranked)] if outranked else []
-            return labelled.select(*table.columns), lost
-
-        derived, rejects = run_concurrently(
-            spark,
-            lambda: map_concurrently(spark, derive, model.tables),
-            lambda: [] if strict else quarantine.overlong_rows(model, sources),
-        )
-        offered = {name: rows for name, (rows, _) in zip(model.names, derived)}
-        rejects += [versions for _, lost in derived for versions in lost]
-        if rejects:
-            offered[quarantine.TABLE] = quarantine.keyed(rejects)
-        return cls(spark, offered)
+    @cached_property
+    def rows(self) -> dict[str, DataFrame]:
+        """All rows in their stored form."""
+        return {name: self.stored_form(name, rows) for name, rows in self.plain.items()}
+
+    def stored_form(self, name: str, plain: DataFrame) -> DataFrame:
+        """Some of a table's plain rows, as the table stores them."""
+        return plain.select(*(value.alias(column) for column, value in self.values[name].items()))
 
     def bounded(self, max_rows: int) -> "Offer":
         """The same offer, from a caller who knows that no table has more rows in it than this."""
-        return replace(self, max_rows=dict.fromkeys(self.rows, max_rows))
+        return replace(self, max_rows=dict.fromkeys(self.plain, max_rows))
 
     def only_rejects(self) -> "Offer":
         """The offer without any rows for the vault's tables."""
-        rejects = {name: rows for name, rows in self.rows.items() if name == quarantine.TABLE}
-        return replace(self, rows=rejects)
+        rejects = {name: rows for name, rows in self.plain.items() if name == quarantine.TABLE}
+        return replace(self, plain=rejects)
 
 
 def offers_by_run(
@@ -70,25 +65,56 @@ def offers_by_run(
     The sources are read once. Their rows are filed by table and run, so a load reads only its own.
     """
     whole = Offer.of(model, sources, strict, per_run=True)
-    spark, scratch = whole.spark, ScratchFolder(whole.spark, "offers")
+    spark, plain, scratch = whole.spark, whole.plain, ScratchFolder(whole.spark, "offers")
     run = F.hex(F.col(LOAD_TIMESTAMP).cast("string")).alias("run")
 
     def file_by_run(name: str) -> DataFrame:
-        rows, folder = whole.rows[name].select("*", run), f"{scratch.path}/{name}"
-        rows.hint("rebalance", "run").write.parquet(folder, partitionBy="run")
+        rows, folder = plain[name].select("*", run), f"{scratch.path}/{name}"
+        rows.write.parquet(folder, partitionBy="run", **DENSE)
         return spark.read.schema(rows.schema).parquet(folder).select(LOAD_TIMESTAMP)
 
     def filed(name: str, run: str, count: int) -> DataFrame:
         folders = [f"{scratch.path}/{name}/run={run}"] if count else []
-        return spark.read.schema(whole.rows[name].schema).parquet(*folders)
+        return spark.read.schema(plain[name].schema).parquet(*folders)
 
-    offered = stack(dict(zip(whole.rows, map_concurrently(spark, file_by_run, whole.rows))))
+    offered = stack(dict(zip(plain, map_concurrently(spark, file_by_run, plain))))
     # A run may offer nothing at all.
     runs = [rows.select(F.col("load_ts").alias(LOAD_TIMESTAMP)) for rows in sources.values()]
-    sizes = [F.count_if(F.col("table_name") == name) for name in whole.rows]
+    sizes = [F.count_if(F.col("table_name") == name) for name in plain]
     calendar = union_all([offered, *runs]).groupBy(LOAD_TIMESTAMP).agg(run, *sizes)
     for load_ts, label, *counts in calendar.orderBy(LOAD_TIMESTAMP).toLocalIterator():
-        max_rows = dict(zip(whole.rows, counts))
+        max_rows = dict(zip(plain, counts))
         rows = {name: filed(name, label, count) for name, count in max_rows.items()}
-        yield load_ts, Offer(spark, rows, max_rows)
+        yield load_ts, replace(whole, plain=rows, max_rows=max_rows)
     scratch.discard()
+
+
+def _plain_rows(
+    spark: SparkSession, model: VaultModel, sources: Sources, strict: bool, per_run: bool
+) -> dict[str, DataFrame]:
+    """Each table's rows before they are hashed, and the rejects."""
+
+    def derive(table: VaultTable) -> tuple[DataFrame, list[DataFrame]]:
+        if strict:
+            return table.unscreened_rows(sources, per_run), []
+        rows, outranked = table.screened_rows(sources, per_run)
+        return rows, [quarantine.competing_versions(table.name, outranked)] if outranked else []
+
+    derived, rejects = run_concurrently(
+        spark,
+        lambda: map_concurrently(spark, derive, model.tables),
+        lambda: [] if strict else quarantine.overlong_rows(model, sources),
+    )
+    offered = {name: rows for name, (rows, _) in zip(model.names, derived)}
+    rejects += [versions for _, lost in derived for versions in lost]
+    if rejects:
+        offered[quarantine.TABLE] = union_all(rejects).distinct()
+    return offered
+
+
+def _stored_values(model: VaultModel) -> dict[str, dict[str, Column]]:
+    by_table = {quarantine.TABLE: quarantine.stored_values()}
+    for table in model.tables:
+        values = {**table.stored_values(), RECORD_SOURCE: F.lit(model.record_source)}
+        by_table[table.name] = {column: values[column] for column in table.columns}
+    return by_table

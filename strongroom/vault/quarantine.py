@@ -5,7 +5,7 @@ values as a JSON ``record``, and a ``reject_key`` that keeps a repeated load fro
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from strongroom.functions.keys import hashdiff
 from strongroom.functions.values import any_of
 from strongroom.operators.constraints import LengthLimit
-from strongroom.operators.relations import union_all
 from strongroom.vault.model import LOAD_TIMESTAMP, Sources, VaultModel
 from strongroom.vault.satellites import SEQUENCE
 
@@ -38,9 +37,9 @@ def competing_versions(table_name: str, outranked: DataFrame) -> DataFrame:
     return _as_records(outranked, *labels)
 
 
-def keyed(parts: Sequence[DataFrame]) -> DataFrame:
-    """The distinct rejects of both kinds, as they are stored."""
-    return union_all(parts).distinct().select(hashdiff(*_COLUMNS).alias(REJECT_KEY), *_COLUMNS)
+def stored_values() -> dict[str, Column]:
+    """How each stored column follows from a reject of either kind."""
+    return {REJECT_KEY: hashdiff(*_COLUMNS), **{name: F.col(name) for name in _COLUMNS}}
 
 
 def summary(quarantined: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from strongroom.functions.values import any_of
 from strongroom.operators.constraints import LengthLimit
 from strongroom.operators.lineage import Materialized, materialize
 from strongroom.operators.ranking import first_per_key
-from strongroom.operators.relations import lookup
+from strongroom.operators.relations import broadcast_if_small, lookup
 from strongroom.vault.hubs import Hub
 from strongroom.vault.model import (
     HASHDIFF,
@@ -123,17 +123,31 @@ class Satellite(VaultTable):
 
     def screened_rows(self, sources: Sources, per_run: bool = False) -> Screened:
         mentions = self._mentions(sources).where(~F.col("_too_long")).drop("_too_long")
-        chosen, outranked = self._pool(mentions) if self._pooled else self._choose(mentions)
-        once_per = self.primary_key if per_run else self.novelty_key
-        versions = first_per_key(self._versions(chosen), once_per, [LOAD_TIMESTAMP])
-        return Screened(versions, outranked)
+        screened = self._pool(mentions) if self._pooled else self._choose(mentions, per_run)
+        versions = screened.rows
+        if not per_run:
+            versions = versions.withColumn(HASHDIFF, self._fingerprint())
+            versions = first_per_key(versions, self._version, ["load_ts"])
+        return Screened(self._dated(versions), screened.outranked)
 
     def unscreened_rows(self, sources: Sources, per_run: bool = False) -> DataFrame:
-        versions = self._versions(self.proposals(sources))
         if per_run:
-            return versions
-        first = versions.groupBy(*self.novelty_key).agg(F.min(LOAD_TIMESTAMP).alias(LOAD_TIMESTAMP))
-        return lookup(versions, first, [*self.novelty_key, LOAD_TIMESTAMP], "left_semi")
+            return self._dated(self.proposals(sources))
+        versions = self.proposals(sources).withColumn(HASHDIFF, self._fingerprint())
+        first = versions.groupBy(*self._version).agg(F.min("load_ts").alias("load_ts"))
+        return self._dated(lookup(versions, first, [*self._version, "load_ts"], "left_semi"))
+
+    def stored_values(self) -> dict[str, Column]:
+        return {
+            self.hash_column: hash_key(self.hub.entity, self.hub.identity_column),
+            LOAD_TIMESTAMP: F.col(LOAD_TIMESTAMP),
+            HASHDIFF: self._fingerprint(),
+            **{attribute.name: attribute.stored_value() for attribute in self.attributes},
+        }
+
+    @property
+    def _version(self) -> list[str]:
+        return [self.hub.identity_column, HASHDIFF]
 
     @property
     def _slot(self) -> list[str]:
@@ -170,27 +184,32 @@ class Satellite(VaultTable):
         mentions = source.select("load_ts", *sequence, *stacked)
         return mentions.where(F.isnotnull(self.hub.identity_column))
 
-    def _choose(self, mentions: DataFrame) -> Screened:
+    def _choose(self, mentions: DataFrame, drop_copies: bool) -> Screened:
         """Pass on what is undisputed, and hold a contest for the rest.
 
-        Few keys are disputed. Finding them from a digest spares all other rows a wide shuffle.
+        Few keys are disputed. Finding them first spares all other rows a wide shuffle. With
+        ``drop_copies``, equal mentions compete too, which leaves one row per key and run.
         """
         digest = row_digest(*self._plain)
+        is_disputed = F.count("*") > 1 if drop_copies else F.min(digest) < F.max(digest)
         disputed = Materialized(
-            mentions.groupBy(*self._slot)
-            .agg((F.min(digest) < F.max(digest)).alias("_disputed"))
-            .where("_disputed")
+            mentions.groupBy(*self._slot).agg(is_disputed.alias("_disputed")).where("_disputed")
         )
         if not disputed.count:
             return Screened(mentions)
-        rivals = materialize(lookup(mentions, disputed.rows, self._slot, "left_semi").distinct())
+        slots = broadcast_if_small(disputed)
+        rivals = materialize(lookup(mentions, slots, self._slot, "left_semi").distinct())
         winners = self._winners(rivals)
-        undisputed = mentions.join(disputed.rows, self._slot, "left_anti")
+        undisputed = mentions.join(slots, self._slot, "left_anti")
         return Screened(undisputed.unionByName(winners), self._losers(rivals, winners))
 
     def _pool(self, mentions: DataFrame) -> Screened:
-        winners = materialize(self._winners(mentions.drop(SEQUENCE).distinct()))
-        return Screened(winners, self._losers(mentions, winners))
+        """Hold the contest among distinct values, and look up only the mentions of the losers."""
+        variants = Materialized(mentions.drop(SEQUENCE).distinct())
+        winners, values = materialize(self._winners(variants.rows)), [*self._slot, *self._plain]
+        lost = Materialized(self._losers(variants.rows, winners).select(*values).distinct())
+        variants.discard()
+        return Screened(winners, lookup(mentions, broadcast_if_small(lost), values, "left_semi"))
 
     def _winners(self, rivals: DataFrame) -> DataFrame:
         order = [
@@ -203,10 +222,12 @@ class Satellite(VaultTable):
     def _losers(self, rivals: DataFrame, winners: DataFrame) -> DataFrame:
         return lookup(rivals, winners, [*self._slot, *self._plain], "left_anti")
 
-    def _versions(self, mentions: DataFrame) -> DataFrame:
+    def _fingerprint(self) -> Column:
+        return hashdiff(*(attribute.name for attribute in self.attributes))
+
+    def _dated(self, mentions: DataFrame) -> DataFrame:
         return mentions.select(
-            hash_key(self.hub.entity, self.hub.identity_column).alias(self.hash_column),
+            self.hub.identity_column,
             F.col("load_ts").alias(LOAD_TIMESTAMP),
-            hashdiff(*(attribute.name for attribute in self.attributes)).alias(HASHDIFF),
-            *(attribute.stored_value() for attribute in self.attributes),
+            *(attribute.name for attribute in self.attributes),
         )

@@ -21,7 +21,7 @@ from strongroom.vault import audit, catalog, loader, reading
 from strongroom.vault.backfill import backfill
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
 from strongroom.vault.loader import as_run, scratch_vault
-from tests.comparing import assert_same_rows, executed_plan, settings
+from tests.comparing import assert_same_rows, executed_plan, settings, shuffled_bytes
 from tests.samples import character, snapshots, staging
 
 # Makes Spark treat kilobytes as it would treat gigabytes.
@@ -129,6 +129,17 @@ def test_a_small_run_inside_a_large_history_shuffles_no_stored_keys(spark, wareh
     assert filtered == 3 + 4 and vault.table("hub_species").row_count() == 31
 
 
+def test_rows_that_every_run_repeats_are_not_shuffled_with_their_hashes(spark, warehouse):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(10_000).cast("long")))
+    history = materialize(snapshots(spark, *[[character(0)]] * 3).withColumn("id", ids))
+    model = CHARACTER_VAULT.only(catalog.CHARACTER_DETAILS.name, catalog.ORIGIN_LINK.name)
+    vault = loader.Vault(warehouse, model)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_bytes(spark, lambda: vault.load_runs(character_sources(history)))
+    assert 0 < moved < 200 * 30_000
+    assert_same_rows(vault.row_counts(), [(name, 10_000) for name in model.names])
+
+
 def test_any_number_of_runs_can_be_compared(spark):
     time = F.expr("timestampadd(SECOND, id, TIMESTAMP_NTZ '2026-01-01')").alias("load_ts")
     history = spark.range(150_000).select(time, (F.col("id") % 2).alias("id"))
