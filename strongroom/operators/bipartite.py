@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.lineage import Materialized, materialize
 from strongroom.operators.ranking import top_per_key
-from strongroom.operators.relations import broadcast_if_small, lookup, union_all
+from strongroom.operators.relations import MAX_BROADCAST_KEYS, broadcast_if_small, lookup, union_all
 
 # Votes are whole numbers, so their sums do not depend on the order in which they are added.
 _FULL_VOTE = 1_000_000
@@ -20,6 +20,8 @@ _FULL_VOTE = 1_000_000
 _MIN_SUPPORT = 0.05
 # A free pass calms down if it has less than this share of the changes of the one before.
 _CALMING = 0.9
+# If more than this share of the groups change, counting anew is cheaper than correcting.
+_RECOUNT_SHARE = 0.1
 
 _LEVELS_PER_FOLD = 16
 
@@ -79,66 +81,114 @@ def propagate_labels(memberships: DataFrame, crowd_size: float = 50) -> DataFram
     It runs until no group changes. Groups could swap labels for ever, so in every other pass they
     move only one way in a fixed order of labels. Once the free passes stop calming down, all passes
     are of that kind, and so they must come to rest.
+
+    A larger network needs more passes, but few groups change in most of them. So the votes are
+    kept, and such a pass asks only the members of those groups again.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    names = materialize(_numbered_groups(memberships))
+    named = memberships.withColumnRenamed("group", "name").join(names, "name")
+    numbered = materialize(named.select("member", "group"))
     vote = F.ceil(_FULL_VOTE * crowd_size / (crowd_size + F.col("size")))
-    groups = Materialized(sizes.withColumns({"label": F.col("group"), "vote": vote}))
-    in_several = memberships.groupBy("member").count().where(F.col("count") > 1)
-    bridges = materialize(lookup(memberships, in_several, ["member"], "left_semi"))
+    groups = Materialized(names.drop("name").withColumns({"label": F.col("group"), "vote": vote}))
+    in_several = numbered.groupBy("member").count().where(F.col("count") > 1)
+    bridges = materialize(lookup(numbered, in_several, ["member"], "left_semi"))
+    tallies = Materialized(_count_votes(bridges, groups.rows))
 
     is_calming, unrest = True, inf
     for iteration in count():
-        elected = _elect(_reports(bridges.join(groups.rows, "group")), "group")
         is_supported = F.col("support") >= _MIN_SUPPORT * _FULL_VOTE * F.col("size")
         label = F.when(is_supported, F.col("elected")).otherwise(F.col("label"))
         is_free = is_calming and iteration % 2
         if not is_free:
-            label = F.greatest(_lot(label), _lot(F.col("label")))["label"]
-        relabelled = groups.rows.join(elected, "group", "left").select(
-            "group", "size", "vote", label.alias("label"), (label == F.col("label")).alias("kept")
+            label = F.greatest(label, "label")
+        relabelled = groups.rows.join(_elect(tallies.rows, "group"), "group", "left").select(
+            "group", "size", "vote", label.alias("label"), F.col("label").alias("former")
         )
-        groups = groups.advance(relabelled, kept=F.count_if("kept"))
-        changed = groups.count - groups.aggregates["kept"]
+        reach = F.sum(F.when(_has_changed(), F.col("size")))
+        groups = groups.advance(relabelled, changed=F.count_if(_has_changed()), reach=reach)
+        changed = groups.aggregates["changed"]
         if not changed and (is_free or not is_calming):
             break
         if is_free:
             is_calming, unrest = changed < _CALMING * unrest, changed
-    members = _elect(memberships.join(groups.rows, "group"), "member")
-    return members.select("member", F.col("elected").alias("label"))
+        if changed > _RECOUNT_SHARE * groups.count:
+            tallies = tallies.advance(_count_votes(bridges, groups.rows))
+        elif changed:
+            tallies = _correct_votes(tallies, bridges, groups)
+    tallies.discard()
+    members = _elect(_tally(numbered.join(groups.rows, "group"), "member"), "member")
+    labels = names.select(F.col("group").alias("elected"), F.col("name").alias("label"))
+    return members.join(labels, "elected").select("member", "label")
 
 
-def _reports(labelled: DataFrame) -> DataFrame:
-    """What each member tells each of its groups: its best label, without that group's own vote.
+def _numbered_groups(memberships: DataFrame) -> DataFrame:
+    """Each group's ``name`` and ``size``, under a number that is cheaper to move and compare.
 
-    Hearing its own echo would lock a group into its label. Leaving one vote out can only bring
-    the second best label forward, so two labels per member are enough.
+    The numbers rise in an arbitrary but fixed order, which breaks ties the same way everywhere.
     """
-    leading = top_per_key(_tally(labelled, "member"), ["member"], [F.desc("standing")], 2)
-    best_two = leading.groupBy("member").agg(F.collect_list("standing").alias("best_two"))
+    sizes = memberships.groupBy(F.col("group").alias("name")).agg(F.count("*").alias("size"))
+    ordered = sizes.orderBy(F.xxhash64("name"), "name")
+    return ordered.withColumn("group", F.monotonically_increasing_id())
 
-    def without_own_vote(standing: Column) -> Column:
-        own = F.when(standing.lot.label == F.col("label"), F.col("vote")).otherwise(0)
-        return standing.withField("votes", standing.votes - own)
 
-    best = F.array_max(F.transform("best_two", without_own_vote))
-    return (
-        lookup(labelled, best_two, ["member"])
-        .withColumn("best", best)
-        .select("group", "best.lot.label", F.least("best.votes", F.lit(_FULL_VOTE)).alias("vote"))
+def _has_changed() -> Column:
+    return F.col("label") != F.col("former")
+
+
+def _count_votes(bridges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``votes`` that each ``group`` hears for each ``label``."""
+    return _tally(_reports(bridges.join(groups, "group"), "member"), "group").where("votes > 0")
+
+
+def _correct_votes(tallies: Materialized, bridges: DataFrame, groups: Materialized) -> Materialized:
+    """Take back what the members of the changed groups reported, and add what they report now."""
+    is_few = groups.aggregates["reach"] <= MAX_BROADCAST_KEYS
+    small = F.broadcast if is_few else lambda rows: rows
+    stirred = bridges.join(small(groups.rows.where(_has_changed())), "group", "left_semi")
+    theirs = lookup(bridges, small(stirred.select("member")), ["member"], "left_semi")
+    asked = Materialized(theirs.join(groups.rows, "group"))
+    before_and_now = asked.rows.selectExpr(
+        "member", "group", "vote", "stack(2, -1, former, 1, label) AS (sign, label)"
     )
+    reports = _reports(before_and_now, "member", "sign")
+    ballots = [
+        tallies.rows.withColumnRenamed("votes", "vote"),
+        reports.selectExpr("group", "label", "sign * vote AS vote"),
+    ]
+    corrected = tallies.advance(_tally(union_all(ballots), "group").where("votes > 0"))
+    asked.discard()
+    return corrected
+
 
+def _reports(labelled: DataFrame, *voter: str) -> DataFrame:
+    """What each voter tells each of its groups: its best label, without that group's own vote.
 
-def _elect(ballots: DataFrame, key: str) -> DataFrame:
-    winner = F.max("standing")
-    outcome = winner.lot.label.alias("elected"), winner.votes.alias("support")
-    return _tally(ballots, key).groupBy(key).agg(*outcome)
+    Hearing its own echo would lock a group into its label. Leaving one vote out can only bring
+    the second best label forward, so two labels per voter are enough.
+    """
+    leading = top_per_key(_tally(labelled, *voter), voter, [F.desc("votes"), F.desc("label")], 2)
+    best_two = leading.groupBy(*voter).agg(
+        *(
+            F.expr(f"max(if(position = {place}, {name}, NULL)) AS {name}_{place}")
+            for place in (1, 2)
+            for name in ("votes", "label")
+        )
+    )
+    first, second = (
+        f"struct(votes_{n} - if(label_{n} = label, vote, 0) AS votes, label_{n} AS label)"
+        for n in (1, 2)
+    )
+    return (
+        lookup(labelled, best_two, voter)
+        .withColumn("best", F.expr(f"greatest({first}, {second})"))
+        .selectExpr(*voter, "group", "best.label", f"least(best.votes, {_FULL_VOTE}) AS vote")
+    )
 
 
-def _tally(ballots: DataFrame, key: str) -> DataFrame:
-    standing = F.struct(F.sum("vote").alias("votes"), _lot(F.col("label")).alias("lot"))
-    return ballots.groupBy(key, "label").agg(standing.alias("standing"))
+def _elect(tallies: DataFrame, key: str) -> DataFrame:
+    winner = F.max(F.struct("votes", "label"))
+    return tallies.groupBy(key).agg(winner.label.alias("elected"), winner.votes.alias("support"))
 
 
-def _lot(label: Column) -> Column:
-    """A label in an arbitrary but fixed order, which breaks ties the same way everywhere."""
-    return F.struct(F.xxhash64(label).alias("hash"), label.alias("label"))
+def _tally(ballots: DataFrame, *keys: str) -> DataFrame:
+    return ballots.groupBy(*keys, "label").agg(F.sum("vote").alias("votes"))

@@ -161,6 +161,23 @@ def test_a_crowd_does_not_merge_groups_that_share_nothing_else(spark):
     assert_same_rows(labels, [(member, f"g{member // 10}") for member in range(3000)])
 
 
+def test_a_calm_pass_asks_few_members_and_ends_like_a_full_count(spark, monkeypatch):
+    pairs = [(member, f"pair{member}-{side}") for member in range(100) for side in (0, 1)]
+    line = [(member, f"line{member + side}") for member in range(100, 106) for side in (0, 1)]
+    memberships, reports, asked = frame(spark, pairs + line, MEMBERSHIPS), bipartite._reports, []
+
+    def counting_rows(labelled, *voter):
+        asked.append(labelled.count())
+        return reports(labelled, *voter)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(bipartite, "_reports", counting_rows)
+        corrected = propagate_labels(memberships)
+    assert asked[-1] <= len(line)
+    monkeypatch.setattr(bipartite, "_RECOUNT_SHARE", 0)
+    assert_same_rows(corrected, propagate_labels(memberships))
+
+
 def test_one_edit_is_one_code_point_at_any_place(spark):
     def is_one_edit(a, b):
         short, long = sorted((a, b), key=len)
