@@ -148,3 +148,16 @@ def test_a_database_table_is_replaced_whole_or_not_at_all(spark):
     stored = database.read_table("stg", "characters", split_by="id")
     assert stored.dtypes == [("id", "bigint"), ("name", "string")]
     assert_same_rows(stored, rows)
+
+
+@pytest.mark.parametrize("location", ["{}", "file:{}", "file://{}", "viewfs://database/scratch"])
+def test_an_embedded_database_works_with_any_shared_folder(spark, tmp_path, location):
+    shared = tmp_path / "shared folder"
+    shared.mkdir()
+    mount = "fs.viewfs.mounttable.database.link./scratch"
+    spark._jsc.hadoopConfiguration().set(mount, shared.as_uri())
+    changed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, changed), settings(spark, {CHECKPOINT_SETTING: location.format(shared)}):
+        database = Database.embedded(spark)
+    database.replace_table(spark.range(3), "stg", "characters")
+    assert ids(database.read_table("stg", "characters", split_by="id")) == [0, 1, 2]
