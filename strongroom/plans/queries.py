resume_vault_load_after_stop: share scans of the history

Symptom: The recovery drill read 54 rows for every row of the snapshot history.
Evidence: The event log shows 46 scans of the whole history. Every table of every load scanned it on its own, and Parquet cannot skip rows by a load time without a zone.
Fix: The last run is picked out once for its three loads. With the new many_runs option of Vault.load, hubs and links share one scan of the earlier runs. The restart still derives its own rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1557 -> 1572 s, shuffle 5.33 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 5.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 5941 -> 5473 s, shuffle 32.91 -> 32.85 GB, spill 0.00 -> 0.00 GB, read 54.68 -> 34.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1822 -> 1749 s, shuffle 5.90 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 6.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -166,9 +166,11 @@ def resume_vault_load_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     def start() -> Vault:
         return Vault(Warehouse(spark, root), CHARACTER_VAULT)
 
-    start().load(character_sources(snapshots.where(~in_last_run)))
-    start().prepare(Offer.of(CHARACTER_VAULT, last_run)).publish_hubs()
-    restarted, offer = start(), Offer.of(CHARACTER_VAULT, last_run)
+    start().load(character_sources(snapshots.where(~in_last_run)), many_runs=True)
+    # Every table reads this run in each of the three loads, so it is picked out only once.
+    batch = {name: materialize(rows) for name, rows in last_run.items()}
+    start().prepare(Offer.of(CHARACTER_VAULT, batch)).publish_hubs()
+    restarted, offer = start(), Offer.of(CHARACTER_VAULT, batch)
     for _ in range(2):
         restarted.prepare(offer).publish()
     return restarted.keys(LOAD_TIMESTAMP)

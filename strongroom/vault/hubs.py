@@ -59,6 +59,10 @@ class Hub(VaultTable):
     def unique_columns(self) -> tuple[str, ...]:
         return (self.key_column,)
 
+    @property
+    def key_feeds(self) -> Mapping[str, tuple[str, ...]]:
+        return self.feeds
+
     @property
     def source_limits(self) -> tuple[SourceLimit, ...]:
         return tuple(

@@ -1,5 +1,6 @@
 """Links: one row per combination of keys that was ever seen together. They never close."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -53,6 +54,10 @@ class Link(VaultTable):
     def foreign_keys(self) -> tuple[ForeignKey, ...]:
         return tuple(ForeignKey(end.role or end.hub.entity, end.hub) for end in self.ends)
 
+    @property
+    def key_feeds(self) -> Mapping[str, tuple[str, ...]]:
+        return {self.source: tuple(end.column for end in self.ends)}
+
     @property
     def source_limits(self) -> tuple[SourceLimit, ...]:
         return tuple(

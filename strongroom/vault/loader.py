@@ -80,13 +80,15 @@ class Vault:
         names = self.model.names
         return dict(zip(names, map_concurrently(self.warehouse.spark, self.read, names)))
 
-    def load(self, sources: Sources, strict: bool = False) -> None:
+    def load(self, sources: Sources, strict: bool = False, many_runs: bool = False) -> None:
         """Append a batch's unseen keys and versions. Stored rows never change.
 
         A batch of several runs gives the same vault as loading them one by one. Rows that would
         break a rule are quarantined; if ``strict``, they raise ``IntegrityError`` instead.
+        ``many_runs`` changes no row, but reads less if the batch is a history of full snapshots.
         """
-        self.prepare(Offer.of(self.model, sources, strict)).publish(at_once=strict)
+        derive = Offer.of_history if many_runs else Offer.of
+        self.prepare(derive(self.model, sources, strict)).publish(at_once=strict)
 
     def rebuild(self, sources: Sources, strict: bool = False) -> None:
         """Replace the vault with one batch. If that fails or stops, the earlier vault stays."""

@@ -106,6 +106,11 @@ class VaultTable(ABC):
         """The hubs that the table points to."""
         return ()
 
+    @property
+    def key_feeds(self) -> Mapping[str, tuple[str, ...]]:
+        """The columns that it reads from each source, if the table holds nothing but keys."""
+        return {}
+
     @abstractmethod
     def identities(self, sources: Sources) -> DataFrame:
         """``load_ts`` and the unhashed keys of every mention in the sources, however long."""

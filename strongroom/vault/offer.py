@@ -1,5 +1,6 @@
 """What a batch of sources has for each table of a model, whether it is stored yet or not."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -8,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.operators.lineage import materialize
 from strongroom.operators.relations import stack, union_all
 from strongroom.session import map_concurrently, run_concurrently
 from strongroom.sources.folders import ScratchFolder
@@ -38,6 +40,21 @@ class Offer:
         plain = _plain_rows(spark, model, sources, strict, per_run)
         return cls(spark, plain, _stored_values(model))
 
+    @classmethod
+    def of_history(cls, model: VaultModel, sources: Sources, strict: bool = False) -> "Offer":
+        """The same rows as ``of`` gives, for a batch whose runs mostly repeat each other's keys.
+
+        One scan drops those repeats for all hubs and links. Satellites and rejects need every row.
+        """
+        keyed = model.only(*(table.name for table in model.tables if table.key_feeds))
+        whole, keys = run_concurrently(
+            next(iter(sources.values())).sparkSession,
+            lambda: cls.of(model, sources, strict),
+            lambda: cls.of(keyed, {**sources, **_first_sightings(keyed, sources)}, strict),
+        )
+        condensed = {name: keys.plain[name] for name in keyed.names}
+        return replace(whole, plain={**whole.plain, **condensed})
+
     @cached_property
     def rows(self) -> dict[str, DataFrame]:
         """All rows in their stored form."""
@@ -89,6 +106,19 @@ def offers_by_run(
     scratch.discard()
 
 
+def _first_sightings(model: VaultModel, sources: Sources) -> Sources:
+    """Each combination of keys in a source, as it is spelt, with the first run that has it."""
+    columns = defaultdict(set)
+    for table in model.tables:
+        for source, keys in table.key_feeds.items():
+            columns[source].update(keys)
+    first_run = F.min("load_ts").alias("load_ts")
+    return {
+        source: materialize(sources[source].groupBy(*sorted(keys)).agg(first_run))
+        for source, keys in columns.items()
+    }
+
+
 def _plain_rows(
     spark: SparkSession, model: VaultModel, sources: Sources, strict: bool, per_run: bool
 ) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -75,6 +76,23 @@ def shuffled_bytes(spark, job):
     return so_far() - before
 
 
+def rows_read(spark, job):
+    """How many rows a job reads from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next((stage.stageId() for stage in newest_stages()), -1)
+    job()
+    own = takewhile(lambda stage: stage.stageId() > last, newest_stages())
+    return sum(stage.inputRecords() for stage in own)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
