@@ -1,5 +1,6 @@
 """Named queries that run a whole job on a data folder, in a scratch warehouse."""
 
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,9 +98,11 @@ def query_warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = map(utc_time, snapshots.agg(F.min("load_ts"), F.max("load_ts")).first())
     oldest, newest = (snapshots.where(F.col("load_ts") == run) for run in (first, last))
     current = as_run(read_staging(spark, data_dir))
+    # Staging and every vault table read the oldest run, so it is picked out only once.
+    batch, load_history = materialize(oldest), partial(Vault.load, many_runs=True)
     phases = {
-        "first": (oldest, Vault.load, oldest),
-        "appended": (newest, Vault.load, snapshots.where(F.col("load_ts") > first)),
+        "first": (batch, Vault.load, batch),
+        "appended": (newest, load_history, snapshots.where(F.col("load_ts") > first)),
         "rebuilt": (current, Vault.rebuild, current),
     }
     with _serving:

@@ -34,6 +34,20 @@ def test_a_resumed_load_does_not_scan_the_history_for_every_table(spark, tmp_pat
     assert 1 < passes_over_history(spark, queries.resume_vault_load_after_stop, str(tmp_path)) < 18
 
 
+def test_a_served_warehouse_does_not_scan_the_history_for_every_table(spark, tmp_path):
+    assert 1 < passes_over_history(spark, queries.query_warehouse_by_name, str(tmp_path)) < 18
+
+
+@pytest.mark.parametrize(
+    "query", [queries.resume_vault_load_after_stop, queries.query_warehouse_by_name]
+)
+def test_an_empty_history_has_no_run_to_pick_out(spark, tmp_path, query):
+    folder = str(tmp_path)
+    snapshots(spark).write.parquet(input_path(folder, "character_snapshots"))
+    staging(spark).write.parquet(input_path(folder, "stg_characters"))
+    assert_matches_sql(query(spark, folder), equivalent_sql(query), folder)
+
+
 @pytest.mark.parametrize(("runs", "strict"), [(ODD_RUNS, False), (ODD_RUNS, True), ([], False)])
 def test_dropping_the_keys_that_runs_repeat_changes_no_row(spark, runs, strict):
     sources = character_sources(snapshots(spark, *runs))
