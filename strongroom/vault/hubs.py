@@ -63,6 +63,10 @@ class Hub(VaultTable):
     def key_feeds(self) -> Mapping[str, tuple[str, ...]]:
         return self.feeds
 
+    @property
+    def mentions_per_row(self) -> Mapping[str, int]:
+        return {source: len(columns) for source, columns in self.feeds.items()}
+
     @property
     def source_limits(self) -> tuple[SourceLimit, ...]:
         return tuple(

@@ -58,6 +58,10 @@ class Link(VaultTable):
     def key_feeds(self) -> Mapping[str, tuple[str, ...]]:
         return {self.source: tuple(end.column for end in self.ends)}
 
+    @property
+    def mentions_per_row(self) -> Mapping[str, int]:
+        return {self.source: 1}
+
     @property
     def source_limits(self) -> tuple[SourceLimit, ...]:
         return tuple(

@@ -76,6 +76,11 @@ class VaultTable(ABC):
     def source_limits(self) -> tuple[SourceLimit, ...]:
         """The limits that a source row must keep to feed this table."""
 
+    @property
+    @abstractmethod
+    def mentions_per_row(self) -> Mapping[str, int]:
+        """The most rows that one row of each source can offer to this table."""
+
     @property
     def stored_limits(self) -> tuple[LengthLimit, ...]:
         """The limits on the stored columns."""

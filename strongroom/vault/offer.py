@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strongroom.operators.lineage import materialize
 from strongroom.operators.relations import stack, union_all
 from strongroom.session import map_concurrently, run_concurrently
-from strongroom.sources.folders import ScratchFolder
+from strongroom.sources.folders import ScratchFolder, exists
 from strongroom.sources.parquet import DENSE
 from strongroom.vault import quarantine
 from strongroom.vault.model import LOAD_TIMESTAMP, RECORD_SOURCE, Sources, VaultModel, VaultTable
@@ -77,30 +77,41 @@ class Offer:
 def offers_by_run(
     model: VaultModel, sources: Sources, strict: bool = False
 ) -> Iterator[tuple[datetime, Offer]]:
-    """Each run of a history, oldest first, with all that it offers and the exact size of that.
+    """Each run of a history, oldest first, with all that it offers and a bound on the size of that.
 
-    The sources are read once. Their rows are filed by table and run, so a load reads only its own.
+    The rows are derived once and filed by table and run, so a load reads only its own. A table's
+    bound follows from the size of the run. Only the rejects, which are usually few, are counted.
     """
     whole = Offer.of(model, sources, strict, per_run=True)
     spark, plain, scratch = whole.spark, whole.plain, ScratchFolder(whole.spark, "offers")
     run = F.hex(F.col(LOAD_TIMESTAMP).cast("string")).alias("run")
 
-    def file_by_run(name: str) -> DataFrame:
+    def file_by_run(name: str) -> None:
         rows, folder = plain[name].select("*", run), f"{scratch.path}/{name}"
         rows.write.parquet(folder, partitionBy="run", **DENSE)
-        return spark.read.schema(rows.schema).parquet(folder).select(LOAD_TIMESTAMP)
+
+    def bound(name: str, run: str, sizes: Mapping[str, int], rejects: int) -> int:
+        if name == quarantine.TABLE:
+            return rejects
+        if not exists(spark, f"{scratch.path}/{name}/run={run}"):
+            return 0
+        mentions = model.table(name).mentions_per_row
+        return sum(sizes[source] * count for source, count in mentions.items())
 
     def filed(name: str, run: str, count: int) -> DataFrame:
         folders = [f"{scratch.path}/{name}/run={run}"] if count else []
         return spark.read.schema(plain[name].schema).parquet(*folders)
 
-    offered = stack(dict(zip(plain, map_concurrently(spark, file_by_run, plain))))
-    # A run may offer nothing at all.
-    runs = [rows.select(F.col("load_ts").alias(LOAD_TIMESTAMP)) for rows in sources.values()]
-    sizes = [F.count_if(F.col("table_name") == name) for name in plain]
-    calendar = union_all([offered, *runs]).groupBy(LOAD_TIMESTAMP).agg(run, *sizes)
-    for load_ts, label, *counts in calendar.orderBy(LOAD_TIMESTAMP).toLocalIterator():
-        max_rows = dict(zip(plain, counts))
+    map_concurrently(spark, file_by_run, plain)
+    load_time = F.col("load_ts").alias(LOAD_TIMESTAMP)
+    counted = [stack({name: rows.select(load_time) for name, rows in sources.items()}, "source")]
+    if quarantine.TABLE in plain:
+        reader = spark.read.schema(plain[quarantine.TABLE].select("*", run).schema)
+        counted.append(reader.parquet(f"{scratch.path}/{quarantine.TABLE}").select(LOAD_TIMESTAMP))
+    tallies = [F.count_if(F.isnull("source")), *(F.count_if(F.col("source") == s) for s in sources)]
+    calendar = union_all(counted).groupBy(LOAD_TIMESTAMP).agg(run, *tallies)
+    for load_ts, label, rejects, *sizes in calendar.orderBy(LOAD_TIMESTAMP).toLocalIterator():
+        max_rows = {name: bound(name, label, dict(zip(sources, sizes)), rejects) for name in plain}
         rows = {name: filed(name, label, count) for name, count in max_rows.items()}
         yield load_ts, replace(whole, plain=rows, max_rows=max_rows)
     scratch.discard()

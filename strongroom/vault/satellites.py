@@ -3,7 +3,7 @@
 A version is compared with all history, so A, B, A stores two rows and the newest is still B.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +101,10 @@ class Satellite(VaultTable):
     def foreign_keys(self) -> tuple[ForeignKey, ...]:
         return (ForeignKey(self.hub.entity, self.hub),)
 
+    @property
+    def mentions_per_row(self) -> Mapping[str, int]:
+        return {self.source: len(self.key_columns)}
+
     @property
     def source_limits(self) -> tuple[SourceLimit, ...]:
         limits = [limit for role in range(len(self.key_columns)) for limit in self._limits(role)]

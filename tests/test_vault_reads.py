@@ -2,11 +2,12 @@
 
 import pytest
 
+from strongroom.operators.lineage import materialize
 from strongroom.plans import queries
 from strongroom.registry import equivalent_sql
 from strongroom.sources.inputs import input_path
 from strongroom.vault.catalog import CHARACTER_VAULT, character_sources
-from strongroom.vault.offer import Offer
+from strongroom.vault.offer import Offer, offers_by_run
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_read
 from tests.samples import CAST, DAY, character, snapshots, staging
 
@@ -56,3 +57,24 @@ def test_dropping_the_keys_that_runs_repeat_changes_no_row(spark, runs, strict):
     assert list(condensed) == list(expected)
     for name, rows in condensed.items():
         assert_same_rows(rows, expected[name])
+
+
+def test_runs_are_sized_without_reading_their_filed_rows_back(spark):
+    model = CHARACTER_VAULT.only("hub_character", "link_character_origin")
+    sources = character_sources(materialize(snapshots(spark, REGULARS, REGULARS)))
+    read = rows_read(spark, lambda: list(offers_by_run(model, sources, strict=True)))
+    assert read == (len(model.tables) + 1) * 2 * len(REGULARS)
+
+
+@pytest.mark.parametrize(("runs", "strict"), [(ODD_RUNS, False), (ODD_RUNS, True), ([], False)])
+def test_a_run_keeps_its_bounds_and_only_an_empty_offer_has_a_bound_of_zero(spark, runs, strict):
+    sources, seen = character_sources(snapshots(spark, *runs)), []
+    whole = Offer.of(CHARACTER_VAULT, sources, strict, per_run=True).plain
+    offered = {name: rows.collect() for name, rows in whole.items()}
+    for load_ts, offer in offers_by_run(CHARACTER_VAULT, sources, strict):
+        seen.append(load_ts)
+        for name, rows in offered.items():
+            own = [row for row in rows if row.load_timestamp == load_ts]
+            assert_same_rows(offer.plain[name], own)
+            assert len(own) <= offer.max_rows[name] and bool(own) == bool(offer.max_rows[name])
+    assert seen == list(DAY.values())[: len(runs)]
